@@ -1,0 +1,83 @@
+"""A document-word matrix whose dictionary may be too large for any one machine.
+
+Iterative models need a parameter row per column in every task. They are therefore fitted on a copy
+of the matrix with at most ``MAX_SLOTS`` columns, in which the commonest words have a slot each and
+all others share the remaining slots (feature hashing; Weinberger et al., 2009). That settles the
+documents' factors, and one last distributed step gives every word parameters of its own.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lexitally.operators.matrices import SparseRows, from_matrix, sum_over_batches
+from lexitally.operators.vectors import with_document_columns, with_word_columns
+from lexitally.storage.scratch import checkpoint, store
+
+MAX_SLOTS = 1 << 16
+
+RowFunction = Callable[[SparseRows], np.ndarray]
+
+
+class FoldedMatrix:
+    """The matrix with one ``value`` per document and dictionary word, and its folded rows.
+
+    Args:
+        counts: Counts per document and word.
+        dictionary: A stored result of :func:`~lexitally.operators.vectors.build_dictionary`.
+        value: The matrix entry, from the columns of both.
+        signed: Give words that share a slot random signs, so that their products cancel out.
+    """
+
+    def __init__(self, counts: DataFrame, dictionary: DataFrame, value: Column, *, signed: bool):
+        self.words = dictionary.count()
+        self.width = min(self.words, MAX_SLOTS)
+        index, own = F.col("index"), MAX_SLOTS // 2
+        slot = F.when(index < own, index).otherwise(own + index % own).cast("int")
+        self._entries = store(
+            with_word_columns(counts, dictionary).select(
+                "doc", "word", slot.alias("slot"), value.cast("double").alias("value")
+            )
+        )
+        flipped = F.lit(signed) & (F.col("slot") >= own) & (F.xxhash64("word") < 0)
+        folded = self._entries.groupBy("doc", "slot").agg(
+            F.sum(F.when(flipped, -F.col("value")).otherwise(F.col("value"))).alias("value"),
+            F.count("*").alias("words"),
+        )
+        cells = F.collect_list(F.struct("slot", "value"))
+        self.rows = checkpoint(
+            folded.groupBy("doc").agg(
+                F.sum("words").alias("distinct_words"),
+                cells.getField("slot").alias("slots"),
+                cells.getField("value").alias("values"),
+            )
+        )
+
+    def sum_over_rows(self, summarize: RowFunction, shape: tuple[int, ...]) -> np.ndarray:
+        """One pass that adds up a fixed-size summary of the folded rows."""
+        return sum_over_batches(
+            self.rows.select("slots", "values"),
+            lambda batch: summarize(SparseRows.of(*batch.columns)),
+            shape,
+        )
+
+    def document_factors(self, factorize: RowFunction) -> DataFrame:
+        """Each document's ``factors``, computed from its folded row, as a stored table."""
+        schema = "doc string, distinct_words bigint, factors array<double>"
+        return store(self.rows.mapInArrow(partial(_add_factors, factorize), schema))
+
+    def entries_with(self, factors: DataFrame) -> DataFrame:
+        """The unfolded ``word``, ``slot`` and ``value`` entries, with their documents' factors."""
+        return with_document_columns(self._entries, factors)
+
+
+def _add_factors(
+    factorize: RowFunction, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        factors = factorize(SparseRows.of(batch["slots"], batch["values"]))
+        yield batch.select(["doc", "distinct_words"]).append_column("factors", from_matrix(factors))

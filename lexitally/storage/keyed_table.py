@@ -1,0 +1,72 @@
+"""Upserts into plain Parquet whose cost follows the change, not the table."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from lexitally.operators.joins import broadcast_if_small
+from lexitally.storage import filesystem
+from lexitally.storage.commits import Commit, CommitLog
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table in a :class:`CommitLog` in which a key's newest rows replace all its older ones.
+
+    Every commit of the log writes the changed rows only. Once ``max_layers`` such changes have
+    piled up, the commit also writes a snapshot, from which later reads start.
+    """
+
+    log: CommitLog
+    name: str
+    schema: str
+    key: Sequence[str]
+    max_layers: int = 16
+
+    def upsert(self, draft: Commit, rows: DataFrame) -> DataFrame:
+        """Write rows into an open commit, and return them as written."""
+        rows.write.parquet(f"{draft.path}/{self.name}/changes")
+        layers = self._layers(draft)
+        if len(layers) > self.max_layers:
+            self.read(draft).write.parquet(f"{draft.path}/{self.name}/snapshot")
+        return layers[-1]
+
+    def read(self, draft: Commit | None = None) -> DataFrame:
+        """The current rows, including those written to ``draft`` if one is given."""
+        base, *later = self._layers(draft)
+        if not later:
+            return base
+        changes = _stack(later)
+        untouched = base.join(changes, list(self.key), "left_anti")
+        return untouched.unionByName(self._newest(changes)).select(base.columns)
+
+    def lookup(self, keys: DataFrame, draft: Commit | None = None) -> DataFrame:
+        """The current rows that match a table of some or all key columns.
+
+        Unless the keys are too many to broadcast, no other row is shuffled.
+        """
+        stacked = _stack(self._layers(draft))
+        return self._newest(stacked.join(broadcast_if_small(keys), keys.columns, "left_semi"))
+
+    def _layers(self, draft: Commit | None) -> list[DataFrame]:
+        """The last snapshot and all changes since, oldest first."""
+        layers = []
+        for commit in reversed(self.log.commits + ([draft] if draft else [])):
+            whole = filesystem.exists(self.log.spark, f"{commit.path}/{self.name}/snapshot")
+            part = "snapshot" if whole else "changes"
+            layers.append(self.log.read([commit], f"{self.name}/{part}", self.schema))
+            if whole:
+                break
+        return layers[::-1] or [self.log.read([], self.name, self.schema)]
+
+    def _newest(self, stacked: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_layer")))
+        return stacked.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "_layer")
+
+
+def _stack(layers: list[DataFrame]) -> DataFrame:
+    tagged = (layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
+    return reduce(DataFrame.unionByName, tagged)
