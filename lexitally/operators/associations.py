@@ -90,20 +90,21 @@ def genre_keyness(lines: DataFrame, catalog: DataFrame, limit: int = 50) -> Data
 
 
 def word_correlations(lines: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """For every two vocabulary words, the documents with both and the correlation of their rates."""
+    """For every two vocabulary words, the documents with both and how their rates correlate."""
     vectors = checkpoint(rate_vectors(lines, vocabulary))
     width = len(vocabulary.words)
     rows = vectors.select(
         array_literal(range(width), "int").alias("indices"), F.col("rates").alias("values")
     )
-    words = rate_summaries(rates_by_word(vectors, vocabulary))
-    pairs = _describe_both(column_products(rows, width), words)
-    docs = F.col("a.docs")
-    covariance = F.try_divide(F.col("dot") - docs * F.col("a.mean") * F.col("b.mean"), docs - 1)
-    correlation = covariance / (F.col("a.spread") * F.col("b.spread"))
+    summaries = rate_summaries(rates_by_word(vectors, vocabulary))
+    pairs = _describe_both(column_products(rows, width), summaries)
+    docs = F.col("first.docs")
+    centred = F.col("dot") - docs * F.col("first.mean") * F.col("second.mean")
+    correlation = centred / ((docs - 1) * F.col("first.spread") * F.col("second.spread"))
+    words = [vocabulary.as_array()[F.col(side)] for side in ("a", "b")]
     return pairs.select(
-        F.least("a.word", "b.word").alias("word_a"),
-        F.greatest("a.word", "b.word").alias("word_b"),
+        F.least(*words).alias("word_a"),
+        F.greatest(*words).alias("word_b"),
         F.col("both").alias("both_docs"),
         correlation.alias("correlation"),
     )
@@ -113,7 +114,7 @@ def folder_similarity(lines: DataFrame) -> DataFrame:
     """For every two folders, the words they share and the cosine of their word counts."""
     counts = store(counting.count_words(lines, ["folder"]))
     sizes = counts.groupBy("folder").agg(
-        F.count("*").alias("words"), F.sum(F.pow("cnt", 2)).alias("squares")
+        F.count("*").alias("words"), F.sqrt(F.sum(F.pow("cnt", 2))).alias("norm")
     )
     folders = number_rows(sizes, ["folder"], "pos").withColumn("pos", F.col("pos") - 1)
     entries = F.collect_list(F.struct("pos", F.col("cnt").cast("double").alias("cnt")))
@@ -123,19 +124,19 @@ def folder_similarity(lines: DataFrame) -> DataFrame:
         .agg(entries.getField("pos").alias("indices"), entries.getField("cnt").alias("values"))
         .where(F.size("indices") > 1)
     )
-    pairs = _describe_both(column_products(shared_words, folders.count()), folders)
-    return pairs.select(
-        F.col("a.folder").alias("folder_a"),
-        F.col("b.folder").alias("folder_b"),
+    in_either = F.col("first.words") + F.col("second.words") - F.col("both")
+    return _describe_both(column_products(shared_words, folders.count()), folders).select(
+        F.col("first.folder").alias("folder_a"),
+        F.col("second.folder").alias("folder_b"),
         F.col("both").alias("shared_words"),
-        (F.col("both") / (F.col("a.words") + F.col("b.words") - F.col("both"))).alias("jaccard"),
-        (F.col("dot") / F.sqrt(F.col("a.squares") * F.col("b.squares"))).alias("cosine"),
+        (F.col("both") / in_either).alias("jaccard"),
+        (F.col("dot") / (F.col("first.norm") * F.col("second.norm"))).alias("cosine"),
     )
 
 
 def _describe_both(products: DataFrame, columns: DataFrame) -> DataFrame:
-    """Replace the positions ``a`` and ``b`` with structs of the row that has that ``pos``."""
-    for side in ("a", "b"):
-        described = columns.select(F.col("pos").alias(side), F.struct("*").alias("_described"))
-        products = products.join(described, side).drop(side).withColumnRenamed("_described", side)
+    """Add, as structs ``first`` and ``second``, the rows whose ``pos`` is ``a`` and ``b``."""
+    for position, name in (("a", "first"), ("b", "second")):
+        described = columns.select(F.col("pos").alias(position), F.struct("*").alias(name))
+        products = products.join(described, position, "left")
     return products
