@@ -9,8 +9,8 @@ from lexitally.functions.literals import array_literal
 from lexitally.functions.timestamps import utc_date
 from lexitally.operators.counting import COUNTS_SCHEMA, count_hits
 from lexitally.storage.commits import CommitLog
-from lexitally.storage.keyed_table import KeyedTable
-from lexitally.storage.scratch import checkpoint
+from lexitally.storage.layered import CountTable
+from lexitally.storage.scratch import store
 from lexitally.vocabulary import Vocabulary
 
 _HISTORY = "day date, word string, total bigint, docs bigint, max_cnt bigint"
@@ -21,7 +21,7 @@ class DailyHistory:
 
     def __init__(self, log: CommitLog, vocabulary: Vocabulary):
         self.log = log
-        self.counts = KeyedTable(log, "counts", COUNTS_SCHEMA, ["doc", "word"])
+        self.counts = CountTable(log, "counts", COUNTS_SCHEMA, ["doc", "word"])
         self._vocabulary = vocabulary
 
     @property
@@ -46,21 +46,22 @@ class DailyHistory:
         if not days:
             return
 
-        added = checkpoint(count_hits(lines, self._vocabulary, ["doc", "day"]))
-        stored = self.counts.lookup(added.select("doc", "word")).withColumnRenamed("cnt", "stored")
-        so_far = Window.partitionBy("doc", "word").orderBy("day")
-        running = checkpoint(
-            added.join(stored, ["doc", "word"], "left").withColumn(
-                "reached", F.zeroifnull("stored") + F.sum("cnt").over(so_far)
-            )
-        )
         with self.log.commit(days[-1]) as draft:
-            final = running.groupBy("doc", "word").agg(F.max("reached").alias("cnt"))
-            self.counts.upsert(draft, final)
-            self._extend_history(running, days).write.parquet(f"{draft.path}/history")
+            daily = store(count_hits(lines, self._vocabulary, ["doc", "day"]))
+            added = daily.groupBy("doc", "word").agg(F.sum("cnt").alias("cnt"))
+            self.counts.write(draft, added)
+            self._extend_history(daily, days).write.parquet(f"{draft.path}/history")
 
-    def _extend_history(self, running: DataFrame, days: list[date]) -> DataFrame:
+    def _extend_history(self, daily: DataFrame, days: list[date]) -> DataFrame:
         """Add each day's gains to the last stored figures, and repeat them over quiet days."""
+        stored = self.counts.lookup(daily.select("doc").distinct())
+        # What was stored has no day, so it sorts first and opens each running sum.
+        reached = F.sum("cnt").over(Window.partitionBy("doc", "word").orderBy("day"))
+        running = (
+            daily.unionByName(stored, allowMissingColumns=True)
+            .withColumn("reached", reached)
+            .where(F.col("day").isNotNull())
+        )
         gains = running.groupBy("day", "word").agg(
             F.sum("cnt").alias("total"),
             F.count_if(F.col("reached") == F.col("cnt")).alias("docs"),

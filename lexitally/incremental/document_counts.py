@@ -7,7 +7,7 @@ from lexitally.functions.terms import TERMS_TYPE
 from lexitally.operators import changes as feed
 from lexitally.operators.batches import in_batches
 from lexitally.storage.commits import Commit, CommitLog
-from lexitally.storage.keyed_table import KeyedTable
+from lexitally.storage.layered import UpsertTable
 from lexitally.storage.scratch import checkpoint
 from lexitally.vocabulary import Vocabulary
 
@@ -24,7 +24,7 @@ class DocumentCounts:
     def __init__(self, log: CommitLog, vocabulary: Vocabulary):
         self.log = log
         self._vocabulary = vocabulary
-        self._versions = KeyedTable(log, "documents", _VERSIONS, ["doc"])
+        self._versions = UpsertTable(log, "documents", _VERSIONS, ["doc"])
 
     def counts(self, draft: Commit | None = None) -> DataFrame:
         """``doc``, ``word``, ``cnt`` and the winning ``change_id``, null if never changed."""
@@ -34,7 +34,7 @@ class DocumentCounts:
         """Count the collection as it was before the feed, unless that has been done."""
         if self.log.last is None:
             with self.log.commit(_INITIAL) as draft:
-                self._versions.upsert(draft, feed.first_versions(lines, self._vocabulary))
+                self._versions.write(draft, feed.first_versions(lines, self._vocabulary))
 
     def catch_up(self, changes: DataFrame, batches: int) -> None:
         """Merge the changes beyond the last merged ``change_id``, with one commit per batch."""
@@ -56,4 +56,4 @@ class DocumentCounts:
         winners = candidates.join(stored.select("doc", stamp.alias("stored")), "doc", "left").where(
             F.col("stored.change_id").isNull() | (stamp > F.col("stored"))
         )
-        self._versions.upsert(draft, feed.changed_versions(winners, self._vocabulary))
+        self._versions.write(draft, feed.changed_versions(winners, self._vocabulary))

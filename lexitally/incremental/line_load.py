@@ -7,6 +7,7 @@ from lexitally.operators.deliveries import classify_deliveries
 from lexitally.sources.tables import schema_of
 from lexitally.storage.commits import CommitLog
 
+_LAYOUT = ("destination", "day")
 _LOADED = f"{schema_of('corpus_lines')}, reason string, destination string, day date"
 
 
@@ -22,11 +23,12 @@ def load_lines(lines: DataFrame, input_version: str, root: str) -> DataFrame:
     Returns:
         The rows of both tables as stored, with their ``reason``, ``destination`` and ``day``.
     """
-    log = CommitLog(lines.sparkSession, root)
-    if log.last is None or log.last.label != input_version:
+
+    def write(path: str) -> None:
         destination = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
         routed = classify_deliveries(lines).withColumn("destination", destination)
-        layout = ("destination", "day")
-        with log.commit(input_version) as draft:
-            routed.hint("rebalance", *layout).write.partitionBy(*layout).parquet(draft.path)
-    return log.spark.read.schema(_LOADED).parquet(log.last.path)
+        routed.hint("rebalance", *_LAYOUT).write.partitionBy(*_LAYOUT).parquet(path)
+
+    spark = lines.sparkSession
+    folder = CommitLog(spark, root).write_once(input_version, write)
+    return spark.read.schema(_LOADED).parquet(folder)

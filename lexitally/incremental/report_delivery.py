@@ -1,6 +1,7 @@
 """Both reports from one count of the text, in steps that a restart does not repeat."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -22,17 +23,12 @@ def deliver_reports(
     unfinished is done again in a new folder.
     """
     spark = lines.sparkSession
-    counted = CommitLog(spark, f"{root}/counts")
-    if counted.last is None:
-        with counted.commit("counts") as draft:
-            count_hits(lines, vocabulary).write.parquet(draft.path)
-    counts = spark.read.schema(COUNTS_SCHEMA).parquet(counted.last.path)
-
-    folders = {}
-    for name in names:
-        written = CommitLog(spark, f"{root}/{name}")
-        if written.last is None:
-            with written.commit(name) as draft:
-                write_report(REPORTS[name](counts), draft.path)
-        folders[name] = written.last.path
-    return folders
+    write_counts = count_hits(lines, vocabulary).write.parquet
+    stored = CommitLog(spark, f"{root}/counts").write_once("counts", write_counts)
+    counts = spark.read.schema(COUNTS_SCHEMA).parquet(stored)
+
+    def deliver(name: str) -> str:
+        write = partial(write_report, REPORTS[name](counts))
+        return CommitLog(spark, f"{root}/{name}").write_once(name, write)
+
+    return {name: deliver(name) for name in names}

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.operators.associations import PAIR, word_pairs
+from lexitally.operators.counting import gather
 from lexitally.operators.joins import salted_join
 from lexitally.storage.scratch import checkpoint, store
 
@@ -54,10 +55,9 @@ def _in_lanes(links: DataFrame, words: DataFrame) -> DataFrame:
     """Each word's links as short arrays, so that a word next to most others spans many tasks."""
     sized = salted_join(links, words, ["word"], fact_rows="neighbours", spread_by="neighbour")
     share = (F.col("weight") / F.col("strength")).alias("share")
-    return (
-        sized.withColumn("lane", F.pmod(F.xxhash64("neighbour"), _lanes()))
-        .groupBy("word", "lane")
-        .agg(F.collect_list(F.struct("neighbour", share)).alias("links"))
+    dealt = sized.withColumn("lane", F.pmod(F.xxhash64("neighbour"), _lanes()))
+    return gather(dealt, "word", "lane").agg(
+        F.collect_list(F.struct("neighbour", share)).alias("links")
     )
 
 

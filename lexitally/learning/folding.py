@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.operators.counting import gather
 from lexitally.operators.matrices import SparseRows, from_matrix, sum_over_batches
 from lexitally.operators.vectors import with_document_columns, with_word_columns
 from lexitally.storage.scratch import checkpoint, store
@@ -43,14 +44,17 @@ class FoldedMatrix:
                 "doc", "word", slot.alias("slot"), value.cast("double").alias("value")
             )
         )
-        flipped = F.lit(signed) & (F.col("slot") >= own) & (F.xxhash64("word") < 0)
-        folded = self._entries.groupBy("doc", "slot").agg(
-            F.sum(F.when(flipped, -F.col("value")).otherwise(F.col("value"))).alias("value"),
-            F.count("*").alias("words"),
+        shared = F.col("slot") >= own
+        sign = F.when(F.lit(signed) & (F.xxhash64("word") < 0), -1).otherwise(1)
+        alone = self._entries.where(~shared).select("doc", "slot", "value", F.lit(1).alias("words"))
+        merged = (
+            self._entries.where(shared)
+            .groupBy("doc", "slot")
+            .agg(F.sum(sign * F.col("value")).alias("value"), F.count("*").alias("words"))
         )
         cells = F.collect_list(F.struct("slot", "value"))
         self.rows = checkpoint(
-            folded.groupBy("doc").agg(
+            gather(alone.unionByName(merged), "doc").agg(
                 F.sum("words").alias("distinct_words"),
                 cells.getField("slot").alias("slots"),
                 cells.getField("value").alias("values"),

@@ -44,7 +44,7 @@ def topic_model(
         return lines.sparkSession.createDataFrame([], schema)
 
     slot_weights = _fit(matrix, topics)
-    mixes = matrix.document_factors(partial(_mixes, slot_weights))
+    mixes = matrix.document_factors(lambda rows: _infer(slot_weights, rows)[0])
     words = _word_weights(matrix.entries_with(mixes), slot_weights)
     documents = mixes.select(F.lit("doc"), "doc", "factors")
     return documents.union(words.select(F.lit("word"), "*")).toDF("kind", "name", "weights")
@@ -72,25 +72,30 @@ def _initial_weights(matrix: FoldedMatrix, topics: int) -> np.ndarray:
     return _shares(weights, axis=0)
 
 
-def _mixes(weights: np.ndarray, rows: SparseRows) -> np.ndarray:
-    """Each document's most likely mix of the topics, found afresh so that no state is stored."""
-    mixes = np.full((rows.height, weights.shape[1]), 1 / weights.shape[1])
-    for mix, (slots, counts) in zip(mixes, rows.by_row()):
-        likelihoods = weights[slots]
+def _infer(weights: np.ndarray, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's most likely mix of the topics, and the probability it gives each entry.
+
+    Mixes are found afresh in every pass, so nothing per document is stored between passes.
+    """
+    topics = weights.shape[1]
+    mixes, probabilities = np.empty((rows.height, topics)), np.empty(len(rows.values))
+    for documents, entries in rows.by_length():
+        counts, likelihoods = rows.values[entries], weights[rows.columns[entries]]
+        mix = np.ones((len(documents), topics))
         for _ in range(_MIX_STEPS):
-            mix *= (counts / (likelihoods @ mix)) @ likelihoods
+            mix *= np.vecmat(counts / np.matvec(likelihoods, mix), likelihoods)
             mix += _MIX_SMOOTHING
-    return _shares(mixes, axis=1)
+        mixes[documents] = _shares(mix, axis=1)
+        probabilities[entries] = np.matvec(likelihoods, mixes[documents])
+    return mixes, probabilities
 
 
 def _expectations(weights: np.ndarray, rows: SparseRows) -> np.ndarray:
     """Per slot, the occurrences that each topic explains, and last their log-probability."""
-    totals = np.zeros((len(weights), weights.shape[1] + 1))
-    for mix, (slots, counts) in zip(_mixes(weights, rows), rows.by_row()):
-        joint = weights[slots] * mix
-        probabilities = joint.sum(axis=1, keepdims=True)
-        totals[slots] += counts[:, None] * np.hstack([joint / probabilities, np.log(probabilities)])
-    return totals
+    mixes, probabilities = _infer(weights, rows)
+    surprises = rows._replace(values=rows.values / probabilities).transposed(len(weights))
+    log_probabilities = np.bincount(rows.columns, rows.values * np.log(probabilities), len(weights))
+    return np.column_stack([weights * surprises.times(mixes), log_probabilities])
 
 
 def _word_weights(entries: DataFrame, slot_weights: np.ndarray) -> DataFrame:

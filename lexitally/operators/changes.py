@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.operators.counting import count_hits, count_hits_and_rest
+from lexitally.operators.counting import count_hits, count_hits_and_rest, gather
 from lexitally.operators.joins import narrow_to
 from lexitally.operators.ordering import number_rows, top_per_group
 from lexitally.storage.scratch import store
@@ -95,4 +95,4 @@ def _rejection() -> Column:
 
 def _gather_terms(counts: DataFrame, key: Sequence[str]) -> DataFrame:
     term = F.when(F.col("word").isNotNull(), F.struct("word", "cnt"))
-    return counts.groupBy(*key).agg(F.sort_array(F.collect_list(term)).alias("terms"))
+    return gather(counts, *key).agg(F.sort_array(F.collect_list(term)).alias("terms"))

@@ -7,7 +7,7 @@ gather a document's counts into one row expect vocabulary counts, which bounds t
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.terms import collect_ranked_terms
@@ -63,6 +63,15 @@ def count_hits_and_rest(
     return counted.toDF(*by, "word", "cnt")
 
 
+def gather(counts: DataFrame, *key: str) -> GroupedData:
+    """Group counts for an aggregate that builds an array, shuffling them first.
+
+    A task holds only one or two counts of any key. Arrays begun there would save nothing, and cost
+    a sort and a serialization per row.
+    """
+    return counts.repartition(*key).groupBy(*key)
+
+
 def rank_terms(counts: DataFrame) -> DataFrame:
     """Add each word's ``rank`` in its document: by falling count, ties by word, from 1."""
     order = Window.partitionBy("doc").orderBy(F.desc("cnt"), "word")
@@ -72,12 +81,12 @@ def rank_terms(counts: DataFrame) -> DataFrame:
 def count_vectors(counts: DataFrame) -> DataFrame:
     """Each document's non-zero ``counts`` in alphabetical word order, without labels."""
     terms = F.sort_array(F.collect_list(F.struct("word", "cnt")))
-    return counts.groupBy("doc").agg(terms.getField("cnt").alias("counts"))
+    return gather(counts, "doc").agg(terms.getField("cnt").alias("counts"))
 
 
 def term_maps(counts: DataFrame) -> DataFrame:
     """Each document's ``terms`` as a map from word to count, with the map's size and sum."""
-    return counts.groupBy("doc").agg(
+    return gather(counts, "doc").agg(
         F.map_from_entries(F.sort_array(F.collect_list(F.struct("word", "cnt")))).alias("terms"),
         F.count("*").cast("int").alias("n_terms"),
         F.sum("cnt").alias("hits"),
@@ -86,7 +95,7 @@ def term_maps(counts: DataFrame) -> DataFrame:
 
 def rank_document_terms(counts: DataFrame, by: Sequence[str] = BY_DOCUMENT) -> DataFrame:
     """Each document's ``terms`` as an array, by falling count, ties by word."""
-    return counts.groupBy(*by).agg(collect_ranked_terms().alias("terms"))
+    return gather(counts, *by).agg(collect_ranked_terms().alias("terms"))
 
 
 def max_term_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 # The most cells that a task holds in one working matrix.
 MAX_CELLS = 1 << 22
-# The most partial sums that one task, or the application, adds up.
-FAN_IN = 16
+
+_PIECE = "start bigint, cells binary"
 
 
 class SparseRows(NamedTuple):
@@ -32,10 +32,13 @@ class SparseRows(NamedTuple):
         entries = np.ones(len(rows)) if values is None else values.flatten().to_numpy()
         return cls(len(indices), rows, columns, entries)
 
-    def by_row(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each row's columns and values."""
-        starts = np.searchsorted(self.rows, np.arange(1, self.height))
-        return zip(np.split(self.columns, starts), np.split(self.values, starts))
+    def by_length(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each row length, the rows that have it and a matrix of their entries' positions."""
+        lengths = np.bincount(self.rows, minlength=self.height)
+        starts = np.cumsum(lengths) - lengths
+        for length in np.unique(lengths):
+            rows = np.flatnonzero(lengths == length)
+            yield rows, starts[rows, None] + np.arange(length)
 
     def to_dense(self, width: int) -> np.ndarray:
         """The same rows with their zeros."""
@@ -81,14 +84,20 @@ def map_vectors(vectors: Column | str, function: Callable[[np.ndarray], np.ndarr
 def sum_over_batches(
     frame: DataFrame, summarize: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Add up a fixed-size summary of every batch of rows, in a tree so that no step sees many."""
+    """Add up a fixed-size summary of every batch of rows.
+
+    Each core makes one partial sum. If these are too much to collect together, they are cut into
+    pieces that the cluster adds up, and only the finished sum comes back.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    partials = frame.coalesce(cores).mapInArrow(partial(_add_up, summarize), "total binary")
-    tasks = cores
-    while tasks > FAN_IN:
-        tasks = math.ceil(tasks / FAN_IN)
-        partials = partials.repartition(tasks).mapInArrow(partial(_add_up, _unpack), "total binary")
-    return (np.zeros(math.prod(shape)) + _unpack(partials.toArrow())).reshape(shape)
+    total, piece_size = np.zeros(math.prod(shape)), max(1, MAX_CELLS // cores)
+    add_up = partial(_sum_in_pieces, summarize, piece_size)
+    pieces = frame.coalesce(cores).mapInArrow(add_up, _PIECE)
+    if total.size > piece_size:
+        pieces = pieces.groupBy("start").applyInArrow(_add_pieces, _PIECE)
+    for start, cells in zip(*pieces.toArrow().columns):
+        total[start.as_py() : start.as_py() + piece_size] += np.frombuffer(cells.as_buffer())
+    return total.reshape(shape)
 
 
 def column_products(vectors: DataFrame, width: int) -> DataFrame:
@@ -115,16 +124,22 @@ def column_products(vectors: DataFrame, width: int) -> DataFrame:
     return by_pair.agg(F.sum("both").alias("both"), F.sum("dot").alias("dot"))
 
 
-def _add_up(
-    summarize: Callable[[pa.RecordBatch], np.ndarray], batches: Iterable[pa.RecordBatch]
+def _sum_in_pieces(
+    summarize: Callable[[pa.RecordBatch], np.ndarray], size: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    total = sum(summarize(batch) for batch in batches if batch.num_rows)
+    total = sum(summarize(batch).ravel() for batch in batches if batch.num_rows)
     if isinstance(total, np.ndarray):
-        yield pa.record_batch({"total": [total.astype(np.float64).tobytes()]})
+        for start in range(0, total.size, size):
+            yield _piece(start, total[start : start + size])
+
+
+def _add_pieces(pieces: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(cells.as_buffer()) for cells in pieces["cells"])
+    return pa.table(_piece(pieces["start"][0].as_py(), total))
 
 
-def _unpack(partials: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return sum(np.frombuffer(total.as_buffer()) for total in partials["total"])
+def _piece(start: int, cells: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"start": [start], "cells": [cells.astype(np.float64).tobytes()]})
 
 
 def _multiply_stripe(

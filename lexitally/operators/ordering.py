@@ -23,7 +23,8 @@ class SortedRows:
     """A table sorted across partitions, and checkpointed so that a retry cannot move a row.
 
     ``rows`` holds the table, in order, with two more columns: ``_slice``, the partition, and
-    ``_place``, the row's place in it from 0.
+    ``_place``, the row's place in it from 0. Spark samples the input to choose the slices, so an
+    input whose last stage is costly should be checkpointed first.
     """
 
     def __init__(self, frame: DataFrame, order: Keys, slices: int | None = None):
@@ -79,17 +80,20 @@ def running_sum_in_blocks(
 ) -> DataFrame:
     """Add a running sum to groups that already fall into ordered blocks of modest size.
 
-    The rows of a group run in the order of ``blocks`` and then of ``order``. Unlike
-    :class:`SortedRows`, this needs no sampling pass and no checkpoint.
+    The rows of a group run in the order of ``blocks`` and then of ``order``; neither group nor
+    block may be null. Unlike :class:`SortedRows`, this needs no sampling pass and no checkpoint.
     """
     block_key = [*within, *blocks]
+    # The join would add these tests to one branch only, which then could not share earlier shuffles.
+    for column in block_key:
+        frame = frame.where(F.col(column).isNotNull())
     carried = (
         frame.groupBy(block_key)
         .agg(F.sum(value).alias("_sum"))
         .select(*block_key, _sum_before("_sum", within, blocks).alias("_carried"))
     )
     so_far = Window.partitionBy(block_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = frame.withColumn(name, F.sum(value).over(so_far)).join(carried, block_key)
+    summed = frame.withColumn(name, F.sum(value).over(so_far)).join(carried.hint("merge"), block_key)
     return summed.select(*frame.columns, (F.col(name) + F.col("_carried")).alias(name))
 
 

@@ -47,11 +47,11 @@ def file_passages(lines: DataFrame, before: int, after: int) -> DataFrame:
         placed.where(F.col("length") > 0)
         .withColumn("words", tokens("text"))
         .withColumn("passage", F.explode(touched))
-        .select("file_id", "passage", start.alias("start"), piece.alias("piece"))
+        .select("file_id", "passage", start.alias("start"), F.array_join(piece, " ").alias("piece"))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("start", "piece")))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "piece"))).getField("piece")
     return pieces.groupBy("file_id", "passage").agg(
-        F.min("start").alias("start"), F.flatten(in_order.getField("piece")).alias("words")
+        F.min("start").alias("start"), F.split(F.array_join(in_order, " "), " ").alias("words")
     )
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from lexitally.functions.terms import distribution_line, vector_line
 from lexitally.operators import counting
 from lexitally.operators.ordering import number_rows
+from lexitally.storage.scratch import checkpoint
 from lexitally.vocabulary import Vocabulary
 
 DOCUMENT_SECTION = 0
@@ -59,12 +60,12 @@ def total_line(counts: DataFrame) -> DataFrame:
 
 def append_total(report: DataFrame, total: DataFrame) -> DataFrame:
     """Add the closing line. Its section sorts it last, even behind a document named Total."""
-    return report.unionByName(total)
+    return total.unionByName(report)
 
 
 def order_documents(report: DataFrame) -> DataFrame:
     """Add ``line_no``: by name in UTF-8 byte order, so ``f10.txt`` precedes ``f2.txt``."""
-    return number_rows(report, REPORT_ORDER, "line_no")
+    return number_rows(checkpoint(report), REPORT_ORDER, "line_no")
 
 
 def bag_of_words(counts: DataFrame) -> DataFrame:
@@ -88,7 +89,9 @@ def word_distributions(counts: DataFrame, groups: DataFrame) -> DataFrame:
     (group,) = groups.columns
     documents = counting.rank_document_terms(counts, [group, "doc"])
     maxima = counting.rank_document_terms(counting.max_term_counts(counts, [group]), [group])
-    totals = format_total(groups.join(maxima, group, "left"), [group])
+    found = maxima.withColumnRenamed(group, "_found")
+    every_group = groups.join(found, F.col(group).eqNullSafe(F.col("_found")), "left")
+    totals = format_total(every_group, [group])
     return append_total(format_distributions(documents, [group]), totals)
 
 

@@ -18,19 +18,16 @@ def dense_counts(lines: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every document's ``counts`` in vocabulary order with zeros, ``hits`` and ``tokens``."""
     is_hit = F.col("word").isNotNull()
     terms = F.map_from_entries(F.collect_list(F.when(is_hit, F.struct("word", "cnt"))))
-    documents = (
-        counting.count_hits_and_rest(lines, vocabulary)
-        .groupBy("doc")
-        .agg(
-            terms.alias("terms"),
-            F.sum(F.when(is_hit, F.col("cnt")).otherwise(0)).alias("hits"),
-            F.sum("cnt").alias("tokens"),
-        )
+    documents = counting.gather(counting.count_hits_and_rest(lines, vocabulary), "doc").agg(
+        terms.alias("terms"),
+        F.sum(F.when(is_hit, F.col("cnt")).otherwise(0)).alias("hits"),
+        F.sum("cnt").alias("tokens"),
     )
-    counts = F.transform(
-        vocabulary.as_array(), lambda word: F.coalesce(F.col("terms")[word], F.lit(0))
-    )
-    return documents.select("doc", counts.alias("counts"), "hits", "tokens")
+    words = vocabulary.as_array()
+    zeros = F.map_from_arrays(words, F.array_repeat(F.lit(0), F.size(words)))
+    # Zipping keeps the key order of the first map, and is linear where lookups would be quadratic.
+    filled = F.map_zip_with(zeros, "terms", lambda word, zero, count: F.coalesce(count, zero))
+    return documents.select("doc", F.map_values(filled).alias("counts"), "hits", "tokens")
 
 
 def rate_vectors(
@@ -62,7 +59,7 @@ def with_document_columns(counts: DataFrame, documents: DataFrame) -> DataFrame:
 def sparse_vectors(counts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each document's dictionary ``indices``, ascending, with their ``counts``."""
     entries = F.sort_array(F.collect_list(F.struct("index", "cnt"))).alias("entries")
-    gathered = with_word_columns(counts, dictionary).groupBy("doc").agg(entries)
+    gathered = counting.gather(with_word_columns(counts, dictionary), "doc").agg(entries)
     return gathered.select(
         "doc",
         dictionary.agg(F.count("*")).scalar().alias("size"),
@@ -81,7 +78,7 @@ def hashed_vectors(lines: DataFrame, slots: int = HASH_SLOTS) -> DataFrame:
     counts = counting.tokenize(lines).groupBy("doc", slot).agg(F.count("*").alias("cnt"))
     entries = F.sort_array(F.collect_list(F.struct("slot", "cnt"))).alias("entries")
     return (
-        counts.groupBy("doc")
+        counting.gather(counts, "doc")
         .agg(entries)
         .select("doc", F.col("entries.slot").alias("slots"), F.col("entries.cnt").alias("counts"))
     )

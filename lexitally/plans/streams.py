@@ -1,14 +1,13 @@
 """The streaming jobs, each run as a backfill over a stored table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lexitally.operators.word_lists import list_vocabulary
 from lexitally.sources.tables import Tables
 from lexitally.storage.scratch import scratch_path
 from lexitally.streaming.alerts import TrendingWords, WatchWordBursts
 from lexitally.streaming.counts import HourlyCounts, ReplaySafeCounts
-from lexitally.streaming.replay import replay_files, replay_lines, replay_table
+from lexitally.streaming.replay import replay_files, replay_table
 from lexitally.streaming.reports import LiveBagOfWords, LiveMaxima, LiveWordDistribution
 
 
@@ -27,7 +26,7 @@ def stream_word_distribution(
     """Keep every document's ranked words and the line of maxima current as lines stream in."""
     tables = Tables(spark, tables_dir)
     job = LiveWordDistribution(spark, output or scratch_path(spark), tables.vocabulary)
-    return replay_lines(job, tables.lines)
+    return replay_table(job, tables, "corpus_lines")
 
 
 def stream_replay_safe_counts(
@@ -36,7 +35,7 @@ def stream_replay_safe_counts(
     """Count words from a stream that may deliver a line more than once, counting each line once."""
     tables = Tables(spark, tables_dir)
     job = ReplaySafeCounts(spark, output or scratch_path(spark), tables.vocabulary)
-    return replay_lines(job, tables.lines)
+    return replay_table(job, tables, "corpus_lines")
 
 
 def stream_hourly_word_counts(
@@ -45,7 +44,7 @@ def stream_hourly_word_counts(
     """Count vocabulary words per hour of writing, accounting for late lines separately."""
     tables = Tables(spark, tables_dir)
     job = HourlyCounts(spark, output or scratch_path(spark), tables.vocabulary)
-    return replay_lines(job, tables.lines)
+    return replay_table(job, tables, "corpus_lines")
 
 
 def stream_changed_maxima(
@@ -54,7 +53,7 @@ def stream_changed_maxima(
     """Keep each word's maximum and sum right while edits replace and delete documents."""
     tables = Tables(spark, tables_dir)
     job = LiveMaxima(spark, output or scratch_path(spark), tables.vocabulary)
-    return replay_table(job, tables.changes, "doc_changes", F.col("change_id"))
+    return replay_table(job, tables, "doc_changes")
 
 
 def stream_trending_words(
@@ -62,7 +61,7 @@ def stream_trending_words(
 ) -> DataFrame:
     """Report the words whose use jumps most compared with the 24 hours before."""
     job = TrendingWords(spark, output or scratch_path(spark))
-    return replay_lines(job, Tables(spark, tables_dir).lines)
+    return replay_table(job, Tables(spark, tables_dir), "corpus_lines")
 
 
 def stream_watch_word_bursts(
@@ -72,4 +71,4 @@ def stream_watch_word_bursts(
     tables = Tables(spark, tables_dir)
     watched = list_vocabulary(tables.read("word_lists"))
     job = WatchWordBursts(spark, output or scratch_path(spark), watched)
-    return replay_lines(job, tables.lines)
+    return replay_table(job, tables, "corpus_lines")

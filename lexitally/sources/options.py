@@ -12,10 +12,16 @@ READ_OPTIONS = {
 BATCH_BYTES_PER_CORE = 512 << 20
 
 # By default a stream ignores files that are a week older than the newest it has seen.
-_ANY_FILE_AGE = "100000d"
+ANY_FILE_AGE = "100000d"
 
 
 def stream_options(spark: SparkSession) -> dict[str, str]:
     """Take files of any age, and work off a backlog in micro-batches that suit the cluster."""
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return {"maxFileAge": _ANY_FILE_AGE, "maxBytesPerTrigger": str(batch_bytes)}
+    return {"maxFileAge": ANY_FILE_AGE, "maxBytesPerTrigger": str(batch_bytes)}
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """List files with one task per core. Left alone, Spark starts a task for every single path."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}

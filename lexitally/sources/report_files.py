@@ -12,6 +12,7 @@ from lexitally.operators.reports import REPORT_ORDER
 from lexitally.sources.options import READ_OPTIONS
 from lexitally.storage import filesystem
 from lexitally.storage.commits import CommitLog
+from lexitally.storage.scratch import checkpoint
 
 # Spark numbers part files with five digits; more parts would not sort by name.
 MAX_PARTS = 100_000
@@ -27,7 +28,7 @@ def write_report(report: DataFrame, path: str, parts: int | None = None) -> Data
     spark = report.sparkSession
     filesystem.refuse_existing(spark, path)
     parts = min(parts or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_PARTS)
-    ordered = SortedRows(report, REPORT_ORDER, parts if parts > 1 else None)
+    ordered = SortedRows(checkpoint(report), REPORT_ORDER, parts if parts > 1 else None)
     rows = ordered.rows
     if parts == 1:
         rows = rows.coalesce(1).sortWithinPartitions("_slice", "_place")
@@ -42,7 +43,7 @@ def write_reports(reports: DataFrame, group: str, root: str) -> DataFrame:
     ``reports``; large groups take several files. To redo a group, call again with that group alone:
     nothing else is touched, and :func:`current_report` finds the newest.
     """
-    ordered = SortedRows(reports, [group, *REPORT_ORDER])
+    ordered = SortedRows(checkpoint(reports), [group, *REPORT_ORDER])
     named = ordered.rows.withColumn(group, folder_name(F.col(group)))
     lines = named.sortWithinPartitions(group, "_place").select(group, "line")
     with CommitLog(reports.sparkSession, root).commit("reports") as draft:

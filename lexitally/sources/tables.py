@@ -61,7 +61,8 @@ def conform(table: DataFrame, name: str) -> DataFrame:
     ]
     if problems:
         raise SchemaError(f"Table {name}: {'; '.join(problems)}")
-    return table.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in COLUMNS[name].items()))
+    casts = {c: F.col(c).cast(kind) for c, kind in COLUMNS[name].items() if found[c] != kind}
+    return table.select([casts.get(column, column) for column in COLUMNS[name]])
 
 
 def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.paths import is_hidden, unescaped
-from lexitally.sources.options import READ_OPTIONS, stream_options
+from lexitally.session import default_settings
+from lexitally.sources.options import READ_OPTIONS, listing_settings, stream_options
 from lexitally.storage import filesystem
 
 
@@ -23,7 +24,8 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     """Every line under a path: ``path`` below the input folder, base name as ``doc``, ``text``."""
-    return _tag_lines(spark.read.options(**READ_OPTIONS).text(path), path)
+    with default_settings(spark, listing_settings(spark)):
+        return _tag_lines(spark.read.options(**READ_OPTIONS).text(path), path)
 
 
 def watch_corpus(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -52,6 +52,13 @@ class CommitLog:
         filesystem.mark_complete(self.spark, path)
         self.commits.append(draft)
 
+    def write_once(self, label: str, write: Callable[[str], object]) -> str:
+        """Fill a new commit's folder, unless the last commit has this label; give the folder."""
+        if self.last is None or self.last.label != label:
+            with self.commit(label) as draft:
+                write(draft.path)
+        return self.last.path
+
     def read_all(self, name: str, schema: str) -> DataFrame:
         """The rows of a table to which every commit adds."""
         return self.read(self.commits, name, schema)

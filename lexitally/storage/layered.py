@@ -1,5 +1,6 @@
-"""Upserts into plain Parquet whose cost follows the change, not the table."""
+"""Tables in plain Parquet that are updated at a cost that follows the change, not the table."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -11,37 +12,34 @@ from lexitally.operators.joins import broadcast_if_small
 from lexitally.storage import filesystem
 from lexitally.storage.commits import Commit, CommitLog
 
+MAX_LAYERS = 16
+
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table in a :class:`CommitLog` in which a key's newest rows replace all its older ones.
+class LayeredTable(ABC):
+    """A table to which every commit of a :class:`CommitLog` adds one layer of changes.
 
-    Every commit of the log writes the changed rows only. Once ``max_layers`` such changes have
-    piled up, the commit also writes a snapshot, from which later reads start.
+    Readers merge the layers by ``key``. Once more than ``MAX_LAYERS`` have piled up, a commit also
+    writes the merged table as a snapshot, from which later reads start.
     """
 
     log: CommitLog
     name: str
     schema: str
     key: Sequence[str]
-    max_layers: int = 16
 
-    def upsert(self, draft: Commit, rows: DataFrame) -> DataFrame:
-        """Write rows into an open commit, and return them as written."""
-        rows.write.parquet(f"{draft.path}/{self.name}/changes")
+    def write(self, draft: Commit, changes: DataFrame) -> DataFrame:
+        """Write the layer of an open commit, and return it as written."""
+        changes.write.parquet(f"{draft.path}/{self.name}/changes")
         layers = self._layers(draft)
-        if len(layers) > self.max_layers:
+        if len(layers) > MAX_LAYERS:
             self.read(draft).write.parquet(f"{draft.path}/{self.name}/snapshot")
         return layers[-1]
 
     def read(self, draft: Commit | None = None) -> DataFrame:
-        """The current rows, including those written to ``draft`` if one is given."""
+        """The current rows, including what was written to ``draft`` if one is given."""
         base, *later = self._layers(draft)
-        if not later:
-            return base
-        changes = _stack(later)
-        untouched = base.join(changes, list(self.key), "left_anti")
-        return untouched.unionByName(self._newest(changes)).select(base.columns)
+        return self._overlay(base, later) if later else base
 
     def lookup(self, keys: DataFrame, draft: Commit | None = None) -> DataFrame:
         """The current rows that match a table of some or all key columns.
@@ -49,7 +47,14 @@ class KeyedTable:
         Unless the keys are too many to broadcast, no other row is shuffled.
         """
         stacked = _stack(self._layers(draft))
-        return self._newest(stacked.join(broadcast_if_small(keys), keys.columns, "left_semi"))
+        return self._merge(stacked.join(broadcast_if_small(keys), keys.columns, "left_semi"))
+
+    @abstractmethod
+    def _merge(self, stacked: DataFrame) -> DataFrame:
+        """The current rows, from the rows of all layers with their ``_layer`` number."""
+
+    def _overlay(self, base: DataFrame, later: list[DataFrame]) -> DataFrame:
+        return self._merge(_stack([base, *later]))
 
     def _layers(self, draft: Commit | None) -> list[DataFrame]:
         """The last snapshot and all changes since, oldest first."""
@@ -62,10 +67,27 @@ class KeyedTable:
                 break
         return layers[::-1] or [self.log.read([], self.name, self.schema)]
 
-    def _newest(self, stacked: DataFrame) -> DataFrame:
+
+class UpsertTable(LayeredTable):
+    """A key's newest rows replace all its older ones."""
+
+    def _merge(self, stacked: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_layer")))
         return stacked.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "_layer")
 
+    def _overlay(self, base: DataFrame, later: list[DataFrame]) -> DataFrame:
+        # While the changes are few, this leaves the far larger base where it is.
+        changes = _stack(later)
+        untouched = base.join(changes, list(self.key), "left_anti")
+        return untouched.unionByName(self._merge(changes)).select(base.columns)
+
+
+class CountTable(LayeredTable):
+    """A key's ``cnt`` is the sum of what all layers add to it."""
+
+    def _merge(self, stacked: DataFrame) -> DataFrame:
+        return stacked.groupBy(*self.key).agg(F.sum("cnt").alias("cnt"))
+
 
 def _stack(layers: list[DataFrame]) -> DataFrame:
     tagged = (layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))

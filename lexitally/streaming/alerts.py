@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.timestamps import micros, micros_between, period_number, period_start
@@ -10,7 +10,8 @@ from lexitally.operators import counting
 from lexitally.operators.joins import broadcast_if_small
 from lexitally.operators.ordering import top_per_group
 from lexitally.storage.commits import Commit
-from lexitally.storage.keyed_table import KeyedTable
+from lexitally.storage.layered import CountTable, UpsertTable
+from lexitally.storage.scratch import checkpoint
 from lexitally.streaming.job import StreamJob
 from lexitally.vocabulary import Vocabulary
 
@@ -41,35 +42,24 @@ class TrendingWords(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._slots = KeyedTable(self.log, "slots", _SLOTS, ["slot", "word"])
-        self._rankings = KeyedTable(self.log, "rankings", _RANKINGS, ["window_start"])
+        self._slots = CountTable(self.log, "slots", _SLOTS, ["slot", "word"])
+        self._rankings = UpsertTable(self.log, "rankings", _RANKINGS, ["window_start"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         dated = stream.where(F.col("written_at").isNotNull())
-        slotted = dated.withColumn("slot", period_number("written_at", SLOT))
-        return counting.count_words(slotted, ["slot"])
+        return dated.select(period_number("written_at", SLOT).alias("slot"), "text")
 
     def apply(self, batch: DataFrame, draft: Commit) -> None:
-        slot, first_slot = F.col("slot"), F.col("first_slot")
-        changed = self._slots.upsert(draft, batch)
-        # A slot is part of the windows that start up to it, and of the past of those just after.
-        windows = F.explode(F.sequence(slot - SLOTS_PER_WINDOW + 1, slot + SLOTS_PER_WINDOW))
-        stale = changed.select("slot").distinct().select(windows.alias("first_slot"))
-        counts = (
-            self._slots.read(draft)
-            .withColumn("first_slot", windows)
-            .join(broadcast_if_small(stale), "first_slot", "left_semi")
-            .groupBy("first_slot", "word")
-            .agg(
-                F.sum(F.when(slot >= first_slot, F.col("cnt")).otherwise(0)).alias("cnt"),
-                F.sum(F.when(slot < first_slot, F.col("cnt")).otherwise(0)).alias("previous_cnt"),
-            )
-        )
-        lift = (F.col("cnt") + LIFT_SMOOTHING) / (F.col("previous_cnt") + LIFT_SMOOTHING)
-        scored = counts.where(F.col("cnt") > 0).withColumn("lift", lift)
-        leaders = top_per_group(scored, ["first_slot"], [F.desc("lift"), "word"], TRENDING_WORDS)
-        ranked = leaders.withColumn("window_start", period_start(first_slot, SLOT))
-        self._rankings.upsert(draft, ranked.drop("first_slot"))
+        added = self._slots.write(draft, counting.count_words(batch, ["slot"]))
+        touched = added.select("slot").distinct()
+        stale = checkpoint(touched.select(_windows_of_slot().alias("first_slot")).distinct())
+        first = F.col("first_slot")
+        needed = F.explode(F.sequence(first - SLOTS_PER_WINDOW, first + SLOTS_PER_WINDOW - 1))
+        counts = self._slots.lookup(stale.select(needed.alias("slot")), draft)
+        # Partitioned by word, the counts need no second shuffle once copied to all their windows.
+        windowed = counts.repartition("word").withColumn("first_slot", _windows_of_slot())
+        in_stale = windowed.join(broadcast_if_small(stale), "first_slot", "left_semi")
+        self._rankings.write(draft, _rank_by_lift(in_stale))
 
     def result(self) -> DataFrame:
         return self._rankings.read()
@@ -83,11 +73,13 @@ class WatchWordBursts(StreamJob):
     Spark's session windows would need a watermark, and could then not take late lines.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, root: str, watched: Vocabulary):
         super().__init__(spark, root)
         self._watched = watched
-        self._spells = KeyedTable(self.log, "spells", _SPELLS, ["doc", "spell", "word"])
-        self._bursts = KeyedTable(self.log, "bursts", _BURSTS, ["doc"])
+        self._spells = UpsertTable(self.log, "spells", _SPELLS, ["doc", "spell", "word"])
+        self._bursts = UpsertTable(self.log, "bursts", _BURSTS, ["doc"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         dated = stream.where(F.col("written_at").isNotNull())
@@ -100,13 +92,32 @@ class WatchWordBursts(StreamJob):
         )
 
     def apply(self, batch: DataFrame, draft: Commit) -> None:
-        touched = self._spells.upsert(draft, batch).select("doc").distinct()
-        self._bursts.upsert(draft, _chain_spells(self._spells.lookup(touched, draft)))
+        touched = self._spells.write(draft, batch).select("doc").distinct()
+        self._bursts.write(draft, _chain_spells(self._spells.lookup(touched, draft)))
 
     def result(self) -> DataFrame:
         return self._bursts.read()
 
 
+def _windows_of_slot() -> Column:
+    """The first slots of the windows that hold a ``slot``, or have it in their 24 hours before."""
+    slot = F.col("slot")
+    return F.explode(F.sequence(slot - SLOTS_PER_WINDOW + 1, slot + SLOTS_PER_WINDOW))
+
+
+def _rank_by_lift(windowed: DataFrame) -> DataFrame:
+    inside = F.col("slot") >= F.col("first_slot")
+    counts = windowed.groupBy("first_slot", "word").agg(
+        F.sum(F.when(inside, F.col("cnt")).otherwise(0)).alias("cnt"),
+        F.sum(F.when(inside, 0).otherwise(F.col("cnt"))).alias("previous_cnt"),
+    )
+    lift = (F.col("cnt") + LIFT_SMOOTHING) / (F.col("previous_cnt") + LIFT_SMOOTHING)
+    scored = counts.where(F.col("cnt") > 0).withColumn("lift", lift)
+    leaders = top_per_group(scored, ["first_slot"], [F.desc("lift"), "word"], TRENDING_WORDS)
+    window_start = period_start(F.col("first_slot"), SLOT)
+    return leaders.withColumn("window_start", window_start).drop("first_slot")
+
+
 def _chain_spells(spells: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("doc").orderBy("first_at", "word")
     quiet_since = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lexitally.functions.timestamps import arrived_late, period_number, period_start
 from lexitally.operators import counting
 from lexitally.storage.commits import Commit
-from lexitally.storage.keyed_table import KeyedTable
+from lexitally.storage.layered import CountTable, UpsertTable
 from lexitally.streaming.job import StreamJob
 from lexitally.vocabulary import Vocabulary
 
@@ -29,17 +29,16 @@ class ReplaySafeCounts(StreamJob):
     def __init__(self, spark: SparkSession, root: str, vocabulary: Vocabulary):
         super().__init__(spark, root)
         self._vocabulary = vocabulary
-        self._counts = KeyedTable(self.log, "counts", counting.COUNTS_SCHEMA, ["doc", "word"])
+        self._counts = CountTable(self.log, "counts", counting.COUNTS_SCHEMA, ["doc", "word"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         identity = F.concat_ws(":", "file_id", "byte_offset", F.octet_length("doc"), "doc", "text")
         digest = F.unhex(F.sha2(identity, 256)).alias("digest")
         lines = stream.where(F.col("text") != "").select("doc", "text", digest)
-        new_lines = lines.mapInArrow(_drop_nearby_copies, lines.schema).dropDuplicates(["digest"])
-        return counting.count_hits(new_lines, self._vocabulary)
+        return lines.mapInArrow(_drop_nearby_copies, lines.schema).dropDuplicates(["digest"])
 
     def apply(self, batch: DataFrame, draft: Commit) -> None:
-        self._counts.upsert(draft, batch)
+        self._counts.write(draft, counting.count_hits(batch, self._vocabulary))
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -52,11 +51,13 @@ class HourlyCounts(StreamJob):
     else had arrived, and would drop the line. Late and undated lines are also kept as they came.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, root: str, vocabulary: Vocabulary):
         super().__init__(spark, root)
         self.set_aside_folder = f"{root}/set_aside"
         self._vocabulary = vocabulary
-        self._hours = KeyedTable(self.log, "hours", _HOURLY, ["hour_start", "word"])
+        self._hours = UpsertTable(self.log, "hours", _HOURLY, ["hour_start", "word"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         hour = period_start(period_number("written_at", _HOUR), _HOUR)
@@ -68,7 +69,7 @@ class HourlyCounts(StreamJob):
         )
 
     def apply(self, batch: DataFrame, draft: Commit) -> None:
-        self._hours.upsert(draft, batch)
+        self._hours.write(draft, batch)
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         reason = F.when(F.col("written_at").isNull(), "undated").when(arrived_late(), "late")

@@ -1,12 +1,13 @@
 """What all streaming jobs share: one commit per micro-batch, applied exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lexitally.session import default_settings
+from lexitally.sources.options import listing_settings
 from lexitally.storage.commits import Commit, CommitLog
 
 # No row is ever too late to count, so state has no watermark and must be able to outgrow the heap.
@@ -17,6 +18,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class StreamJob(ABC):
@@ -26,7 +28,7 @@ class StreamJob(ABC):
     a batch that did finish is recognised and one that did not leaves no trace.
     """
 
-    output_mode = "update"
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
@@ -50,21 +52,22 @@ class StreamJob(ABC):
         checkpoint = f"{self.root}/checkpoints/results"
         return [writer.foreachBatch(self._commit).option("checkpointLocation", checkpoint)]
 
-    def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
-        """Start or resume the job with a trigger, such as ``processingTime="1 minute"``."""
-        with _default_settings(stream.sparkSession, _STATE_DEFAULTS):
-            return [writer.trigger(**trigger).start() for writer in self.writers(stream)]
-
     def run(self, stream: DataFrame, every: str | None = None) -> None:
-        """Process what has arrived and return, or go on at an interval such as ``"1 minute"``."""
+        """Process what has arrived since the last run and return.
+
+        Args:
+            every: Keep going instead, at an interval such as ``"1 minute"``.
+        """
+        spark = stream.sparkSession
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        queries = self.start(stream, **trigger)
-        try:
-            while not all([query.awaitTermination(1) for query in queries]):
-                continue
-        finally:
-            for query in queries:
-                query.stop()
+        settings = _STATE_DEFAULTS | listing_settings(spark)
+        with default_settings(spark, settings), ExitStack() as running:
+            queries = []
+            for writer in self.writers(stream):
+                queries.append(writer.trigger(**trigger).start())
+                running.callback(queries[-1].stop)
+            while queries:
+                queries = [query for query in queries if not query.awaitTermination(1)]
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.last and batch_id <= int(self.log.last.label):
@@ -73,16 +76,3 @@ class StreamJob(ABC):
             return
         with self.log.commit(batch_id) as draft:
             self.apply(batch, draft)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has left unset, just while queries start and copy them."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -1,39 +1,54 @@
-"""Backfills: a stored table fed through a streaming job as if it were arriving now.
+"""Backfills: stored input fed through a streaming job as if it were arriving now.
 
-The job is started anew for each delivery and resumes from its checkpoint, just as it does when a
-scheduler runs it every so often.
+A backfill that is run again under the same root goes on where it stopped.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.operators.batches import in_batches
 from lexitally.sources.file_archive import unpack_files
-from lexitally.sources.tables import watch_table
+from lexitally.sources.options import ANY_FILE_AGE
+from lexitally.sources.tables import Tables, schema_of
 from lexitally.sources.text_files import watch_corpus
+from lexitally.storage.commits import CommitLog
 from lexitally.streaming.job import StreamJob
 
-DELIVERIES = 3
+MIN_BATCHES = 3
+MAX_BATCH_FILES_PER_CORE = 4
 
+_ARRIVAL_ORDER = {"corpus_lines": "arrived_at", "doc_changes": "change_id"}
 
-def replay_table(job: StreamJob, table: DataFrame, name: str, position: Column) -> DataFrame:
-    """Deliver one of the input tables in the order of ``position``; give the job's result."""
-    inbox = f"{job.root}/inbox"
-    for _, rows in in_batches(table, position, DELIVERIES):
-        rows.write.mode("append").parquet(inbox)
-        job.run(watch_table(table.sparkSession, inbox, name))
-    return job.result()
 
+def replay_table(job: StreamJob, tables: Tables, name: str) -> DataFrame:
+    """Stream an input table through a job in several micro-batches; give the job's result.
 
-def replay_lines(job: StreamJob, lines: DataFrame) -> DataFrame:
-    """Deliver lines in the order of their arrival; give the job's result."""
-    return replay_table(job, lines, "corpus_lines", F.unix_micros("arrived_at"))
+    A stream takes whole files, so a table of too few is first copied into more. Any larger table is
+    read where it lies.
+    """
+    table, folder = tables.read(name), tables.path(name)
+    spark = table.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = len(table.inputFiles())
+    if files < MIN_BATCHES:
+        split = table.repartitionByRange(MIN_BATCHES * cores, _ARRIVAL_ORDER[name])
+        folder = CommitLog(spark, f"{job.root}/input").write_once(name, split.write.parquet)
+        files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+
+    batch_files = min(math.ceil(files / MIN_BATCHES), MAX_BATCH_FILES_PER_CORE * cores)
+    reader = spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", batch_files)
+    job.run(reader.option("maxFileAge", ANY_FILE_AGE).parquet(folder))
+    return job.result()
 
 
 def replay_files(job: StreamJob, files: DataFrame) -> DataFrame:
-    """Deliver the rows of a file table as files, oldest first; give the job's result."""
+    """Drop the rows of a file table into a watched folder, oldest first; give the job's result.
+
+    The job is started anew after each delivery, as it is when a scheduler runs it now and then.
+    """
     inbox = f"{job.root}/inbox"
-    for _, some in in_batches(files, F.unix_micros("modified_at"), DELIVERIES):
-        unpack_files(some, inbox)
-        job.run(watch_corpus(files.sparkSession, inbox))
+    for _, some in in_batches(files, F.unix_micros("modified_at"), MIN_BATCHES):
+        job.run(watch_corpus(files.sparkSession, unpack_files(some, inbox)))
     return job.result()

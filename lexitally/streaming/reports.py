@@ -9,7 +9,7 @@ from lexitally.operators import counting, reports
 from lexitally.operators.ordering import top_per_group
 from lexitally.sources.report_files import write_report
 from lexitally.storage.commits import Commit
-from lexitally.storage.keyed_table import KeyedTable
+from lexitally.storage.layered import CountTable, UpsertTable
 from lexitally.storage.scratch import checkpoint
 from lexitally.streaming.job import StreamJob
 from lexitally.vocabulary import Vocabulary
@@ -24,18 +24,15 @@ class LiveBagOfWords(StreamJob):
     def __init__(self, spark: SparkSession, root: str, vocabulary: Vocabulary):
         super().__init__(spark, root)
         self._vocabulary = vocabulary
-        self._counts = KeyedTable(self.log, "counts", counting.COUNTS_SCHEMA, ["doc", "word"])
+        self._counts = CountTable(self.log, "counts", counting.COUNTS_SCHEMA, ["doc", "word"])
 
     @property
     def report_folder(self) -> str | None:
         """The newest report. It shares a commit with the counts, so it is never seen half done."""
         return f"{self.log.last.path}/report" if self.log.last else None
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return counting.count_hits(stream, self._vocabulary)
-
     def apply(self, batch: DataFrame, draft: Commit) -> None:
-        self._counts.upsert(draft, batch)
+        self._counts.write(draft, counting.count_hits(batch, self._vocabulary))
         write_report(reports.bag_of_words(self._counts.read(draft)), f"{draft.path}/report")
 
     def result(self) -> DataFrame:
@@ -49,24 +46,18 @@ class LiveWordDistribution(StreamJob):
     the old ones and those documents alone.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, root: str, vocabulary: Vocabulary):
         super().__init__(spark, root)
         self._vocabulary = vocabulary
-        self._documents = KeyedTable(self.log, "documents", _LINES, ["doc"])
+        self._documents = UpsertTable(self.log, "documents", _LINES, ["doc"])
 
     def apply(self, batch: DataFrame, draft: Commit) -> None:
         added = checkpoint(counting.count_hits(batch, self._vocabulary))
         stored = self._documents.lookup(added.select("doc").distinct())
-        counts = (
-            added.unionByName(stored.select("doc", F.inline("terms")))
-            .repartition("doc")
-            .groupBy("doc", "word")
-            .agg(F.sum("cnt").alias("cnt"))
-        )
+        both = added.unionByName(stored.select("doc", F.inline("terms")))
+        counts = both.groupBy("doc", "word").agg(F.sum("cnt").alias("cnt"))
         lines = reports.format_distributions(counting.rank_document_terms(counts), ["terms"])
-        changed = self._documents.upsert(draft, lines)
+        changed = self._documents.write(draft, lines)
 
         contenders = changed.unionByName(self._total()).select(F.inline("terms"))
         _closing_line(contenders).write.parquet(f"{draft.path}/total")
@@ -86,8 +77,6 @@ class LiveMaxima(StreamJob):
     are therefore taken from the stored counts after each batch; no text is read twice.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, root: str, vocabulary: Vocabulary):
         super().__init__(spark, root)
         self._documents = DocumentCounts(self.log, vocabulary)

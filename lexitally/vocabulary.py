@@ -72,7 +72,9 @@ class Vocabulary:
         """The rows whose ``word`` is in the vocabulary."""
         if self._inline is None:
             return frame.join(self.table, "word").select(frame.columns)
-        return frame.where(self._holds_word)
+        # A later join would add the null test to its own branch of a plan only, and branches that
+        # differ cannot share a shuffle.
+        return frame.where(F.col("word").isNotNull() & self._holds_word)
 
     def mark(self, frame: DataFrame, name: str = "is_hit") -> DataFrame:
         """Add a column that says whether the row's ``word`` is in the vocabulary."""

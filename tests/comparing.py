@@ -1,7 +1,8 @@
-"""Comparisons between results and their plain SQL definitions."""
+"""Ways to look at results and written files, and to compare results with SQL."""
 
 import math
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -32,6 +33,18 @@ def rows_of(frame, *columns):
     return _sorted_rows(frame.select(*columns or "*").toArrow())
 
 
+def report_lines(folder):
+    """The lines of a finished report, read the way a shell would: by file name."""
+    folder = Path(str(folder).removeprefix("file:"))
+    assert (folder / "_SUCCESS").exists() or (folder.parent / "_SUCCESS").exists()
+    return b"".join(part.read_bytes() for part in sorted(folder.glob("part-*"))).decode().splitlines()
+
+
+def snapshot_of(folder):
+    """Every file under a folder with the time it was written, to show that nothing has changed."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
+
+
 def _kind(arrow_type):
     if pa.types.is_nested(arrow_type):
         return [_kind(arrow_type.field(n).type) for n in range(arrow_type.num_fields)]

@@ -25,6 +25,32 @@ def spark():
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    originals = {}
+
+    def apply(settings):
+        for key, value in settings.items():
+            originals.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in originals.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Treat small tables like large ones: keep all partitions and shuffle for every join."""
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )
+
+
 @pytest.fixture(scope="session")
 def vocabulary(spark):
     return Vocabulary.of(spark)
