@@ -95,7 +95,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from 'lexitally jobs'")
     run.add_argument("tables", help="the folder that holds the input tables")
     run.add_argument("output", help="the Parquet table to write the job's result to")
-    run.add_argument("--files", metavar="FOLDER", help="where the job keeps its reports and state")
+    run.add_argument("--files", help="where reports and state are kept (default: OUTPUT.files)")
+    run.add_argument("--folder", help="for folder_reports, the one input folder to redo")
 
     command("jobs", "list the jobs that 'run' takes", handler=_list_jobs)
     return parser
@@ -147,8 +148,10 @@ def _watch(options: argparse.Namespace) -> None:
 def _run_job(options: argparse.Namespace) -> None:
     spark, job = _session(options), JOBS[options.job]
     filesystem.refuse_existing(spark, options.output)
-    files = {"output": options.files} if "output" in inspect.signature(job).parameters else {}
-    job(spark, options.tables, **files).write.parquet(options.output)
+    arguments = {} if options.folder is None else {"folder": options.folder}
+    if "output" in inspect.signature(job).parameters:
+        arguments["output"] = options.files or f"{options.output.rstrip('/')}.files"
+    job(spark, options.tables, **arguments).write.parquet(options.output)
 
 
 def _list_jobs(options: argparse.Namespace) -> None:

@@ -10,3 +10,9 @@ from pyspark.sql import functions as F
 def array_literal(values: Iterable, element_type: str) -> Column:
     """A constant array. It reaches the JVM in one call, where ``lit`` makes several per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def is_among(column: str, values: Iterable[int | str]) -> Column:
+    """Like ``isin`` for integers or tokens, in one call to the JVM however many there are."""
+    listed = ", ".join(map(repr, values))
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)

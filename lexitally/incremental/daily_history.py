@@ -1,6 +1,6 @@
 """Stored word counts that grow day by day, with a history of each word's totals."""
 
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,14 +33,15 @@ class DailyHistory:
         """Each word's ``total``, ``docs`` and ``max_cnt`` as they stood at the end of each day."""
         return self.log.read_all("history", _HISTORY)
 
-    def append(self, lines: DataFrame) -> None:
+    def append(self, lines: DataFrame, through: date) -> None:
         """Load the days after :attr:`last_day` in one commit, and leave earlier text unread.
 
-        A day is loaded once, so pass only days that are over.
+        Args:
+            through: The last day to load. A day is loaded once, so it must be over.
         """
+        lines = lines.where(F.col("arrived_at") <= _end_of(through))
         if self.last_day:
-            resume_at = datetime.combine(self.last_day + timedelta(days=1), time(), UTC)
-            lines = lines.where(F.col("arrived_at") >= resume_at)
+            lines = lines.where(F.col("arrived_at") > _end_of(self.last_day))
         lines = lines.withColumn("day", utc_date("arrived_at"))
         days = sorted(row.day for row in lines.select("day").distinct().collect())
         if not days:
@@ -82,3 +83,7 @@ class DailyHistory:
             lambda day: (day >= F.col("since")) & F.coalesce(day < F.col("until"), F.lit(True)),
         )
         return levels.select(F.explode(holds_on).alias("day"), "word", "total", "docs", "max_cnt")
+
+
+def _end_of(day: date) -> datetime:
+    return datetime.combine(day, time.max, UTC)

@@ -30,6 +30,10 @@ class DocumentCounts:
         """``doc``, ``word``, ``cnt`` and the winning ``change_id``, null if never changed."""
         return self._versions.read(draft).select("doc", F.inline("terms"), "change_id")
 
+    def counts_of(self, documents: DataFrame) -> DataFrame:
+        """The committed ``doc``, ``word`` and ``cnt`` of some documents."""
+        return self._versions.lookup(documents.select("doc")).select("doc", F.inline("terms"))
+
     def initialize(self, lines: DataFrame) -> None:
         """Count the collection as it was before the feed, unless that has been done."""
         if self.log.last is None:
@@ -44,10 +48,13 @@ class DocumentCounts:
             with self.log.commit(last_id) as draft:
                 self.merge(draft, batch)
 
-    def merge(self, draft: Commit, changes: DataFrame) -> None:
+    def merge(self, draft: Commit, changes: DataFrame) -> DataFrame:
         """Write a batch into an open commit: winners to the table, invalid rows to ``quarantine``.
 
         A change counts only if it is newer than what is stored, so replaying one does nothing.
+
+        Returns:
+            The documents that changed, with their new ``terms``.
         """
         feed.invalid_changes(changes).write.parquet(f"{draft.path}/quarantine")
         candidates = checkpoint(feed.latest_changes(changes))
@@ -56,4 +63,4 @@ class DocumentCounts:
         winners = candidates.join(stored.select("doc", stamp.alias("stored")), "doc", "left").where(
             F.col("stored.change_id").isNull() | (stamp > F.col("stored"))
         )
-        self._versions.write(draft, feed.changed_versions(winners, self._vocabulary))
+        return self._versions.write(draft, feed.changed_versions(winners, self._vocabulary))

@@ -61,11 +61,11 @@ def attribute_by_delta(known: DataFrame, unknown: DataFrame, vocabulary: Vocabul
     if not spreads:
         return known.sparkSession.createDataFrame([], _ATTRIBUTIONS)
 
-    nearest = []
+    documents, nearest = unknown.select("doc", "rates"), []
     for profiles in batched(_author_profiles(known).toLocalIterator(), PROFILES_PER_PASS):
         authors, rates = map(np.array, zip(*sorted(profiles)))
         compare = partial(_nearest_profile, authors, rates, spreads)
-        nearest.append(checkpoint(unknown.select("doc", "rates").mapInArrow(compare, _ATTRIBUTIONS)))
+        nearest.append(checkpoint(documents.mapInArrow(compare, _ATTRIBUTIONS)))
     order = [F.rint(F.col("delta") * 10**_DELTA_DECIMALS), "author_id"]
     return top_per_group(reduce(DataFrame.union, nearest), ["doc"], order, 1).drop("rank")
 

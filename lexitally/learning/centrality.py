@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.operators.associations import PAIR, word_pairs
-from lexitally.operators.counting import gather
 from lexitally.operators.joins import salted_join
 from lexitally.storage.scratch import checkpoint, store
 
 DAMPING = 0.85
 LINKS_PER_LANE = 10_000
+LINKS_PER_TASK = 2_000_000
 MAX_STEPS = 100
 
 
@@ -32,16 +32,18 @@ def word_centrality(lines: DataFrame, tolerance: float = 0.0009) -> DataFrame:
         tolerance: The relative error that no score exceeds, proven from the remaining residual.
     """
     links = word_links(lines)
-    words = store(
-        links.groupBy("word").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
-    )
-    size, total_strength = words.agg(F.count("*"), F.sum("strength")).first()
+    figures = [F.count("*").alias("neighbours"), F.sum("weight").alias("strength")]
+    words = store(links.groupBy("word").agg(*figures))
+    size, link_count, strength = words.agg(
+        F.count("*"), F.sum("neighbours"), F.sum("strength")
+    ).first()
     if size == 0:
         return words.withColumn("score", F.lit(0.0))
 
-    laid_out = _in_lanes(links, words).persist()
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    laid_out = _in_lanes(links, words, max(cores, link_count // LINKS_PER_TASK)).persist()
     try:
-        scores = _solve(laid_out, words, 1 / size, F.col("strength") / total_strength, tolerance)
+        scores = _solve(laid_out, words, 1 / size, F.col("strength") / strength, tolerance)
     finally:
         laid_out.unpersist()
     return scores.select(*words.columns, "score")
@@ -51,14 +53,13 @@ def _lanes() -> Column:
     return F.ceil(F.col("neighbours") / LINKS_PER_LANE)
 
 
-def _in_lanes(links: DataFrame, words: DataFrame) -> DataFrame:
+def _in_lanes(links: DataFrame, words: DataFrame, tasks: int) -> DataFrame:
     """Each word's links as short arrays, so that a word next to most others spans many tasks."""
     sized = salted_join(links, words, ["word"], fact_rows="neighbours", spread_by="neighbour")
     share = (F.col("weight") / F.col("strength")).alias("share")
     dealt = sized.withColumn("lane", F.pmod(F.xxhash64("neighbour"), _lanes()))
-    return gather(dealt, "word", "lane").agg(
-        F.collect_list(F.struct("neighbour", share)).alias("links")
-    )
+    lanes = dealt.repartition(tasks, "word", "lane").groupBy("word", "lane")
+    return lanes.agg(F.collect_list(F.struct("neighbour", share)).alias("links"))
 
 
 def _with_image(links: DataFrame, state: DataFrame, column: str) -> DataFrame:

@@ -10,15 +10,19 @@ SAMPLE_SIZE = 2048
 _MAX_SAMPLE_STEPS = 50
 
 
-def seed_centres(vectors: DataFrame, column: str, count: int, attempts: int = 1) -> np.ndarray:
-    """Up to ``count`` centres, by k-means++ on a fixed-size sample of a non-empty table.
+def sample_vectors(vectors: DataFrame, column: str, distinct: int) -> np.ndarray:
+    """A sample of fixed size from a non-empty table, with that many distinct vectors if possible.
 
-    The sample is chosen by the hash of ``doc``, so the centres do not depend on partitioning.
-    There are fewer only if the table has fewer distinct vectors.
+    It is chosen by the hash of ``doc``, so it does not depend on partitioning.
     """
     sample = _sample(vectors, column, "doc")
-    if len(sample) == SAMPLE_SIZE and len(np.unique(sample, axis=0)) < count:
-        sample = _sample(vectors.select(column).distinct(), column, column)
+    if len(sample) == SAMPLE_SIZE and len(np.unique(sample, axis=0)) < distinct:
+        return _sample(vectors.select(column).distinct(), column, column)
+    return sample
+
+
+def seed_centres(sample: np.ndarray, count: int, attempts: int = 1) -> np.ndarray:
+    """Centres for a sample by k-means++: ``count``, or one per distinct vector if that is fewer."""
     random = np.random.default_rng(0)
     candidates = (_settle(sample, _spread_out(sample, count, random)) for _ in range(attempts))
     return min(candidates, key=lambda centres: remoteness(sample, centres).min(axis=1).sum())

@@ -20,7 +20,7 @@ _NEGLIGIBLE = 1e-10
 
 
 def latent_word_vectors(lines: DataFrame, dimensions: int = 20, min_docs: int = 5) -> DataFrame:
-    """A ``vector`` for every word of at least ``min_docs`` documents; the columns are orthonormal."""
+    """A ``vector`` for every word of at least ``min_docs`` documents, with orthonormal columns."""
     counts = store(count_words(lines))
     dictionary = store(build_dictionary(counts, min_docs))
     all_docs = counts.agg(F.count_distinct("doc")).scalar()

@@ -35,7 +35,8 @@ def predict_years(model: PipelineModel, documents: DataFrame) -> DataFrame:
 def year_error(predictions: DataFrame) -> DataFrame:
     """The number of ``labelled`` predictions, and their root mean squared error in years."""
     miss = F.col("predicted_year") - F.col("pub_year")
-    return predictions.agg(F.count(miss).alias("labelled"), F.sqrt(F.avg(miss * miss)).alias("rmse"))
+    rmse = F.sqrt(F.avg(miss * miss))
+    return predictions.agg(F.count(miss).alias("labelled"), rmse.alias("rmse"))
 
 
 def _with_features(documents: DataFrame) -> DataFrame:

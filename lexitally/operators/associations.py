@@ -10,7 +10,7 @@ from lexitally.operators.document_statistics import rate_summaries, rates_by_wor
 from lexitally.operators.joins import fits_broadcast, salted_join
 from lexitally.operators.matrices import column_products
 from lexitally.operators.ordering import falling, number_rows, top_per_group
-from lexitally.operators.vectors import rate_vectors
+from lexitally.operators.vectors import rate_vectors, with_document_columns
 from lexitally.storage.scratch import checkpoint, store
 from lexitally.vocabulary import Vocabulary
 
@@ -45,19 +45,24 @@ def collocations(lines: DataFrame, min_count: int = 5) -> DataFrame:
     return scored.select(*PAIR, "cnt", "docs", pmi.alias("pmi"))
 
 
-def label_lines(lines: DataFrame, labels: DataFrame) -> DataFrame:
-    """Join lines with one row of labels per document, splitting documents with many lines."""
+def count_words_by_label(lines: DataFrame, catalog: DataFrame, label: str) -> DataFrame:
+    """How often every token occurs in the documents with each value of a catalog column.
+
+    A small catalog is sent to the text. A large one meets the documents' counts, in which the
+    lines of a huge document, and any copies among them, have already been summed.
+    """
+    labels = catalog.where(F.col(label).isNotNull()).select("doc", label)
     if fits_broadcast(labels):
-        return lines.join(F.broadcast(labels), "doc")
-    sized = store(labels.join(lines.groupBy("doc").count(), "doc"))
-    place = F.struct(*lines.columns)
-    return salted_join(lines, sized, ["doc"], fact_rows="count", spread_by=place).drop("count")
+        return counting.count_words(lines.join(F.broadcast(labels), "doc"), [label])
+    counts = store(counting.count_words(lines))
+    documents = store(counting.document_totals(counts).join(labels, "doc"))
+    labelled = with_document_columns(counts, documents)
+    return labelled.groupBy(label, "word").agg(F.sum("cnt").alias("cnt"))
 
 
 def genre_keyness(lines: DataFrame, catalog: DataFrame, limit: int = 50) -> DataFrame:
     """The words that each genre most overuses, by log-likelihood (Rayson and Garside, 2000)."""
-    genres = catalog.where(F.col("genre").isNotNull()).select("doc", "genre")
-    counts = store(counting.count_words(label_lines(lines, genres), ["genre"]))
+    counts = store(count_words_by_label(lines, catalog, "genre"))
     sizes = checkpoint(
         counts.groupBy("genre").agg(F.sum("cnt").alias("size"), F.count("*").alias("words"))
     )

@@ -7,19 +7,23 @@ from pyspark.sql import functions as F
 
 
 def in_batches(frame: DataFrame, position: Column, batches: int) -> Iterator[tuple[int, DataFrame]]:
-    """Yield each batch's highest position and its rows, in ascending order.
+    """Yield each batch's upper bound and its rows, in ascending order.
 
     The batches are of about equal size and together hold every row once. Rows at one position stay
-    together, so there may be fewer batches than asked for.
+    together, so there may be fewer batches than asked for, but never just one for two positions.
 
     Args:
         position: An integer that is never null.
+        batches: Two or more.
     """
-    shares = [number / batches for number in range(1, batches + 1)]
-    quantiles, highest = frame.agg(F.percentile_approx(position, shares), F.max(position)).first()
+    shares = [number / batches for number in range(1, batches)]
+    lowest, quantiles, highest = frame.agg(
+        F.min(position), F.percentile_approx(position, shares), F.max(position)
+    ).first()
     if highest is None:
         return
+    bounds = {max(lowest, min(quantile, highest - 1)) for quantile in quantiles} | {highest}
     remaining = frame
-    for bound in sorted({min(quantile, highest) for quantile in quantiles[:-1]} | {highest}):
+    for bound in sorted(bounds):
         yield bound, remaining.where(position <= bound)
         remaining = frame.where(position > bound)

@@ -20,7 +20,9 @@ _PIECES_PER_BATCH = 128
 
 # Every character whose lowercase form holds a token character.
 _TOKEN_CHARACTERS = (
-    string.ascii_letters + string.digits + "\N{KELVIN SIGN}\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
+    string.ascii_letters
+    + string.digits
+    + "\N{KELVIN SIGN}\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
 )
 _PIECES = pa.schema({"path": pa.string(), "stored_bytes": pa.int64(), "piece": pa.binary()})
 

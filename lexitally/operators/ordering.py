@@ -15,6 +15,9 @@ from lexitally.storage.scratch import checkpoint
 
 Keys = Sequence[Column | str]
 
+SLICE = "_slice"
+PLACE = "_place"
+
 # Spark's monotonically increasing id holds the row's place within its partition in 33 bits.
 _PLACE_MASK = (1 << 33) - 1
 
@@ -22,27 +25,27 @@ _PLACE_MASK = (1 << 33) - 1
 class SortedRows:
     """A table sorted across partitions, and checkpointed so that a retry cannot move a row.
 
-    ``rows`` holds the table, in order, with two more columns: ``_slice``, the partition, and
-    ``_place``, the row's place in it from 0. Spark samples the input to choose the slices, so an
+    ``rows`` holds the table, in order, with two more columns: ``SLICE``, the partition, and
+    ``PLACE``, the row's place in it from 0. Spark samples the input to choose the slices, so an
     input whose last stage is costly should be checkpointed first.
     """
 
     def __init__(self, frame: DataFrame, order: Keys, slices: int | None = None):
         ranged = frame.repartitionByRange(*([slices] if slices else []), *order)
         places = {
-            "_slice": F.spark_partition_id(),
-            "_place": F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK),
+            SLICE: F.spark_partition_id(),
+            PLACE: F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK),
         }
         self._columns = frame.columns
         self.rows = checkpoint(ranged.sortWithinPartitions(*order).withColumns(places))
 
     def row_number(self) -> Column:
         """Each row's place in the whole table, from 1. Needs no further shuffle."""
-        return self._sum_of_earlier_slices(F.lit(1)) + F.col("_place") + 1
+        return self._sum_of_earlier_slices(F.lit(1)) + F.col(PLACE) + 1
 
     def running_sum(self, value: Column | str) -> Column:
         """The sum of an integer column over all rows up to and including each."""
-        so_far = Window.partitionBy("_slice").orderBy("_place")
+        so_far = Window.partitionBy(SLICE).orderBy(PLACE)
         return self._sum_of_earlier_slices(value) + F.sum(value).over(so_far)
 
     def numbered(self, name: str, within: Sequence[str] = ()) -> DataFrame:
@@ -50,18 +53,18 @@ class SortedRows:
         if not within:
             return self.rows.select(self.row_number().alias(name), *self._columns)
         rows = self.rows.withColumn("_group", F.struct(*within))
-        runs = rows.groupBy("_group", "_slice").agg(
-            F.count("*").alias("_size"), F.min("_place").alias("_first")
+        runs = rows.groupBy("_group", SLICE).agg(
+            F.count("*").alias("_size"), F.min(PLACE).alias("_first")
         )
-        shift = _sum_before("_size", ["_group"], ["_slice"]) - F.col("_first") + 1
-        shifts = runs.select("_group", "_slice", shift.alias("_shift"))
-        number = F.col("_place") + F.col("_shift")
-        return rows.join(shifts, ["_group", "_slice"]).select(number.alias(name), *self._columns)
+        shift = _sum_before("_size", ["_group"], [SLICE]) - F.col("_first") + 1
+        shifts = runs.select("_group", SLICE, shift.alias("_shift"))
+        number = F.col(PLACE) + F.col("_shift")
+        return rows.join(shifts, ["_group", SLICE]).select(number.alias(name), *self._columns)
 
     def _sum_of_earlier_slices(self, value: Column | str) -> Column:
-        sums = dict(self.rows.groupBy("_slice").agg(F.sum(value)).collect())
+        sums = dict(self.rows.groupBy(SLICE).agg(F.sum(value)).collect())
         carried = accumulate((sums.get(n) or 0 for n in range(max(sums, default=0))), initial=0)
-        return array_literal(carried, "bigint")[F.col("_slice")]
+        return array_literal(carried, "bigint")[F.col(SLICE)]
 
 
 def number_rows(frame: DataFrame, order: Keys, name: str, within: Sequence[str] = ()) -> DataFrame:
@@ -81,20 +84,19 @@ def running_sum_in_blocks(
     """Add a running sum to groups that already fall into ordered blocks of modest size.
 
     The rows of a group run in the order of ``blocks`` and then of ``order``; neither group nor
-    block may be null. Unlike :class:`SortedRows`, this needs no sampling pass and no checkpoint.
+    block may be null. File splits make such blocks, as do the slices of :class:`SortedRows`.
     """
     block_key = [*within, *blocks]
-    # The join would add these tests to one branch only, which then could not share earlier shuffles.
-    for column in block_key:
-        frame = frame.where(F.col(column).isNotNull())
     carried = (
         frame.groupBy(block_key)
         .agg(F.sum(value).alias("_sum"))
         .select(*block_key, _sum_before("_sum", within, blocks).alias("_carried"))
     )
     so_far = Window.partitionBy(block_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = frame.withColumn(name, F.sum(value).over(so_far)).join(carried.hint("merge"), block_key)
-    return summed.select(*frame.columns, (F.col(name) + F.col("_carried")).alias(name))
+    summed = frame.withColumn(name, F.sum(value).over(so_far))
+    # The window has already partitioned and sorted the rows by block, so merging costs no shuffle.
+    joined = summed.join(carried.hint("merge"), block_key)
+    return joined.select(*frame.columns, (F.col(name) + F.col("_carried")).alias(name))
 
 
 def top_per_group(frame: DataFrame, group: Sequence[str], order: Keys, limit: int) -> DataFrame:

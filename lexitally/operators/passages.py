@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import tokens
-from lexitally.operators.ordering import running_sum_in_blocks
+from lexitally.operators.ordering import PLACE, SLICE, SortedRows, running_sum_in_blocks
 from lexitally.storage.scratch import store
 from lexitally.vocabulary import Vocabulary
 
-BLOCK_BYTES = 1 << 20
 PASSAGE_TOKENS = 1024
 
 
@@ -27,13 +26,9 @@ def file_passages(lines: DataFrame, before: int, after: int) -> DataFrame:
         .select("file_id", "byte_offset", "text", F.size(tokens("text")).alias("length"))
         .distinct()
     )
+    in_order = SortedRows(distinct, ["file_id", "byte_offset", "text"]).rows
     placed = running_sum_in_blocks(
-        distinct.withColumn("block", _quotient(F.col("byte_offset"), BLOCK_BYTES)),
-        F.col("length"),
-        "last",
-        within=["file_id"],
-        blocks=["block"],
-        order=["byte_offset", "text"],
+        in_order, F.col("length"), "last", within=["file_id"], blocks=[SLICE], order=[PLACE]
     )
     first, last, passage = F.col("last") - F.col("length") + 1, F.col("last"), F.col("passage")
     touched = F.sequence(
@@ -49,16 +44,17 @@ def file_passages(lines: DataFrame, before: int, after: int) -> DataFrame:
         .withColumn("passage", F.explode(touched))
         .select("file_id", "passage", start.alias("start"), F.array_join(piece, " ").alias("piece"))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("start", "piece"))).getField("piece")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("start", "piece")))["piece"], " ")
     return pieces.groupBy("file_id", "passage").agg(
-        F.min("start").alias("start"), F.split(F.array_join(in_order, " "), " ").alias("words")
+        F.min("start").alias("start"), F.split(text, " ").alias("words")
     )
 
 
 def keyword_in_context(lines: DataFrame, keywords: Vocabulary, context: int = 5) -> DataFrame:
     """Every occurrence of a keyword: its ``pos`` in the file and the words to either side."""
     index = F.col("index")
-    left = F.slice("words", F.greatest(index - context, F.lit(0)) + 1, F.least(index, F.lit(context)))
+    available = F.least(index, F.lit(context))
+    left = F.slice("words", index - available + 1, available)
     right = F.slice("words", index + 2, context)
     in_context = _owned_tokens(file_passages(lines, context, context)).select(
         "file_id",

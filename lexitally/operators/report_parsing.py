@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.terms import in_rank_order, parse_terms, trailing_terms_text
+from lexitally.functions.text import TOKEN_PATTERN
 from lexitally.operators import counting
 from lexitally.operators.reports import TOTAL_NAME
 
 
 def survives_reporting(name: Column) -> Column:
     """Whether a name can be read back from a report line, where nothing is quoted."""
-    return ~name.rlike(r"[\r\n]") & (trailing_terms_text(name) == "")
+    return ~name.rlike(rf"[\r\n]| {TOKEN_PATTERN},[0-9]+\z")
 
 
 def parse_reports(lines: DataFrame) -> DataFrame:

@@ -19,11 +19,11 @@ from lexitally.plans import (
     vectors,
 )
 
-_MODULES = (reports, steps, ingest, updates, vectors, statistics, search, streams, estimates, models)
+_AREAS = (reports, steps, ingest, updates, vectors, statistics, search, streams, estimates, models)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in _MODULES
+    for module in _AREAS
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -21,7 +21,9 @@ def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.frequent_words(Tables(spark, tables_dir).lines)
 
 
-def approx_word_lookup(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def approx_word_lookup(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
     """Store a sketch of all word counts, and estimate from it how often listed words occur."""
     tables = Tables(spark, tables_dir)
     stored = store(sketches.count_min_sketch(tables.lines), output)

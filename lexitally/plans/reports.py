@@ -18,7 +18,9 @@ from lexitally.storage.scratch import scratch_path, store
 from lexitally.vocabulary import Vocabulary
 
 
-def bag_of_words_files(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def bag_of_words_files(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the count-vector report of folders of raw files as one file, and read it back."""
     return _as_one_file(reports.bag_of_words(_count_raw_files(spark, tables_dir)), output)
 
@@ -34,14 +36,14 @@ def bag_of_words(spark: SparkSession, tables_dir: str, output: str | None = None
     """Write the count-vector report of a table of lines as ordered part files."""
     tables = Tables(spark, tables_dir)
     report = reports.bag_of_words(count_hits(tables.lines, tables.vocabulary))
-    return write_report(report, output or scratch_path(spark)).drop("section")
+    return _as_part_files(report, output)
 
 
 def word_distribution(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write the word-distribution report of a table of lines as ordered part files."""
     tables = Tables(spark, tables_dir)
     report = reports.word_distribution(count_hits(tables.lines, tables.vocabulary))
-    return write_report(report, output or scratch_path(spark)).drop("section")
+    return _as_part_files(report, output)
 
 
 def resumable_reports(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -56,12 +58,15 @@ def resumable_reports(spark: SparkSession, tables_dir: str, output: str | None =
     return reduce(DataFrame.union, written)
 
 
-def folder_reports(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Write a separate word-distribution report for every input folder."""
+def folder_reports(
+    spark: SparkSession, tables_dir: str, output: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Write a separate word-distribution report for every input folder, or redo that of one."""
     tables = Tables(spark, tables_dir)
-    lines = reports.distributions_by(tables.lines, "folder", tables.vocabulary)
+    chosen = tables.lines if folder is None else tables.lines.where(F.col("folder") == folder)
+    lines = reports.distributions_by(chosen, "folder", tables.vocabulary)
     written = write_reports(lines, "folder", output or scratch_path(spark))
-    return written.select("folder", "line_no", "line")
+    return written.numbered("line_no", within=["folder"]).select("folder", "line_no", "line")
 
 
 def word_list_reports(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -72,7 +77,7 @@ def word_list_reports(spark: SparkSession, tables_dir: str, output: str | None =
     counts = word_lists.count_hits_per_list(tables.lines, lists)
     lines = reports.word_distributions(counts, lists.select("list_name").distinct())
     written = write_reports(lines, "list_name", f"{root}/reports")
-    return written.select("list_name", "line_no", "line")
+    return written.numbered("line_no", within=["list_name"]).select("list_name", "line_no", "line")
 
 
 def derived_vocabulary_report(
@@ -83,7 +88,7 @@ def derived_vocabulary_report(
     # Reading the text twice is cheaper than shuffling every document's count of every word.
     words = store(commonest_words(count_words(lines, by=[])), f"{root}/vocabulary")
     report = reports.bag_of_words(count_hits(lines, Vocabulary(words, order_by="rank")))
-    return write_report(report, f"{root}/report").drop("section")
+    return _as_part_files(report, f"{root}/report")
 
 
 def merge_distribution_reports(
@@ -102,6 +107,11 @@ def _count_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_hits(read_corpus(spark, unpack_files(tables.files)), tables.vocabulary)
 
 
+def _as_part_files(report: DataFrame, output: str | None) -> DataFrame:
+    written = write_report(report, output or scratch_path(report.sparkSession))
+    return written.numbered("line_no").drop("section")
+
+
 def _as_one_file(report: DataFrame, output: str | None) -> DataFrame:
     path = output or scratch_path(report.sparkSession)
     write_report(report, path, parts=1)

@@ -1,5 +1,7 @@
 """Jobs that follow a collection as it grows and is edited."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,9 @@ from lexitally.storage.scratch import checkpoint, scratch_path
 BATCHES = 2
 
 
-def term_counts_upsert(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def term_counts_upsert(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge replaced, new and deleted documents into stored counts, leaving the others alone."""
     tables = Tables(spark, tables_dir)
     stored = DocumentCounts(CommitLog(spark, output or scratch_path(spark)), tables.vocabulary)
@@ -33,8 +37,8 @@ def term_counts_daily_append(
     """Add newly arrived days to stored counts, and keep a daily history of each word's totals."""
     tables = Tables(spark, tables_dir)
     stored = DailyHistory(CommitLog(spark, output or scratch_path(spark)), tables.vocabulary)
-    for _, days in in_batches(tables.lines, F.unix_date(utc_date("arrived_at")), BATCHES):
-        stored.append(days)
+    for last_day, _ in in_batches(tables.lines, F.unix_date(utc_date("arrived_at")), BATCHES):
+        stored.append(tables.lines, through=date(1970, 1, 1) + timedelta(days=last_day))
     return stored.history()
 
 
@@ -45,7 +49,7 @@ def report_diff(spark: SparkSession, tables_dir: str, output: str | None = None)
     after = changes.apply_changes(before, tables.changes, tables.vocabulary)
     old = write_report(reports.word_distribution(before), f"{root}/old")
     new = write_report(reports.word_distribution(after), f"{root}/new")
-    return reports.changed_lines(old, new)
+    return reports.changed_lines(old.rows, new.rows)
 
 
 def revision_word_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.paths import folder_name, unescaped
-from lexitally.operators.ordering import SortedRows, running_sum_in_blocks
+from lexitally.operators.ordering import PLACE, SLICE, SortedRows, running_sum_in_blocks
 from lexitally.operators.reports import REPORT_ORDER
 from lexitally.sources.options import READ_OPTIONS
 from lexitally.storage import filesystem
@@ -18,26 +18,29 @@ from lexitally.storage.scratch import checkpoint
 MAX_PARTS = 100_000
 
 
-def write_report(report: DataFrame, path: str, parts: int | None = None) -> DataFrame:
-    """Write a report in order, and return its rows with their ``line_no``.
+def write_report(report: DataFrame, path: str, parts: int | None = None) -> SortedRows:
+    """Write a report in order, and return its rows in that order.
 
     Args:
-        parts: How many files to aim for; by default the session's shuffle partitions. With 1,
-            the cluster still counts, formats and sorts, and one task joins the finished lines.
+        parts: How many files to aim for. By default it is the number of shuffle partitions if one
+            is set, and one per core if not. With 1, the cluster still counts, formats and sorts,
+            and a single task joins the finished lines.
     """
     spark = report.sparkSession
     filesystem.refuse_existing(spark, path)
-    parts = min(parts or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_PARTS)
-    ordered = SortedRows(checkpoint(report), REPORT_ORDER, parts if parts > 1 else None)
-    rows = ordered.rows
     if parts == 1:
-        rows = rows.coalesce(1).sortWithinPartitions("_slice", "_place")
+        ordered = SortedRows(checkpoint(report), REPORT_ORDER)
+        rows = ordered.rows.coalesce(1).sortWithinPartitions(SLICE, PLACE)
+    else:
+        slices = min(parts or _default_parts(spark), MAX_PARTS)
+        ordered = SortedRows(checkpoint(report), REPORT_ORDER, slices)
+        rows = ordered.rows
     rows.select("line").write.text(path)
-    return ordered.numbered("line_no")
+    return ordered
 
 
-def write_reports(reports: DataFrame, group: str, root: str) -> DataFrame:
-    """Write one report per group, and return the rows with their ``line_no`` in the group.
+def write_reports(reports: DataFrame, group: str, root: str) -> SortedRows:
+    """Write one report per group, and return the rows in order of group and line.
 
     Each call adds one commit under ``root``, with a ``<group>=<name>`` folder for every group in
     ``reports``; large groups take several files. To redo a group, call again with that group alone:
@@ -45,10 +48,10 @@ def write_reports(reports: DataFrame, group: str, root: str) -> DataFrame:
     """
     ordered = SortedRows(checkpoint(reports), [group, *REPORT_ORDER])
     named = ordered.rows.withColumn(group, folder_name(F.col(group)))
-    lines = named.sortWithinPartitions(group, "_place").select(group, "line")
+    lines = named.sortWithinPartitions(group, PLACE).select(group, "line")
     with CommitLog(reports.sparkSession, root).commit("reports") as draft:
         lines.write.partitionBy(group).text(draft.path)
-    return ordered.numbered("line_no", within=[group])
+    return ordered
 
 
 def current_report(spark: SparkSession, root: str, group: str, name: str) -> str:
@@ -76,3 +79,8 @@ def read_reports(spark: SparkSession, path: str) -> DataFrame:
         lines, F.lit(1), "line_no", within=["report"], blocks=["part", "split"], order=["serial"]
     )
     return numbered.select("report", "line_no", "line")
+
+
+def _default_parts(spark: SparkSession) -> int:
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(2, int(configured or spark.sparkContext.defaultParallelism))

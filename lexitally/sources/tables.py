@@ -84,7 +84,11 @@ def as_lines(table: DataFrame, name_column: str, text_column: str) -> DataFrame:
 def use_all_cores(frame: DataFrame) -> DataFrame:
     """Spread an input that has far fewer splits than there are cores. A large one is not moved."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() <= cores else frame
+    splits = frame.rdd.getNumPartitions()
+    if cores < 2 * splits <= 8 * cores:
+        # A Parquet row group is read by one task, however many splits it spans.
+        splits = frame.select(F.spark_partition_id()).distinct().count()
+    return frame.repartition(cores) if 2 * splits <= cores else frame
 
 
 class Tables:

@@ -2,16 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexitally.functions.literals import is_among
 from lexitally.functions.timestamps import micros, micros_between, period_number, period_start
 from lexitally.operators import counting
-from lexitally.operators.joins import broadcast_if_small
 from lexitally.operators.ordering import top_per_group
 from lexitally.storage.commits import Commit
 from lexitally.storage.layered import CountTable, UpsertTable
-from lexitally.storage.scratch import checkpoint
 from lexitally.streaming.job import StreamJob
 from lexitally.vocabulary import Vocabulary
 
@@ -19,6 +18,8 @@ SLOT = timedelta(hours=6)
 SLOTS_PER_WINDOW = 4
 LIFT_SMOOTHING = 10
 TRENDING_WORDS = 10
+# Counted from a slot, where the windows start that hold it or have it in their 24 hours before.
+_WINDOW_STARTS = range(1 - SLOTS_PER_WINDOW, 1 + SLOTS_PER_WINDOW)
 
 BURST_GAP = timedelta(minutes=30)
 MIN_BURST_MATCHES = 3
@@ -51,15 +52,14 @@ class TrendingWords(StreamJob):
 
     def apply(self, batch: DataFrame, draft: Commit) -> None:
         added = self._slots.write(draft, counting.count_words(batch, ["slot"]))
-        touched = added.select("slot").distinct()
-        stale = checkpoint(touched.select(_windows_of_slot().alias("first_slot")).distinct())
-        first = F.col("first_slot")
-        needed = F.explode(F.sequence(first - SLOTS_PER_WINDOW, first + SLOTS_PER_WINDOW - 1))
-        counts = self._slots.lookup(stale.select(needed.alias("slot")), draft)
+        touched = [row.slot for row in added.select("slot").distinct().collect()]
+        stale = {slot + step for slot in touched for step in _WINDOW_STARTS}
+        needed = {first - step for first in stale for step in _WINDOW_STARTS}
+        counts = self._slots.read(draft).where(is_among("slot", needed))
         # Partitioned by word, the counts need no second shuffle once copied to all their windows.
-        windowed = counts.repartition("word").withColumn("first_slot", _windows_of_slot())
-        in_stale = windowed.join(broadcast_if_small(stale), "first_slot", "left_semi")
-        self._rankings.write(draft, _rank_by_lift(in_stale))
+        starts = F.array(*(F.col("slot") + step for step in _WINDOW_STARTS))
+        windowed = counts.repartition("word").withColumn("first_slot", F.explode(starts))
+        self._rankings.write(draft, _rank_by_lift(windowed.where(is_among("first_slot", stale))))
 
     def result(self) -> DataFrame:
         return self._rankings.read()
@@ -99,12 +99,6 @@ class WatchWordBursts(StreamJob):
         return self._bursts.read()
 
 
-def _windows_of_slot() -> Column:
-    """The first slots of the windows that hold a ``slot``, or have it in their 24 hours before."""
-    slot = F.col("slot")
-    return F.explode(F.sequence(slot - SLOTS_PER_WINDOW + 1, slot + SLOTS_PER_WINDOW))
-
-
 def _rank_by_lift(windowed: DataFrame) -> DataFrame:
     inside = F.col("slot") >= F.col("first_slot")
     counts = windowed.groupBy("first_slot", "word").agg(

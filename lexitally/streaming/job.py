@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from lexitally.session import default_settings
 from lexitally.sources.options import listing_settings
@@ -18,7 +18,6 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class StreamJob(ABC):
@@ -60,7 +59,9 @@ class StreamJob(ABC):
         """
         spark = stream.sparkSession
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        settings = _STATE_DEFAULTS | listing_settings(spark)
+        # State cannot be repartitioned later, and Spark's fixed 200 suit hardly any cluster.
+        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        settings = _STATE_DEFAULTS | partitions | listing_settings(spark)
         with default_settings(spark, settings), ExitStack() as running:
             queries = []
             for writer in self.writers(stream):

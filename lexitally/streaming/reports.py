@@ -73,8 +73,8 @@ class LiveWordDistribution(StreamJob):
 class LiveMaxima(StreamJob):
     """Keeps each word's maximum and sum while a stream of edits replaces and deletes documents.
 
-    A maximum falls when its document shrinks, and the runner-up may be any document. The figures
-    are therefore taken from the stored counts after each batch; no text is read twice.
+    The figures normally follow from the old ones and the changed documents. Only when a document
+    that holds a maximum changes, so that any other may be next, are all stored counts read again.
     """
 
     def __init__(self, spark: SparkSession, root: str, vocabulary: Vocabulary):
@@ -82,11 +82,17 @@ class LiveMaxima(StreamJob):
         self._documents = DocumentCounts(self.log, vocabulary)
 
     def apply(self, batch: DataFrame, draft: Commit) -> None:
-        self._documents.merge(draft, batch)
-        counts = self._documents.counts(draft)
-        holders = top_per_group(counts, ["word"], [F.desc("cnt"), "doc"], 1)
-        maxima = holders.select("word", F.col("cnt").alias("max_cnt"), "doc")
-        maxima.join(counting.word_totals(counts), "word").write.parquet(f"{draft.path}/maxima")
+        changed = self._documents.merge(draft, batch)
+        figures = self.result()
+        if changed.join(figures, "doc", "left_semi").isEmpty():
+            gone = self._documents.counts_of(changed).select(
+                "word", (-F.col("cnt")).alias("total"), F.lit(-1).alias("docs")
+            )
+            come = _as_figures(changed.select("doc", F.inline("terms")))
+            parts = figures.unionByName(come).unionByName(gone, allowMissingColumns=True)
+        else:
+            parts = _as_figures(self._documents.counts(draft))
+        _combine_figures(parts).write.parquet(f"{draft.path}/maxima")
 
     def result(self) -> DataFrame:
         return self.log.read_last("maxima", _MAXIMA)
@@ -95,3 +101,13 @@ class LiveMaxima(StreamJob):
 def _closing_line(counts: DataFrame) -> DataFrame:
     maxima = counting.rank_corpus_terms(counting.max_term_counts(counts))
     return reports.format_total(maxima, ["terms"])
+
+
+def _as_figures(counts: DataFrame) -> DataFrame:
+    return counts.selectExpr("word", "cnt AS max_cnt", "doc", "cnt AS total", "1 AS docs")
+
+
+def _combine_figures(parts: DataFrame) -> DataFrame:
+    holders = top_per_group(parts, ["word"], [F.desc("max_cnt"), "doc"], 1)
+    sums = parts.groupBy("word").agg(F.sum("total").alias("total"), F.sum("docs").alias("docs"))
+    return holders.select("word", "max_cnt", "doc").join(sums, "word")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.functions.literals import array_literal
+from lexitally.functions.literals import array_literal, is_among
 from lexitally.functions.text import TOKEN_PATTERN
 from lexitally.storage.scratch import store
 
@@ -95,7 +95,4 @@ class Vocabulary:
 
     @cached_property
     def _holds_word(self) -> Column:
-        # Only tokens can match, and they need no escaping. One SQL string reaches the JVM in a
-        # single call, where ``isin`` would make several for each word.
-        quoted = [f"'{word}'" for word in self.words if re.fullmatch(TOKEN_PATTERN, word)]
-        return F.expr(f"word IN ({', '.join(quoted)})") if quoted else F.lit(False)
+        return is_among("word", filter(re.compile(TOKEN_PATTERN).fullmatch, self.words))

@@ -115,4 +115,4 @@ class Collection:
         """All values of a catalog column by document, and those that may be trained on."""
         rows = self.rows("doc_catalog", "doc", column, "held_out")
         known = {doc: label for doc, label, _ in rows if label is not None}
-        return known, {doc: known[doc] for doc, _, held_out in rows if doc in known and not held_out}
+        return known, {doc: label for doc, label, held_out in rows if doc in known and not held_out}

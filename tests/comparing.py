@@ -37,7 +37,8 @@ def report_lines(folder):
     """The lines of a finished report, read the way a shell would: by file name."""
     folder = Path(str(folder).removeprefix("file:"))
     assert (folder / "_SUCCESS").exists() or (folder.parent / "_SUCCESS").exists()
-    return b"".join(part.read_bytes() for part in sorted(folder.glob("part-*"))).decode().splitlines()
+    content = b"".join(part.read_bytes() for part in sorted(folder.glob("part-*")))
+    return content.decode().split("\n")[:-1]
 
 
 def snapshot_of(folder):

@@ -3,7 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 from pytest import approx
@@ -124,7 +124,7 @@ def approx_rate_quantiles(rows, data):
         length = data.words[doc].total()
         for word, count in hits.items():
             rates[word].append(count / length)
-    assert sorted(row[:2] for row in rows) == [(w, p) for w in sorted(rates) for p in (10, 50, 90, 99)]
+    assert sorted(row[:2] for row in rows) == sorted(product(rates, (10, 50, 90, 99)))
     for word, percent, docs, rate in rows:
         assert docs == len(rates[word])
         places = np.flatnonzero(np.sort(rates[word]) == rate) + 1

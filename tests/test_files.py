@@ -5,15 +5,12 @@ import random
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import functions as F
 
 from lexitally.incremental.report_merge import merge_report_files
-from lexitally.operators import reports
 from lexitally.operators.file_audit import audit_files
 from lexitally.plans.catalog import JOBS
 from lexitally.sources.file_archive import unpack_files
-from lexitally.sources.report_files import current_report, read_reports, write_reports
-from lexitally.sources.tables import Tables
+from lexitally.sources.report_files import current_report, read_reports
 from lexitally.sources.text_files import read_corpus
 from lexitally.vocabulary import COMMON_WORDS
 from tests import brute_force, inputs
@@ -47,7 +44,7 @@ def test_no_file_is_unpacked_outside_the_target(spark, tmp_path):
 
 
 @pytest.mark.parametrize("piece_size", [9, 64, 1 << 18])
-def test_the_audit_does_not_depend_on_where_files_are_cut(spark, vocabulary, monkeypatch, piece_size):
+def test_the_audit_is_the_same_wherever_files_are_cut(spark, vocabulary, monkeypatch, piece_size):
     monkeypatch.setattr("lexitally.operators.file_audit.PIECE_CHARACTERS", piece_size)
     parts = [b"because", b"a", b"x" * 30, b" ", b" ", b"\r", b"\n", "İ Know é".encode()]
     choose = random.Random(0).choices
@@ -77,14 +74,15 @@ def test_damaged_files_are_set_aside_with_their_content(spark, awkward_tables, t
 
 @pytest.mark.usefixtures("many_partitions")
 def test_each_folder_gets_an_ordered_report_and_can_be_redone_alone(spark, sample_tables, tmp_path):
-    root, tables = str(tmp_path), Tables(spark, sample_tables)
+    root = f"{tmp_path}/reports"
     rows = brute_force.Collection(sample_tables).rows("corpus_lines", "folder", "doc", "text")
     redone, *others = sorted({folder for folder, _, _ in rows})
     JOBS["folder_reports"](spark, sample_tables, root)
     before = snapshot_of(root)
 
-    emptied = tables.lines.where(F.col("folder") == redone).withColumn("text", F.lit(""))
-    write_reports(reports.distributions_by(emptied, "folder", tables.vocabulary), "folder", root)
+    blank = [inputs.line("a", "", folder=folder) for folder in (redone, *others)]
+    emptied = inputs.write_tables(tmp_path / "emptied", corpus_lines=blank)
+    JOBS["folder_reports"](spark, emptied, root, folder=redone)
 
     assert snapshot_of(root).items() > before.items()
     assert report_lines(current_report(spark, root, "folder", redone)) == ["Total"]
@@ -96,7 +94,7 @@ def test_each_folder_gets_an_ordered_report_and_can_be_redone_alone(spark, sampl
         current_report(spark, root, "folder", "never seen")
 
 
-def test_each_word_list_gets_a_report_and_bad_entries_are_set_aside(spark, awkward_tables, tmp_path):
+def test_word_lists_get_reports_and_bad_entries_are_set_aside(spark, awkward_tables, tmp_path):
     JOBS["word_list_reports"](spark, awkward_tables, str(tmp_path))
     report = current_report(spark, f"{tmp_path}/reports", "list_name", "a/b=c é")
     assert report_lines(report) == ["total 42,1", "Total 42,1"]

@@ -156,9 +156,7 @@ def test_frequent_words_hold_their_bounds_once_the_counters_overflow(spark, tmp_
 def test_sketches_of_separate_runs_combine(spark, awkward_tables):
     lines = Tables(spark, awkward_tables).lines
     even, odd = (lines.where(F.col("file_id") % 2 == parity) for parity in (0, 1))
-    distinct = sketches.distinct_word_sketches
-    assert rows_of(sketches.estimate_distinct_words(distinct(even).union(distinct(odd)))) == rows_of(
-        sketches.estimate_distinct_words(distinct(lines))
-    )
+    sketch, estimate = sketches.distinct_word_sketches, sketches.estimate_distinct_words
+    assert rows_of(estimate(sketch(even).union(sketch(odd)))) == rows_of(estimate(sketch(lines)))
     halves = sketches.count_min_sketch(even).union(sketches.count_min_sketch(odd))
     assert rows_of(halves.groupBy("cell").sum("cnt")) == rows_of(sketches.count_min_sketch(lines))

@@ -142,9 +142,9 @@ def test_changes_may_be_merged_in_any_order_and_twice(spark, awkward_tables, tmp
 
 def test_days_may_be_loaded_in_overlapping_runs(spark, awkward_tables, tmp_path):
     tables = Tables(spark, awkward_tables)
-    for days in (1, 2, 2, 5, 9):
+    for day in (1, 2, 2, 5, 9):
         stored = DailyHistory(CommitLog(spark, str(tmp_path)), tables.vocabulary)
-        stored.append(tables.lines.where(F.col("arrived_at") < inputs.at(days * 1440)))
+        stored.append(tables.lines, through=date(2024, 3, day))
 
     assert_job_result("term_counts_daily_append", stored.history(), awkward_tables)
     counts = run_sql(SQL["term_counts"], awkward_tables).drop_columns("rank")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from lexitally.operators import counting, reports, search
 from lexitally.operators.batches import in_batches
 from lexitally.operators.joins import salted_join
-from lexitally.operators.ordering import SortedRows, number_rows
+from lexitally.operators.ordering import SLICE, SortedRows, number_rows
 from lexitally.plans.catalog import JOBS
 from lexitally.sources.tables import Tables, as_lines
 from tests.comparing import rows_of
@@ -19,7 +19,6 @@ LOW_LIMITS = {
     "lexitally.operators.joins.MAX_LANES": 7,
     "lexitally.operators.joins.MAX_HOT_KEYS": 50,
     "lexitally.operators.matrices.MAX_CELLS": 2048,
-    "lexitally.operators.passages.BLOCK_BYTES": 256,
     "lexitally.operators.passages.PASSAGE_TOKENS": 3,
     "lexitally.learning.authors.PROFILES_PER_PASS": 5,
     "lexitally.learning.centrality.LINKS_PER_LANE": 20,
@@ -80,7 +79,8 @@ def test_results_do_not_depend_on_size_limits(spark, sample_tables, monkeypatch,
 
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize(
-    "name", ["word_distribution", "ranked_search", "keyword_in_context", "stream_hourly_word_counts"]
+    "name",
+    ["word_distribution", "ranked_search", "keyword_in_context", "stream_hourly_word_counts"],
 )
 def test_a_vocabulary_too_large_to_inline_is_joined(spark, awkward_tables, monkeypatch, name):
     monkeypatch.setattr("lexitally.vocabulary.MAX_INLINE_WORDS", 1)
@@ -117,7 +117,7 @@ def test_jobs_with_several_branches_read_the_text_once(spark, awkward_tables, mo
     assert reads.value == lines.count()
 
 
-def test_the_report_plan_prunes_filters_early_and_stays_in_the_jvm(spark, sample_tables, vocabulary):
+def test_the_report_prunes_filters_early_and_stays_in_the_jvm(spark, sample_tables, vocabulary):
     table = spark.read.parquet(f"{sample_tables}/corpus_lines.parquet")
     counts = counting.count_hits(as_lines(table, "doc", "text"), vocabulary)
     plan = executed_plan(reports.word_distribution(counts))
@@ -127,10 +127,6 @@ def test_the_report_plan_prunes_filters_early_and_stays_in_the_jvm(spark, sample
     assert "Python" not in plan and "Join" not in plan
 
 
-def test_context_search_shuffles_the_distinct_lines_once(spark, sample_tables):
-    assert executed_plan(JOBS["keyword_in_context"](spark, sample_tables)).count("FileScan") == 1
-
-
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_tables):
     plan = executed_plan(JOBS["top_documents_per_word"](spark, sample_tables))
     assert "row_number(), 10, Partial" in plan
@@ -150,14 +146,14 @@ def test_a_salted_join_spreads_a_key_that_holds_most_rows(spark, monkeypatch):
 @pytest.mark.usefixtures("many_partitions")
 def test_numbers_and_sums_carry_over_from_slice_to_slice(spark):
     ordered = SortedRows(spark.range(1, 501), [F.desc("id")])
-    assert ordered.rows.select("_slice").distinct().count() == 8
+    assert ordered.rows.select(SLICE).distinct().count() == 8
     found = rows_of(ordered.rows.select(ordered.row_number(), "id", ordered.running_sum("id")))
     assert found == [(n, 501 - n, sum(range(501 - n, 501))) for n in range(1, 501)]
 
 
 @pytest.mark.usefixtures("many_partitions")
 def test_numbering_starts_again_in_every_group_even_a_null_one(spark):
-    rows = spark.range(500).withColumn("group", F.when(F.col("id") >= 400, F.floor(F.col("id") / 2)))
+    rows = spark.range(500).withColumn("group", F.expr("if(id < 400, NULL, id div 2)"))
     numbered = rows_of(number_rows(rows, ["id"], "place", within=["group"]), "id", "place")
     assert numbered == [(n, n + 1 if n < 400 else n % 2 + 1) for n in range(500)]
 

@@ -94,7 +94,8 @@ def test_a_line_counts_once_however_much_later_it_comes_again(spark, vocabulary,
 def test_late_and_undated_lines_are_set_aside(spark, vocabulary, tmp_path):
     job = HourlyCounts(spark, str(tmp_path), vocabulary)
     deliver(job, [line("punctual", "the", arrived=60), line("undated", "the", written=None)])
-    assert deliver(job, [line("late", "the the", written=59, arrived=120)]) == [(at(0), "the", 1, 2)]
+    late = line("late", "the the", written=59, arrived=120)
+    assert deliver(job, [late]) == [(at(0), "the", 1, 2)]
     set_aside = spark.read.parquet(job.set_aside_folder)
     assert rows_of(set_aside, "doc", "reason") == [("late", "late"), ("undated", "undated")]
 
@@ -107,6 +108,17 @@ def test_a_maximum_falls_and_a_deleted_document_stays_deleted(spark, vocabulary,
         assert deliver(job, [change], "doc_changes") == [("the", 1, "b", 1, 1)]
 
 
+def test_edits_that_spare_the_holders_of_maxima_still_update_the_figures(spark, tmp_path):
+    job = LiveMaxima(spark, str(tmp_path), Vocabulary.of(spark))
+    puts = [(1, "m", "put", "the the", at(0)), (2, "x", "put", "the", at(0))]
+    deliver(job, [*puts, (3, "y", "put", "the", at(0))], "doc_changes")
+    edits = [(4, "x", "delete", None, at(1)), (5, "y", "put", "of", at(1))]
+    assert deliver(job, [*edits, (6, "a", "put", "the the", at(1))], "doc_changes") == [
+        ("of", 1, "y", 1, 1),
+        ("the", 2, "a", 4, 2),
+    ]
+
+
 def test_a_late_line_revises_the_windows_after_it(spark, tmp_path):
     job = TrendingWords(spark, str(tmp_path))
     assert (at(1440), 1, "zebra", 1, 0, 1.1) in deliver(job, [line("a", "zebra", written=1440)])
