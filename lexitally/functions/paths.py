@@ -4,9 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def unescaped(uri: Column | str) -> Column:
+def unescaped(uri: Column) -> Column:
     """Undo the percent-encoding of Spark's file metadata, in which ``+`` stands for itself."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    # This runs for every line of a file, and most names have nothing to decode.
+    return F.when(uri.contains("%"), decoded).otherwise(uri)
 
 
 def base_name(path: Column | str) -> Column:

@@ -39,7 +39,10 @@ def memberships(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _sample(vectors: DataFrame, column: str, key: str) -> np.ndarray:
-    first = vectors.orderBy(F.xxhash64(key), key).limit(SAMPLE_SIZE)
+    # Thinning first keeps every partition from sending a full sample to the final merge.
+    one_in = max(1, vectors.count() // (2 * SAMPLE_SIZE))
+    thinned = vectors.where(F.xxhash64(key) % one_in == 0)
+    first = thinned.orderBy(F.xxhash64(key), key).limit(SAMPLE_SIZE)
     return to_matrix(first.select(column).toArrow()[column])
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import tokens
+from lexitally.operators.joins import broadcast_if_small
 from lexitally.operators.ordering import PLACE, SLICE, SortedRows, running_sum_in_blocks
 from lexitally.storage.scratch import store
 from lexitally.vocabulary import Vocabulary
@@ -88,12 +89,12 @@ def phrase_counts(lines: DataFrame, searches: DataFrame) -> DataFrame:
     candidates = (
         _owned_tokens(file_passages(lines, 0, longest - 1))
         .select("file_id", "pos", "word", onward)
-        .join(openings, "word")
+        .join(broadcast_if_small(openings), "word")
         .where(F.size("onward") >= F.col("length"))
         .select("file_id", "pos", F.array_join(F.slice("onward", 1, "length"), " ").alias("phrase"))
     )
     return (
-        candidates.join(phrases, "phrase")
+        candidates.join(broadcast_if_small(phrases), "phrase")
         .groupBy("search_id", "file_id")
         .agg(F.count("*").alias("cnt"), F.min("pos").alias("first_pos"))
     )

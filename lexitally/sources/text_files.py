@@ -35,10 +35,10 @@ def watch_corpus(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _tag_lines(scan: DataFrame, path: str) -> DataFrame:
-    name = F.col("_metadata.file_name")
+    name, file = F.col("_metadata.file_name"), F.col("_metadata.file_path")
     folder = _input_folder(scan.sparkSession, path)
     return scan.where(~is_hidden(name)).select(
-        F.substr(unescaped("_metadata.file_path"), F.lit(len(folder) + 1)).alias("path"),
+        F.substr(unescaped(file), F.lit(len(folder) + 1)).alias("path"),
         unescaped(name).alias("doc"),
         F.make_valid_utf8("value").alias("text"),
     )

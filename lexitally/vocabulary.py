@@ -90,8 +90,8 @@ class Vocabulary:
 
     @cached_property
     def _inline(self) -> list[str] | None:
-        first = self._source.orderBy(self._order_by).select("word").take(MAX_INLINE_WORDS + 1)
-        return [row.word for row in first] if len(first) <= MAX_INLINE_WORDS else None
+        first = self._source.select(self._order_by, "word").take(MAX_INLINE_WORDS + 1)
+        return [word for _, word in sorted(first)] if len(first) <= MAX_INLINE_WORDS else None
 
     @cached_property
     def _holds_word(self) -> Column:
