@@ -98,7 +98,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--files", help="where reports and state are kept (default: OUTPUT.files)")
     run.add_argument("--folder", help="for folder_reports, the one input folder to redo")
 
-    command("jobs", "list the jobs that 'run' takes", handler=_list_jobs)
+    jobs = command("jobs", "list the jobs that 'run' takes", handler=_list_jobs)
+    jobs.add_argument("job", nargs="?", choices=JOBS, metavar="job", help="describe this one")
     return parser
 
 
@@ -155,6 +156,9 @@ def _run_job(options: argparse.Namespace) -> None:
 
 
 def _list_jobs(options: argparse.Namespace) -> None:
+    if options.job:
+        print(inspect.getdoc(JOBS[options.job]))
+        return
     width = max(map(len, JOBS))
     for name, job in JOBS.items():
         print(f"{name:{width}}  {inspect.getdoc(job).splitlines()[0]}")

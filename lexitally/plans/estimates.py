@@ -11,32 +11,51 @@ from lexitally.storage.scratch import store
 def approx_distinct_words(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store a sketch per folder and day, and estimate distinct words from them, with totals."""
+    """Store a sketch per folder and day, and estimate distinct words from them, with totals.
+
+    One row per ``folder`` and arrival ``day``, either or both null for a total: exact ``tokens``,
+    and ``distinct_words`` to well within 5%.
+    """
     stored = store(sketches.distinct_word_sketches(Tables(spark, tables_dir).lines), output)
     return sketches.estimate_distinct_words(stored)
 
 
 def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find each folder's frequent words, as candidates for a vocabulary."""
+    """Find each folder's frequent words, as candidates for a vocabulary.
+
+    Every word with 0.1% of a folder's tokens is listed, and none with under 0.08%. One row per
+    ``folder`` and ``word``, with an ``estimate`` that is off by at most 0.01% of those tokens.
+    """
     return sketches.frequent_words(Tables(spark, tables_dir).lines)
 
 
 def approx_word_lookup(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store a sketch of all word counts, and estimate from it how often listed words occur."""
+    """Store a sketch of all word counts, and estimate from it how often listed words occur.
+
+    One row per ``list_name`` and usable ``word``. Its ``estimate`` is never too low, and very
+    rarely too high by more than 0.001% of all tokens.
+    """
     tables = Tables(spark, tables_dir)
     stored = store(sketches.count_min_sketch(tables.lines), output)
     return sketches.estimate_counts(stored, usable_entries(tables.read("word_lists")))
 
 
 def approx_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimate the typical and the extreme rates at which documents use each vocabulary word."""
+    """Estimate the typical and the extreme rates at which documents use each vocabulary word.
+
+    One row per ``word`` and ``percent`` of 10, 50, 90 and 99: the ``docs`` that hold the word and
+    that percentile of their ``rate``.
+    """
     tables = Tables(spark, tables_dir)
     return sketches.rate_quantiles(tables.lines, tables.vocabulary)
 
 
 def sampled_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimate each vocabulary word's total from a repeatable random tenth of the lines."""
+    """Estimate each vocabulary word's total from a repeatable random tenth of the lines.
+
+    One row per ``word``: the ``estimate`` and its ``std_error``.
+    """
     tables = Tables(spark, tables_dir)
     return sketches.sampled_word_totals(tables.read_with_row_ids("corpus_lines"), tables.vocabulary)

@@ -19,13 +19,22 @@ def scan_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_corpus(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Load many small raw files into one table of lines, tagged with their document's name."""
+    """Load many small raw files into one table of lines, tagged with their document's name.
+
+    Later jobs then open a few large files instead of millions of small ones. One row per line:
+    ``path``, ``doc`` and ``text``, with U+FFFD for bytes that are not UTF-8.
+    """
     folder = unpack_files(Tables(spark, tables_dir).files)
     return store(text_files.read_corpus(spark, folder), output)
 
 
 def input_file_audit(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Find the raw files that are damaged, skipped, empty, badly encoded or without a hit."""
+    """Find the raw files that are damaged, skipped, empty, badly encoded or without a hit.
+
+    A damaged file would fail a report job, so run this first. One row per ``path``: ``status``,
+    ``stored_bytes``, ``valid_utf8``, ``lines`` and ``hits``. ``output`` gets that ``audit`` and the
+    ``damaged_files``.
+    """
     tables, root = Tables(spark, tables_dir), output or scratch_path(spark)
     audit = store(audit_files(tables.files, tables.vocabulary), f"{root}/audit")
     damaged = broadcast_if_small(audit.where(F.col("status") == "damaged").select("path"))
@@ -36,19 +45,32 @@ def input_file_audit(spark: SparkSession, tables_dir: str, output: str | None =
 def validated_line_load(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Load each delivered line once, quarantine the other rows, and account for them by day."""
+    """Load each delivered line once, quarantine the other rows, and account for them by day.
+
+    One row per arrival ``day``: the rows ``received``, which are ``loaded``, ``no_text`` or
+    ``repeats``, and how many loaded ones are ``late`` or ``undated``. A rerun on unchanged input
+    writes nothing.
+    """
     tables, root = Tables(spark, tables_dir), output or scratch_path(spark)
     lines = tables.read_with_row_ids("corpus_lines")
     return deliveries.daily_account(load_lines(lines, tables.fingerprint("corpus_lines"), root))
 
 
 def name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Show the documents that are silently merged from several files of the same name."""
+    """Show the documents that are silently merged from several files of the same name.
+
+    One row per such ``doc``: its ``files``, ``folders`` and ``hits``, and the file with the most
+    hits as ``top_file_id`` and ``top_file_hits``.
+    """
     tables = Tables(spark, tables_dir)
     return deliveries.name_collisions(tables.lines, tables.vocabulary)
 
 
 def unreported_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List the delivered or catalogued documents that get no report line, and why."""
+    """List the delivered or catalogued documents that get no report line, and why.
+
+    One row per such ``doc``: the ``reason`` (``no_lines``, ``no_text``, ``no_tokens`` or
+    ``no_hits``), its ``lines`` and its ``tokens``.
+    """
     tables = Tables(spark, tables_dir)
     return deliveries.unreported_documents(tables.lines, tables.catalog, tables.vocabulary)

@@ -21,33 +21,53 @@ from lexitally.vocabulary import Vocabulary
 def bag_of_words_files(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the count-vector report of folders of raw files as one file, and read it back."""
+    """Write the count-vector report of folders of raw files as one file, and read it back.
+
+    The rows of ``text_files`` are unpacked into folders first. One row per written line:
+    ``line_no`` and ``line``. For files that are already on disk, use the ``bag-of-words`` command.
+    """
     return _as_one_file(reports.bag_of_words(_count_raw_files(spark, tables_dir)), output)
 
 
 def word_distribution_files(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the word-distribution report of folders of raw files as one file, and read it back."""
+    """Write the word-distribution report of folders of raw files as one file, and read it back.
+
+    The rows of ``text_files`` are unpacked into folders first. One row per written line:
+    ``line_no`` and ``line``. For files that are already on disk, use the ``word-distribution``
+    command.
+    """
     return _as_one_file(reports.word_distribution(_count_raw_files(spark, tables_dir)), output)
 
 
 def bag_of_words(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Write the count-vector report of a table of lines as ordered part files."""
+    """Write the count-vector report of a table of lines as ordered part files.
+
+    One row per document with a hit: ``line_no``, ``doc`` and ``line``.
+    """
     tables = Tables(spark, tables_dir)
     report = reports.bag_of_words(count_hits(tables.lines, tables.vocabulary))
     return _as_part_files(report, output)
 
 
 def word_distribution(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Write the word-distribution report of a table of lines as ordered part files."""
+    """Write the word-distribution report of a table of lines as ordered part files.
+
+    One row per line: ``line_no``, ``doc`` and ``line``. The closing line comes last and has no
+    ``doc``.
+    """
     tables = Tables(spark, tables_dir)
     report = reports.word_distribution(count_hits(tables.lines, tables.vocabulary))
     return _as_part_files(report, output)
 
 
 def resumable_reports(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Count whole documents once and deliver both reports, the second by resuming the run."""
+    """Count whole documents once and deliver both reports, the second by resuming the run.
+
+    ``output`` gets the folders ``counts``, ``vectors`` and ``distribution``; a rerun redoes only
+    what is unfinished. One row per written line: ``report``, ``line_no`` and ``line``.
+    """
     tables, root = Tables(spark, tables_dir), output or scratch_path(spark)
     documents = as_lines(tables.documents, "doc_id", "text")
     deliver_reports(documents, tables.vocabulary, root, ["vectors"])
@@ -61,7 +81,11 @@ def resumable_reports(spark: SparkSession, tables_dir: str, output: str | None =
 def folder_reports(
     spark: SparkSession, tables_dir: str, output: str | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Write a separate word-distribution report for every input folder, or redo that of one."""
+    """Write a separate word-distribution report for every input folder, or redo that of one.
+
+    A document that spans folders is counted separately in each. One row per ``folder`` and
+    ``line_no``, with the ``line``.
+    """
     tables = Tables(spark, tables_dir)
     chosen = tables.lines if folder is None else tables.lines.where(F.col("folder") == folder)
     lines = reports.distributions_by(chosen, "folder", tables.vocabulary)
@@ -70,7 +94,11 @@ def folder_reports(
 
 
 def word_list_reports(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Write a word-distribution report for each user's word list, and set bad entries aside."""
+    """Write a word-distribution report for each user's word list, and set bad entries aside.
+
+    ``output`` gets ``reports`` and ``unusable_entries``. One row per ``list_name`` and ``line_no``,
+    with the ``line``.
+    """
     tables, root = Tables(spark, tables_dir), output or scratch_path(spark)
     lists = tables.read("word_lists")
     word_lists.unusable_entries(lists).write.parquet(f"{root}/unusable_entries")
@@ -83,7 +111,11 @@ def word_list_reports(spark: SparkSession, tables_dir: str, output: str | None =
 def derived_vocabulary_report(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Find the collection's own 100 commonest words and write the count-vector report with them."""
+    """Find the collection's own 100 commonest words and write the count-vector report with them.
+
+    This suits collections that the English vocabulary does not. ``output`` gets the ranked
+    ``vocabulary`` and the ``report``, whose rows are returned as by :func:`bag_of_words`.
+    """
     lines, root = Tables(spark, tables_dir).lines, output or scratch_path(spark)
     # Reading the text twice is cheaper than shuffling every document's count of every word.
     words = store(commonest_words(count_words(lines, by=[])), f"{root}/vocabulary")
@@ -94,7 +126,12 @@ def derived_vocabulary_report(
 def merge_distribution_reports(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write each folder's report, then check and merge the files into one table of counts."""
+    """Write each folder's report, then check and merge the files into one table of counts.
+
+    Names that cannot be told from the counts behind them, or that hold a line break, are left out.
+    One row per ``doc`` and ``word``: the summed ``cnt`` and the number of ``reports`` that list it.
+    For reports that already exist, use the ``merge-reports`` command.
+    """
     tables, root = Tables(spark, tables_dir), output or scratch_path(spark)
     lines = tables.lines.where(report_parsing.survives_reporting(F.col("doc")))
     by_folder = reports.distributions_by(lines, "folder", tables.vocabulary)

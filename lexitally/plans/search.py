@@ -9,28 +9,47 @@ from lexitally.storage.scratch import store
 
 
 def tf_idf_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weight each document's word counts by rarity and keep its ten most telling words."""
+    """Weight each document's word counts by rarity and keep its ten most telling words.
+
+    One row per ``doc`` and ``rank``: the ``word``, its ``cnt``, the ``docs`` that hold it and its
+    ``weight``.
+    """
     return search.tf_idf_keywords(Tables(spark, tables_dir).lines)
 
 
 def inverted_index(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Store, for every word, the ordered list of documents that hold it, with counts."""
+    """Store, for every word, the ordered list of documents that hold it, with counts.
+
+    One row per ``word`` and ``block_no``, with up to 1,000 ``docs`` and their ``counts``.
+    :func:`lexitally.operators.search.look_up` reads one word's list from it.
+    """
     return store(search.inverted_index(Tables(spark, tables_dir).lines), output)
 
 
 def ranked_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answer every saved search with the ten documents that match it best."""
+    """Answer every saved search with the ten documents that match it best.
+
+    One row per ``search_id`` and ``rank``: the ``doc`` and its BM25 ``score``.
+    """
     tables = Tables(spark, tables_dir)
     return search.ranked_search(tables.lines, tables.read("saved_searches"))
 
 
 def keyword_in_context(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List every occurrence of a watched word with the five words before and after it."""
+    """List every occurrence of a watched word with the five words before and after it.
+
+    Context crosses line breaks but not files, and a line delivered twice counts once. One row per
+    ``file_id`` and token position ``pos``: ``word``, ``left_words`` and ``right_words``.
+    """
     tables = Tables(spark, tables_dir)
     return passages.keyword_in_context(tables.lines, list_vocabulary(tables.read("word_lists")))
 
 
 def phrase_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count each saved phrase in each file, including occurrences broken over lines."""
+    """Count each saved phrase in each file, including occurrences broken over lines.
+
+    Overlapping occurrences all count, and a line delivered twice counts once. One row per
+    ``search_id`` and ``file_id``: ``cnt`` and the token position ``first_pos``.
+    """
     tables = Tables(spark, tables_dir)
     return passages.phrase_counts(tables.lines, tables.read("saved_searches"))

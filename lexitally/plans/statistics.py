@@ -7,91 +7,155 @@ from lexitally.sources.tables import Tables
 
 
 def corpus_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Give each vocabulary word's true sum beside the maximum that the report calls Total."""
+    """Give each vocabulary word's true sum beside the maximum that the report calls Total.
+
+    One row per ``word``, even one that never occurs: ``total``, ``docs``, ``max_cnt``, and
+    ``per_million`` of all tokens.
+    """
     tables = Tables(spark, tables_dir)
     return word_statistics.corpus_word_totals(tables.lines, tables.vocabulary)
 
 
 def top_documents_per_word(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find the ten documents that use each vocabulary word most."""
+    """Find the ten documents that use each vocabulary word most.
+
+    This shows where each reported maximum comes from. One row per ``word`` and ``rank``: ``doc``,
+    ``cnt`` and its ``share`` of the word's occurrences.
+    """
     tables = Tables(spark, tables_dir)
     return word_statistics.top_documents_per_word(tables.lines, tables.vocabulary)
 
 
 def word_frequency_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rank every word by frequency, with the share of the text that the top words cover."""
+    """Rank every word by frequency, with the share of the text that the top words cover.
+
+    This shows how well the vocabulary fits the collection. One row per ``word``: ``cnt``, ``docs``,
+    ``rank``, ``cumulative_share`` and ``in_vocabulary``.
+    """
     tables = Tables(spark, tables_dir)
     return word_statistics.word_frequency_list(tables.lines, tables.vocabulary)
 
 
 def word_count_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Show the whole distribution of each vocabulary word's count per document."""
+    """Show the whole distribution of each vocabulary word's count per document.
+
+    The report gives only its upper end. One row per ``word`` and ``cnt``, zero included: the
+    ``docs`` with exactly that count and the ``cumulative_share`` with at most that.
+    """
     tables = Tables(spark, tables_dir)
     return word_statistics.word_count_histogram(tables.lines, tables.vocabulary)
 
 
 def word_dispersion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tell words spread evenly over the collection from words bunched in a few documents."""
+    """Tell words spread evenly over the collection from words bunched in a few documents.
+
+    One row per ``word``: ``cnt``, ``docs`` and ``deviation``, from 0 for an even spread to nearly
+    1.
+    """
     return word_statistics.word_dispersion(Tables(spark, tables_dir).lines)
 
 
 def frequency_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tabulate vocabulary counts by every combination of folder, genre and decade."""
+    """Tabulate vocabulary counts by every combination of folder, genre and decade.
+
+    One row per word and group with a hit: ``cnt``, ``docs`` and ``max_cnt``. ``level`` tells a
+    subtotal from an unknown value: it adds 4 if folders are summed over, 2 for genres and 1 for
+    decades.
+    """
     tables = Tables(spark, tables_dir)
     return word_statistics.frequency_cube(tables.lines, tables.catalog, tables.vocabulary)
 
 
 def word_trends_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Follow each vocabulary word's frequency over publication years, raw and smoothed."""
+    """Follow each vocabulary word's frequency over publication years, raw and smoothed.
+
+    One row per ``word`` and ``pub_year`` with any text: ``cnt``, ``per_million``, and the same
+    ``smoothed`` over two years on either side.
+    """
     tables = Tables(spark, tables_dir)
     return word_statistics.word_trends_by_year(tables.lines, tables.catalog, tables.vocabulary)
 
 
 def zipf_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measure, per language, how steeply word frequency falls with rank."""
+    """Measure, per language, how steeply word frequency falls with rank.
+
+    Natural text has a slope near -1. One row per ``lang`` with two words or more: ``tokens``,
+    ``distinct_words``, and the ``slope``, ``intercept`` and ``r_squared`` of log count on log rank.
+    """
     return word_statistics.zipf_fit(Tables(spark, tables_dir).documents, "lang")
 
 
 def vocabulary_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Track day by day how many new words appear as the collection grows."""
+    """Track day by day how many new words appear as the collection grows.
+
+    One row per UTC ``day`` of writing: ``tokens``, ``distinct_words``, ``new_words``,
+    ``tokens_so_far`` and ``words_so_far``. Undated lines are left out.
+    """
     return word_statistics.vocabulary_growth(Tables(spark, tables_dir).lines)
 
 
 def document_lexical_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Describe each document's length, word variety and vocabulary coverage."""
+    """Describe each document's length, word variety and vocabulary coverage.
+
+    One row per ``doc``: ``lines``, ``tokens``, ``hits``, ``distinct_words``, the ``once_words``
+    among them, hits per token as ``coverage``, and the ``entropy`` of its words in bits.
+    """
     tables = Tables(spark, tables_dir)
     return document_statistics.lexical_profiles(tables.lines, tables.vocabulary)
 
 
 def word_z_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Standardize each document's word rates, to show which words it overuses or avoids."""
+    """Standardize each document's word rates, to show which words it overuses or avoids.
+
+    One row per ``doc`` of at least 100 tokens and vocabulary ``word``: its ``rate`` per token, and
+    ``z``, which is null if that rate is the same everywhere.
+    """
     tables = Tables(spark, tables_dir)
     return document_statistics.word_z_scores(tables.lines, tables.vocabulary)
 
 
 def document_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score how far each document's word distribution lies from the whole collection's."""
+    """Score how far each document's word distribution lies from the whole collection's.
+
+    One row per ``doc`` with a hit: ``hits`` and the Jensen-Shannon ``divergence``, from 0 to 1.
+    """
     tables = Tables(spark, tables_dir)
     return document_statistics.divergences(tables.lines, tables.vocabulary)
 
 
 def genre_keyness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find the fifty words that each genre most overuses compared with all other genres."""
+    """Find the fifty words that each genre most overuses compared with all other genres.
+
+    One row per ``genre`` and ``rank``: the ``word``, its ``cnt`` there, its ``other_cnt``
+    elsewhere, and the log-likelihood ratio as ``keyness``.
+    """
     tables = Tables(spark, tables_dir)
     return associations.genre_keyness(tables.lines, tables.catalog)
 
 
 def word_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Show which vocabulary words occur together and rise or fall together across documents."""
+    """Show which vocabulary words occur together and rise or fall together across documents.
+
+    One row per ``word_a`` and later ``word_b``: ``both_docs`` and the ``correlation`` of their
+    rates, over the documents of at least 100 tokens.
+    """
     tables = Tables(spark, tables_dir)
     return associations.word_correlations(tables.lines, tables.vocabulary)
 
 
 def bigram_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count adjacent word pairs and score how much more often they occur than by chance."""
+    """Count adjacent word pairs and score how much more often they occur than by chance.
+
+    One row per ``first_word`` and ``second_word`` that meet at least five times within lines:
+    ``cnt``, ``docs`` and their pointwise mutual information ``pmi``.
+    """
     return associations.collocations(Tables(spark, tables_dir).lines)
 
 
 def folder_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compare the word use of every two input folders."""
+    """Compare the word use of every two input folders.
+
+    One row per ``folder_a`` and later ``folder_b``: ``shared_words``, their share ``jaccard`` of
+    the words in either, and the ``cosine`` of the two folders' counts.
+    """
     return associations.folder_similarity(Tables(spark, tables_dir).lines)

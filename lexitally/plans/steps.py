@@ -11,13 +11,20 @@ _PLACE = ["doc", "file_id", "byte_offset"]
 
 
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lowercase every line and blank out all that is not part of a token."""
+    """Lowercase every line and blank out all that is not part of a token.
+
+    One row per line. Each blanked character becomes one space, so nothing is trimmed or collapsed.
+    """
     lines = Tables(spark, tables_dir).lines
     return counting.normalize_text(lines.select(*_PLACE, "text"))
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Give every token with its place, marking those in the vocabulary."""
+    """Give every token with its place, marking those in the vocabulary.
+
+    One row per token: its line's ``doc``, ``file_id`` and ``byte_offset``, its ``pos`` in the line
+    from 1, the ``word`` and ``is_hit``.
+    """
     tables = Tables(spark, tables_dir)
     return tables.vocabulary.mark(counting.tokenize_with_positions(tables.lines, _PLACE))
 
@@ -29,7 +36,11 @@ def filter_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def term_counts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Store the counts per document and vocabulary word, with each word's rank in its document."""
+    """Store the counts per document and vocabulary word, with each word's rank in its document.
+
+    This is the table that most other work starts from: ``doc``, ``word``, ``cnt`` and ``rank``,
+    without zeros.
+    """
     return store(counting.rank_terms(_counts(spark, tables_dir)), output)
 
 
@@ -39,7 +50,11 @@ def count_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def term_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Give each document's counts as one map from word to count."""
+    """Give each document's counts as one map from word to count.
+
+    One row per document with a hit: ``doc``, ``terms``, their number ``n_terms`` and their sum
+    ``hits``.
+    """
     return counting.term_maps(_counts(spark, tables_dir))
 
 

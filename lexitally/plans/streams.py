@@ -14,7 +14,11 @@ from lexitally.streaming.reports import LiveBagOfWords, LiveMaxima, LiveWordDist
 def stream_bag_of_words_files(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Watch folders for new text files and keep the count-vector report current."""
+    """Watch folders for new text files and keep the count-vector report current.
+
+    Every commit under ``output`` holds the whole ordered ``report``. One row per ``doc``, with its
+    final ``line``.
+    """
     tables = Tables(spark, tables_dir)
     job = LiveBagOfWords(spark, output or scratch_path(spark), tables.vocabulary)
     return replay_files(job, tables.files)
@@ -23,7 +27,11 @@ def stream_bag_of_words_files(
 def stream_word_distribution(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep every document's ranked words and the line of maxima current as lines stream in."""
+    """Keep every document's ranked words and the line of maxima current as lines stream in.
+
+    One row per final line: ``section``, ``doc`` and ``line``. The line of maxima has section 1 and
+    no ``doc``.
+    """
     tables = Tables(spark, tables_dir)
     job = LiveWordDistribution(spark, output or scratch_path(spark), tables.vocabulary)
     return replay_table(job, tables, "corpus_lines")
@@ -32,7 +40,10 @@ def stream_word_distribution(
 def stream_replay_safe_counts(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Count words from a stream that may deliver a line more than once, counting each line once."""
+    """Count words from a stream that may deliver a line more than once, counting each line once.
+
+    A line is its document, file, offset and text. One row per ``doc`` and ``word``, with ``cnt``.
+    """
     tables = Tables(spark, tables_dir)
     job = ReplaySafeCounts(spark, output or scratch_path(spark), tables.vocabulary)
     return replay_table(job, tables, "corpus_lines")
@@ -41,7 +52,11 @@ def stream_replay_safe_counts(
 def stream_hourly_word_counts(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Count vocabulary words per hour of writing, accounting for late lines separately."""
+    """Count vocabulary words per hour of writing, accounting for late lines separately.
+
+    One row per ``hour_start`` and ``word``: ``cnt``, and ``late_cnt`` for lines that took over an
+    hour to arrive. Late and undated lines go to ``set_aside`` under ``output``.
+    """
     tables = Tables(spark, tables_dir)
     job = HourlyCounts(spark, output or scratch_path(spark), tables.vocabulary)
     return replay_table(job, tables, "corpus_lines")
@@ -50,7 +65,11 @@ def stream_hourly_word_counts(
 def stream_changed_maxima(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep each word's maximum and sum right while edits replace and delete documents."""
+    """Keep each word's maximum and sum right while edits replace and delete documents.
+
+    It starts with no documents; each commit's ``quarantine`` holds its invalid changes. One row per
+    ``word``: ``max_cnt``, the ``doc`` that reaches it, ``total`` and ``docs``.
+    """
     tables = Tables(spark, tables_dir)
     job = LiveMaxima(spark, output or scratch_path(spark), tables.vocabulary)
     return replay_table(job, tables, "doc_changes")
@@ -59,7 +78,11 @@ def stream_changed_maxima(
 def stream_trending_words(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Report the words whose use jumps most compared with the 24 hours before."""
+    """Report the words whose use jumps most compared with the 24 hours before.
+
+    Windows last 24 hours and start every six. One row per ``window_start`` and ``rank`` up to ten:
+    ``word``, ``cnt``, ``previous_cnt`` and their smoothed ratio ``lift``.
+    """
     job = TrendingWords(spark, output or scratch_path(spark))
     return replay_table(job, Tables(spark, tables_dir), "corpus_lines")
 
@@ -67,7 +90,11 @@ def stream_trending_words(
 def stream_watch_word_bursts(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Raise an alert whenever watched words come in a burst within one document."""
+    """Raise an alert whenever watched words come in a burst within one document.
+
+    A burst is three or more matches with no gap of over 30 minutes. One row per burst: ``doc``,
+    ``first_at``, ``last_at``, ``matches`` and distinct ``words``.
+    """
     tables = Tables(spark, tables_dir)
     watched = list_vocabulary(tables.read("word_lists"))
     job = WatchWordBursts(spark, output or scratch_path(spark), watched)

@@ -23,7 +23,12 @@ BATCHES = 2
 def term_counts_upsert(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Merge replaced, new and deleted documents into stored counts, leaving the others alone."""
+    """Merge replaced, new and deleted documents into stored counts, leaving the others alone.
+
+    Each batch of the feed is one commit under ``output``, with its invalid changes in
+    ``quarantine``, and a rerun goes on after the last. One row per ``doc`` and ``word``: ``cnt``
+    and the winning ``change_id``, null for an untouched document.
+    """
     tables = Tables(spark, tables_dir)
     stored = DocumentCounts(CommitLog(spark, output or scratch_path(spark)), tables.vocabulary)
     stored.initialize(tables.lines)
@@ -34,7 +39,11 @@ def term_counts_upsert(
 def term_counts_daily_append(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Add newly arrived days to stored counts, and keep a daily history of each word's totals."""
+    """Add newly arrived days to stored counts, and keep a daily history of each word's totals.
+
+    A rerun goes on after the last day committed under ``output``. One row per ``day`` and ``word``
+    seen so far: its ``total``, ``docs`` and ``max_cnt`` at the end of that day.
+    """
     tables = Tables(spark, tables_dir)
     stored = DailyHistory(CommitLog(spark, output or scratch_path(spark)), tables.vocabulary)
     for last_day, _ in in_batches(tables.lines, F.unix_date(utc_date("arrived_at")), BATCHES):
@@ -43,7 +52,11 @@ def term_counts_daily_append(
 
 
 def report_diff(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Write the word distribution before and after a feed of edits, and give the changed lines."""
+    """Write the word distribution before and after a feed of edits, and give the changed lines.
+
+    ``output`` gets the reports ``old`` and ``new``. One row per line that differs: ``section``,
+    ``doc``, ``old_line`` and ``new_line``, null on the side that lacks it.
+    """
     tables, root = Tables(spark, tables_dir), output or scratch_path(spark)
     before = checkpoint(count_hits(tables.lines, tables.vocabulary))
     after = changes.apply_changes(before, tables.changes, tables.vocabulary)
@@ -53,6 +66,9 @@ def report_diff(spark: SparkSession, tables_dir: str, output: str | None = None)
 
 
 def revision_word_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trace how each edit changed a document's word counts from the version before it."""
+    """Trace how each edit changed a document's word counts from the version before it.
+
+    One row per ``change_id`` and changed word: ``doc``, ``word``, ``old_cnt`` and ``new_cnt``.
+    """
     tables = Tables(spark, tables_dir)
     return changes.revision_deltas(tables.lines, tables.changes, tables.vocabulary)

@@ -9,7 +9,11 @@ from lexitally.storage.scratch import scratch_path, store
 
 
 def dense_count_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Give fixed-width count vectors in vocabulary order, with zeros."""
+    """Give fixed-width count vectors in vocabulary order, with zeros.
+
+    Unlike the report's vectors, these can be compared position by position. One row per ``doc``,
+    even without a token: ``counts`` and their sum ``hits``.
+    """
     tables = Tables(spark, tables_dir)
     return vectors.dense_counts(tables.lines, tables.vocabulary).drop("tokens")
 
@@ -17,7 +21,11 @@ def dense_count_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sparse_count_vectors(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store a dictionary of the words in two or more documents, and sparse vectors over it."""
+    """Store a dictionary of the words in two or more documents, and sparse vectors over it.
+
+    ``output`` gets the ``dictionary``, indexed from 0 by falling frequency, and the ``vectors``.
+    One row per ``doc``: the dictionary's ``size``, ascending ``indices`` and their ``counts``.
+    """
     root = output or scratch_path(spark)
     counts = store(count_words(Tables(spark, tables_dir).lines))
     dictionary = store(vectors.build_dictionary(counts, min_docs=2), f"{root}/dictionary")
@@ -25,5 +33,8 @@ def sparse_count_vectors(
 
 
 def hashed_count_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Give sparse vectors over all words, hashed so that separate runs share positions."""
+    """Give sparse vectors over all words, hashed so that separate runs share positions.
+
+    One row per ``doc`` with a token: ascending ``slots`` and their ``counts``.
+    """
     return vectors.hashed_vectors(Tables(spark, tables_dir).lines)

@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lexitally.storage import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -15,11 +18,14 @@ def shared_folder(spark: SparkSession) -> str:
     since its executors cannot see each other's disks.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if configured is None and not context.master.startswith("local"):
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if current is None or dirname(current) != filesystem.qualified(spark, configured):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="lexitally-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lexitally-"))
     return context.getCheckpointDir()
 
 

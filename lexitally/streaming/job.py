@@ -23,8 +23,8 @@ _STATE_DEFAULTS = {
 class StreamJob(ABC):
     """A stream whose results and progress are kept together under one root folder.
 
-    Spark may run a micro-batch again after a stop. Its commit is labelled with the batch's id, so
-    a batch that did finish is recognised and one that did not leaves no trace.
+    Spark may run a micro-batch again after a stop. Commits are numbered like the batches, so one
+    that did finish is recognised, and one that did not is invisible and simply done again.
     """
 
     output_mode = "append"
@@ -71,9 +71,12 @@ class StreamJob(ABC):
                 queries = [query for query in queries if not query.awaitTermination(1)]
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
-        if self.log.last and batch_id <= int(self.log.last.label):
-            # Spark's own state advances only if the batch is computed.
+        finished = self.log.last.number if self.log.last else -1
+        if batch_id == finished + 1:
+            with self.log.commit("batch") as draft:
+                self.apply(batch, draft)
+        elif batch_id == finished:
+            # The results stand, but Spark's own state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
-            return
-        with self.log.commit(batch_id) as draft:
-            self.apply(batch, draft)
+        else:
+            raise RuntimeError(f"The checkpoints and commits under {self.root} are out of step")

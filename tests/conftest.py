@@ -11,10 +11,12 @@ from tests import inputs
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and off the full hour, to expose any use of the session's time zone.
@@ -36,7 +38,7 @@ def configure(spark):
             spark.conf.set(key, value)
 
     yield apply
-    for key, value in originals.items():
+    for key, value in reversed(originals.items()):
         spark.conf.set(key, value)
 
 

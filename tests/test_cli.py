@@ -178,6 +178,8 @@ def test_watching_counts_only_what_is_new(tmp_path, capsys):
 def test_any_job_runs_by_name(spark, awkward_tables, tmp_path, capsys):
     assert run("jobs") == 0
     assert "derived_vocabulary_report" in capsys.readouterr().out
+    assert run("jobs", "term_counts") == 0
+    assert "without zeros" in " ".join(capsys.readouterr().out.split())
     files = ("--files", tmp_path / "files")
     assert run("run", "derived_vocabulary_report", awkward_tables, tmp_path / "out", *files) == 0
     assert spark.read.parquet(str(tmp_path / "out")).columns == ["line_no", "doc", "line"]

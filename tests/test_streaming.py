@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from time import sleep
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from lexitally.plans.catalog import JOBS
 from lexitally.sources.tables import watch_table
@@ -42,6 +43,15 @@ def test_stops_before_and_after_a_commit_neither_lose_nor_repeat_rows(
     assert len(CommitLog(spark, f"{root}/commits").commits) >= 3
 
 
+def test_commits_without_their_checkpoint_are_refused(spark, vocabulary, tmp_path):
+    job = LiveWordDistribution(spark, str(tmp_path), vocabulary)
+    for _ in range(2):
+        with job.log.commit("batch") as draft:
+            job.apply(inputs.frame(spark, "corpus_lines", [line("a", "the")]), draft)
+    with pytest.raises(StreamingQueryException, match="out of step"):
+        deliver(job, [line("a", "the")])
+
+
 def test_a_file_counts_however_old_it_is(spark, vocabulary, tmp_path):
     job = LiveBagOfWords(spark, f"{tmp_path}/out", vocabulary)
     inbox = inputs.write_files(tmp_path / "in", {"new/a.txt": "the"})
