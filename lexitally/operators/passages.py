@@ -9,6 +9,7 @@ from lexitally.operators.ordering import PLACE, SLICE, SortedRows, running_sum_i
 from lexitally.storage.scratch import store
 from lexitally.vocabulary import Vocabulary
 
+BLOCK_LINES = 1 << 15
 PASSAGE_TOKENS = 1024
 
 
@@ -22,15 +23,6 @@ def file_passages(lines: DataFrame, before: int, after: int) -> DataFrame:
     Returns:
         ``file_id``, ``passage``, ``words``, and the first word's position from 1 as ``start``.
     """
-    distinct = (
-        lines.where(F.col("text") != "")
-        .select("file_id", "byte_offset", "text", F.size(tokens("text")).alias("length"))
-        .distinct()
-    )
-    in_order = SortedRows(distinct, ["file_id", "byte_offset", "text"]).rows
-    placed = running_sum_in_blocks(
-        in_order, F.col("length"), "last", within=["file_id"], blocks=[SLICE], order=[PLACE]
-    )
     first, last, passage = F.col("last") - F.col("length") + 1, F.col("last"), F.col("passage")
     touched = F.sequence(
         F.greatest(_quotient(first - after - 1, PASSAGE_TOKENS), F.lit(0)),
@@ -40,7 +32,8 @@ def file_passages(lines: DataFrame, before: int, after: int) -> DataFrame:
     end = F.least(last, (passage + 1) * PASSAGE_TOKENS + after)
     piece = F.slice("words", (start - first + 1).cast("int"), (end - start + 1).cast("int"))
     pieces = (
-        placed.where(F.col("length") > 0)
+        _placed_lines(lines)
+        .where(F.col("length") > 0)
         .withColumn("words", tokens("text"))
         .withColumn("passage", F.explode(touched))
         .select("file_id", "passage", start.alias("start"), F.array_join(piece, " ").alias("piece"))
@@ -100,6 +93,25 @@ def phrase_counts(lines: DataFrame, searches: DataFrame) -> DataFrame:
     )
 
 
+def _placed_lines(lines: DataFrame) -> DataFrame:
+    """Each file's distinct lines with their ``length`` in tokens and their ``last`` position."""
+    distinct = (
+        lines.where(F.col("text") != "")
+        .select("file_id", "byte_offset", "text", F.size(tokens("text")).alias("length"))
+        .distinct()
+    )
+    in_order = SortedRows(distinct, ["file_id", "byte_offset", "text"]).rows
+    # Whole slices of a huge file would hash to tasks unevenly; many smaller blocks even out.
+    return running_sum_in_blocks(
+        in_order.withColumn("block", _quotient(F.col(PLACE), BLOCK_LINES)),
+        F.col("length"),
+        "last",
+        within=["file_id"],
+        blocks=[SLICE, "block"],
+        order=[PLACE],
+    )
+
+
 def _owned_tokens(passages: DataFrame) -> DataFrame:
     """Each token once, in its own passage, with its ``index`` there and ``pos`` in the file."""
     return (

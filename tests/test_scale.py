@@ -19,6 +19,7 @@ LOW_LIMITS = {
     "lexitally.operators.joins.MAX_LANES": 7,
     "lexitally.operators.joins.MAX_HOT_KEYS": 50,
     "lexitally.operators.matrices.MAX_CELLS": 2048,
+    "lexitally.operators.passages.BLOCK_LINES": 7,
     "lexitally.operators.passages.PASSAGE_TOKENS": 3,
     "lexitally.learning.authors.PROFILES_PER_PASS": 5,
     "lexitally.learning.centrality.LINKS_PER_LANE": 20,
