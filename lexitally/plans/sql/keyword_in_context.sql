@@ -1,13 +1,16 @@
 -- Watched words with five words of context on each side.
 WITH lines AS (
-    SELECT DISTINCT file_id, byte_offset, text,
+    SELECT file_id, row_number() OVER (ORDER BY byte_offset, text) AS line_no,
         regexp_extract_all(lower(replace(text, 'İ', 'i ')), '[a-z0-9]+') AS words
-    FROM corpus_lines
+    FROM (SELECT DISTINCT file_id, byte_offset, text FROM corpus_lines)
+),
+tokens AS (
+    SELECT file_id, line_no, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM lines
 ),
 sequence AS (
-    SELECT file_id, word,
-        row_number() OVER (PARTITION BY file_id ORDER BY byte_offset, text, place) AS pos
-    FROM (SELECT *, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM lines)
+    SELECT file_id, word, row_number() OVER (PARTITION BY file_id ORDER BY line_no, place) AS pos
+    FROM tokens
 ),
 entries AS (
     SELECT DISTINCT list_name, lower(trim(entry, ' ')) AS word
