@@ -7,6 +7,9 @@ from types import ModuleType
 import numpy as np
 import pyarrow as pa
 
+CELL_BYTES = 8
+
+_CELL_MASKS = np.array([(1 << 8 * size) - 1 for size in range(CELL_BYTES + 1)], np.uint64)
 _WORKER_CACHE = "lexitally_worker_cache"
 
 
@@ -72,6 +75,13 @@ def text_portions(texts: pa.Array, limit: int) -> Iterator[slice]:
     return portions(np.diff(utf8_bytes(texts)[1]), limit)
 
 
+def read_cells(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The first eight bytes of each of several byte ranges, padded with zeros, as one integer."""
+    padded = np.append(data, np.zeros(CELL_BYTES, np.uint8))
+    cells = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    return cells[starts] & _CELL_MASKS.take(lengths, mode="clip")
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix the bits of 64-bit integers, with the finaliser of the SplitMix64 generator."""
     mixed = values.astype(np.uint64)

@@ -1,259 +1,212 @@
 """An adaptive context-mixing range coder for blocks of token ids.
 
-The probability of an id is a weighted sum of four predictions:
+The probability of an id is a weighted sum of three predictions:
 
-* order 2: the id that last followed the previous two ids,
-* order 1: the id that last followed the previous id,
-* order 0: the frequencies of the block's ids so far,
-* a uniform choice from the vocabulary, for an id that is new to the block.
+* order 2: the id that has lately followed the previous two ids most,
+* order 1: the id that has lately followed the previous id most,
+* order 0: the frequencies of the block's ids so far, with some room for every other id.
 
-There is one set of weights for each way in which orders 1 and 2 can be absent, agree or disagree.
-After every id, each prediction is credited with its share of that id's probability. All of this
-starts afresh in each block, so a block decodes on its own, and many blocks are coded side by side:
-every array below has one *lane* per block. Only integers are used, so all machines agree.
+The weights depend on how confident orders 1 and 2 are and on whether they agree, and are learned by
+crediting each prediction with its share of every coded id's probability. All of this starts afresh
+in each block, so a block decodes on its own. Only integers are used, so all machines agree.
 
-A block is a header of three little-endian 32-bit integers (the number of ids, the size of the
-vocabulary and the CRC-32 of the ids) followed by the coder's 32-bit words.
+A block is cut into equally long *streams* that share the model and have a coder each. One step
+codes the next id of every stream with array operations. The bytes of a block are, little-endian:
+the number of ids, the size of the vocabulary and the CRC-32 of the ids as 32-bit integers; each
+stream's number of words as a 16-bit integer; and the streams' 32-bit words.
 """
 
 import struct
 import zlib
-from collections.abc import Sequence
 
 import numpy as np
 
 from lexitally.llm.arrays import offsets_of
 
-MAX_BLOCK_IDS = 1 << 15
-MAX_VOCABULARY = 1 << 24
+MAX_BLOCK_IDS = 1 << 20
+MAX_VOCABULARY = 1 << 20
+STREAM_IDS = 256
 
 _HEADER = "<III"
 _HEADER_BYTES = struct.calcsize(_HEADER)
-_PROBABILITY_BITS = 26
+_PROBABILITY_BITS = 28
 _MIN_RANGE_BITS = 30
 _WORD_BITS = 32
 _FULL_RANGE = 1 << _MIN_RANGE_BITS + _WORD_BITS
-_CREDIT_BITS = 8
-# The first credits of orders 2, 1 and 0 and of new ids (rows), when there is no prediction, one of
-# order 1 only, two that differ and two that agree (columns).
-_FIRST_CREDITS = np.array([[0, 0, 1, 1], [0, 1, 1, 1], [2, 4, 4, 2], [4, 4, 2, 1]]) << _CREDIT_BITS
+_PAIR_SLOTS = 1 << 17
+_CREDIT = 256
+# A context's entry is an id and a confidence from 0 to 3. For a hit (odd) or a miss (even) at each
+# confidence, this is the next one; a miss at 0 or 1 also replaces the id.
+_NEXT_CONFIDENCE = np.array([1, 1, 1, 2, 1, 3, 2, 3])
+_SITUATIONS = 32
 
 
 class CorruptBlockError(ValueError):
     """A block does not decode to the ids that its checksum stands for."""
 
 
-class _Mixture:
-    """The model that encoder and decoder keep alike.
+class _Context:
+    """One order's table from contexts to predicted ids."""
 
-    It works on *symbols*, which number a block's ids from 1 in order of first appearance; 0 is no
-    prediction. Known symbols lie on the probability scale in that order, followed by all new ids.
-    """
+    def __init__(self, size: int):
+        self._entries = np.zeros(size, np.int32)
+
+    def predict(self, slots: np.ndarray) -> None:
+        """Set each stream's predicted ``ids`` and their ``confidence``."""
+        entries = self._entries.take(slots).astype(np.int64)
+        self._slots, self.ids, self.confidence = slots, entries >> 2, entries & 3
+
+    def learn(self, ids: np.ndarray, hits: np.ndarray) -> None:
+        """Update the entries just used. Of streams in the same context, the last one counts."""
+        entries = np.where(self.confidence > 1, self.ids, ids) << 2
+        entries |= _NEXT_CONFIDENCE.take(2 * self.confidence + hits)
+        self._entries[self._slots] = entries.astype(np.int32)
+
+
+class _Mixture:
+    """The model that encoder and decoder keep alike. Ids lie on its scale in ascending order."""
 
-    def __init__(self, lanes: int, steps: int, vocabulary: np.ndarray | int):
-        self.symbols = np.zeros((steps, lanes), np.uint16)
-        self.width = steps + 3
-        self.rows = np.arange(lanes) * self.width
-        self.next_symbol = np.ones(lanes, np.int64)
-        self.counted = np.zeros(lanes, np.int64)
-        self.counts_below = np.zeros(lanes * self.width, np.uint16)
-        self._counts = np.zeros((lanes, self.width), np.uint16)
-        self._after_one = np.zeros(lanes * self.width, np.uint16)
-        self._after_two = np.zeros(lanes << 12, np.uint32)
-        self._pair_rows = np.arange(lanes) << 12
-        self._credits = np.tile(_FIRST_CREDITS, lanes)
-        self._credit_rows = np.arange(lanes) * _FIRST_CREDITS.shape[1]
-        self._vocabulary = vocabulary
-        self._scale = (1 << _PROBABILITY_BITS) - vocabulary - MAX_BLOCK_IDS << 24
-        self._last = self._before_last = np.zeros(lanes, np.int64)
-        self._step = self._recounted = 0
-
-    def recount(self) -> np.ndarray | None:
-        """Bring order 0 up to date whenever the block has grown by half, and give its counts."""
-        if self._step < self._recounted * 3 // 2 + 8:
-            return None
-        lanes, used = len(self.rows), int(self.next_symbol.max())
-        counts = self._counts[:, :used]
-        for start in range(0, lanes, 64):
-            recent = self.symbols[self._recounted : self._step, start : start + 64]
-            cells = (recent + np.arange(recent.shape[1]) * used).ravel()
-            added = np.bincount(cells, minlength=recent.shape[1] * used)
-            counts[start : start + 64] += added.reshape(-1, used).astype(np.uint16)
-        np.cumsum(counts, axis=1, out=self.counts_below.reshape(lanes, -1)[:, 1 : used + 1])
-        self.counted[:] = self._recounted = self._step
-        return counts
+    def __init__(self, steps: int, streams: int, vocabulary: int):
+        self.ids = np.zeros((steps, streams), np.int64)
+        self._counts = np.zeros(vocabulary, np.int64)
+        self._first, self._second = _Context(vocabulary), _Context(_PAIR_SLOTS)
+        self._credits = np.full((3, _SITUATIONS), _CREDIT)
+        self._last = self._before_last = np.zeros(streams, np.int64)
+        self._step = self._counted = 0
+        self._recount()
 
     def predict(self) -> None:
-        """Look up both contexts and divide the probability scale among the predictions."""
-        self._one_slot = self.rows + self._last
-        self._two_slot = self._pair_rows + (self._last * 2531 + self._before_last & 4095)
-        self.first = self._after_one.take(self._one_slot).astype(np.int64)
-        checked = self._after_two.take(self._two_slot) ^ self._last << 16
-        self.second = checked * (checked < 1 << 16)
-        situation = np.sign(self.first) + (np.sign(self.second) << (self.first == self.second))
-        self._credit_slot = self._credit_rows + situation
-        self._used_credits = credits = self._credits.take(self._credit_slot, axis=1)
-        masses = credits * (self._scale // credits.sum(axis=0)) >> 24
-        self.second_mass, self.first_mass = masses[:2]
-        self.count_mass = masses[2] // np.maximum(self.counted, 1) + 1
-        self.new_mass = masses[3] // self._vocabulary + 1
-        self.new_start = self.count_mass * self.counted + self.first_mass + self.second_mass
-
-    def count_at(self, point: np.ndarray) -> np.ndarray:
-        """Which of the counted occurrences has the symbol whose interval holds a point."""
-        first_is_lower = self.first <= self.second
-        into_first = point - self.count_mass * self.counts_below.take(self.rows + self.first)
-        into_second = point - self.count_mass * self.counts_below.take(self.rows + self.second)
-        into_first -= self.second_mass * ~first_is_lower
-        into_second -= self.first_mass * first_is_lower
-        point = point - np.minimum(np.maximum(into_first, 0), self.first_mass)
-        point -= np.minimum(np.maximum(into_second, 0), self.second_mass)
-        return np.minimum(point // self.count_mass, self.counted)
-
-    def accept(
-        self, symbol: np.ndarray, new: np.ndarray, new_ids: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Learn from one symbol per lane, and give the start and size that its interval had."""
-        cell = self.rows + symbol
-        below = self.counts_below.take(cell)
-        shares = np.zeros_like(self._used_credits)
-        np.multiply(self.second_mass, self.second == symbol, out=shares[0])
-        np.multiply(self.first_mass, self.first == symbol, out=shares[1])
-        np.multiply(self.count_mass, self.counts_below[1:].take(cell) - below, out=shares[2])
-        start = self.count_mass * below
-        start += self.first_mass * (self.first < symbol) + self.second_mass * (self.second < symbol)
-
-        shares[2][new], shares[3][new] = 0, self.new_mass[new]
-        start[new] += self.new_mass[new] * new_ids
-        self.next_symbol[new] += 1
-        self.counted[new] += 1
-        self.counts_below[1:][cell[new]] = self.counted[new]
-
-        size = shares.sum(axis=0)
-        shares *= (1 << 32 + _CREDIT_BITS) // size
-        self._used_credits += shares >> 32
-        for credits, updated in zip(self._credits, self._used_credits):
-            credits[self._credit_slot] = updated
-        self.symbols[self._step] = symbol
-        self._after_one[self._one_slot] = self.symbols[self._step]
-        self._after_two[self._two_slot] = (self._last << 16 | symbol).astype(np.uint32)
-        self._before_last, self._last = self._last, symbol
-        self._step += 1
+        """Look up both contexts and divide the probability scale among the three predictions."""
+        if self._step > self._counted * 3 // 2:
+            self._recount()
+        first, second = self._first, self._second
+        first.predict(self._last)
+        second.predict((self._last * 40503 + self._before_last * 2531) & _PAIR_SLOTS - 1)
+        self._situation = 8 * first.confidence + 2 * second.confidence + (first.ids == second.ids)
+        total = self._below[-1]
+        masses = self._credits * ((1 << _PROBABILITY_BITS) - total) // self._credits.sum(axis=0)
+        masses[0] = masses[0] // total + 1
+        self._unit, self._first_mass, self._second_mass = (m.take(self._situation) for m in masses)
+
+    def id_at(self, point: np.ndarray) -> np.ndarray:
+        """The id whose interval holds each stream's point."""
+        first, second = self._first.ids, self._second.ids
+        into_first = point - self._unit * self._below.take(first) - self._second_mass * (second < first)
+        into_second = point - self._unit * self._below.take(second) - self._first_mass * (first <= second)
+        point = point - np.minimum(np.maximum(into_first, 0), self._first_mass)
+        point -= np.minimum(np.maximum(into_second, 0), self._second_mass)
+        if self._id_by_unit is None:
+            every_id = np.arange(len(self._counts), dtype=np.min_scalar_type(len(self._counts)))
+            self._id_by_unit = np.repeat(every_id, self._frequencies)
+        return self._id_by_unit.take(point // self._unit, mode="clip").astype(np.int64)
+
+    def accept(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Learn from one id per stream, and give the start and size that its interval had."""
+        start, shares = self._unit * self._below.take(ids), [self._unit * self._frequencies.take(ids)]
+        for context, mass in ((self._first, self._first_mass), (self._second, self._second_mass)):
+            hits = context.ids == ids
+            start += mass * (context.ids < ids)
+            shares.append(mass * hits)
+            context.learn(ids, hits)
+        size = shares[0] + shares[1] + shares[2]
+        scale = (_CREDIT << 32) // size
+        for credits, share in zip(self._credits, shares):
+            np.add.at(credits, self._situation, share * scale >> 32)
+        self.ids[self._step] = ids
+        self._before_last, self._last, self._step = self._last, ids, self._step + 1
         return start, size
 
-
-def encode_blocks(blocks: Sequence[np.ndarray], vocabulary: int) -> list[bytes]:
-    """Compress blocks of 1 to ``MAX_BLOCK_IDS`` ids, all of which are below ``vocabulary``."""
-    lengths = np.array([len(block) for block in blocks])
-    lanes, steps = len(blocks), int(lengths.max())
-    if steps > MAX_BLOCK_IDS or not max(map(np.max, blocks)) < vocabulary <= MAX_VOCABULARY:
-        raise ValueError("A block is too long or an id too large")
-    model = _Mixture(lanes, steps, vocabulary)
-    id_lists = [_number_ids(block, model.symbols[:, lane]) for lane, block in enumerate(blocks)]
-    ids, id_rows = np.concatenate(id_lists), offsets_of(list(map(len, id_lists)))[:-1] - 1
-    ending = {length - 1: np.flatnonzero(lengths == length) for length in set(lengths.tolist())}
-
-    low, extent = np.zeros(lanes, np.int64), np.full(lanes, _FULL_RANGE)
-    words, cursor = np.zeros((steps + 1, lanes), np.int64), np.arange(lanes)
-    coded = [b""] * lanes
-    for step in range(steps):
-        model.recount()
+    def _recount(self) -> None:
+        """Bring order 0 up to date, which is done whenever the block has grown by half."""
+        recent, self._counted = self.ids[self._counted : self._step], self._step
+        self._counts += np.bincount(recent.ravel(), minlength=len(self._counts))
+        seen = self.ids[: self._step].size
+        # Ids seen once estimate how likely an unseen one is, as in the Good-Turing rule.
+        odds = min(seen // (np.count_nonzero(self._counts == 1) + 1), 15)
+        self._frequencies = 1 + self._counts * odds * len(self._counts) // max(seen, 1)
+        self._below, self._id_by_unit = offsets_of(self._frequencies), None
+
+
+def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
+    """Compress 1 to ``MAX_BLOCK_IDS`` ids, all of which are below ``vocabulary``."""
+    if not (0 < len(ids) <= MAX_BLOCK_IDS and ids.max() < vocabulary <= MAX_VOCABULARY):
+        raise ValueError("A block is empty or too long, or an id is too large")
+    steps, streams = _shape(len(ids))
+    model = _Mixture(steps, streams, vocabulary)
+    padded = np.pad(ids, (0, steps * streams - len(ids))).reshape(streams, steps)
+
+    low, extent = np.zeros(streams, np.int64), np.full(streams, _FULL_RANGE)
+    words, cursor = np.zeros((steps + 1) * streams, np.int64), np.arange(streams)
+    for row in np.ascontiguousarray(padded.T, np.int64):
         model.predict()
-        symbol = model.symbols[step].astype(np.int64)
-        new = (symbol == model.next_symbol).nonzero()[0]
-        start, size = model.accept(symbol, new, ids.take((id_rows + symbol)[new]))
+        start, size = model.accept(row)
         extent >>= _PROBABILITY_BITS
         low += extent * start
         extent *= size
-
-        narrow = (extent < 1 << _MIN_RANGE_BITS).nonzero()[0]
-        words.ravel()[cursor[narrow]] = low[narrow] >> _MIN_RANGE_BITS
-        cursor[narrow] += lanes
+        narrow = np.flatnonzero(extent < 1 << _MIN_RANGE_BITS)
+        words[cursor[narrow]] = low[narrow] >> _MIN_RANGE_BITS
+        cursor[narrow] += streams
         low[narrow] = (low[narrow] & (1 << _MIN_RANGE_BITS) - 1) << _WORD_BITS
         extent[narrow] <<= _WORD_BITS
-        for lane in ending.get(step, ()):
-            header = struct.pack(_HEADER, step + 1, vocabulary, zlib.crc32(blocks[lane].astype("<u4")))
-            coded[lane] = header + _finish(words[: cursor[lane] // lanes, lane], low[lane])
-    return coded
 
+    # Each stream ends with a word inside its last interval. Then carries go to earlier words.
+    words[cursor], n_words = -(-low >> _MIN_RANGE_BITS), cursor // streams + 1
+    words = words.reshape(-1, streams).T[np.arange(steps + 1) < n_words[:, None]]
+    while (carries := words >> _WORD_BITS).any():
+        words &= (1 << _WORD_BITS) - 1
+        words[:-1] += carries[1:]
+    header = struct.pack(_HEADER, len(ids), vocabulary, zlib.crc32(ids.astype("<u4")))
+    return header + n_words.astype("<u2").tobytes() + words.astype("<u4").tobytes()
 
-def decode_blocks(coded: Sequence[bytes]) -> list[np.ndarray]:
-    """The ids of compressed blocks, as little-endian unsigned 32-bit integers.
+
+def decode_block(block: bytes) -> np.ndarray:
+    """The ids of a compressed block, as little-endian unsigned 32-bit integers.
 
     Raises:
-        CorruptBlockError: If a block is damaged.
+        CorruptBlockError: If the block is damaged.
     """
-    lengths, vocabulary, checksums = np.array(list(map(read_header, coded))).T
-    lanes, steps = len(coded), int(lengths.max())
-    model = _Mixture(lanes, steps, vocabulary)
-    ids = np.zeros(lanes * model.width, "<u4")
-    symbol_by_count = np.zeros(lanes * model.width, np.uint16)
-
-    payloads = [block[_HEADER_BYTES:] + bytes(4) for block in coded]
-    words = np.frombuffer(b"".join(payloads), "<u4")
-    cursor = offsets_of(list(map(len, payloads)))[:-1] // 4
+    n_ids, vocabulary, checksum, bounds, words = _parse(block)
+    steps, streams = _shape(n_ids)
+    model = _Mixture(steps, streams, vocabulary)
+    words, cursor = np.insert(words, bounds[1:], 0), bounds[:-1] + np.arange(streams)
     # The coder's window is two bits short of two words, so it reads the words shifted by two bits.
     offset = words[cursor].astype(np.int64) >> 2 << _WORD_BITS
     words = words[:-1] << _MIN_RANGE_BITS | words[1:] >> 2
     offset |= words[cursor]
-    extent = np.full(lanes, _FULL_RANGE)
-    for step in range(steps):
-        if (counts := model.recount()) is not None:
-            symbols = np.tile(np.arange(counts.shape[1], dtype=np.uint16), lanes)
-            listed = np.repeat(symbols, counts.ravel()).reshape(lanes, step)
-            symbol_by_count.reshape(lanes, -1)[:, :step] = listed
+    extent = np.full(streams, _FULL_RANGE)
+    for _ in range(steps):
         model.predict()
         extent >>= _PROBABILITY_BITS
-        point = offset // extent
-        cell = model.rows + model.count_at(point)
-        new = (point >= model.new_start).nonzero()[0]
-        new_ids = (point - model.new_start)[new] // model.new_mass[new]
-        symbol_by_count[cell[new]] = model.next_symbol[new]
-        symbol = symbol_by_count.take(cell).astype(np.int64)
-        ids[(model.rows + symbol)[new]] = new_ids
-        start, size = model.accept(symbol, new, new_ids)
+        start, size = model.accept(model.id_at(offset // extent))
         offset -= extent * start
         extent *= size
-
-        narrow = (extent < 1 << _MIN_RANGE_BITS).nonzero()[0]
+        narrow = np.flatnonzero(extent < 1 << _MIN_RANGE_BITS)
         cursor[narrow] += 1
         offset[narrow] = offset[narrow] << _WORD_BITS | words.take(cursor[narrow], mode="clip")
         extent[narrow] <<= _WORD_BITS
 
-    blocks = [
-        lane_ids.take(symbols[:length])
-        for lane_ids, symbols, length in zip(ids.reshape(lanes, -1), model.symbols.T, lengths)
-    ]
-    if list(map(zlib.crc32, blocks)) != checksums.tolist():
+    ids = np.ascontiguousarray(model.ids.T, "<u4").ravel()[:n_ids]
+    if zlib.crc32(ids) != checksum:
         raise CorruptBlockError("A block of token ids does not match its checksum")
-    return blocks
-
-
-def read_header(block: bytes) -> tuple[int, int, int]:
-    """A block's number of ids, vocabulary size and checksum."""
-    if len(block) <= _HEADER_BYTES or len(block) % 4:
-        raise CorruptBlockError("A block of token ids is cut short")
-    length, vocabulary, checksum = struct.unpack_from(_HEADER, block)
-    if not (0 < length <= MAX_BLOCK_IDS and 0 < vocabulary <= MAX_VOCABULARY):
-        raise CorruptBlockError("A block of token ids has an impossible header")
-    return length, vocabulary, checksum
-
-
-def _number_ids(block: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """Fill in a block's symbols, padded with the first, and give the id of each symbol."""
-    block, places = block.astype(np.intp), np.arange(len(block), dtype=np.uint16)
-    table = np.full(block.max() + 1, MAX_BLOCK_IDS, np.uint16)
-    np.minimum.at(table, block, places)
-    ids = block[table.take(block) == places]
-    table[ids] = places[: len(ids)] + 1
-    symbols[: len(block)], symbols[len(block) :] = table.take(block), 1
-    return ids.astype(np.int32)
-
-
-def _finish(words: np.ndarray, low: int) -> bytes:
-    """Close a block with a word inside its last interval, and add the carries to earlier words."""
-    words = np.append(words, -(-low >> _MIN_RANGE_BITS))
-    while (carries := words >> _WORD_BITS).any():
-        words &= (1 << _WORD_BITS) - 1
-        words[:-1] += carries[1:]
-    return words.astype("<u4").tobytes()
+    return ids
+
+
+def _shape(n_ids: int) -> tuple[int, int]:
+    """The steps and the streams of a block."""
+    streams = -(-n_ids // STREAM_IDS)
+    return -(-n_ids // streams), streams
+
+
+def _parse(block: bytes) -> tuple[int, int, int, np.ndarray, np.ndarray]:
+    """A block's three header fields, where each stream's words begin, and the words."""
+    try:
+        n_ids, vocabulary, checksum = struct.unpack_from(_HEADER, block)
+        if not (0 < n_ids <= MAX_BLOCK_IDS and 0 < vocabulary <= MAX_VOCABULARY):
+            raise ValueError("impossible header")
+        n_words = np.frombuffer(block, "<u2", _shape(n_ids)[1], _HEADER_BYTES)
+        words = np.frombuffer(block, "<u4", offset=_HEADER_BYTES + n_words.nbytes)
+        if n_words.sum() != len(words) or not n_words.all():
+            raise ValueError("wrong length")
+    except (ValueError, struct.error) as error:
+        raise CorruptBlockError(f"A block of token ids is malformed: {error}") from error
+    return n_ids, vocabulary, checksum, offsets_of(n_words), words

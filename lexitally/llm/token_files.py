@@ -9,7 +9,7 @@ row is a *frame*, a run of whole documents whose ids are cut into blocks for the
 * ``blocks``: the ids, in the block format of :mod:`lexitally.llm.range_coder`.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -19,21 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.literals import array_literal
-from lexitally.llm.arrays import binary_array, offsets_of, portions, text_portions
+from lexitally.llm.arrays import binary_array, offsets_of, text_portions
 from lexitally.llm.columns import whole_text
-from lexitally.llm.range_coder import CorruptBlockError, decode_blocks, encode_blocks
+from lexitally.llm.range_coder import MAX_BLOCK_IDS, CorruptBlockError, decode_block, encode_block
 from lexitally.llm.tokenizing import PORTION_BYTES, TokenizerFile
 
-BLOCK_IDS = 4096
-BLOCKS_PER_FRAME = 8
-IDS_CODED_TOGETHER = 8 << 20
-
 _FRAMES = "shard int, first long, doc_ids array<long>, lengths array<long>, blocks array<binary>"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
 
 def write_token_files(
-    documents: DataFrame, path: str, tokenizer_file: str, end_id: int, block_ids: int = BLOCK_IDS
+    documents: DataFrame, path: str, tokenizer_file: str, end_id: int, block_ids: int = MAX_BLOCK_IDS
 ) -> None:
     """Write every document's ids, followed by ``end_id``, to a new folder by ascending ``doc_id``.
 
@@ -41,35 +37,27 @@ def write_token_files(
     Rows with the same id are all written, in an order that their texts determine.
 
     Args:
-        block_ids: The most ids in a block. Longer blocks compress better but code more slowly.
+        block_ids: The most ids in a block. Longer blocks compress better and code faster.
     """
     file = TokenizerFile(documents.sparkSession, tokenizer_file)
 
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, written = pa.array([TaskContext.get().partitionId()], pa.int32()), 0
         for batch in batches:
+            vocabulary = max(file.encoder().id_limit, end_id + 1)
             for part in text_portions(batch["text"], PORTION_BYTES):
                 ids, offsets = file.encoder().encode(batch["text"][part], end_id)
-                doc_ids, lengths = batch["doc_id"][part].to_pylist(), np.diff(offsets)
-                for run in portions(lengths, block_ids * BLOCKS_PER_FRAME):
-                    yield doc_ids[run], lengths[run], ids[offsets[run.start] : offsets[run.stop]]
-
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, written = TaskContext.get().partitionId(), 0
-        for frames in _in_lots(tokenize(batches), lambda frame: len(frame[-1])):
-            doc_ids, lengths, ids = zip(*frames)
-            cut = [np.split(run, range(block_ids, len(run), block_ids)) for run in ids]
-            vocabulary = max(file.encoder().id_limit, end_id + 1)
-            coded = iter(encode_blocks([block for blocks in cut for block in blocks], vocabulary))
-            *firsts, written = accumulate(map(len, ids), initial=written)
-            yield pa.record_batch(
-                {
-                    "shard": pa.array([shard] * len(frames), pa.int32()),
-                    "first": firsts,
-                    "doc_ids": pa.array(doc_ids, pa.list_(pa.int64())),
-                    "lengths": pa.array(lengths),
-                    "blocks": [[next(coded) for _ in blocks] for blocks in cut],
-                }
-            )
+                blocks = np.split(ids, range(block_ids, len(ids), block_ids))
+                yield pa.record_batch(
+                    {
+                        "shard": shard,
+                        "first": [written],
+                        "doc_ids": pa.array([batch["doc_id"][part].to_pylist()], pa.list_(pa.int64())),
+                        "lengths": [np.diff(offsets)],
+                        "blocks": [[encode_block(block, vocabulary) for block in blocks]],
+                    }
+                )
+                written += len(ids)
 
     rows = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     ordered = rows.orderBy("doc_id", F.xxhash64("text"))
@@ -91,32 +79,17 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
-    for frames in _in_lots(rows, lambda frame: sum(frame["lengths"])):
-        decoded = iter(decode_blocks([block for frame in frames for block in frame["blocks"]]))
-        for frame in frames:
-            ids = np.concatenate([next(decoded) for _ in frame["blocks"]])
-            offsets = offsets_of(frame["lengths"])
-            if offsets[-1] != len(ids):
-                raise CorruptBlockError("A frame's blocks do not match the lengths of its documents")
-            yield pa.record_batch(
-                {
-                    "doc_id": pa.array(frame["doc_ids"], pa.int64()),
-                    "start": frame["first"] + offsets[:-1],
-                    "n_tokens": np.diff(offsets),
-                    "ids": binary_array(ids, offsets),
-                }
-            )
-
-
-def _in_lots[T](frames: Iterable[T], n_ids: Callable[[T], int]) -> Iterator[list[T]]:
-    """As many frames at a time as keep the coder's lanes busy within bounded memory."""
-    lot, size = [], 0
+    frames = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
     for frame in frames:
-        lot.append(frame)
-        size += n_ids(frame)
-        if size >= IDS_CODED_TOGETHER:
-            yield lot
-            lot, size = [], 0
-    if lot:
-        yield lot
+        ids = np.concatenate(list(map(decode_block, frame["blocks"])))
+        offsets = offsets_of(frame["lengths"])
+        if offsets[-1] != len(ids):
+            raise CorruptBlockError("A frame's blocks do not match the lengths of its documents")
+        yield pa.record_batch(
+            {
+                "doc_id": pa.array(frame["doc_ids"], pa.int64()),
+                "start": frame["first"] + offsets[:-1],
+                "n_tokens": np.diff(offsets),
+                "ids": binary_array(ids, offsets),
+            }
+        )

@@ -10,20 +10,32 @@ import json
 import os
 import re
 import string
-from collections.abc import Iterable
-from itertools import count
+from functools import partial
+from itertools import chain, compress, count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from lexitally.llm.arrays import binary_array, per_worker, utf8_bytes
+from lexitally.llm.arrays import (
+    CELL_BYTES,
+    offsets_of,
+    per_worker,
+    ranges,
+    read_cells,
+    scramble,
+    utf8_bytes,
+)
 
-PORTION_BYTES = 4 << 20
-MAX_CACHE_BYTES = 48 << 20
+PORTION_BYTES = 2 << 20
+CACHE_SLOTS = 1 << 21
+CACHE_IDS = 1 << 23
+WORDS_AT_ONCE = 1 << 14
+
+# A cached word's key is its bytes and its length, in this many 64-bit cells.
+_KEY_CELLS = 3
 
 # The split pattern of word-level BPE files: contractions, letters, single digits and other marks.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -116,14 +128,11 @@ class WordEncoder:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
-        words = binary_array(data, cuts).dictionary_encode()
-        entries = self._entries_of(words.dictionary)
-        _, known_ids, known_offsets = self._cache
-        known = pa.ListArray.from_arrays(known_offsets, known_ids)
-        encoded = known.take(entries).take(words.indices)
-        offsets = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
-        ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id)
-        return ids, offsets + np.arange(len(offsets))
+        parts = (cuts[start : start + WORDS_AT_ONCE + 1] for start in range(0, len(cuts), WORDS_AT_ONCE))
+        encoded = [self._encode_words(data[part[0] : part[-1]], part - part[0]) for part in parts]
+        ids, lengths = map(np.concatenate, zip(*encoded))
+        offsets = offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
+        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _mark_word_starts(self, data: np.ndarray, is_cut: np.ndarray) -> None:
         """Mark places at which both split patterns cut, whatever lies further left or right."""
@@ -133,43 +142,63 @@ class WordEncoder:
         is_cut[:-2] = opens_line | ((before == ord(" ")) & visible)
         letter = (before | 0x20) - np.uint8(ord("a")) < 26
         letter[1:] |= (before[:-1] == 0xC3) & (before[1:] | 0x20 != 0xB7)
-        is_cut[1:-1] |= opens_line | (letter & self._ends_letters[after])
+        is_cut[1:-1] |= opens_line | (letter & self._ends_letters.take(after))
 
     def _forget(self) -> None:
-        self._cache = pa.array([], pa.binary()), np.zeros(0, "<u4"), np.zeros(1, np.int32)
+        """A slot holds a word's key and, packed, where its ids start in the pool and their number."""
+        self._slots = np.zeros((CACHE_SLOTS, _KEY_CELLS + 1), np.uint64)
+        self._pool, self._pooled = np.empty(CACHE_IDS, "<u4"), 0
 
-    def _entries_of(self, words: pa.Array) -> np.ndarray:
-        """Where distinct words are in the cache, after the new ones have been added to it."""
-        if sum(part.nbytes for part in self._cache) > MAX_CACHE_BYTES:
+    def _encode_words(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words between the cuts, and how many each word has."""
+        if self._pooled >= CACHE_IDS:
             self._forget()
-        known, ids, offsets = self._cache
-        places = pc.index_in(known, value_set=words).fill_null(-1).to_numpy()
-        met = np.flatnonzero(places >= 0)
-        entries = np.full(len(words), -1)
-        entries[places[met]] = met
-        missing = np.flatnonzero(entries < 0)
-        entries[missing] = len(known) + np.arange(len(missing))
-
-        new_words = words.take(missing)
-        new_ids, new_ends = self._library_ids(new_words.to_numpy(zero_copy_only=False))
-        self._cache = (
-            pa.concat_arrays([known, new_words]),
-            np.concatenate([ids, np.array(new_ids, "<u4")]),
-            np.concatenate([offsets, offsets[-1] + np.array(new_ends, np.int32)]),
-        )
-        return entries
-
-    def _library_ids(self, words: Iterable[bytes]) -> tuple[list[int], list[int]]:
-        """All ids, and where each word's end. Plain letters go straight to the library's model."""
-        ids, ends = [], []
-        model, alphabet = self._tokenizer.model, byte_alphabet()
-        for word in words:
-            if self._splits_into_words and _LATIN_WORD.fullmatch(word):
-                word = word.lstrip().decode().lower().encode() if self._word_level else word
-                spelled, _ = codecs.charmap_decode(word, "strict", alphabet)
-                ids += [token.id for token in model.tokenize(spelled)]
-            else:
-                text = word.decode(errors="replace")
-                ids += self._tokenizer.encode(text, add_special_tokens=False).ids
-            ends.append(len(ids))
-        return ids, ends
+        keys, fits = _keys(data, cuts)
+        slots = (scramble(keys[0] + scramble(keys[1] + 3 * keys[2])) & CACHE_SLOTS - 1).view(np.int64)
+        *found, entries = self._slots.take(slots, axis=0).T
+        missed = np.flatnonzero(np.logical_or.reduce([~fits, *map(np.not_equal, found, keys)]))
+
+        content, numbers = data.tobytes(), {}
+        spans = zip(cuts[missed].tolist(), cuts[missed + 1].tolist())
+        places = [numbers.setdefault(content[start:stop], len(numbers)) for start, stop in spans]
+        entries[missed] = self._add_to_pool(self._library_ids(list(numbers)))[places]
+        cached = missed[fits[missed]]
+        self._slots[slots[cached]] = np.column_stack([*keys[:, cached], entries[cached]])
+
+        starts, lengths = entries.view(np.int64) >> 32, entries.view(np.int64) & (1 << 32) - 1
+        return self._pool.take(ranges(starts, lengths)), lengths
+
+    def _add_to_pool(self, id_lists: list[list[int]]) -> np.ndarray:
+        offsets = self._pooled + offsets_of(list(map(len, id_lists)))
+        if offsets[-1] > len(self._pool):
+            self._pool = np.resize(self._pool, offsets[-1])
+        self._pool[self._pooled : offsets[-1]] = np.fromiter(chain.from_iterable(id_lists), "<u4")
+        self._pooled = offsets[-1]
+        return offsets[:-1] << 32 | np.diff(offsets)
+
+    def _library_ids(self, words: list[bytes]) -> list[list[int]]:
+        """Each word's ids. Plain letters need no splitting and go straight to the library's model."""
+        plain = [self._splits_into_words and _LATIN_WORD.fullmatch(word) for word in words]
+        joined, alphabet = b".".join(compress(words, plain)), byte_alphabet()
+        if self._word_level:
+            joined = joined.replace(b" ", b"").decode().lower().encode()
+        spelled, _ = codecs.charmap_decode(joined, "strict", alphabet)
+        merged = map(self._tokenizer.model.tokenize, spelled.split("."))
+        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+        return [
+            [token.id for token in next(merged)] if is_plain else encode(word.decode(errors="replace")).ids
+            for word, is_plain in zip(words, plain)
+        ]
+
+
+def _keys(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cells of each word's key, one row per cell, and whether the word fits into them."""
+    starts, lengths = cuts[:-1], np.diff(cuts)
+    keys = np.zeros((_KEY_CELLS, len(starts)), np.uint64)
+    keys[0] = read_cells(data, starts, lengths)
+    for cell in range(1, _KEY_CELLS):
+        skip = cell * CELL_BYTES
+        longer = np.flatnonzero(lengths > skip)
+        keys[cell, longer] = read_cells(data, starts[longer] + skip, lengths[longer] - skip)
+    keys[-1] |= lengths.view(np.uint64) << 56
+    return keys, lengths < _KEY_CELLS * CELL_BYTES

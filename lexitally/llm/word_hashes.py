@@ -2,10 +2,7 @@
 
 import numpy as np
 
-from lexitally.llm.arrays import offsets_of, ranges, scramble
-
-_CELL = 8
-_CELL_MASKS = np.array([(1 << 8 * size) - 1 for size in range(_CELL + 1)], np.uint64)
+from lexitally.llm.arrays import CELL_BYTES, offsets_of, ranges, read_cells, scramble
 
 
 class Words:
@@ -24,22 +21,20 @@ class Words:
         self.starts = np.flatnonzero(in_word & ~joined[:-1])
         self.lengths = np.flatnonzero(in_word & ~joined[1:]) + 1 - self.starts
         self.offsets = np.searchsorted(self.starts, text_offsets)
-        padded = np.append(data, np.zeros(_CELL, np.uint8))
-        self._cells = np.ndarray(len(data), "<u8", padded, strides=(1,))
+        self._data = data
 
     def prefix_hashes(self, size: int) -> np.ndarray:
         """A 64-bit hash of each word's first bytes, up to eight of them."""
-        return scramble(self._read(self.starts, np.minimum(self.lengths, size)) + np.uint64(size))
+        cells = read_cells(self._data, self.starts, np.minimum(self.lengths, size))
+        return scramble(cells + np.uint64(size))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
-        hashes = self.prefix_hashes(_CELL)
-        longer = np.flatnonzero(self.lengths > _CELL)
-        n_cells = (self.lengths[longer] - 1) // _CELL
-        word, skip = np.repeat(longer, n_cells), ranges(np.ones_like(n_cells), n_cells) * _CELL
-        cells = self._read(self.starts[word] + skip, np.minimum(self.lengths[word] - skip, _CELL))
-        hashes[longer] += np.add.reduceat(scramble(cells ^ scramble(skip)), offsets_of(n_cells)[:-1])
+        hashes = self.prefix_hashes(CELL_BYTES)
+        longer = np.flatnonzero(self.lengths > CELL_BYTES)
+        n_cells = (self.lengths[longer] - 1) // CELL_BYTES
+        word, skip = np.repeat(longer, n_cells), ranges(np.ones_like(n_cells), n_cells) * CELL_BYTES
+        cells = read_cells(self._data, self.starts[word] + skip, self.lengths[word] - skip)
+        further = scramble(cells ^ scramble(skip))
+        hashes[longer] += np.add.reduceat(further, offsets_of(n_cells)[:-1])
         return hashes
-
-    def _read(self, places: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        return self._cells[places] & _CELL_MASKS[sizes]
