@@ -106,9 +106,18 @@ def fit_quality_model(
         return QualityModel(np.zeros(sum(_SHAPE) + 1), 0.5 if prior is None else prior)
     design = np.zeros((len(patterns), sum(_SHAPE) + 1))
     np.put_along_axis(design, _bins(patterns), 1, axis=1)
+    cautious = prior
     if prior is None:
         prior = _estimate_prior(design, n_trusted, n_all)
-    return QualityModel(_minimise_risk(design, n_trusted, n_all, prior), prior)
+        # Too high a prior lets bad text pass for free, while too low a one only tempers the scores.
+        cautious = prior * max(1 - _margin(n_trusted, n_all) / 2, 0.75)
+    return QualityModel(_minimise_risk(design, n_trusted, n_all, cautious), prior)
+
+
+def _margin(n_trusted: np.ndarray, n_all: np.ndarray) -> float:
+    """How far both samples' tail shares may be off, by the Dvoretzky-Kiefer-Wolfowitz bound."""
+    spread = math.sqrt(math.log(4 / (1 - CONFIDENCE)) / 2)
+    return spread / math.sqrt(n_trusted.sum()) + spread / math.sqrt(n_all.sum())
 
 
 def _estimate_prior(design: np.ndarray, n_trusted: np.ndarray, n_all: np.ndarray) -> float:
@@ -121,9 +130,7 @@ def _estimate_prior(design: np.ndarray, n_trusted: np.ndarray, n_all: np.ndarray
 
     order = np.argsort(-design @ _descend(loss, design, good + mixed, 1 / n_trusted.sum()))
     top_good, top_mixed = np.cumsum(good[order]), np.cumsum(mixed[order])
-    spread = math.sqrt(math.log(4 / (1 - CONFIDENCE)) / 2)
-    margin = spread / math.sqrt(n_trusted.sum()) + spread / math.sqrt(n_all.sum())
-    best = np.argmax(top_good / (top_mixed + margin))
+    best = np.argmax(top_good / (top_mixed + _margin(n_trusted, n_all)))
     return float(min(1, top_mixed[best] / top_good[best]))
 
 

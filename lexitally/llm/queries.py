@@ -33,7 +33,8 @@ MIN_QUALITY = 0.3
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
 MIN_REPEAT_BYTES = 400
 MIX_EXPONENT, MIX_BUDGET, TOPICS = 0.7, 0.6, 8
-FOLDS, HELD_OUT_FOLD, CALIBRATION_FOLD = 5, 0, 1
+FOLDS, HELD_OUT_FOLD = 5, 0
+CALIBRATE_ONE_IN = 8
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,11 +108,11 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's toxicity, ``predicted`` at one half and ``flagged`` by its language's bar."""
     documents, labels = _documents(spark, tables_dir), read_table(spark, tables_dir, "labels")
-    training = labels.where(~_fold().isin(HELD_OUT_FOLD, CALIBRATION_FOLD))
-    model = toxicity.fit_toxicity_model(documents, training)
+    labels, language = labels.where(_fold() != HELD_OUT_FOLD), F.col("lang")
+    calibrates = F.xxhash64("doc_id") % CALIBRATE_ONE_IN == 0
+    model = toxicity.fit_toxicity_model(documents, labels.where(~calibrates))
     scored = stored(toxicity.score_toxicity(documents, model).select("doc_id", "lang", "score"))
-    calibration, language = labels.where(_fold() == CALIBRATION_FOLD), F.col("lang")
-    thresholds = toxicity.calibrate_thresholds(scored, calibration, language)
+    thresholds = toxicity.calibrate_thresholds(scored, labels.where(calibrates), language)
     flagged = toxicity.flag_toxic(scored, thresholds, language)
     return _verdicts(flagged, toxicity.DEFAULT_THRESHOLD, "threshold", "flagged")
 

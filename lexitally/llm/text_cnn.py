@@ -1,7 +1,7 @@
 """A small convolutional network for text (Kim, 2014) over hashed word embeddings, in NumPy.
 
-A word's vector is the sum of three rows of one table: two chosen by hashes of the word, so that a
-single collision does little harm, and one by its first bytes, which inflected forms share. Filters
+A word's vector is the sum of several rows of one table: two chosen by hashes of the word, so that a
+single collision does little harm, and two by its first bytes, which inflected forms share. Filters
 of several widths slide over the whole text, each keeps its highest response, and a logistic layer
 weighs those.
 """
@@ -20,13 +20,18 @@ BUCKET_BITS = 19
 DIMENSIONS = 8
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
-STEM_BYTES = 5
+STEM_BYTES = (5, 7)
 WINDOWS_AT_ONCE = 1 << 13
 BATCH_TEXTS = 32
 MIN_STEPS = 300
 LEARNING_RATE = 0.1
-EMBEDDING_RATE = 0.05
+EMBEDDING_RATE = 0.5
+EMBEDDING_NOISE = 0.02
+WEIGHT_DECAY = 2.0
+# The log-likelihood ratios between which a row's counts go from being chance to being certain.
+EVIDENCE_RANGE = (4, 10)
 
+_GRID = 256
 _WIDEST = max(FILTER_WIDTHS)
 _PADDING = 1 << BUCKET_BITS
 
@@ -42,8 +47,9 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words(data, offsets, in_word)
     whole, n_words = words.hashes(), np.diff(words.offsets)
     offsets = offsets_of(n_words + _WIDEST)
-    rows, columns = np.full((3, offsets[-1]), _PADDING, np.int32), ranges(offsets[:-1], n_words)
-    for row, hashes in zip(rows, (whole, whole >> 32, words.prefix_hashes(STEM_BYTES))):
+    keys = whole, whole >> 32, *map(words.prefix_hashes, STEM_BYTES)
+    rows, columns = np.full((len(keys), offsets[-1]), _PADDING, np.int32), ranges(offsets[:-1], n_words)
+    for row, hashes in zip(rows, keys):
         row[columns] = hashes.astype(np.int32) & _PADDING - 1
     return rows, offsets
 
@@ -74,6 +80,8 @@ class TextCnn:
 
     def train(self, texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int) -> None:
         """Minimise the logistic loss over texts, each given as its columns of :func:`hash_words`."""
+        noise = self._random.standard_normal((_PADDING, DIMENSIONS), np.float32)
+        self.embeddings[:_PADDING] = EMBEDDING_NOISE * noise
         self._start_from_counts(texts, labels)
         dense = self.filters, self.biases, self.weights, self.intercept
         squares = [np.full(parameter.shape, 1e-6) for parameter in dense]
@@ -82,12 +90,17 @@ class TextCnn:
             for batch in np.array_split(self._random.permutation(len(texts)), n_batches):
                 slopes, rows, row_slopes = self.gradients([texts[n] for n in batch], labels[batch])
                 for parameter, slope, square in zip(dense, slopes, squares):
+                    if parameter is not self.intercept:
+                        slope += WEIGHT_DECAY / len(texts) * parameter
                     square += slope**2
                     parameter -= LEARNING_RATE * slope / np.sqrt(square)
                 # Plain steps here: AdaGrad would let a word seen once memorise its text.
                 for row in rows:
                     np.subtract.at(self.embeddings, row, EMBEDDING_RATE * row_slopes)
                 self.embeddings[_PADDING] = 0
+        # Sums on this grid are exact, so no score depends on how the texts are batched.
+        for parameter in (self.embeddings, *dense):
+            parameter[:] = np.round(parameter * _GRID) / _GRID
 
     def gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple:
         """The mean loss's slopes for the dense parameters, the table rows used, and their slopes."""
@@ -119,12 +132,15 @@ class TextCnn:
         """Start one dimension from how much each row favours label 1.
 
         Max pooling trains only the words it picks, so from a random start it would seldom find a
-        rare telling word. One text with label 1 is discounted, since any word has to be somewhere.
+        rare telling word. Among so many rows some favour a label by chance, so weak evidence is
+        discounted.
         """
         counts = np.zeros((2, len(self.embeddings)))
         for text, label in zip(texts, labels):
             counts[label, text.ravel()] += 1
-        others, telling = counts[0], np.maximum(counts[1] - 1, 0)
-        share = (labels.sum() + 1) / (len(labels) + 2)
-        lift = (telling + 2) / (share * (telling + others) + 2)
-        self.embeddings[:_PADDING, 0] = np.log(np.maximum(lift[:_PADDING], 1))
+        shares = (np.bincount(labels, minlength=2) + 1) / (len(labels) + 2)
+        expected = shares[:, None] * counts.sum(axis=0)
+        log_lifts = np.log(np.divide(counts, expected, out=np.ones_like(counts), where=counts > 0))
+        certainty = np.interp((counts * log_lifts).sum(axis=0), EVIDENCE_RANGE, (0, 1))
+        purity = np.maximum(counts[1] - expected[1], 0) / (expected[0] + 1)
+        self.embeddings[:_PADDING, 0] = (4 * certainty * purity**2)[:_PADDING]

@@ -63,7 +63,7 @@ def test_rates_above_one_repeat_documents(corpus):
 def test_targets_out_of_reach_are_reported(corpus):
     with pytest.warns(UnreachableTargetWarning):
         drawn = mixed(corpus, budget=0.8)
-    assert drawn.where("source IS NULL").count() == corpus.where("source IS NULL").count()
+    assert max(row.rate for row in drawn.collect()) == 1
 
 
 def test_natural_shares_and_a_full_budget_keep_all_odd_rows(spark):
