@@ -7,9 +7,10 @@ nesting depth follows from a row's rank, so the sweep is one small window per de
 shrink by what they took, and the next round begins.
 
 The only things collected are counts per length, from which a round learns how many new sequences
-its longest pieces need.
+to open. Each round places all pieces that fit a sequence as many times as the longest does.
 """
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -25,8 +26,8 @@ from lexitally.llm.frames import stored
 from lexitally.llm.tokenizing import PORTION_BYTES, TokenizerFile
 from lexitally.operators.ordering import SortedRows
 
-# A round opens sequences for pieces down to this share of the longest that fit as many times.
-BAND = 0.8
+# Once this many of the longest pieces fit a sequence, all sequences still needed open together.
+SHORT_PIECES = 4
 
 
 def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
@@ -34,7 +35,7 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity:
 
     The columns are ``doc_id``, ``piece`` from 0, ``start`` (the document's ids before it),
     ``length`` and ``ids`` (little-endian unsigned 32-bit integers). Only a last piece is shorter
-    than the capacity. A null or empty text is just the end id. Repeated rows each give their pieces.
+    than the capacity. A null or empty text is just the end id. Repeated rows are each cut.
     """
     file = TokenizerFile(documents.sparkSession, tokenizer_file)
 
@@ -92,6 +93,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 def assemble(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed pieces: ``sequence_id``, ``doc_ids``, ``offsets``, ``ids``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts)
@@ -99,7 +101,7 @@ def assemble(packed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
         )
     )
 
@@ -108,7 +110,7 @@ class _Census:
     """How many waiting pieces and seats there are of each size.
 
     A gap that holds the longest piece several times offers that many *seats*, so that short pieces
-    fill it in one round. Its first seat has what the others leave over.
+    fill it in one round.
     """
 
     def __init__(self, state: DataFrame, capacity: int):
@@ -120,26 +122,22 @@ class _Census:
             counts[int(is_gap), size] = count
         sizes = np.flatnonzero(self.pieces).tolist() or [0]
         self.shortest, self.longest = sizes[0], sizes[-1]
-        self.seats = np.zeros_like(gaps)
-        for size in np.flatnonzero(gaps):
-            if 0 < self.shortest <= size:
-                self._offer(size, gaps[size])
+        rooms = np.arange(capacity + 1)
+        gaps[: self.shortest] = 0
+        self.seats = gaps * np.maximum(rooms // max(self.longest, 1), 1)
+        self._excess = rooms @ (self.pieces - gaps)
 
     def open_sequences(self) -> int:
-        """Add the seats of the new sequences that the longest pieces need, and say how many."""
-        most = max(self._capacity // self.longest, int(self._capacity // self.longest / BAND))
-        sizes = np.arange(self._capacity, self._capacity // (most + 1), -1)
-        unseated = np.maximum(np.maximum.accumulate(np.cumsum((self.pieces - self.seats)[sizes])), 0)
-        volume = sizes @ np.diff(unseated, prepend=0)
-        opened = int(max(-(-unseated[-1] // most), -(-volume // self._capacity)))
-        self._offer(self._capacity, opened)
+        """Add the seats of as many new sequences as are surely needed, and say how many."""
+        per_sequence = self._capacity // self.longest
+        longest_class = np.arange(self._capacity, self._capacity // (per_sequence + 1), -1)
+        unseated = max(np.cumsum((self.pieces - self.seats)[longest_class]).max(), 0)
+        opened = math.ceil(unseated / per_sequence)
+        if per_sequence >= SHORT_PIECES:
+            opened = max(opened, math.ceil(self._excess / self._capacity))
+        self.seats[self._capacity] += opened * per_sequence
         return opened
 
-    def _offer(self, size: int, count: int) -> None:
-        further_seats = size // self.longest - 1 if size > self.longest else 0
-        self.seats[size - further_seats * self.longest] += count
-        self.seats[self.longest] += further_seats * count
-
 
 def _item(is_gap: bool, identifier: Column, size: Column) -> list[Column]:
     """A waiting piece with its key and length, or a gap with its sequence and free room."""
@@ -147,21 +145,19 @@ def _item(is_gap: bool, identifier: Column, size: Column) -> list[Column]:
 
 
 def _match(state: DataFrame, census: _Census) -> DataFrame:
-    """Give every piece the ``sequence_id`` of its best-fitting free seat, or null if it has none."""
+    """Give every piece the ``sequence_id`` of its best-fitting free seat, or else null."""
     is_gap, size, seat = F.col("is_gap"), F.col("size"), F.col("seat")
     n_seats = F.when(is_gap, F.greatest(F.floor(size / census.longest), F.lit(1))).otherwise(1)
-    room = F.when(seat == 0, size - (n_seats - 1) * census.longest).otherwise(census.longest)
     rows = state.where(size >= census.shortest).withColumn("seat", F.explode(indexes(n_seats)))
-    rows = rows.withColumn("room", room.cast("int"))
     # Pieces take the last of equal seats first, so this order fills one sequence before the next.
-    ordered = SortedRows(rows, [F.desc("room"), F.desc("is_gap"), "id", "seat"])
+    ordered = SortedRows(rows, [F.desc("size"), F.desc("is_gap"), "id", "seat"])
 
     def at_least(counts: np.ndarray, bound: Column) -> Column:
         return array_literal([*np.cumsum(counts[::-1])[::-1].tolist(), 0], "bigint")[bound]
 
-    rank, room = F.col("rank"), F.col("room")
-    depth = F.when(is_gap, rank - 2 * at_least(census.pieces, room + 1)).otherwise(
-        2 * at_least(census.seats, room) - rank + 1
+    rank = F.col("rank")
+    depth = F.when(is_gap, rank - 2 * at_least(census.pieces, size + 1)).otherwise(
+        2 * at_least(census.seats, size) - rank + 1
     )
     nested = ordered.rows.withColumn("rank", ordered.row_number()).withColumn("depth", depth)
     # Seats and pieces alternate at one depth, with at most one of either for each size.
@@ -176,9 +172,10 @@ def _settle(matched: DataFrame, capacity: int) -> DataFrame:
     sequence = Window.partitionBy("sequence_id", F.when(waits, F.col("id")))
     in_turn = sequence.orderBy(F.desc("is_gap"), F.desc("size"), "id")
     used = F.when(is_gap, capacity - size).otherwise(size)
+    left = (capacity - F.sum(used).over(sequence)).cast("int")
     return matched.withColumns(
         {
             "offset": F.when(~is_gap & ~waits, F.sum(used).over(in_turn) - size),
-            "size": F.when(is_gap, capacity - F.sum(used).over(sequence)).otherwise(size).cast("int"),
+            "size": F.when(is_gap, left).otherwise(size),
         }
     )
