@@ -53,7 +53,8 @@ def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
 
 def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
     for end in "ab":
-        links = links.join(merge.toDF(end, "target"), end).drop(end).withColumnRenamed("target", end)
+        joined = links.join(merge.toDF(end, "target"), end)
+        links = joined.drop(end).withColumnRenamed("target", end)
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return ordered.where(F.col("a") != F.col("b")).distinct()
 

@@ -21,12 +21,19 @@ _STORE_SETTINGS = {
 def stored(frame: DataFrame) -> DataFrame:
     """The rows as a compact table in the shared folder.
 
-    Hot keys in the joins behind it are split, and its shuffle files are released once it is written.
+    Hot keys in the joins behind it are split, and its shuffle files are released afterwards.
     """
     with default_settings(frame.sparkSession, _STORE_SETTINGS):
         return store(frame)
 
 
+def hash_sample(frame: DataFrame, key: str, size: int) -> pa.Table:
+    """Collect at most ``size`` rows of a stored table, in the order of a column of hashes."""
+    # Thinning first keeps every partition from sending a full sample to the final merge.
+    one_in = max(1, frame.count() // (2 * size))
+    return frame.where(frame[key] % one_in == 0).orderBy(key).limit(size).toArrow()
+
+
 def map_sorted_groups(
     frame: DataFrame,
     keys: Sequence[str],

@@ -54,8 +54,10 @@ def find_stretches(data: np.ndarray, offsets: np.ndarray, window: int, core: int
         minimizers = hashes[chosen[starts] & _PLACE_MASK].view(np.int64)
         starts += first
         texts = np.searchsorted(offsets, starts, "right") - 1
-        stops = np.minimum(np.append(starts[1:], first + len(chosen)), offsets[texts + 1] - window + 1)
-        texts, starts, stops, minimizers = np.stack([texts, starts, stops, minimizers])[:, stops > starts]
+        stops = np.append(starts[1:], first + len(chosen))
+        stops = np.minimum(stops, offsets[texts + 1] - window + 1)
+        inside = stops > starts
+        texts, starts, stops, minimizers = np.stack([texts, starts, stops, minimizers])[:, inside]
 
         heads = np.flatnonzero(group_starts(texts, minimizers))
         places = np.diff(heads, append=len(texts))

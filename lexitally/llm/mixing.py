@@ -94,7 +94,7 @@ def _stated_weight(value: Column, target: Target) -> Column:
         return F.lit(1.0)
     if not all(0 <= weight < math.inf for weight in target.values()):
         raise ValueError("Target weights must be finite and not negative")
-    named = [(F.lit(key), F.lit(float(weight))) for key, weight in target.items() if key is not None]
+    named = [(F.lit(key), F.lit(float(target[key]))) for key in target if key is not None]
     looked_up = F.try_element_at(F.create_map(*chain(*named)), value) if named else F.lit(None)
     weight = F.when(value.isNull(), float(target.get(None, 0))).otherwise(looked_up)
     return F.coalesce(weight, F.lit(0.0))

@@ -1,7 +1,7 @@
 """Exact top-k search by integer inner product, with a pivot table to rule candidates out.
 
-For any pivot p, ``|d(q, p) - d(x, p)|`` is at most the Euclidean distance ``d(q, x)``, and so is its
-maximum over many pivots (Micó, Oncina and Vidal, 1994). Since ``2 q.x = |q|² + |x|² - d(q, x)²``,
+For any pivot p, ``|d(q, p) - d(x, p)|`` is at most the Euclidean distance ``d(q, x)``, and so is
+its maximum over many pivots (Micó, Oncina and Vidal, 1994). As ``2 q.x = |q|² + |x|² - d(q, x)²``,
 that lower bound caps the score. Candidates are scored in order of their caps until the next cap is
 below the k-th best score, at which point no candidate left can enter the result.
 """
@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.llm.frames import numpy_columns, stored
+from lexitally.llm.frames import hash_sample, numpy_columns, stored
 from lexitally.operators.ordering import top_per_group
 
 PIVOT_SAMPLE_ROWS = 1024
@@ -57,7 +57,7 @@ def top_inner_products(
     width = max(1, query_extent[0], extent[0])
     if math.sqrt(query_extent[1] * extent[1]) >= 2**62:
         raise OverflowError("The vectors are too large for exact 64-bit inner products")
-    sample = candidates.orderBy("key").limit(PIVOT_SAMPLE_ROWS).select("vector").toArrow()
+    sample = hash_sample(candidates, "key", PIVOT_SAMPLE_ROWS)
     pivots = _far_apart(_matrix(sample["vector"], width).astype(float), n_pivots)
 
     @F.arrow_udf("array<float>")
@@ -139,7 +139,8 @@ def _search_tile(
 
     table, matches = PivotTable(*unpack(candidates)), []
     for key, query_id, vector, distances in zip(*numpy_columns(queries, "key"), *unpack(queries)):
-        matches += [(query_id, key, *hit) for hit in zip(*table.search(query_id, vector, distances, k))]
+        best = table.search(query_id, vector, distances, k)
+        matches += [(query_id, key, vec_id, score) for vec_id, score in zip(*best)]
     return pa.table(list(np.array(matches, np.int64).reshape(-1, 4).T), names=_MATCH_COLUMNS)
 
 

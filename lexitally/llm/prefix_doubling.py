@@ -51,9 +51,7 @@ def tied_suffixes(regions: DataFrame, length: int, seed_length: int) -> DataFram
         offset = min(compared, length - compared)
         schema = "base long, position long, rank long, gap long, count long"
         pairs = map_sorted_groups(runs, ["base"], ["position"], partial(_pair, offset), schema)
-        runs, compared = _rerank(pairs := stored(pairs)), compared + offset
-        if pairs.isEmpty():
-            break
+        runs, compared = _rerank(stored(pairs)), compared + offset
     return runs
 
 
@@ -156,7 +154,7 @@ def _rank_pairs(pairs: pa.RecordBatch) -> pa.RecordBatch:
 def _with_ties(
     rows: pa.RecordBatch, key: list[str], counts: np.ndarray, classes: np.ndarray
 ) -> pa.RecordBatch:
-    """The rows that have tied suffixes, given a class for each suffix that only equal ones share."""
+    """The rows with tied suffixes, given a class for each suffix that only equal ones share."""
     firsts, copies = numpy_columns(rows, "first", "copies")
     positions, row = ranges(firsts, counts), np.repeat(np.arange(len(rows)), counts)
     members = np.bincount(classes, copies[row])
@@ -174,7 +172,7 @@ def _with_ties(
 
 
 def _pair(offset: int, runs: pa.RecordBatch) -> pa.RecordBatch:
-    """Pair each position's rank with that ``offset`` bytes on. A unique half makes a unique pair."""
+    """Pair each position's rank with that ``offset`` bytes on. Pairs with a unique half go."""
     bases, starts, counts, ranks = numpy_columns(runs, "base", "position", "count", "rank")
     heads = np.flatnonzero(group_starts(starts - offsets_of(counts)[:-1], ranks - starts))
     bases, shifts, starts = bases[heads], (ranks - starts)[heads], starts[heads]

@@ -198,4 +198,5 @@ def _statistics(texts: pa.Array) -> np.ndarray:
     marked = np.flatnonzero((data > ord(" ")) & (data - np.uint8(ord("a")) >= 26))
     kinds = (np.isin(np.arange(256), list(kind.encode()))[data[marked]] for kind in _BYTE_KINDS)
     shares = [np.diff(np.searchsorted(marked[kind], offsets)) / n_bytes for kind in kinds]
-    return np.stack([n_words, *np.stack([n_bytes, repeated, doubled]) / np.maximum(n_words, 1), *shares])
+    per_word = np.stack([n_bytes, repeated, doubled]) / np.maximum(n_words, 1)
+    return np.stack([n_words, *per_word, *shares])

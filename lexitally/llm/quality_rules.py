@@ -154,7 +154,7 @@ def max_rejections(trials: Column, risk: float, level: float) -> Column:
 
 
 def _repeated_words(all_words: Column) -> Column:
-    """Sorting the three-word windows brings equal ones together; count the words that they cover."""
+    """Sorting the three-word windows brings equal ones together; count the words they cover."""
 
     def window(start: Column) -> Column:
         content = F.concat_ws(" ", *(all_words[start + shift] for shift in range(3)))
@@ -165,8 +165,8 @@ def _repeated_words(all_words: Column) -> Column:
             before, after = (F.get(ordered, place + step)["content"] for step in (-1, 1))
             return (own["content"] == before) | (own["content"] == after)
 
-        starts = F.filter(ordered, recurs)["start"]
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda n: F.sequence(n, n + 2)))))
+        places = F.transform(F.filter(ordered, recurs)["start"], lambda n: F.sequence(n, n + 2))
+        return F.size(F.array_distinct(F.flatten(places)))
 
     return let(F.sort_array(F.transform(indexes(F.size(all_words) - 2), window)), covered)
 

@@ -46,7 +46,8 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is longer than a training sequence."""
-    counted = token_counts.count_tokens(_documents(spark, tables_dir), tokenizer_path(WORD_TOKENIZER))
+    documents = _documents(spark, tables_dir)
+    counted = token_counts.count_tokens(documents, tokenizer_path(WORD_TOKENIZER))
     over_limit = (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit")
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
@@ -137,7 +138,7 @@ def standard_quality_model(
 
 
 def standard_mix(documents: DataFrame, rate_column: str | None = None) -> DataFrame:
-    """Draw 60% of the words, with the shares of sources, languages and topics evened out a little."""
+    """Draw 60% of the words, with somewhat more even shares of sources, languages and topics."""
     margins = [(value, MIX_EXPONENT) for value in (_topic(), F.col("lang"), F.col("source"))]
     tokens = F.size(words(whole_text()))
     return mixing.mix(documents, margins, tokens, budget=MIX_BUDGET, rate_column=rate_column)

@@ -80,11 +80,9 @@ def drop_near_duplicates(
     It is a row with the group's smallest ``doc_id``, also where ids or whole rows repeat.
     """
     name = unused_name(documents, "identity")
-    verdicts = (
-        _grouped(documents, shingle_words, max_distance)
-        .groupBy(F.col("identity").alias(name), (F.col("identity") == F.col("leader")).alias("leads"))
-        .count()
-    )
+    identity, grouped = F.col("identity"), _grouped(documents, shingle_words, max_distance)
+    leads = (identity == F.col("leader")).alias("leads")
+    verdicts = grouped.groupBy(identity.alias(name), leads).count()
     exceptions = stored(verdicts.where(~F.col("leads") | (F.col("count") > 1)))
     rows = documents.withColumn(name, _identity())
     kept = rows.join(broadcast_if_small(exceptions.select(name)), name, "left_anti")
@@ -185,11 +183,10 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     """Every row's ``identity`` and ``fingerprint``, and the identity of its group's ``leader``."""
     hashed = fingerprint(whole_text(), shingle_words).alias("fingerprint")
     rows = stored(documents.select(_identity().alias("identity"), hashed))
-    distinct = stored(
-        rows.groupBy("fingerprint").agg(F.min("identity").alias("first"), F.count("*").alias("rows"))
-    )
+    copies = rows.groupBy("fingerprint")
+    distinct = stored(copies.agg(F.min("identity").alias("first"), F.count("*").alias("rows")))
     components = connected_components(close_fingerprints(distinct, max_distance))
-    members = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    members = distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
     members = members.withColumn("component", F.nvl("component", "fingerprint"))
     leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
     lookup = stored(members.join(leaders, "component").select("fingerprint", "leader", "rows"))

@@ -5,7 +5,7 @@ place only; such a window cannot have a copy. The suffixes of all other text are
 :mod:`lexitally.llm.prefix_doubling`, which alone decides what is a repeat.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -72,7 +72,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
     found = find_repeats(documents.withColumnRenamed("repeats", own_repeats), min_bytes)
     repeats, text = F.col("repeats"), F.col("text")
     first = F.get(repeats, 0)
-    found = found.where((F.size(repeats) == 0) | (first["stop"] - first["start"] < F.octet_length(text)))
+    leaves_some = first["stop"] - first["start"] < F.octet_length(text)
+    found = found.where((F.size(repeats) == 0) | leaves_some)
     rest = F.when(F.size(repeats) > 0, _without(text, repeats, _character_start)).otherwise(text)
     return found.withColumn("text", rest).drop("repeats").withColumnRenamed(own_repeats, "repeats")
 
@@ -136,7 +137,7 @@ def _between(content: Column, start: Column, stop: Column) -> Column:
     return F.substring(content, start + 1, stop - start)
 
 
-def _without(text: Column, spans: Column, align) -> Column:
+def _without(text: Column, spans: Column, align: Callable[[Column, Column], Column]) -> Column:
     """Join the parts between the spans, after ``align(content, place)`` has moved each edge."""
 
     def join_parts(content: Column) -> Column:

@@ -48,7 +48,8 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     whole, n_words = words.hashes(), np.diff(words.offsets)
     offsets = offsets_of(n_words + _WIDEST)
     keys = whole, whole >> 32, *map(words.prefix_hashes, STEM_BYTES)
-    rows, columns = np.full((len(keys), offsets[-1]), _PADDING, np.int32), ranges(offsets[:-1], n_words)
+    rows = np.full((len(keys), offsets[-1]), _PADDING, np.int32)
+    columns = ranges(offsets[:-1], n_words)
     for row, hashes in zip(rows, keys):
         row[columns] = hashes.astype(np.int32) & _PADDING - 1
     return rows, offsets
@@ -79,7 +80,7 @@ class TextCnn:
         return np.maximum(peaks.T + self.biases, 0) @ self.weights + self.intercept
 
     def train(self, texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int) -> None:
-        """Minimise the logistic loss over texts, each given as its columns of :func:`hash_words`."""
+        """Minimise the logistic loss over texts, each as its columns of :func:`hash_words`."""
         noise = self._random.standard_normal((_PADDING, DIMENSIONS), np.float32)
         self.embeddings[:_PADDING] = EMBEDDING_NOISE * noise
         self._start_from_counts(texts, labels)
@@ -103,7 +104,7 @@ class TextCnn:
             parameter[:] = np.round(parameter * _GRID) / _GRID
 
     def gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple:
-        """The mean loss's slopes for the dense parameters, the table rows used, and their slopes."""
+        """The mean loss's slopes for the dense parameters, the rows used, and their slopes."""
         rows, offsets = np.concatenate(texts, axis=1), offsets_of([t.shape[1] for t in texts])
         responses = np.split(self._responses(rows), offsets[1:-1], axis=1)
         peaks = np.stack([text.argmax(axis=1) for text in responses]) + offsets[:-1, None]

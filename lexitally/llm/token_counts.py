@@ -51,10 +51,8 @@ def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
         parts = text_portions(texts, PORTION_BYTES)
         return pa.array(np.concatenate([counter.count(texts[part].to_pylist()) for part in parts]))
 
-    text = whole_text()
-    return documents.withColumns(
-        {"n_bytes": F.octet_length(text).cast("long"), "n_tokens": n_tokens(F.make_valid_utf8(text))}
-    )
+    n_bytes, text = F.octet_length(whole_text()).cast("long"), F.make_valid_utf8(whole_text())
+    return documents.withColumns({"n_bytes": n_bytes, "n_tokens": n_tokens(text)})
 
 
 class TokenCounter:
@@ -105,9 +103,8 @@ class TokenCounter:
 
     def _class_of(self, character: str) -> int:
         """Ask the tokenizer's own splitter, whose Unicode tables may differ from Python's."""
-        alone, after_letter = (
-            len(self._splitter.pre_tokenize_str(probe)) for probe in (character * 2, "a" + character)
-        )
+        probes = character * 2, "a" + character
+        alone, after_letter = (len(self._splitter.pre_tokenize_str(probe)) for probe in probes)
         return (_SPACE, _LETTER if after_letter == 1 else _MARK, _DIGIT)[alone]
 
 

@@ -29,7 +29,11 @@ _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
 
 def write_token_files(
-    documents: DataFrame, path: str, tokenizer_file: str, end_id: int, block_ids: int = MAX_BLOCK_IDS
+    documents: DataFrame,
+    path: str,
+    tokenizer_file: str,
+    end_id: int,
+    block_ids: int = MAX_BLOCK_IDS,
 ) -> None:
     """Write every document's ids, followed by ``end_id``, to a new folder by ascending ``doc_id``.
 
@@ -47,12 +51,13 @@ def write_token_files(
             vocabulary = max(file.encoder().id_limit, end_id + 1)
             for part in text_portions(batch["text"], PORTION_BYTES):
                 ids, offsets = file.encoder().encode(batch["text"][part], end_id)
+                doc_ids = batch["doc_id"][part]
                 blocks = np.split(ids, range(block_ids, len(ids), block_ids))
                 yield pa.record_batch(
                     {
                         "shard": shard,
                         "first": [written],
-                        "doc_ids": pa.array([batch["doc_id"][part].to_pylist()], pa.list_(pa.int64())),
+                        "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
                         "lengths": [np.diff(offsets)],
                         "blocks": [[encode_block(block, vocabulary) for block in blocks]],
                     }
@@ -60,7 +65,9 @@ def write_token_files(
                 written += len(ids)
 
     rows = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    ordered = rows.orderBy("doc_id", F.xxhash64("text"))
+    # The last key lets a flood of equal rows span several files.
+    origins = rows.withColumn("origin", F.spark_partition_id())
+    ordered = origins.orderBy("doc_id", F.xxhash64("text"), "origin")
     ordered.mapInArrow(compress, _FRAMES).write.parquet(path, compression="none")
 
 
@@ -73,7 +80,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     frames = spark.read.schema(_FRAMES).parquet(path)
     n_ids = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, length: total + length)
     totals = dict(frames.groupBy("shard").agg(F.sum(n_ids)).collect())
-    earlier = accumulate((totals.get(shard, 0) for shard in range(max(totals, default=0))), initial=0)
+    earlier = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)
     first = F.col("first") + array_literal(earlier, "bigint")[F.col("shard")]
     return frames.withColumn("first", first).mapInArrow(_expand, _DOCUMENTS)
 

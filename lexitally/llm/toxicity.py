@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lexitally.llm.arrays import sigmoid, text_portions
 from lexitally.llm.columns import unused_name, whole_text
-from lexitally.llm.frames import numpy_columns, stored
+from lexitally.llm.frames import hash_sample, numpy_columns, stored
 from lexitally.llm.text_cnn import TextCnn, hash_words
 from lexitally.operators.joins import broadcast_if_small
 
@@ -36,15 +36,9 @@ def fit_toxicity_model(
     """
     text = F.make_valid_utf8(whole_text())
     rows = documents.select("doc_id", F.xxhash64("doc_id", text).alias("key"), text.alias("text"))
-    drawn = (
-        rows.select("doc_id", "key", F.octet_length("text").alias("size"))
-        .where(F.col("size") <= max_bytes)
-        .join(_known(labels), "doc_id")
-        .distinct()
-        .orderBy("key")
-        .limit(max_documents)
-        .toArrow()
-    )
+    sizes = rows.select("doc_id", "key", F.octet_length("text").alias("size"))
+    labelled = sizes.where(F.col("size") <= max_bytes).join(_known(labels), "doc_id").distinct()
+    drawn = hash_sample(stored(labelled), "key", max_documents)
     drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= max_bytes).select(["key", "toxic"])
     model = TextCnn()
     if len(drawn):
@@ -72,8 +66,8 @@ def score_toxicity(documents: DataFrame, model: TextCnn) -> DataFrame:
     def toxicity(texts: pa.Array) -> pa.Array:
         network = TextCnn()
         vars(network).update(shared.value)
-        parts = text_portions(texts, PORTION_BYTES)
-        return pa.array(sigmoid(np.concatenate([network.logits(*hash_words(texts[p])) for p in parts])))
+        hashed = (hash_words(texts[part]) for part in text_portions(texts, PORTION_BYTES))
+        return pa.array(sigmoid(np.concatenate([network.logits(*words) for words in hashed])))
 
     return documents.withColumn("score", toxicity(F.make_valid_utf8(whole_text())))
 

@@ -30,7 +30,7 @@ _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 # One way to read a state's symbols: the start of an unfinished token, the token before it, and a
 # bit for every position at which a token ends.
-type Reading = tuple[str, str, int]
+Reading = tuple[str, str, int]
 
 
 class MergeRules:

@@ -81,7 +81,8 @@ def test_wide_filters_learn_word_order_anywhere_in_a_long_text(spark):
     labels = toxic_labels(spark, [(n, n % 2) for n, _ in rows])
     model = toxicity.fit_toxicity_model(documents(spark, rows), labels, max_documents=1200)
     unseen = [(n, f"{prose('long', 20_000)} {phrases[n]} {prose('end', 9)}") for n in range(2)]
-    scores = dict(tuples(toxicity.score_toxicity(documents(spark, unseen), model), "doc_id", "score"))
+    scored = toxicity.score_toxicity(documents(spark, unseen), model)
+    scores = dict(tuples(scored, "doc_id", "score"))
     assert scores[0] < 0.5 < scores[1]
 
 

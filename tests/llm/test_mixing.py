@@ -43,7 +43,8 @@ def test_expected_and_drawn_tokens_meet_all_margins(corpus):
             target = wanted * weight / sum(weights.values())
             expected = sum(r.tokens * rates.get(r[2:5], 0) for r in rows if r[name] == value)
             assert expected == pytest.approx(target, rel=1e-4)
-            assert sum(r.tokens for r in drawn if r[name] == value) == pytest.approx(target, rel=0.1)
+            tokens = sum(row.tokens for row in drawn if row[name] == value)
+            assert tokens == pytest.approx(target, rel=0.1)
 
 
 def test_the_distributed_fit_draws_the_same_documents(corpus, monkeypatch):

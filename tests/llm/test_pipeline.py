@@ -11,7 +11,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     texts = {n: prose(n, 200) for n in range(100, 300)} | {n: junk(n, 200) for n in range(300, 360)}
     texts |= {400: texts[100], 401: texts[101].replace(" ", "  ")}
     texts |= {n: f"{prose(n, 300)}\n{passage}" for n in (500, 501)}
-    rows = [(n, text, ["en", None][n % 2], ["web", "web", None][n % 3]) for n, text in texts.items()]
+    rows = [(n, texts[n], ["en", None][n % 2], ["web", "web", None][n % 3]) for n in texts]
     rows += [(*row, None, None) for row in odd_rows()]
     tables = write_tables(tmp_path, rows, [(n, 1, 0) for n in range(100, 300, 2)])
 
@@ -21,7 +21,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
         docs = stored(stage(spark, docs, tables))
         assert docs.dtypes == columns
         assert docs.where("n_chars != length(text)").isEmpty()
-        kept.append(dict(docs.where("doc_id BETWEEN 100 AND 999").select("doc_id", "text").collect()))
+        planted = docs.where("doc_id BETWEEN 100 AND 999")
+        kept.append(dict(planted.select("doc_id", "text").collect()))
     good, distinct, cut, mixed = kept
 
     assert set(texts) - set(good) == set(range(300, 360))

@@ -65,7 +65,8 @@ def test_quantizing_rounds_down_and_voids_vectors_that_are_not_finite(spark):
 
 def test_bounds_rule_out_most_of_clustered_vectors():
     rng = np.random.default_rng(2)
-    points = rng.integers(-200, 200, (40, 16))[np.arange(4000) % 40] + rng.integers(-2, 3, (4000, 16))
+    centres = rng.integers(-200, 200, (40, 16))
+    points = centres[np.arange(4000) % 40] + rng.integers(-2, 3, (4000, 16))
     distances = np.linalg.norm(points[:, None] - points[:32], axis=2).astype(np.float32)
     table = PivotTable(np.arange(4000), points, distances)
     ids, _ = table.search(-1, points[35], distances[35], 5)

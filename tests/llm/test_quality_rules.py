@@ -43,7 +43,8 @@ def test_odd_rows_without_labels_face_only_the_base_rule(spark):
     measured, stratum = measure(with_clashes(documents(spark, rows))), F.col("stratum")
     judged = apply_cutoffs(measured, calibrate(measured, labels_of(spark, []), stratum), stratum)
     expected = [(n, *brute_force(text), not brute_force(text)[-1], "own") for n, text in rows]
-    assert tuples(judged, "doc_id", *MEASURES, "base_failed", "kept", "counts") == in_order(expected)
+    found = tuples(judged, "doc_id", *MEASURES, "base_failed", "kept", "counts")
+    assert found == in_order(expected)
     assert not re.search("Python|Arrow", judged._jdf.queryExecution().executedPlan().toString())
 
 

@@ -51,7 +51,8 @@ def partition_of(labelled):
 
 
 def test_the_job_matches_brute_force(spark, sample_tables, sample_texts):
-    expected = [(n, f"{value:016x}", first) for n, value, first in brute_force(sample_texts.items())]
+    grouped = brute_force(sample_texts.items())
+    expected = [(n, f"{value:016x}", first) for n, value, first in grouped]
     assert tuples(queries.near_duplicates(spark, sample_tables)) == in_order(expected)
 
 
@@ -59,7 +60,8 @@ def test_odd_rows_and_a_hot_group(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_LANE", 5)
     rows = odd_rows() + [(100 + n, f"{prose('hot', 900)} end{n % 20}") for n in range(60)]
     table, expected = with_clashes(documents(spark, rows)), brute_force(rows)
-    found = [(n, value % 2**64, first) for n, value, first in near_duplicate_groups(table).collect()]
+    grouped = near_duplicate_groups(table).collect()
+    found = [(n, value % 2**64, first) for n, value, first in grouped]
     assert in_order(found) == in_order(expected)
 
     kept = drop_near_duplicates(table)

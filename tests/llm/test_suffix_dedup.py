@@ -29,7 +29,8 @@ def brute_force(rows, length):
         for start, window in enumerate(windows(content)):
             if seen[window] > 1:
                 stays[start : start + length] = bytes(length)
-        yield doc_id, [m.span() for m in re.finditer(b"\0+", stays)], bytes(compress(content, stays))
+        spans = [run.span() for run in re.finditer(b"\0+", stays)]
+        yield doc_id, spans, bytes(compress(content, stays))
 
 
 def assert_exact(table, rows, length, **options):
@@ -73,7 +74,8 @@ def test_dense_repeats_with_every_group_treated_as_hot(spark, monkeypatch, lengt
     def noise():
         return "".join(rng.choices("ab", k=rng.randrange(60)))
 
-    rows = [(n, noise() + shared[rng.randrange(50) : rng.randrange(99)] + noise()) for n in range(90)]
+    parts = (shared[rng.randrange(50) : rng.randrange(99)] for _ in range(90))
+    rows = list(enumerate(noise() + part + noise() for part in parts))
     assert_exact(documents(spark, rows), rows, length, seed_bytes=seed_bytes)
 
 

@@ -31,8 +31,8 @@ def test_the_job_matches_the_library(spark, sample_tables, sample_texts, byte_id
 
 
 def test_odd_rows_in_many_files(spark, many_partitions, tmp_path, byte_file, byte_ids):
-    path = str(tmp_path / "tokens")
-    write_token_files(with_clashes(documents(spark, odd_rows())), path, byte_file, 2, block_ids=9000)
+    table, path = with_clashes(documents(spark, odd_rows())), str(tmp_path / "tokens")
+    write_token_files(table, path, byte_file, 2, block_ids=9000)
     found = sorted(read_token_files(spark, path).collect(), key=lambda row: row.start)
 
     decoded = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in found]
