@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written and read again by the next."""
+    """Apply the stages to ``documents``. Each result is written, and read by the next stage."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = stored(stage(spark, use_all_cores(docs), sf_dir))
