@@ -1,31 +1,65 @@
-"""Starting points for methods that group vectors around centres."""
+"""Starting points for methods that group vectors around centres, drawn from all rows."""
+
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.operators.matrices import to_matrix
+from lexitally.operators.matrices import sum_over_batches, to_matrix
+from lexitally.session import parallel_tasks
 
-SAMPLE_SIZE = 2048
-_MAX_SAMPLE_STEPS = 50
+SEEDING_PASSES = 4
+MIN_DRAWS_PER_PASS = 64
 
 
-def sample_vectors(vectors: DataFrame, column: str, distinct: int) -> np.ndarray:
-    """A sample of fixed size from a non-empty table, with that many distinct vectors if possible.
+def seed_centres(vectors: DataFrame, column: str, count: int, attempts: int = 1) -> np.ndarray:
+    """Centres for a checkpointed, non-empty table by k-means|| (Bahmani et al., 2012).
 
-    It is chosen by the hash of ``doc``, so it does not depend on partitioning.
-    """
-    sample = _sample(vectors, column, "doc")
-    if len(sample) == SAMPLE_SIZE and len(np.unique(sample, axis=0)) < distinct:
-        return _sample(vectors.select(column).distinct(), column, column)
-    return sample
+    Each pass draws candidates from all rows, in proportion to their squared distance from earlier
+    ones, so that even a tiny remote group is found. The candidates, weighted by the rows nearest
+    to them, are clustered ``attempts`` times, and the cost on all rows picks the winner. Draws are
+    hashes of ``doc``, so they do not depend on partitioning.
 
+    Returns:
+        ``count`` centres, or one per distinct vector if that is fewer.
+    """
+    draws = max(MIN_DRAWS_PER_PASS, count)
+    candidates = _draw(vectors, column, None, draws)
+    passes = 1
+    while passes < SEEDING_PASSES or len(candidates) < count:
+        if (drawn := _draw(vectors, column, candidates, draws)) is None:
+            break
+        candidates, passes = np.concatenate([candidates, drawn]), passes + 1
 
-def seed_centres(sample: np.ndarray, count: int, attempts: int = 1) -> np.ndarray:
-    """Centres for a sample by k-means++: ``count``, or one per distinct vector if that is fewer."""
+    sizes, means = cell_means(vectors, column, candidates)
     random = np.random.default_rng(0)
-    candidates = (_settle(sample, _spread_out(sample, count, random)) for _ in range(attempts))
-    return min(candidates, key=lambda centres: remoteness(sample, centres).min(axis=1).sum())
+    spreads = (_spread_out(means, sizes, count, random) for _ in range(attempts))
+    starts = [_settle(means, sizes, centres) for centres in spreads]
+    if attempts == 1:
+        return starts[0]
+
+    def costs(batch: pa.RecordBatch) -> np.ndarray:
+        points = to_matrix(batch[column])
+        return np.array([remoteness(points, centres).min(axis=1).sum() for centres in starts])
+
+    totals = sum_over_batches(vectors.select(column), costs, (attempts,))
+    return starts[np.isclose(totals, totals.min(), rtol=1e-9, atol=0).argmax()]
+
+
+def cell_means(vectors: DataFrame, column: str, centres: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The number and the mean of the rows nearest to each centre that has any."""
+
+    def summarize(batch: pa.RecordBatch) -> np.ndarray:
+        points = to_matrix(batch[column])
+        return memberships(points, centres).T @ np.column_stack([np.ones(len(points)), points])
+
+    count, width = centres.shape
+    totals = sum_over_batches(vectors.select(column), summarize, (count, width + 1))
+    totals = totals[totals[:, 0] > 0]
+    return totals[:, 0], totals[:, 1:] / totals[:, :1]
 
 
 def remoteness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -38,30 +72,50 @@ def memberships(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.eye(len(centres))[remoteness(points, centres).argmin(axis=1)]
 
 
-def _sample(vectors: DataFrame, column: str, key: str) -> np.ndarray:
-    # Thinning first keeps every partition from sending a full sample to the final merge.
-    one_in = max(1, vectors.count() // (2 * SAMPLE_SIZE))
-    thinned = vectors.where(F.xxhash64(key) % one_in == 0)
-    first = thinned.orderBy(F.xxhash64(key), key).limit(SAMPLE_SIZE)
-    return to_matrix(first.select(column).toArrow()[column])
-
-
-def _spread_out(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    chosen = [random.choice(points)]
-    gaps = np.square(points - chosen[0]).sum(axis=1)
+def _draw(
+    vectors: DataFrame, column: str, earlier: np.ndarray | None, count: int
+) -> np.ndarray | None:
+    """Distinct vectors that win a race in which a row's speed is its squared distance."""
+    salt = F.lit(0 if earlier is None else len(earlier))
+    chance = (F.shiftrightunsigned(F.xxhash64("doc", salt), 11) + 1) / 2.0**53
+    rows = vectors.select(F.col(column).alias("vector"), (-F.log(chance)).alias("time"))
+    rows = rows.coalesce(parallel_tasks(vectors.sparkSession))
+    if earlier is not None:
+        rows = rows.mapInArrow(partial(_race, earlier), rows.schema)
+    winners = rows.orderBy("time").limit(count).toArrow()
+    return np.unique(to_matrix(winners["vector"]), axis=0) if len(winners) else None
+
+
+def _race(earlier: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        points = to_matrix(batch["vector"])
+        speeds = np.square(points - earlier[remoteness(points, earlier).argmin(axis=1)]).sum(axis=1)
+        moving = np.flatnonzero(speeds)
+        times = batch["time"].to_numpy()[moving] / speeds[moving]
+        yield pa.record_batch({"vector": batch["vector"].take(moving), "time": times})
+
+
+def _spread_out(
+    points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
+) -> np.ndarray:
+    """Greedy k-means++: of a few draws, keep the one that lowers the cost most."""
+    distances = np.stack([np.square(points - point).sum(axis=1) for point in points])
+    chosen = [random.choice(len(points), p=weights / weights.sum())]
+    gaps = distances[chosen[0]]
     while len(chosen) < count and gaps.any():
-        chosen.append(random.choice(points, p=gaps / gaps.sum()))
-        gaps = np.minimum(gaps, np.square(points - chosen[-1]).sum(axis=1))
-    return np.array(chosen)
-
-
-def _settle(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Move the centres to their members' means for as long as each keeps a member."""
-    members = memberships(points, centres)
-    for _ in range(_MAX_SAMPLE_STEPS):
-        moved = members.T @ points / np.maximum(members.sum(axis=0), 1)[:, None]
-        members = memberships(points, moved)
-        if np.array_equal(moved, centres) or not members.any(axis=0).all():
-            break
+        drawn = random.choice(len(points), 4, p=weights * gaps / (weights @ gaps))
+        chosen.append(drawn[(np.minimum(gaps, distances[drawn]) @ weights).argmin()])
+        gaps = np.minimum(gaps, distances[chosen[-1]])
+    return points[chosen]
+
+
+def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Move the centres to their members' means while that gains and each keeps a member."""
+    cost = np.inf
+    while True:
+        members = memberships(points, centres) * weights[:, None]
+        moved = members.T @ points / members.sum(axis=0)[:, None]
+        before, cost = cost, weights @ remoteness(points, moved).min(axis=1)
+        if cost >= before or not memberships(points, moved).any(axis=0).all():
+            return centres
         centres = moved
-    return centres

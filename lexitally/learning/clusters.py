@@ -9,12 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.learning.centres import memberships, remoteness, sample_vectors, seed_centres
+from lexitally.learning.centres import memberships, remoteness, seed_centres
 from lexitally.operators.matrices import from_matrix, sum_over_batches, to_matrix
 
 # Fitting ends once at most this share of documents lies nearer to another cluster's mean.
 MAX_UNSETTLED_SHARE = 0.0075
-MAX_PASSES = 200
+MAX_PASSES = 1000
 
 
 @dataclass(frozen=True)
@@ -48,14 +48,14 @@ def fit_clusters(vectors: DataFrame, count: int = 10) -> Clustering:
     """
     if vectors.isEmpty():
         return Clustering(np.zeros((0, 0)), np.zeros(0), np.zeros((0, 0)))
-    seeds = seed_centres(sample_vectors(vectors, "rates", count), count, attempts=4)
+    seeds = seed_centres(vectors, "rates", count, attempts=8)
     current, _ = _step(vectors, seeds, seeds)
     for _ in range(MAX_PASSES):
         following, moved = _step(vectors, _next_centres(vectors, current), current.centres)
         if current.sizes.all() and moved <= MAX_UNSETTLED_SHARE * current.sizes.sum():
-            break
+            return current
         current = following
-    return current
+    raise RuntimeError(f"The clusters have not settled after {MAX_PASSES} passes")
 
 
 def _step(vectors: DataFrame, centres: np.ndarray, previous: np.ndarray) -> tuple[Clustering, int]:

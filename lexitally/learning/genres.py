@@ -10,12 +10,10 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.functions.literals import array_literal
+from lexitally.operators.joins import broadcast_if_small
 from lexitally.operators.vectors import with_document_columns, with_word_columns
 from lexitally.storage.scratch import store
 
-MAX_GENRES = 1000
-
 
 @dataclass(frozen=True)
 class GenreModel:
@@ -23,8 +21,8 @@ class GenreModel:
 
     Attributes:
         genres: Each ``genre`` with its ``log_prior``, and the ``log_size`` of its smoothed text.
-        words: Each ``word`` with, as ``evidence``, the log of its smoothed count in each genre in
-            alphabetical order, and the number of training ``docs`` that hold it.
+        words: A row for each ``word`` and ``genre`` that has it, with the log of its smoothed count
+            as ``evidence``, and the training ``docs`` of all genres that hold the word.
     """
 
     genres: DataFrame
@@ -40,28 +38,17 @@ class GenreModel:
         sizes = training.groupBy("genre").agg(
             F.count("*").alias("docs"), F.sum("tokens").alias("tokens")
         )
-        names = sorted(row.genre for row in sizes.take(MAX_GENRES + 1))
-        if len(names) > MAX_GENRES:
-            raise ValueError(f"The catalog has more than {MAX_GENRES} genres")
-
-        per_genre = (
+        per_genre = store(
             with_document_columns(counts, training)
             .groupBy("word", "genre")
-            .agg(F.sum("cnt").alias("cnt"), F.count("*").alias("docs"))
-        )
-        per_word = per_genre.groupBy("word").agg(
-            F.sum("docs").alias("docs"),
-            F.map_from_entries(F.collect_list(F.struct("genre", "cnt"))).alias("counts"),
-        )
-        evidence = F.transform(
-            array_literal(names, "string"),
-            lambda genre: F.log1p(F.coalesce(F.col("counts")[genre], F.lit(0))),
+            .agg(F.log1p(F.sum("cnt")).alias("evidence"), F.count("*").alias("docs"))
         )
-        words = store(per_word.select("word", "docs", evidence.alias("evidence")), f"{path}/words")
+        per_word = store(per_genre.groupBy("word").agg(F.sum("docs").alias("docs")))
+        words = store(per_genre.drop("docs").join(per_word, "word"), f"{path}/words")
         genres = sizes.select(
             "genre",
             F.log(F.col("docs") / training.agg(F.count("*")).scalar()).alias("log_prior"),
-            F.log(F.col("tokens") + words.agg(F.count("*")).scalar()).alias("log_size"),
+            F.log(F.col("tokens") + per_word.count()).alias("log_size"),
         )
         return cls(store(genres, f"{path}/genres"), words)
 
@@ -75,26 +62,29 @@ class GenreModel:
 
         Words that training never saw are ignored; with no others, the commonest genre wins.
         """
-        genres = sorted(self.genres.collect())
-        if not genres:
+        if self.genres.isEmpty():
             return documents.withColumn("predicted_genre", F.lit(None).cast("string")).limit(0)
 
         own_counts = with_document_columns(counts, documents).select(counts.columns)
-        sums = (F.expr(f"sum(cnt * evidence[{n}]) AS evidence_{n}") for n in range(len(genres)))
-        weighed = (
-            with_word_columns(own_counts, self.words)
-            .groupBy("doc")
-            .agg(F.sum("cnt").alias("known"), *sums)
+        # A row without a genre for each word counts a document's known tokens in the same join.
+        tallies = self.words.select("word", "docs", F.lit(1.0).alias("evidence")).distinct()
+        model = store(self.words.unionByName(tallies, allowMissingColumns=True))
+        weighed = store(
+            with_word_columns(own_counts, model)
+            .groupBy("doc", "genre")
+            .agg(F.sum(F.col("cnt") * F.col("evidence")).alias("evidence"))
         )
-        scores = (
-            F.struct(
-                (log_prior + F.zeroifnull(F.col(f"evidence_{n}") - F.col("known") * log_size)),
-                F.lit(genre).alias("genre"),
-            )
-            for n, (genre, log_prior, log_size) in enumerate(genres)
+        known = weighed.where(F.col("genre").isNull()).selectExpr("doc", "evidence AS known")
+        supported = weighed.join(known, "doc").join(broadcast_if_small(self.genres), "genre")
+        # A genre that has none of a document's words can still win, by its prior and small size.
+        every_genre = self.genres.agg(F.collect_list(F.struct(*self.genres.columns))).scalar()
+        unsupported = documents.join(known, "doc", "left").withColumn("all", every_genre)
+        options = supported.unionByName(
+            unsupported.select("doc", "known", F.inline("all")), allowMissingColumns=True
         )
-        best = F.array_max(F.array(*scores)).getField("genre").alias("predicted_genre")
-        return documents.join(weighed, "doc", "left").select(*documents.columns, best)
+        score = F.expr("log_prior + zeroifnull(evidence) - zeroifnull(known) * log_size")
+        best = F.max_by("genre", F.struct(score, "genre")).alias("predicted_genre")
+        return documents.join(options.groupBy("doc").agg(best), "doc")
 
 
 def genre_confusion(predictions: DataFrame) -> DataFrame:

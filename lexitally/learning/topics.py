@@ -1,22 +1,25 @@
-"""Topics by probabilistic latent semantic analysis (Hofmann, 1999), fitted with EM."""
+"""Topics by probabilistic latent semantic analysis (Hofmann, 1999), fitted with EM.
+
+The vector of a word or a document holds the occurrences that each topic explains. A last entry
+carries the log-probability of a word's occurrences out of each pass.
+"""
 
 from functools import partial
+from itertools import count
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.literals import array_literal
-from lexitally.learning.folding import FoldedMatrix
+from lexitally.learning.tiles import TiledMatrix, noise
 from lexitally.operators.counting import count_words
-from lexitally.operators.matrices import SparseRows, from_matrix
+from lexitally.operators.matrices import SparseRows
 from lexitally.operators.vectors import build_dictionary
-from lexitally.storage.scratch import checkpoint, store
+from lexitally.storage.scratch import store
 from lexitally.vocabulary import Vocabulary
 
 MIN_PASSES = 5
-MAX_PASSES = 40
 # Fitting ends when a pass raises the mean log-probability of a token by less than this.
 MIN_GAIN = 0.01
 
@@ -38,81 +41,80 @@ def topic_model(
     marked = stop_words.mark(count_words(lines))
     counts = store(marked.where(~F.col("is_hit")).drop("is_hit"))
     dictionary = store(build_dictionary(counts, min_docs))
-    matrix = FoldedMatrix(counts, dictionary, F.col("cnt"), signed=False)
-    if matrix.words == 0:
+    if dictionary.isEmpty():
         schema = "kind string, name string, weights array<double>"
         return lines.sparkSession.createDataFrame([], schema)
 
-    slot_weights = _fit(matrix, topics)
-    mixes = matrix.document_factors(lambda rows: _infer(slot_weights, rows)[0])
-    words = _word_weights(matrix.entries_with(mixes), slot_weights)
-    documents = mixes.select(F.lit("doc"), "doc", "factors")
-    return documents.union(words.select(F.lit("word"), "*")).toDF("kind", "name", "weights")
-
-
-def _fit(matrix: FoldedMatrix, topics: int) -> np.ndarray:
-    """Each slot's probability in each topic."""
-    weights, fit = _initial_weights(matrix, topics), -np.inf
-    for passes in range(1, MAX_PASSES + 1):
-        totals = matrix.sum_over_rows(partial(_expectations, weights), (matrix.width, topics + 1))
-        assigned, log_probabilities = totals[:, :topics], totals[:, topics]
-        weights = _shares(assigned + _TOPIC_SMOOTHING, axis=0)
-        before, fit = fit, log_probabilities.sum() / assigned.sum()
+    matrix = TiledMatrix(counts, dictionary, F.col("cnt"))
+    factors = store(_initial_factors(matrix, counts, dictionary, topics))
+    (*sizes, _), fit = _word_totals(factors, topics), -np.inf
+    for passes in count(1):
+        factors = matrix.apply(factors, topics + 1, partial(_expectations, np.array(sizes)))
+        *sizes, log_probability = _word_totals(factors, topics)
+        before, fit = fit, log_probability / sum(sizes)
         if passes >= MIN_PASSES and fit - before < MIN_GAIN:
             break
-    return weights
+
+    explained = F.slice("vector", 1, topics)
+    total = F.aggregate(explained, F.lit(0.0), lambda so_far, part: so_far + part)
+    mixes = F.zip_with(explained, F.array_repeat(total, topics), lambda part, all_: part / all_)
+    sizes = array_literal(sizes, "double")
+    weights = F.zip_with(explained, sizes, lambda part, size: (part + _TOPIC_SMOOTHING) / size)
+    documents = factors.join(matrix.documents, "node").select(F.lit("doc"), "doc", mixes)
+    words = factors.join(dictionary, F.col("node") == F.col("index"))
+    both = documents.union(words.select(F.lit("word"), "word", weights))
+    return both.toDF("kind", "name", "weights")
 
 
-def _initial_weights(matrix: FoldedMatrix, topics: int) -> np.ndarray:
+def _initial_factors(
+    matrix: TiledMatrix, counts: DataFrame, dictionary: DataFrame, topics: int
+) -> DataFrame:
     """Noise plus one random document per topic; topics that start alike take long to part."""
-    weights = _shares(np.random.default_rng(0).gamma(10, size=(matrix.width, topics)), axis=0)
-    seeds = matrix.rows.orderBy(F.xxhash64("doc")).select("slots", "values").take(topics)
-    for topic, (slots, values) in enumerate(seeds):
-        weights[slots, topic] += _shares(np.array(values), axis=0)
-    return _shares(weights, axis=0)
+    seeds = [row.doc for row in matrix.documents.orderBy(F.xxhash64("doc")).take(topics)]
+    seeded = counts.where(F.col("doc").isin(seeds))
+    lengths = dict(seeded.groupBy("doc").sum("cnt").collect())
+    shares = [F.sum(F.when(F.col("doc") == doc, F.col("cnt") / lengths[doc])) for doc in seeds]
+    boosts = seeded.groupBy("word").agg(F.array(shares).alias("boosts"))
+    words = dictionary.count()
+    vector = F.zip_with(
+        noise("word", topics + 1),
+        F.coalesce("boosts", F.array()),
+        lambda wobble, boost: 1 + wobble / 2 + words * F.zeroifnull(boost),
+    )
+    return matrix.word_factors(dictionary.join(boosts, "word", "left"), vector)
+
 
+def _word_totals(factors: DataFrame, topics: int) -> tuple[float, ...]:
+    """Each topic's smoothed occurrences, and last the log-probability of all."""
+    sizes = (f"sum(vector[{topic}] + {_TOPIC_SMOOTHING}D)" for topic in range(topics))
+    return tuple(factors.where("node >= 0").selectExpr(*sizes, f"sum(vector[{topics}])").first())
 
-def _infer(weights: np.ndarray, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
-    """Each document's most likely mix of the topics, and the probability it gives each entry.
 
-    Mixes are found afresh in every pass, so nothing per document is stored between passes.
+def _expectations(
+    sizes: np.ndarray,
+    rows: SparseRows,
+    is_part: np.ndarray,
+    documents: np.ndarray,
+    words: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """One EM step on a tile.
+
+    A whole document's mix is found afresh here. One that spans tiles moves on from its last mix.
     """
-    topics = weights.shape[1]
-    mixes, probabilities = np.empty((rows.height, topics)), np.empty(len(rows.values))
-    for documents, entries in rows.by_length():
+    weights = (words[:, :-1] + _TOPIC_SMOOTHING) / sizes
+    mixes, probabilities = documents[:, :-1] + _MIX_SMOOTHING, np.empty(len(rows.values))
+    for some, entries in rows.by_length():
         counts, likelihoods = rows.values[entries], weights[rows.columns[entries]]
-        mix = np.ones((len(documents), topics))
+        mix = np.ones((len(some), len(sizes)))
         for _ in range(_MIX_STEPS):
             mix *= np.vecmat(counts / np.matvec(likelihoods, mix), likelihoods)
             mix += _MIX_SMOOTHING
-        mixes[documents] = _shares(mix, axis=1)
-        probabilities[entries] = np.matvec(likelihoods, mixes[documents])
-    return mixes, probabilities
-
-
-def _expectations(weights: np.ndarray, rows: SparseRows) -> np.ndarray:
-    """Per slot, the occurrences that each topic explains, and last their log-probability."""
-    mixes, probabilities = _infer(weights, rows)
-    surprises = rows._replace(values=rows.values / probabilities).transposed(len(weights))
-    log_probabilities = np.bincount(rows.columns, rows.values * np.log(probabilities), len(weights))
-    return np.column_stack([weights * surprises.times(mixes), log_probabilities])
-
-
-def _word_weights(entries: DataFrame, slot_weights: np.ndarray) -> DataFrame:
-    """One more EM step, by word instead of by slot."""
-    width, topics = slot_weights.shape
-    slots = pa.table({"slot": np.arange(width, dtype=np.int32), "prior": from_matrix(slot_weights)})
-    joint = [f"factors[{topic}] * prior[{topic}]" for topic in range(topics)]
-    assigned = checkpoint(
-        entries.join(F.broadcast(entries.sparkSession.createDataFrame(slots)), "slot")
-        .withColumn("scale", F.expr(f"value / ({' + '.join(joint)})"))
-        .groupBy("word")
-        .agg(F.array(*(F.expr(f"sum(scale * {term})") for term in joint)).alias("assigned"))
-    )
-    sizes = assigned.agg(*(F.expr(f"sum(assigned[{topic}])") for topic in range(topics))).first()
-    weights = F.zip_with("assigned", array_literal(sizes, "double"), lambda part, size: part / size)
-    return assigned.select("word", weights.alias("weights"))
-
-
-def _shares(values: np.ndarray, axis: int) -> np.ndarray:
-    return values / values.sum(axis=axis, keepdims=True)
+        mix = np.where(is_part[some, None], mixes[some], mix)
+        mixes[some] = mix / mix.sum(axis=1, keepdims=True)
+        probabilities[entries] = np.matvec(likelihoods, mixes[some])
+
+    surprises = rows._replace(values=rows.values / probabilities)
+    log_probabilities = np.bincount(rows.columns, rows.values * np.log(probabilities))
+    by_document = mixes * surprises.times(weights)
+    by_word = weights * surprises.transposed(len(weights)).times(mixes)
+    return np.pad(by_document, ((0, 0), (0, 1))), np.column_stack([by_word, log_probabilities])

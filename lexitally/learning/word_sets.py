@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.functions.literals import array_literal
 from lexitally.operators.counting import count_hits, rank_document_terms
 from lexitally.operators.matrices import MAX_CELLS, SparseRows, sum_over_batches
 from lexitally.storage.scratch import checkpoint
@@ -31,16 +32,17 @@ def frequent_word_sets(
     last into a small matrix. FP-growth would instead gather most documents into a few tasks, as
     nearly all of them share their commonest words.
     """
-    words = vocabulary.words
     ranked = rank_document_terms(count_hits(lines, vocabulary))
-    positions = F.transform(
-        F.slice("terms.word", 1, leading),
-        lambda word: F.array_position(vocabulary.as_array(), word) - 1,
-    )
-    baskets = checkpoint(ranked.select(positions.alias("positions")))
-    min_docs = max(1, ceil(baskets.count() * min_share))
+    leaders = checkpoint(ranked.select(F.slice("terms.word", 1, leading).alias("words")))
+    min_docs = max(1, ceil(leaders.count() * min_share))
+    # Only a word that is frequent on its own can be in a frequent set, and few can be.
+    singles = leaders.select(F.explode("words").alias("word")).groupBy("word").count()
+    words = sorted(row.word for row in singles.where(F.col("count") >= min_docs).collect())
+    known = array_literal(words, "string")
+    positions = F.transform("words", lambda word: F.array_position(known, word) - 1)
+    baskets = leaders.select(F.array_remove(positions, -1).alias("positions"))
 
-    found, frequent = [], [()]
+    found, frequent = [], [()] if words else []
     while frequent:
         count = partial(_count_extensions, _indicators(frequent, len(words)))
         support = sum_over_batches(baskets, count, (len(frequent), len(words)))

@@ -7,14 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.learning.folding import FoldedMatrix
+from lexitally.learning.tiles import TiledMatrix, noise
 from lexitally.operators.counting import count_words
 from lexitally.operators.matrices import SparseRows, map_vectors, sum_over_batches, to_matrix
 from lexitally.operators.vectors import build_dictionary
 from lexitally.storage.scratch import checkpoint, store
 
-MAX_PASSES = 20
-# Iteration ends when a pass adds less than this share to the energy that is captured.
+# Iteration ends when a step adds less than this share to the energy that is captured.
 MIN_GAIN = 0.01
 _NEGLIGIBLE = 1e-10
 
@@ -23,36 +22,51 @@ def latent_word_vectors(lines: DataFrame, dimensions: int = 20, min_docs: int =
     """A ``vector`` for every word of at least ``min_docs`` documents, with orthonormal columns."""
     counts = store(count_words(lines))
     dictionary = store(build_dictionary(counts, min_docs))
-    all_docs = counts.agg(F.count_distinct("doc")).scalar()
-    weight = F.log1p("cnt") * F.log(all_docs / F.col("docs"))
-    matrix = FoldedMatrix(counts, dictionary, weight, signed=True)
-    dimensions = min(dimensions, matrix.words)
+    dimensions = min(dimensions, dictionary.count())
     if dimensions == 0:
         return dictionary.select("word", "docs", F.array(F.lit(0.0)).alias("vector"))
 
-    basis = _leading_subspace(matrix, dimensions)
-    entries = matrix.entries_with(matrix.document_factors(lambda rows: rows.times(basis)))
-    sums = (F.expr(f"sum(value * factors[{n}])") for n in range(dimensions))
-    raw = entries.groupBy("word").agg(F.array(*sums).alias("vector")).join(dictionary, "word")
-    return _orthonormalize(raw, dimensions)
+    all_docs = counts.agg(F.count_distinct("doc")).scalar()
+    matrix = TiledMatrix(counts, dictionary, F.log1p("cnt") * F.log(all_docs / F.col("docs")))
+    leading = _leading_subspace(matrix, dictionary, dimensions)
+    return _orthonormalize(leading.join(dictionary, F.col("node") == F.col("index")), dimensions)
+
+
+def _leading_subspace(matrix: TiledMatrix, dictionary: DataFrame, dimensions: int) -> DataFrame:
+    """Randomized subspace iteration (Halko, Martinsson and Tropp, 2011) with twice the columns.
+
+    Only the columns' inner products are collected. The rotation that makes the columns orthonormal
+    is applied by the tiles, on the way into the next product.
+    """
+    width, captured = 2 * dimensions, None
+    words, rotation = matrix.word_factors(dictionary, noise("word", width)), np.eye(width)
+    while True:
+        documents = matrix.apply(words, width, partial(_to_documents, rotation))
+        words = matrix.apply(documents, width, _to_words)
+        axes, squares, _ = np.linalg.svd(_inner_products(words, width), hermitian=True)
+        energies = np.sqrt(squares)
+        rotation = axes / np.where(squares > _NEGLIGIBLE * squares[0], energies, np.inf)
+        # The random start is not orthonormal, so its energies mean nothing.
+        before, captured = captured, 0.0 if captured is None else energies[:dimensions].sum()
+        if before is not None and captured - before <= MIN_GAIN * captured:
+            leading = rotation[:, :dimensions]
+            return words.withColumn("vector", map_vectors("vector", lambda rows: rows @ leading))
 
 
-def _leading_subspace(matrix: FoldedMatrix, dimensions: int) -> np.ndarray:
-    """Randomized subspace iteration (Halko, Martinsson and Tropp, 2011) with twice the columns."""
-    shape = (matrix.width, min(2 * dimensions, matrix.width))
-    basis, _ = np.linalg.qr(np.random.default_rng(0).standard_normal(shape))
-    captured = 0.0
-    for _ in range(MAX_PASSES):
-        image = matrix.sum_over_rows(partial(_gram_times, basis), shape)
-        basis, energies, _ = np.linalg.svd(image, full_matrices=False)
-        before, captured = captured, energies[:dimensions].sum()
-        if captured - before <= MIN_GAIN * captured:
-            break
-    return basis[:, :dimensions]
+def _to_documents(rotation: np.ndarray, rows: SparseRows, _parts, _documents, words: np.ndarray):
+    return rows.times(words) @ rotation, None
 
 
-def _gram_times(basis: np.ndarray, rows: SparseRows) -> np.ndarray:
-    return rows.transposed(len(basis)).times(rows.times(basis))
+def _to_words(rows: SparseRows, _parts, documents: np.ndarray, words: np.ndarray):
+    return None, rows.transposed(len(words)).times(documents)
+
+
+def _inner_products(rows: DataFrame, width: int) -> np.ndarray:
+    def summarize(batch: pa.RecordBatch) -> np.ndarray:
+        vectors = to_matrix(batch["vector"])
+        return vectors.T @ vectors
+
+    return sum_over_batches(rows.select("vector"), summarize, (width, width))
 
 
 def _orthonormalize(words: DataFrame, dimensions: int) -> DataFrame:
@@ -62,13 +76,7 @@ def _orthonormalize(words: DataFrame, dimensions: int) -> DataFrame:
     """
     spares = F.expr(f"transform(sequence(0, {dimensions - 1}), n -> double(index = n))")
     padded = checkpoint(words.select("word", "docs", F.concat("vector", spares).alias("vector")))
-
-    def inner_products(batch: pa.RecordBatch) -> np.ndarray:
-        vectors = to_matrix(batch["vector"])
-        return vectors.T @ vectors
-
-    gram = sum_over_batches(padded.select("vector"), inner_products, (2 * dimensions,) * 2)
-    change = _gram_schmidt(gram, dimensions)
+    change = _gram_schmidt(_inner_products(padded, 2 * dimensions), dimensions)
     return padded.withColumn("vector", map_vectors("vector", lambda vectors: vectors @ change))
 
 

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.session import parallel_tasks
+
 # The most cells that a task holds in one working matrix.
 MAX_CELLS = 1 << 22
 
@@ -89,7 +91,7 @@ def sum_over_batches(
     Each core makes one partial sum. If these are too much to collect together, they are cut into
     pieces that the cluster adds up, and only the finished sum comes back.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
+    cores = parallel_tasks(frame.sparkSession)
     total, piece_size = np.zeros(math.prod(shape)), max(1, MAX_CELLS // cores)
     add_up = partial(_sum_in_pieces, summarize, piece_size)
     pieces = frame.coalesce(cores).mapInArrow(add_up, _PIECE)

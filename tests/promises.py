@@ -274,7 +274,7 @@ def topic_model(rows, data):
     gain = sum(n * math.log(docs[d] @ words[w] * size / totals[w]) for d, w, n in cells) / size
     # No model gains more than one that gives every document its own word frequencies.
     ceiling = sum(n * math.log(n / lengths[d] * size / totals[w]) for d, w, n in cells) / size
-    assert gain >= 0.1 or ceiling < 0.2
+    assert gain >= min(0.1, ceiling - 0.1)
 
 
 @promise("doc string, author_id bigint, predicted_author_id bigint, confidence double")
@@ -321,7 +321,10 @@ def year_regression(rows, data):
         known, asked = (np.array([[1, *data.rates[d]] for d in some]) for some in (training, docs))
         least_squares = asked @ np.linalg.lstsq(known, list(training.values()))[0]
         error, baseline = (np.linalg.norm(np.subtract(p, true)) for p in (predicted, least_squares))
-        assert error <= 1.1 * baseline or len(training) <= known.shape[1]
+        if len(training) <= known.shape[1]:
+            # Least squares has no single answer then, so the bar is the mean of the known years.
+            baseline = max(baseline, np.linalg.norm(np.mean(years) - np.array(true)))
+        assert error <= 1.1 * baseline
 
 
 def _check_predicted_documents(rows, documents, labels, trainable):

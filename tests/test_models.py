@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -13,10 +14,13 @@ from lexitally.learning.genres import GenreModel
 from lexitally.learning.neighbours import similar_documents
 from lexitally.operators import sketches
 from lexitally.operators.counting import count_words, document_totals
+from lexitally.operators.matrices import from_matrix
 from lexitally.operators.vectors import dense_counts, rate_vectors
 from lexitally.plans.catalog import JOBS
 from lexitally.sources.tables import Tables
+from lexitally.storage.scratch import store
 from tests import inputs
+from tests.brute_force import Collection
 from tests.comparing import rows_of
 from tests.definitions import assert_job_result
 
@@ -102,8 +106,7 @@ def test_reruns_agree_whatever_the_partitioning(spark, sample_tables, configure,
         "word_z_scores",
     ],
 )
-def test_a_collection_that_is_mostly_copies(spark, tmp_path, monkeypatch, name, variants):
-    monkeypatch.setattr("lexitally.learning.centres.SAMPLE_SIZE", 32)
+def test_a_collection_that_is_mostly_copies(spark, tmp_path, name, variants):
     texts = [f"{'the ' * 100} zebra {'of okapi ' * (n if n < variants else 0)}" for n in range(500)]
     tables = inputs.write_tables(
         tmp_path,
@@ -131,17 +134,60 @@ def test_a_cluster_that_loses_all_members_is_started_anew(spark, monkeypatch):
     assert clusters.fit_clusters(vectors, 3).sizes.all()
 
 
-def test_sharded_search_finds_neighbours_as_near_as_a_shard_can_hold(spark, monkeypatch):
-    shards, size = 4, 4000
-    monkeypatch.setattr("lexitally.learning.neighbours.SHARD_SIZE", size // shards)
-    counts = np.random.default_rng(0).poisson(30 / np.arange(1, 51), (size, 50))
-    rows = [(str(doc), vector) for doc, vector in enumerate(counts.tolist())]
-    found = similar_documents(spark.createDataFrame(rows, "doc string, counts array<bigint>"))
-    pairs = rows_of(found, "doc", "cosine")
-    assert Counter(doc for doc, _ in pairs) == {doc: 5 for doc, _ in rows}
+def vector_table(spark, name, matrix):
+    docs = np.arange(len(matrix)).astype(str)
+    return store(spark.createDataFrame(pa.table({"doc": docs, name: from_matrix(matrix)})))
+
+
+def test_tiny_remote_groups_get_clusters_of_their_own(spark):
+    ordinary = np.random.default_rng(0).poisson(30 / np.arange(1, 21), (60_000, 20)) / 400
+    rates = np.concatenate([ordinary, np.repeat(np.eye(20)[10:15], 8, axis=0)])
+    vectors = vector_table(spark, "rates", rates)
+    cost = clusters.fit_clusters(vectors).assign(vectors).selectExpr("sum(distance * distance)")
+    # One cluster for each remote group and a single one for all the rest would cost this much.
+    assert cost.first()[0] <= np.square(ordinary - ordinary.mean(axis=0)).sum()
+
+
+def test_two_levels_of_cells_find_all_twins_and_near_neighbours(spark, monkeypatch):
+    for limit, value in {"COARSE_CELLS": 8, "CELL_SIZE": 100, "BLOCK_POINTS": 400}.items():
+        monkeypatch.setattr(f"lexitally.learning.neighbours.{limit}", value)
+    counts = np.random.default_rng(0).poisson(30 / np.arange(1, 51), (4000, 50))
+    counts[2000:2100], counts[2100:2200] = counts[:100], 2 * counts[100:200]
+    found = rows_of(similar_documents(vector_table(spark, "counts", counts)))
+    assert Counter(row[0] for row in found) == {str(doc): 5 for doc in range(len(counts))}
+    best = {int(doc): int(neighbour) for doc, rank, neighbour, _ in found if rank == 1}
+    assert all(best[doc] == doc + 2000 and best[doc + 2000] == doc for doc in range(200))
     units = counts / np.linalg.norm(counts, axis=1, keepdims=True)
-    nearer = [np.count_nonzero(units @ units[int(doc)] > cosine + 1e-9) for doc, cosine in pairs]
-    assert np.mean(np.array(nearer) <= 10 * shards) >= 0.9
+    nearer = [np.count_nonzero(units @ units[int(row[0])] > row[3] + 1e-9) for row in found]
+    assert np.mean(np.array(nearer) <= 10) >= 0.9
+
+
+def test_a_thousand_and_one_genres_are_told_apart(spark, tmp_path):
+    rows = [inputs.line(f"d{n}", f"the word{n % 1001}") for n in range(1050)]
+    catalog = [(f"d{n}", None, f"genre{n % 1001}", None, n > 1000) for n in range(1050)]
+    tables = inputs.write_tables(tmp_path, corpus_lines=rows, doc_catalog=catalog)
+    predictions = JOBS["genre_classifier"](spark, tables).collect()
+    assert len(predictions) == 49 and all(row.genre == row.predicted_genre for row in predictions)
+
+
+def test_the_written_clusters_have_their_members_sizes_and_means(spark, sample_tables, tmp_path):
+    members = rows_of(JOBS["style_clusters"](spark, sample_tables, f"{tmp_path}/out"))
+    rates = Collection(sample_tables).rates
+    written = spark.read.parquet(f"{tmp_path}/out").collect()
+    assert sorted(row.cluster for row in written) == list(range(10))
+    for row in written:
+        own = [rates[doc] for doc, cluster, _ in members if cluster == row.cluster]
+        assert (row.size, row.mean_rates) == (len(own), pytest.approx(np.mean(own, axis=0)))
+
+
+def test_the_written_axes_give_the_documents_scores(spark, sample_tables, tmp_path):
+    scores = JOBS["style_components"](spark, sample_tables, f"{tmp_path}/out").collect()
+    rates, words = Collection(sample_tables).rates, Tables(spark, sample_tables).vocabulary.words
+    written = spark.read.parquet(f"{tmp_path}/out").collect()
+    _, mean, axes = map(np.array, zip(*sorted(written, key=lambda row: words.index(row.word))))
+    assert mean == pytest.approx(np.mean(list(rates.values()), axis=0))
+    for row in scores:
+        assert row.score == pytest.approx((rates[row.doc] - mean) @ axes[:, row.component - 1])
 
 
 def test_frequent_words_hold_their_bounds_once_the_counters_overflow(spark, tmp_path):
