@@ -3,6 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lexitally.functions.text import lowercased
+
+HIDDEN_PREFIXES = ("_", ".")
+
 
 def unescaped(uri: Column) -> Column:
     """Undo the percent-encoding of Spark's file metadata, in which ``+`` stands for itself."""
@@ -18,7 +22,7 @@ def base_name(path: Column | str) -> Column:
 
 def is_hidden(name: Column) -> Column:
     """Whether a base name marks a marker file or an unfinished upload, which jobs skip."""
-    return name.startswith("_") | name.startswith(".")
+    return F.left(name, F.lit(1)).isin(*HIDDEN_PREFIXES)
 
 
 def folder_name(label: Column) -> Column:
@@ -26,6 +30,6 @@ def folder_name(label: Column) -> Column:
 
     Labels are typed by users, so they may be empty, overlong, hold slashes or differ only in case.
     """
-    stem = F.left(F.regexp_replace(F.lower(label), "[^a-z0-9]+", "_"), F.lit(32))
+    stem = F.left(F.regexp_replace(lowercased(label), "[^a-z0-9]+", "_"), F.lit(32))
     digested = F.concat(stem, F.lit("~"), F.left(F.sha2(label, 256), F.lit(24)))
     return F.when(label.rlike(r"\A[a-z0-9_-]{1,64}\z"), label).otherwise(digested)

@@ -6,14 +6,20 @@ from pyspark.sql import functions as F
 TOKEN_PATTERN = "[a-z0-9]+"
 
 
+def lowercased(text: Column | str) -> Column:
+    """Lowercase by full Unicode rules. Plain ``lower`` would follow the locale of the JVM."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.lower(text.cast("string collate UNICODE")).cast("string")
+
+
 def normalized(text: Column | str) -> Column:
     """Lowercase the text and turn every character outside ``a-z0-9`` into one space."""
-    return F.regexp_replace(F.lower(text), "[^a-z0-9 ]", " ")
+    return F.regexp_replace(lowercased(text), "[^a-z0-9 ]", " ")
 
 
 def tokens(text: Column | str) -> Column:
     """The text's tokens in reading order. ``It's`` gives ``it`` and ``s``; null stays null."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
+    return F.regexp_extract_all(lowercased(text), F.lit(TOKEN_PATTERN), 0)
 
 
 def adjacent_pairs(words: Column | str) -> Column:
@@ -26,5 +32,5 @@ def adjacent_pairs(words: Column | str) -> Column:
 
 def typed_word(entry: Column | str) -> Column:
     """A hand-typed entry, trimmed and lowercased, or null unless that is exactly one token."""
-    cleaned = F.lower(F.trim(entry))
+    cleaned = lowercased(F.trim(entry))
     return F.when(cleaned.rlike(rf"\A{TOKEN_PATTERN}\z"), cleaned)

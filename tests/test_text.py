@@ -53,3 +53,14 @@ def test_folder_names_are_safe_and_distinct(spark):
     assert names[0] == "inbox"
     assert len(set(names)) == len(labels)
     assert all(re.fullmatch("[a-z0-9_~-]{1,64}", name) for name in names)
+
+
+def test_lowercasing_ignores_a_turkish_locale(spark):
+    locales = spark._jvm.java.util.Locale
+    original = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr"))
+    try:
+        assert evaluate(spark, normalized, ["IT IS IN é"]) == ["it is in  "]
+        assert evaluate(spark, tokens, ["IT IS İN"]) == [["it", "is", "i", "n"]]
+    finally:
+        locales.setDefault(original)
