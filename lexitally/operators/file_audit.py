@@ -5,6 +5,7 @@ import io
 import string
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import batched
 
 import pyarrow as pa
@@ -18,12 +19,8 @@ from lexitally.vocabulary import Vocabulary
 PIECE_CHARACTERS = 1 << 18
 _PIECES_PER_BATCH = 128
 
-# Every character whose lowercase form holds a token character.
-_TOKEN_CHARACTERS = (
-    string.ascii_letters
-    + string.digits
-    + "\N{KELVIN SIGN}\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
-)
+# Every character whose lowercase form ends in a token character.
+_TOKEN_CHARACTERS = string.ascii_letters + string.digits + "\N{KELVIN SIGN}"
 _PIECES = pa.schema({"path": pa.string(), "stored_bytes": pa.int64(), "piece": pa.binary()})
 
 
@@ -34,8 +31,9 @@ def audit_files(files: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     findings null), ``hidden``, ``empty``, ``no_hits`` and ``counted``. Spark has no function for
     gzip, so Python unpacks the files, in pieces that keep memory flat however far one expands.
     """
+    longest = vocabulary.table.agg(F.max(F.length("word"))).first()[0] or 0
     pieces = files.select("path", "content").mapInArrow(
-        _cut_into_pieces, "path string, stored_bytes bigint, piece binary"
+        partial(_cut_into_pieces, longest), "path string, stored_bytes bigint, piece binary"
     )
     text = F.col("piece").cast("string")
     measured = pieces.select(
@@ -71,31 +69,31 @@ def audit_files(files: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return per_file.select("path", status.alias("status"), "stored_bytes", *findings)
 
 
-def _cut_into_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_into_pieces(longest: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (
         {"path": file["path"], "stored_bytes": len(file["content"]), "piece": piece}
         for batch in batches
         for file in batch.to_pylist()
-        for piece in _unpack(file["path"], file["content"])
+        for piece in _unpack(file["path"], file["content"], longest)
     )
     for some in batched(rows, _PIECES_PER_BATCH):
         yield pa.RecordBatch.from_pylist(list(some), _PIECES)
 
 
-def _unpack(path: str, content: bytes) -> Iterator[bytes | None]:
+def _unpack(path: str, content: bytes, longest: int) -> Iterator[bytes | None]:
     """A file's data in pieces, followed by None if it turns out to be damaged."""
     compressed = path.endswith(".gz")
     if compressed and not content:
         yield None
     data = gzip.open(io.BytesIO(content)) if compressed else io.BytesIO(content)
     try:
-        for piece in _between_tokens(io.TextIOWrapper(data, "utf-8", "surrogateescape")):
+        for piece in _between_tokens(io.TextIOWrapper(data, "utf-8", "surrogateescape"), longest):
             yield piece.encode("utf-8", "surrogateescape")
     except (gzip.BadGzipFile, EOFError, zlib.error):
         yield None
 
 
-def _between_tokens(reader: io.TextIOBase) -> Iterator[str]:
+def _between_tokens(reader: io.TextIOBase, longest: int) -> Iterator[str]:
     """A text in pieces that split no token, with every line ended by one line feed."""
     open_token, line_ended = "", True
     while block := reader.read(PIECE_CHARACTERS):
@@ -104,6 +102,6 @@ def _between_tokens(reader: io.TextIOBase) -> Iterator[str]:
             yield open_token + closed
             open_token = block[len(closed) :]
         else:
-            # A token as long as a piece is no word, however much longer it gets.
-            open_token = (open_token + block)[-PIECE_CHARACTERS:]
+            # A token longer than the longest word is no hit, however much longer it gets.
+            open_token = (open_token + block)[-longest - 1 :]
     yield "" if line_ended else f"{open_token}\n"

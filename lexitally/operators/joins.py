@@ -10,6 +10,7 @@ ROW_OVERHEAD_BYTES = 48
 ROWS_PER_LANE = 100_000
 MAX_LANES = 65_536
 MAX_HOT_KEYS = 200_000
+FIXED_LANES = 64
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -34,6 +35,19 @@ def narrow_to(frame: DataFrame, keys: DataFrame) -> DataFrame:
     return frame.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
+def spread_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join facts, also those of a stream, with a stored table when their hot keys are unknown.
+
+    A small table is broadcast. A larger one is copied to ``FIXED_LANES`` lanes, into which the
+    facts are dealt by the hash of the whole row.
+    """
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), key, how)
+    dealt = facts.withColumn("_lane", F.pmod(F.hash(*facts.columns), F.lit(FIXED_LANES)))
+    copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(FIXED_LANES - 1))))
+    return dealt.join(copied, [key, "_lane"], how).drop("_lane")
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -43,7 +57,7 @@ def salted_join(
     spread_by: Column | str,
     how: str = "inner",
 ) -> DataFrame:
-    """Join facts with a lookup table that has one row per key, splitting the hot keys.
+    """Join facts with a lookup table that has few rows per key, splitting the hot keys.
 
     The facts of a hot key are dealt into lanes by the hash of ``spread_by``, and its lookup row is
     copied to each lane. Other keys have one lane, so the lookup table barely grows. Only hashes of

@@ -4,44 +4,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import tokens
-from lexitally.operators.joins import broadcast_if_small
+from lexitally.operators.joins import spread_join
 from lexitally.operators.ordering import PLACE, SLICE, SortedRows, running_sum_in_blocks
-from lexitally.storage.scratch import store
+from lexitally.session import forced_settings
+from lexitally.storage.scratch import checkpoint, store
 from lexitally.vocabulary import Vocabulary
 
-BLOCK_LINES = 1 << 15
+BLOCK_BYTES = 1 << 16
 PASSAGE_TOKENS = 1024
 
+_BLOCK = ["file_id", "block"]
+
 
 def file_passages(lines: DataFrame, before: int, after: int) -> DataFrame:
     """Cut every file's tokens into passages that can be searched independently.
 
-    A file is its distinct lines in the order of ``byte_offset``, then ``text``. Passage ``n`` owns
-    the ``n``-th ``PASSAGE_TOKENS`` positions and also holds copies of the ``before`` and ``after``
-    tokens around them, so even a huge file is searched by many tasks, in rows of bounded size.
+    A file is its distinct lines in the order of ``byte_offset``, then ``text``. A passage owns up
+    to ``PASSAGE_TOKENS`` positions and also holds copies of the ``before`` and ``after`` tokens
+    around them, so even a huge file is searched by many tasks, in rows of bounded size.
+
+    The text is shuffled and tokenized once, in blocks of byte offsets. Only the blocks' lengths and
+    the tokens at their edges pass between them.
 
     Returns:
-        ``file_id``, ``passage``, ``words``, and the first word's position from 1 as ``start``.
+        ``file_id``, ``words``, the first word's position from 1 as ``start``, and the positions
+        that the passage owns as ``first`` and ``last``.
     """
-    first, last, passage = F.col("last") - F.col("length") + 1, F.col("last"), F.col("passage")
-    touched = F.sequence(
-        F.greatest(_quotient(first - after - 1, PASSAGE_TOKENS), F.lit(0)),
-        _quotient(last + before - 1, PASSAGE_TOKENS),
-    )
-    start = F.greatest(first, passage * PASSAGE_TOKENS + 1 - before)
-    end = F.least(last, (passage + 1) * PASSAGE_TOKENS + after)
-    piece = F.slice("words", (start - first + 1).cast("int"), (end - start + 1).cast("int"))
-    pieces = (
-        _placed_lines(lines)
-        .where(F.col("length") > 0)
-        .withColumn("words", tokens("text"))
-        .withColumn("passage", F.explode(touched))
-        .select("file_id", "passage", start.alias("start"), F.array_join(piece, " ").alias("piece"))
-    )
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("start", "piece")))["piece"], " ")
-    return pieces.groupBy("file_id", "passage").agg(
-        F.min("start").alias("start"), F.split(text, " ").alias("words")
+    blocks = _token_blocks(lines)
+    lengths = SortedRows(blocks.select(*_BLOCK, F.size("words").alias("length")), _BLOCK).rows
+    ends = running_sum_in_blocks(
+        lengths, F.col("length"), "end", within=["file_id"], blocks=[SLICE], order=[PLACE]
     )
+    begins = store(ends.select(*_BLOCK, (F.col("end") - F.col("length") + 1).alias("begin"), "end"))
+    placed = blocks.join(begins, _BLOCK)
+    left, right = (F.coalesce(side, F.array()) for side in ("left", "right"))
+    widened = placed.join(_surroundings(placed, begins, before, after), _BLOCK, "left")
+    widened = widened.select("file_id", "begin", "end", F.concat(left, "words", right).alias("all"))
+
+    first, origin = F.col("first"), F.greatest(F.col("begin") - before, F.lit(1))
+    start, last = F.greatest(first - before, F.lit(1)), F.least(first + PASSAGE_TOKENS - 1, "end")
+    words = F.slice("all", (start - origin + 1).cast("int"), (last + after - start + 1).cast("int"))
+    cut = widened.withColumn("first", F.explode(F.sequence("begin", "end", F.lit(PASSAGE_TOKENS))))
+    passages = cut.select("file_id", words, start, first, last)
+    return passages.toDF("file_id", "words", "start", "first", "last")
 
 
 def keyword_in_context(lines: DataFrame, keywords: Vocabulary, context: int = 5) -> DataFrame:
@@ -79,37 +84,49 @@ def phrase_counts(lines: DataFrame, searches: DataFrame) -> DataFrame:
     openings = store(phrases.select("word", "length").distinct())
     longest = openings.agg(F.max("length")).first()[0] or 1
     onward = F.slice("words", F.col("index") + 1, longest).alias("onward")
+    owned = _owned_tokens(file_passages(lines, 0, longest - 1))
     candidates = (
-        _owned_tokens(file_passages(lines, 0, longest - 1))
-        .select("file_id", "pos", "word", onward)
-        .join(broadcast_if_small(openings), "word")
+        spread_join(owned.select("file_id", "pos", "word", onward), openings, "word")
         .where(F.size("onward") >= F.col("length"))
         .select("file_id", "pos", F.array_join(F.slice("onward", 1, "length"), " ").alias("phrase"))
     )
     return (
-        candidates.join(broadcast_if_small(phrases), "phrase")
+        spread_join(candidates, phrases, "phrase")
         .groupBy("search_id", "file_id")
         .agg(F.count("*").alias("cnt"), F.min("pos").alias("first_pos"))
     )
 
 
-def _placed_lines(lines: DataFrame) -> DataFrame:
-    """Each file's distinct lines with their ``length`` in tokens and their ``last`` position."""
-    distinct = (
+def _token_blocks(lines: DataFrame) -> DataFrame:
+    """The ``words`` of each block of a file that has any. Each task drops its copies first."""
+    distinct = F.sort_array(F.collect_set(F.struct("byte_offset", "text")))
+    blocks = (
         lines.where(F.col("text") != "")
-        .select("file_id", "byte_offset", "text", F.size(tokens("text")).alias("length"))
-        .distinct()
+        .groupBy("file_id", F.expr(f"byte_offset div {BLOCK_BYTES}").alias("block"))
+        .agg(tokens(F.array_join(distinct["text"], " ")).alias("words"))
     )
-    in_order = SortedRows(distinct, ["file_id", "byte_offset", "text"]).rows
-    # Whole slices of a huge file would hash to tasks unevenly; many smaller blocks even out.
-    return running_sum_in_blocks(
-        in_order.withColumn("block", _quotient(F.col(PLACE), BLOCK_LINES)),
-        F.col("length"),
-        "last",
-        within=["file_id"],
-        blocks=[SLICE, "block"],
-        order=[PLACE],
+    # The checkpoint of a fixed plan remembers its partitioning, so later joins leave it in place.
+    with forced_settings(lines.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return checkpoint(blocks).where(F.size("words") > 0)
+
+
+def _surroundings(placed: DataFrame, begins: DataFrame, before: int, after: int) -> DataFrame:
+    """The tokens to the ``left`` and ``right`` of each block, from any number of other blocks."""
+    pos, begin, end = F.col("pos"), F.col("begin"), F.col("end")
+    offered = (
+        placed.select("file_id", "begin", "end", F.posexplode("words").alias("index", "word"))
+        .withColumn("pos", begin + F.col("index"))
+        .where((pos < begin + after) | (pos > end - before))
+        .select("file_id", "pos", "word")
     )
+    around = F.concat(F.sequence(begin - before, begin), F.sequence(end, end + after))
+    wanted = begins.withColumn("pos", F.explode(around)).where(~pos.between(begin, end))
+
+    def in_order(side: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(side, F.struct("pos", "word"))))["word"]
+
+    found = wanted.join(offered, ["file_id", "pos"]).groupBy(_BLOCK)
+    return found.agg(in_order(pos < begin).alias("left"), in_order(pos > end).alias("right"))
 
 
 def _owned_tokens(passages: DataFrame) -> DataFrame:
@@ -117,9 +134,5 @@ def _owned_tokens(passages: DataFrame) -> DataFrame:
     return (
         passages.select("*", F.posexplode("words").alias("index", "word"))
         .withColumn("pos", F.col("start") + F.col("index"))
-        .where(_quotient(F.col("pos") - 1, PASSAGE_TOKENS) == F.col("passage"))
+        .where(F.col("pos").between(F.col("first"), F.col("last")))
     )
-
-
-def _quotient(dividend: Column, divisor: int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitally.operators import counting
-from lexitally.operators.joins import broadcast_if_small
+from lexitally.operators.joins import spread_join
 from lexitally.operators.ordering import falling, number_rows, top_per_group
 from lexitally.operators.vectors import with_word_columns
 from lexitally.storage.scratch import store
@@ -69,8 +69,7 @@ def ranked_search(lines: DataFrame, searches: DataFrame, limit: int = 10) -> Dat
     damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / mean_length)
     weight = rarity * (BM25_K1 + 1) * F.col("cnt") / (F.col("cnt") + damping)
     scores = (
-        wanted.attach(postings, counting.word_totals(postings))
-        .join(broadcast_if_small(terms), "word")
+        spread_join(wanted.attach(postings, counting.word_totals(postings)), terms, "word")
         .groupBy("search_id", "doc")
         .agg(F.sum(weight).alias("score"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.text import typed_word
 from lexitally.operators.counting import count_hits
-from lexitally.operators.joins import broadcast_if_small
+from lexitally.operators.joins import spread_join
 from lexitally.storage.scratch import store
 from lexitally.vocabulary import Vocabulary
 
@@ -37,4 +37,4 @@ def count_hits_per_list(lines: DataFrame, lists: DataFrame) -> DataFrame:
     """Counts per ``list_name``, document and word. The text is read once for all lists."""
     entries = store(usable_entries(lists))
     any_list = Vocabulary(entries.select("word").distinct())
-    return count_hits(lines, any_list).join(broadcast_if_small(entries), "word")
+    return spread_join(count_hits(lines, any_list), entries, "word")

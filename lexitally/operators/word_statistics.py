@@ -142,7 +142,8 @@ def word_trends_by_year(
         .agg(F.sum("cnt").alias("cnt"))
     )
     years = yearly.groupBy("pub_year").agg(F.sum("cnt").alias("tokens")).where(F.col("tokens") > 0)
-    cells = years.withColumn("word", F.explode(vocabulary.as_array()))
+    every_year = years.agg(F.collect_list(F.struct("pub_year", "tokens"))).scalar()
+    cells = vocabulary.table.withColumn("years", every_year).select("word", F.inline("years"))
     nearby = Window.partitionBy("word").orderBy(F.col("pub_year").cast("bigint"))
     nearby = nearby.rangeBetween(-reach, reach)
     smoothed = per_million(F.sum("cnt").over(nearby), F.sum("tokens").over(nearby))

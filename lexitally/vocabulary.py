@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.literals import array_literal, is_among
 from lexitally.functions.text import TOKEN_PATTERN
+from lexitally.operators.joins import spread_join
 from lexitally.storage.scratch import store
 
 # The hundred commonest words of written English, most frequent first.
@@ -52,17 +53,22 @@ class Vocabulary:
     def table(self) -> DataFrame:
         """One row per ``word``."""
         words = self._source.select("word")
-        # Spark splits the hot keys of a join only if neither side comes ready partitioned.
         return words if self._inline is not None else store(words)
 
-    @property
+    @cached_property
     def words(self) -> list[str]:
-        """The words in their declared order, for jobs that give each a position in a vector."""
-        if self._inline is None:
-            raise ValueError(
-                f"Dense vectors take at most {MAX_INLINE_WORDS} words; use sparse vectors instead"
-            )
-        return self._inline
+        """The words in their declared order, for jobs that give each a position in a vector.
+
+        The list is as long as one such vector, which every row of those jobs holds anyway.
+        """
+        if self._inline is not None:
+            return self._inline
+        return self._source.orderBy(self._order_by, "word").toArrow()["word"].to_pylist()
+
+    @cached_property
+    def fingerprint(self) -> str:
+        """A digest of the words, whatever their order."""
+        return self.table.agg(F.hex(F.bit_xor(F.xxhash64("word")))).first()[0] or "0"
 
     def as_array(self) -> Column:
         """The :attr:`words` as a constant array."""
@@ -71,7 +77,7 @@ class Vocabulary:
     def keep(self, frame: DataFrame) -> DataFrame:
         """The rows whose ``word`` is in the vocabulary."""
         if self._inline is None:
-            return frame.join(self.table, "word").select(frame.columns)
+            return spread_join(frame, self.table, "word").select(frame.columns)
         # A later join would add the null test to its own branch of a plan only, and branches that
         # differ cannot share a shuffle.
         return frame.where(F.col("word").isNotNull() & self._holds_word)
@@ -79,14 +85,21 @@ class Vocabulary:
     def mark(self, frame: DataFrame, name: str = "is_hit") -> DataFrame:
         """Add a column that says whether the row's ``word`` is in the vocabulary."""
         if self._inline is None:
-            joined = frame.join(self.table.withColumn(name, F.lit(True)), "word", "left")
+            joined = spread_join(frame, self.table.withColumn(name, F.lit(True)), "word", "left")
             return joined.select(*frame.columns, F.col(name).isNotNull().alias(name))
         return frame.withColumn(name, F.coalesce(self._holds_word, F.lit(False)))
 
     def attach(self, frame: DataFrame, per_word: DataFrame) -> DataFrame:
         """Join rows with figures that have one row per vocabulary word, at most."""
-        figures = store(per_word) if self._inline is None else F.broadcast(per_word)
-        return frame.join(figures, "word")
+        if self._inline is None:
+            return spread_join(frame, store(per_word), "word")
+        return frame.join(F.broadcast(per_word), "word")
+
+    def thin(self, tokens: Column) -> Column:
+        """An array of tokens without those that can be told to be no hits without a join."""
+        if self._inline is None:
+            return tokens
+        return F.filter(tokens, lambda token: token.isin(self._inline))
 
     @cached_property
     def _inline(self) -> list[str] | None:

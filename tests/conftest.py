@@ -61,6 +61,8 @@ def vocabulary(spark):
 @pytest.fixture(scope="session")
 def sample_tables():
     """The medium-sized sample collection."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with the sample collections", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lexitally.operators import counting, reports, search
+from lexitally.operators import counting, passages, reports, search
 from lexitally.operators.batches import in_batches
 from lexitally.operators.joins import salted_join
 from lexitally.operators.ordering import SLICE, SortedRows, number_rows
@@ -19,14 +19,15 @@ LOW_LIMITS = {
     "lexitally.operators.joins.MAX_LANES": 7,
     "lexitally.operators.joins.MAX_HOT_KEYS": 50,
     "lexitally.operators.matrices.MAX_CELLS": 2048,
-    "lexitally.operators.passages.BLOCK_LINES": 7,
+    "lexitally.operators.passages.BLOCK_BYTES": 40,
     "lexitally.operators.passages.PASSAGE_TOKENS": 3,
     "lexitally.learning.authors.PROFILES_PER_PASS": 5,
     "lexitally.learning.centrality.LINKS_PER_LANE": 20,
-    "lexitally.learning.centres.SAMPLE_SIZE": 64,
-    "lexitally.learning.folding.MAX_SLOTS": 2048,
+    "lexitally.learning.neighbours.BLOCK_POINTS": 40,
+    "lexitally.learning.neighbours.CELL_SIZE": 12,
     "lexitally.learning.neighbours.MIN_CELL_SIZE": 12,
     "lexitally.learning.neighbours.MAX_CELLS": 100,
+    "lexitally.learning.tiles.TILE_ENTRIES": 1800,
     "lexitally.learning.word_sets.MAX_CELLS": 10_000,
 }
 
@@ -81,10 +82,22 @@ def test_results_do_not_depend_on_size_limits(spark, sample_tables, monkeypatch,
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize(
     "name",
-    ["word_distribution", "ranked_search", "keyword_in_context", "stream_hourly_word_counts"],
+    [
+        "dense_count_vectors",
+        "frequent_word_sets",
+        "keyword_in_context",
+        "ranked_search",
+        "stream_hourly_word_counts",
+        "stream_replay_safe_counts",
+        "word_correlations",
+        "word_distribution",
+        "word_trends_by_year",
+        "word_z_scores",
+    ],
 )
 def test_a_vocabulary_too_large_to_inline_is_joined(spark, awkward_tables, monkeypatch, name):
     monkeypatch.setattr("lexitally.vocabulary.MAX_INLINE_WORDS", 1)
+    monkeypatch.setattr("lexitally.operators.joins.MAX_BROADCAST_BYTES", 0)
     assert_job_result(name, JOBS[name](spark, awkward_tables), awkward_tables)
 
 
@@ -128,6 +141,14 @@ def test_the_report_prunes_filters_early_and_stays_in_the_jvm(spark, sample_tabl
     assert "Python" not in plan and "Join" not in plan
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_passages_are_not_shuffled_again_once_their_blocks_are_built(spark, sample_tables, capsys):
+    passages.file_passages(Tables(spark, sample_tables).lines, 5, 5).explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")[1:]
+    exchanges = [step for step in steps if ") Exchange" in step]
+    assert exchanges and not any("words#" in step or "text#" in step for step in exchanges)
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_tables):
     plan = executed_plan(JOBS["top_documents_per_word"](spark, sample_tables))
     assert "row_number(), 10, Partial" in plan
