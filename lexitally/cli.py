@@ -18,7 +18,7 @@ from lexitally.plans.catalog import JOBS
 from lexitally.session import build_session
 from lexitally.sources.report_files import write_report
 from lexitally.sources.tables import SchemaError, as_lines, use_all_cores
-from lexitally.sources.text_files import read_corpus, scan_text, watch_corpus
+from lexitally.sources.text_files import fingerprint, read_corpus, scan_text
 from lexitally.storage import filesystem
 from lexitally.streaming.reports import LiveBagOfWords
 from lexitally.vocabulary import Vocabulary
@@ -124,13 +124,14 @@ def _write_report(options: argparse.Namespace) -> None:
     spark = _session(options)
     filesystem.refuse_existing(spark, options.output)
     counts = count_hits(_lines(spark, options), _vocabulary(spark, options))
-    parts = options.parts or (None if options.table else 1)
+    parts = 1 if options.parts is None and not options.table else options.parts
     write_report(options.report(counts), options.output, parts)
 
 
 def _write_both_reports(options: argparse.Namespace) -> None:
     spark = _session(options)
-    folders = deliver_reports(_lines(spark, options), _vocabulary(spark, options), options.output)
+    lines, source = _lines(spark, options), f"{fingerprint(spark, options.input)} {options.table}"
+    folders = deliver_reports(lines, source, _vocabulary(spark, options), options.output)
     for name, folder in folders.items():
         print(f"{name}\t{folder}")
 
@@ -142,7 +143,7 @@ def _merge_reports(options: argparse.Namespace) -> None:
 def _watch(options: argparse.Namespace) -> None:
     spark = _session(options)
     job = LiveBagOfWords(spark, options.output, _vocabulary(spark, options))
-    job.run(watch_corpus(spark, options.input), options.every)
+    job.watch(options.input, options.every)
     print(job.report_folder or "No files have arrived yet")
 
 

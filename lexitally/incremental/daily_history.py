@@ -1,6 +1,7 @@
 """Stored word counts that grow day by day, with a history of each word's totals."""
 
-from datetime import UTC, date, datetime, time
+from collections.abc import Sequence
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,51 +10,65 @@ from lexitally.functions.literals import array_literal
 from lexitally.functions.timestamps import utc_date
 from lexitally.operators.counting import COUNTS_SCHEMA, count_hits
 from lexitally.storage.commits import CommitLog
-from lexitally.storage.layered import CountTable
+from lexitally.storage.layered import CountTable, UpsertTable
 from lexitally.storage.scratch import store
 from lexitally.vocabulary import Vocabulary
 
 _HISTORY = "day date, word string, total bigint, docs bigint, max_cnt bigint"
+_EPOCH = datetime.fromtimestamp(0, UTC)
 
 
 class DailyHistory:
-    """Counts per document and word over all loaded days, by UTC date of arrival."""
+    """Counts per document and word over all loaded lines, by UTC date of arrival.
+
+    A commit's label holds the last ``arrived_at`` loaded, in microseconds, and the lines so far.
+    """
 
     def __init__(self, log: CommitLog, vocabulary: Vocabulary):
         self.log = log
-        self.counts = CountTable(log, "counts", COUNTS_SCHEMA, ["doc", "word"])
+        self.counts = CountTable(log, "counts", COUNTS_SCHEMA, ["doc", "word"], found_by=["doc"])
+        self._history = UpsertTable(log, "history", _HISTORY, ["day"])
         self._vocabulary = vocabulary
 
     @property
-    def last_day(self) -> date | None:
-        """The last day that has been loaded."""
-        return date.fromisoformat(self.log.last.label) if self.log.last else None
+    def loaded_until(self) -> datetime | None:
+        """When the last line that has been loaded arrived."""
+        if self.log.last is None:
+            return None
+        return _EPOCH + timedelta(microseconds=int(self.log.last.label.split("_")[0]))
 
     def history(self) -> DataFrame:
         """Each word's ``total``, ``docs`` and ``max_cnt`` as they stood at the end of each day."""
-        return self.log.read_all("history", _HISTORY)
+        return self._history.read()
 
     def append(self, lines: DataFrame, through: date) -> None:
-        """Load the days after :attr:`last_day` in one commit, and leave earlier text unread.
+        """Load the lines after :attr:`loaded_until` in one commit, and leave earlier text unread.
 
         Args:
-            through: The last day to load. A day is loaded once, so it must be over.
+            through: The last day to load. If it is not over, a later call renews its history.
+
+        Raises:
+            ValueError: If lines have been added with a time of arrival that is already loaded.
         """
-        lines = lines.where(F.col("arrived_at") <= _end_of(through))
-        if self.last_day:
-            lines = lines.where(F.col("arrived_at") > _end_of(self.last_day))
-        lines = lines.withColumn("day", utc_date("arrived_at"))
-        days = sorted(row.day for row in lines.select("day").distinct().collect())
-        if not days:
+        arrived, n_loaded = F.col("arrived_at"), 0
+        if self.loaded_until:
+            n_loaded = int(self.log.last.label.split("_")[1])
+            if lines.where(arrived <= self.loaded_until).count() > n_loaded:
+                raise ValueError(f"New lines claim to have arrived by {self.loaded_until}")
+            lines = lines.where(arrived > self.loaded_until)
+        lines = lines.where(arrived <= _end_of(through)).withColumn("day", utc_date(arrived))
+        arrivals = lines.groupBy("day").agg(F.max(F.unix_micros(arrived)), F.count("*")).collect()
+        if not arrivals:
             return
 
-        with self.log.commit(days[-1]) as draft:
+        days, latest, n_lines = zip(*sorted(arrivals))
+        with self.log.commit(f"{latest[-1]}_{n_loaded + sum(n_lines)}") as draft:
             daily = store(count_hits(lines, self._vocabulary, ["doc", "day"]))
             added = daily.groupBy("doc", "word").agg(F.sum("cnt").alias("cnt"))
             self.counts.write(draft, added)
-            self._extend_history(daily, days).write.parquet(f"{draft.path}/history")
+            self._history.write(draft, self._extend_history(daily, days))
 
-    def _extend_history(self, daily: DataFrame, days: list[date]) -> DataFrame:
+    def _extend_history(self, daily: DataFrame, days: Sequence[date]) -> DataFrame:
         """Add each day's gains to the last stored figures, and repeat them over quiet days."""
         stored = self.counts.lookup(daily.select("doc").distinct())
         # What was stored has no day, so it sorts first and opens each running sum.
@@ -68,7 +83,8 @@ class DailyHistory:
             F.count_if(F.col("reached") == F.col("cnt")).alias("docs"),
             F.max("reached").alias("max_cnt"),
         )
-        opening = self.log.read_last("history", _HISTORY).where(F.col("day") == self.last_day)
+        last_day = self.loaded_until and self.loaded_until.date()
+        opening = self._history.read().where(F.col("day") == last_day)
         so_far = Window.partitionBy("word").orderBy("day")
         levels = gains.unionByName(opening).select(
             "word",

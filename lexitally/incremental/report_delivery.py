@@ -1,5 +1,6 @@
 """Both reports from one count of the text, in steps that a restart does not repeat."""
 
+import hashlib
 from collections.abc import Iterable
 from functools import partial
 
@@ -15,16 +16,29 @@ REPORTS = {"vectors": reports.bag_of_words, "distribution": reports.word_distrib
 
 
 def deliver_reports(
-    lines: DataFrame, vocabulary: Vocabulary, root: str, names: Iterable[str] = tuple(REPORTS)
+    lines: DataFrame,
+    source: str,
+    vocabulary: Vocabulary,
+    root: str,
+    names: Iterable[str] = tuple(REPORTS),
 ) -> dict[str, str]:
     """Store the counts under ``root``, write the named reports from them, and give their folders.
 
     Whatever an earlier call finished under the same root is kept as it is, and whatever it left
     unfinished is done again in a new folder.
+
+    Args:
+        source: A fingerprint of the input that the lines come from.
+
+    Raises:
+        FileExistsError: If the root holds the counts of another input or vocabulary.
     """
     spark = lines.sparkSession
-    write_counts = count_hits(lines, vocabulary).write.parquet
-    stored = CommitLog(spark, f"{root}/counts").write_once("counts", write_counts)
+    log = CommitLog(spark, f"{root}/counts")
+    label = hashlib.sha256(f"{source} {vocabulary.fingerprint}".encode()).hexdigest()[:16]
+    if log.last and log.last.label != label:
+        raise FileExistsError(f"{root} holds the reports of another input or vocabulary")
+    stored = log.write_once(label, count_hits(lines, vocabulary).write.parquet)
     counts = spark.read.schema(COUNTS_SCHEMA).parquet(stored)
 
     def deliver(name: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.operators import report_parsing
-from lexitally.sources.report_files import read_reports
+from lexitally.sources.report_files import read_current_reports
 from lexitally.storage import filesystem
 from lexitally.storage.scratch import checkpoint, store
 
@@ -16,13 +16,17 @@ logger = logging.getLogger(__name__)
 def merge_report_files(spark: SparkSession, path: str, root: str) -> DataFrame:
     """Merge all word-distribution reports under a path, one to a folder, and return the counts.
 
-    Three tables are written under ``root``: ``malformed_lines``, which are left out;
-    ``report_checks``, which says whether each closing line matches its report; and ``counts``.
+    Unfinished and outdated versions of a report are not read. Three tables are written under
+    ``root``: ``malformed_lines``, which are left out; ``report_checks``, which says whether each
+    closing line matches its report; and ``counts``, of the reports in which it does.
     """
     filesystem.refuse_existing(spark, root)
-    parsed = checkpoint(report_parsing.parse_reports(checkpoint(read_reports(spark, path))))
+    parsed = checkpoint(report_parsing.parse_reports(checkpoint(read_current_reports(spark, path))))
     report_parsing.malformed_lines(parsed).write.parquet(f"{root}/malformed_lines")
     checks = store(report_parsing.check_closing_lines(parsed), f"{root}/report_checks")
-    if failed := checks.where(F.col("status") != "ok").count():
-        logger.warning("%d reports do not match their closing line: %s/report_checks", failed, root)
+    failed = checks.where(F.col("status") != "ok")
+    if count := failed.count():
+        message = "%d reports do not match their closing line and are left out: %s/report_checks"
+        logger.warning(message, count, root)
+        parsed = parsed.join(failed, "report", "left_anti")
     return store(report_parsing.merge_reports(parsed), f"{root}/counts")

@@ -66,14 +66,16 @@ def resumable_reports(spark: SparkSession, tables_dir: str, output: str | None =
     """Count whole documents once and deliver both reports, the second by resuming the run.
 
     ``output`` gets the folders ``counts``, ``vectors`` and ``distribution``; a rerun redoes only
-    what is unfinished. One row per written line: ``report``, ``line_no`` and ``line``.
+    what is unfinished, and refuses changed input. One row per written line: ``report``,
+    ``line_no`` and ``line``.
     """
     tables, root = Tables(spark, tables_dir), output or scratch_path(spark)
     documents = as_lines(tables.documents, "doc_id", "text")
-    deliver_reports(documents, tables.vocabulary, root, ["vectors"])
+    source = tables.fingerprint("documents")
+    deliver_reports(documents, source, tables.vocabulary, root, ["vectors"])
     written = (
         read_reports(spark, folder).withColumn("report", F.lit(name))
-        for name, folder in deliver_reports(documents, tables.vocabulary, root).items()
+        for name, folder in deliver_reports(documents, source, tables.vocabulary, root).items()
     )
     return reduce(DataFrame.union, written)
 

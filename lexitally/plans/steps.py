@@ -99,9 +99,9 @@ def order_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_report(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Write the word distribution of a table of lines as a single ordered file."""
+    """Write the word distribution of a table of lines as ordered parts, and number its lines."""
     path = output or scratch_path(spark)
-    written = report_files.write_report(append_total(spark, tables_dir), path, parts=1)
+    written = report_files.write_report(append_total(spark, tables_dir), path)
     return written.numbered("line_no")
 
 

@@ -11,6 +11,7 @@ from lexitally.incremental.document_counts import DocumentCounts
 from lexitally.operators import changes, reports
 from lexitally.operators.batches import in_batches
 from lexitally.operators.counting import count_hits
+from lexitally.operators.joins import narrow_to
 from lexitally.sources.report_files import write_report
 from lexitally.sources.tables import Tables
 from lexitally.storage.commits import CommitLog
@@ -41,8 +42,9 @@ def term_counts_daily_append(
 ) -> DataFrame:
     """Add newly arrived days to stored counts, and keep a daily history of each word's totals.
 
-    A rerun goes on after the last day committed under ``output``. One row per ``day`` and ``word``
-    seen so far: its ``total``, ``docs`` and ``max_cnt`` at the end of that day.
+    A rerun goes on after the last line committed under ``output``, also in the middle of a day. One
+    row per ``day`` and ``word`` seen so far: its ``total``, ``docs`` and ``max_cnt`` at the end of
+    that day.
     """
     tables = Tables(spark, tables_dir)
     stored = DailyHistory(CommitLog(spark, output or scratch_path(spark)), tables.vocabulary)
@@ -62,7 +64,13 @@ def report_diff(spark: SparkSession, tables_dir: str, output: str | None = None)
     after = changes.apply_changes(before, tables.changes, tables.vocabulary)
     old = write_report(reports.word_distribution(before), f"{root}/old")
     new = write_report(reports.word_distribution(after), f"{root}/new")
-    return reports.changed_lines(old.rows, new.rows)
+    edited = checkpoint(tables.changes.select("doc").distinct())
+
+    def may_differ(report: DataFrame) -> DataFrame:
+        closing = F.col("doc").isNull()
+        return narrow_to(report.where(~closing), edited).unionByName(report.where(closing))
+
+    return reports.changed_lines(may_differ(old.rows), may_differ(new.rows))
 
 
 def revision_word_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:

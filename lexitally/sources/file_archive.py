@@ -1,6 +1,7 @@
 """Raw files that are kept in a table, one to a row, as ``path`` and ``content``."""
 
 import posixpath
+import re
 from collections.abc import Iterable
 from functools import partial
 
@@ -15,7 +16,8 @@ def unpack_files(files: DataFrame, folder: str | None = None) -> str:
     """Write every row's content to its path below a shared folder, and return that folder.
 
     The executors write, and a repeated task writes the same bytes again, so read the folder only
-    after this returns. By default it is a new scratch folder.
+    after this returns. By default it is a new scratch folder. They write through PyArrow, which
+    takes a remote store's credentials from its own environment and not from Hadoop's settings.
     """
     spark = files.sparkSession
     root = filesystem.qualified(spark, folder or scratch_path(spark))
@@ -28,7 +30,7 @@ def _write_files(root: str, files: Iterable[Row]) -> None:
     if root.startswith("file:"):
         system, base = fs.LocalFileSystem(), root.removeprefix("file:")
     else:
-        system, base = fs.FileSystem.from_uri(root)
+        system, base = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root))
     for path, content in files:
         if posixpath.isabs(path) or ".." in path.split("/"):
             raise ValueError(f"File path {path!r} leads out of the target folder")

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from lexitally.session import parallel_tasks
+
 # Read subfolders too, and fail on a bad file even if the session would skip it.
 READ_OPTIONS = {
     "recursiveFileLookup": "true",
@@ -9,6 +11,12 @@ READ_OPTIONS = {
     "ignoreMissingFiles": "false",
 }
 
+# Hadoop's usual local file system cannot name the checksum file of a name with a colon.
+WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 BATCH_BYTES_PER_CORE = 512 << 20
 
 # By default a stream ignores files that are a week older than the newest it has seen.
@@ -17,11 +25,11 @@ ANY_FILE_AGE = "100000d"
 
 def stream_options(spark: SparkSession) -> dict[str, str]:
     """Take files of any age, and work off a backlog in micro-batches that suit the cluster."""
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    batch_bytes = BATCH_BYTES_PER_CORE * parallel_tasks(spark)
     return {"maxFileAge": ANY_FILE_AGE, "maxBytesPerTrigger": str(batch_bytes)}
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """List files with one task per core. Left alone, Spark starts a task for every single path."""
-    cores = spark.sparkContext.defaultParallelism
+    cores = parallel_tasks(spark)
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}

@@ -3,15 +3,18 @@
 The success marker is written last, and an output path that exists is refused and left alone.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import codecs
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.paths import folder_name, unescaped
-from lexitally.operators.ordering import PLACE, SLICE, SortedRows, running_sum_in_blocks
+from lexitally.operators.ordering import PLACE, SortedRows, running_sum_in_blocks
 from lexitally.operators.reports import REPORT_ORDER
+from lexitally.session import parallel_tasks
 from lexitally.sources.options import READ_OPTIONS
 from lexitally.storage import filesystem
-from lexitally.storage.commits import CommitLog
+from lexitally.storage.commits import PATH_IN_COMMIT, CommitLog
 from lexitally.storage.scratch import checkpoint
 
 # Spark numbers part files with five digits; more parts would not sort by name.
@@ -24,16 +27,20 @@ def write_report(report: DataFrame, path: str, parts: int | None = None) -> Sort
     Args:
         parts: How many files to aim for. By default it is the number of shuffle partitions if one
             is set, and one per core if not. With 1, the cluster still counts, formats and sorts,
-            and a single task joins the finished lines.
+            and a single task appends the sorted slices to one another.
     """
     spark = report.sparkSession
+    if parts is not None and not 0 < parts <= MAX_PARTS:
+        raise ValueError(f"A report has from 1 to {MAX_PARTS} parts, not {parts}")
     filesystem.refuse_existing(spark, path)
     if parts == 1:
-        ordered = SortedRows(checkpoint(report), REPORT_ORDER)
-        rows = ordered.rows.coalesce(1).sortWithinPartitions(SLICE, PLACE)
+        ordered = SortedRows(report, REPORT_ORDER)
+        # Spark merges partitions in their order but does not promise to, so that is checked.
+        in_order = ordered.row_number() == F.monotonically_increasing_id() + 1
+        line = F.when(in_order, F.col("line")).otherwise(F.raise_error("Slices out of order"))
+        rows = ordered.rows.coalesce(1).withColumn("line", line)
     else:
-        slices = min(parts or _default_parts(spark), MAX_PARTS)
-        ordered = SortedRows(checkpoint(report), REPORT_ORDER, slices)
+        ordered = SortedRows(report, REPORT_ORDER, parts or _default_parts(spark))
         rows = ordered.rows
     rows.select("line").write.text(path)
     return ordered
@@ -46,7 +53,7 @@ def write_reports(reports: DataFrame, group: str, root: str) -> SortedRows:
     ``reports``; large groups take several files. To redo a group, call again with that group alone:
     nothing else is touched, and :func:`current_report` finds the newest.
     """
-    ordered = SortedRows(checkpoint(reports), [group, *REPORT_ORDER])
+    ordered = SortedRows(reports, [group, *REPORT_ORDER])
     named = ordered.rows.withColumn(group, folder_name(F.col(group)))
     lines = named.sortWithinPartitions(group, PLACE).select(group, "line")
     with CommitLog(reports.sparkSession, root).commit("reports") as draft:
@@ -66,15 +73,51 @@ def current_report(spark: SparkSession, root: str, group: str, name: str) -> str
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every report under a path: its folder as ``report``, ``line_no``, ``line``."""
+    return _numbered(_scan_reports(spark, path))
+
+
+def read_current_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_reports`, without the reports that are unfinished or have been redone.
+
+    Of a report in a commit log, only the newest complete version is read. A U+FEFF that opens a
+    part file is kept, since it is the start of a document's name.
+    """
+    lines = checkpoint(_scan_reports(spark, path))
+    unread = F.max("file_size") - F.sum(F.octet_length("line") + 1)
+    parts = checkpoint(lines.groupBy("report", "part").agg(unread.alias("unread")))
+
+    log, commit, inner = (F.regexp_extract("report", PATH_IN_COMMIT, group) for group in (1, 2, 3))
+    commit_path = F.concat_ws("/", log, commit)
+    attempts = parts.where(commit != "").select(commit_path).distinct().collect()
+    unfinished = [path for (path,) in attempts if not filesystem.is_complete(spark, path)]
+    versions = Window.partitionBy(log, inner, F.when(commit == "", F.col("report")))
+    finished = parts.where(~commit_path.isin(unfinished)).select("report").distinct()
+    current = finished.withColumn("newest", commit == F.max(commit).over(versions)).where("newest")
+
+    file = F.concat_ws("/", "report", unescaped(F.col("part")))
+    shortened = parts.where(F.col("unread") == len(codecs.BOM_UTF8)).select(file).collect()
+    marked = [f for (f,) in shortened if filesystem.first_bytes(spark, f, 3) == codecs.BOM_UTF8]
+    in_split = Window.partitionBy("report", "part", "split").orderBy("serial")
+    opens_file = (F.col("split") == 0) & (F.row_number().over(in_split) == 1)
+    lost = F.when(file.isin(marked) & opens_file, "\N{BYTE ORDER MARK}")
+    restored = lines.withColumn("line", F.concat_ws("", lost, "line")) if marked else lines
+    return _numbered(restored.join(current, "report", "left_semi"))
+
+
+def _scan_reports(spark: SparkSession, path: str) -> DataFrame:
     scan = spark.read.options(**READ_OPTIONS).text(path)
     file, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-    lines = scan.select(
+    return scan.select(
         unescaped(F.left(file, F.length(file) - F.length(name) - 1)).alias("report"),
         name.alias("part"),
+        "_metadata.file_size",
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
     )
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
     numbered = running_sum_in_blocks(
         lines, F.lit(1), "line_no", within=["report"], blocks=["part", "split"], order=["serial"]
     )
@@ -83,4 +126,4 @@ def read_reports(spark: SparkSession, path: str) -> DataFrame:
 
 def _default_parts(spark: SparkSession) -> int:
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(2, int(configured or spark.sparkContext.defaultParallelism))
+    return min(max(2, int(configured or parallel_tasks(spark))), MAX_PARTS)

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitally.sources import text_files
 from lexitally.sources.options import stream_options
 from lexitally.vocabulary import Vocabulary
 
@@ -114,9 +115,7 @@ class Tables:
 
     def fingerprint(self, name: str) -> str:
         """A digest of the names, sizes and dates of a table's files. No row is read."""
-        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
-        return reader.load(self.path(name)).agg(digest).first()[0]
+        return text_files.fingerprint(self._spark, self.path(name))
 
     @cached_property
     def lines(self) -> DataFrame:

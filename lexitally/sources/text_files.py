@@ -1,21 +1,34 @@
-"""Raw text files as lines, in a batch or as a stream.
+"""Raw text files as lines.
 
 The path may be a file, a folder with any subfolders, or a glob, on any Hadoop file system. LF, CR
 and CRLF end a line, a leading byte-order mark is dropped, and compressed files are unpacked by
-their extension. Names that start with ``_`` or a dot are skipped. Any other file that cannot be
-read fails the job, whatever the session's defaults are.
+their extension. Files whose own names start with ``_`` or a dot are skipped, whatever their folders
+are called. Any other file that cannot be read fails the job, whatever the session's defaults are.
 """
 
+import hashlib
 import re
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from posixpath import basename
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.functions.paths import is_hidden, unescaped
+from lexitally.functions.paths import HIDDEN_PREFIXES, is_hidden, unescaped
 from lexitally.session import default_settings
-from lexitally.sources.options import READ_OPTIONS, listing_settings, stream_options
+from lexitally.sources.options import READ_OPTIONS, WITHOUT_CHECKSUM_FILES, listing_settings
 from lexitally.storage import filesystem
 
+# Spark's file sources refuse names with this ending, even when they are asked for one by one.
+_REFUSED_ENDING = "._COPYING_"
+_LINE_RECORDS = (
+    "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
+    "org.apache.hadoop.io.LongWritable",
+    "org.apache.hadoop.io.Text",
+)
+
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """The ``text`` of every line under a path."""
@@ -24,26 +37,80 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     """Every line under a path: ``path`` below the input folder, base name as ``doc``, ``text``."""
+    scan = _scan(spark, [path])
+    lines = _tag_lines(scan)
+    if overlooked := list(_overlooked_files(spark, path, _listed_files(scan))):
+        lines = lines.union(read_files(spark, overlooked))
+    return lines.withColumn("path", F.substr("path", F.lit(len(_input_folder(spark, path)) + 1)))
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """The full paths of the files that :func:`read_corpus` reads."""
+    listed = _listed_files(_scan(spark, [path]))
+    visible = [file for file in listed if not basename(file).startswith(HIDDEN_PREFIXES)]
+    return visible + list(_overlooked_files(spark, path, listed))
+
+
+def read_files(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """The lines of the files at these full paths, as ``path``, ``doc`` and ``text``."""
+    refused = [file for file in files if file.endswith(_REFUSED_ENDING)]
+    others = [_literally(file) for file in files if not file.endswith(_REFUSED_ENDING)]
+    parts = (_read_through_hadoop(spark, file) for file in refused)
+    return reduce(DataFrame.union, parts, _tag_lines(_scan(spark, others)))
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and dates of the files under a path. No content is read."""
+    files = _scan(spark, [path], "binaryFile")
+    facts = [files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]]
+    for file in sorted(_overlooked_files(spark, path, _listed_files(files))):
+        facts += file, filesystem.size_and_date(spark, file)
+    return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
+
+
+def _scan(spark: SparkSession, paths: list[str], file_format: str = "text") -> DataFrame:
     with default_settings(spark, listing_settings(spark)):
-        return _tag_lines(spark.read.options(**READ_OPTIONS).text(path), path)
+        return spark.read.load(paths, file_format, **READ_OPTIONS, **WITHOUT_CHECKSUM_FILES)
+
 
+def _listed_files(scan: DataFrame) -> set[str]:
+    return {unquote(uri).replace(":///", ":/", 1) for uri in scan.inputFiles()}
 
-def watch_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """Like :func:`read_corpus`, as a stream that reads each file once, however old it is."""
-    reader = spark.readStream.options(**READ_OPTIONS, **stream_options(spark))
-    return _tag_lines(reader.text(path), path)
 
+def _overlooked_files(spark: SparkSession, path: str, listed: set[str]) -> Iterator[str]:
+    """The files that Spark's listing leaves out for their ending or for a folder's name."""
+    unexplored = filesystem.matching_paths(spark, path)
+    while unexplored:
+        if (entry := unexplored.pop()) in listed:
+            continue
+        if not filesystem.is_file(spark, entry):
+            unexplored += filesystem.child_paths(spark, entry)
+        elif not basename(entry).startswith(HIDDEN_PREFIXES):
+            yield entry
 
-def _tag_lines(scan: DataFrame, path: str) -> DataFrame:
+
+def _tag_lines(scan: DataFrame) -> DataFrame:
     name, file = F.col("_metadata.file_name"), F.col("_metadata.file_path")
-    folder = _input_folder(scan.sparkSession, path)
     return scan.where(~is_hidden(name)).select(
-        F.substr(unescaped(file), F.lit(len(folder) + 1)).alias("path"),
+        unescaped(file).alias("path"),
         unescaped(name).alias("doc"),
         F.make_valid_utf8("value").alias("text"),
     )
 
 
+def _read_through_hadoop(spark: SparkSession, file: str) -> DataFrame:
+    # The setting is a list of globs, which has escapes of its own.
+    listed = re.sub(r"[,\\]", r"\\\g<0>", _literally(file))
+    settings = {"mapreduce.input.fileinputformat.inputdir": listed}
+    records = spark.sparkContext.newAPIHadoopRDD(*_LINE_RECORDS, conf=settings)
+    lines = spark.createDataFrame(records, "offset long, text string")
+    return lines.select(F.lit(file).alias("path"), F.lit(basename(file)).alias("doc"), "text")
+
+
+def _literally(path: str) -> str:
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def _input_folder(spark: SparkSession, path: str) -> str:
     """The deepest folder that holds everything the path can match, ending in a slash."""
     absolute = filesystem.qualified(spark, path)

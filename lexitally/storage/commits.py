@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lexitally.storage import filesystem
 
 _FOLDER_NAME = re.compile(r"(?P<number>\d{8})_(?P<label>.+)_[0-9a-f]{12}")
+# Splits a path inside a commit into the log's root, the commit's folder and the rest.
+PATH_IN_COMMIT = r"(?s)\A(.*)/(\d{8}_[^/]+_[0-9a-f]{12})(/.*|)\z"
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,8 @@
 """The few file-system calls that Spark's readers and writers lack, for any Hadoop URI."""
 
+from contextlib import closing
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -37,6 +40,40 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def child_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The full paths directly inside a folder."""
+    system, location = _resolve(spark, folder)
+    return _paths_of(spark, system.listStatus(location))
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that a glob matches. A plain path matches just itself."""
+    if not set(pattern) & set("*?[{\\"):
+        return [qualified(spark, pattern)]
+    system, location = _resolve(spark, pattern)
+    return _paths_of(spark, system.globStatus(location))
+
+
+def size_and_date(spark: SparkSession, file: str) -> tuple[int, int]:
+    """A file's bytes and the time of its last change."""
+    system, location = _resolve(spark, file)
+    status = system.getFileStatus(location)
+    return status.getLen(), status.getModificationTime()
+
+
+def total_size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def first_bytes(spark: SparkSession, file: str, count: int) -> bytes:
+    """The beginning of a file."""
+    system, location = _resolve(spark, file)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _resolve(spark, folder)
@@ -54,6 +91,15 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def _paths_of(spark: SparkSession, statuses) -> list[str]:
+    """All paths cross from the JVM as one string, not in several calls for each."""
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    count, java = len(paths), partial(getattr, spark._jvm)
+    objects = spark.sparkContext._gateway.new_array(java("java.lang.Object"), count)
+    java("java.lang.System").arraycopy(paths, 0, objects, 0, count)
+    return java("java.lang.String").format("%s\0" * count, objects).split("\0")[:-1]
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

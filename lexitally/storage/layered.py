@@ -5,67 +5,102 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexitally.functions.literals import is_among
 from lexitally.operators.joins import broadcast_if_small
 from lexitally.storage import filesystem
 from lexitally.storage.commits import Commit, CommitLog
 
 MAX_LAYERS = 16
+# The changes are folded into a new snapshot once they have grown to this share of the last.
+SNAPSHOT_SHARE = 0.5
+# A lookup of more distinct keys than this would touch most pages anyway.
+MAX_PRUNING_KEYS = 1000
+
+_HASH = "_hash"
 
 
 @dataclass(frozen=True)
 class LayeredTable(ABC):
     """A table to which every commit of a :class:`CommitLog` adds one layer of changes.
 
-    Readers merge the layers by ``key``. Once more than ``MAX_LAYERS`` have piled up, a commit also
-    writes the merged table as a snapshot, from which later reads start.
+    Readers merge the layers by ``key``. The files of a layer are sorted by a hash of the columns
+    ``found_by``, by default the key, so Parquet's statistics let a lookup skip other rows' pages.
+    Once more than ``MAX_LAYERS`` have piled up, a commit also merges the changes into one layer or,
+    if they have grown large, into a snapshot of the whole table from which later reads start.
     """
 
     log: CommitLog
     name: str
     schema: str
     key: Sequence[str]
+    found_by: Sequence[str] = ()
 
     def write(self, draft: Commit, changes: DataFrame) -> DataFrame:
         """Write the layer of an open commit, and return it as written."""
-        changes.write.parquet(f"{draft.path}/{self.name}/changes")
-        layers = self._layers(draft)
-        if len(layers) > MAX_LAYERS:
-            self.read(draft).write.parquet(f"{draft.path}/{self.name}/snapshot")
-        return layers[-1]
+        self._write_layer(changes, draft, "changes")
+        base, *later = paths = self._paths(draft)
+        if len(paths) > MAX_LAYERS:
+            base_size, *sizes = (filesystem.total_size(self.log.spark, path) for path in paths)
+            if sum(sizes) < SNAPSHOT_SHARE * base_size:
+                self._write_layer(self._merge(self._stack(later)), draft, "merged")
+            else:
+                self._write_layer(self._overlay(base, later), draft, "snapshot")
+        return self._stack(paths[-1:]).drop("_layer")
 
     def read(self, draft: Commit | None = None) -> DataFrame:
         """The current rows, including what was written to ``draft`` if one is given."""
-        base, *later = self._layers(draft)
-        return self._overlay(base, later) if later else base
+        paths = self._paths(draft)
+        if len(paths) > 1:
+            return self._overlay(paths[0], paths[1:])
+        return self._stack(paths).drop("_layer")
 
     def lookup(self, keys: DataFrame, draft: Commit | None = None) -> DataFrame:
-        """The current rows that match a table of some or all key columns.
+        """The current rows that match a table of the columns ``found_by``.
 
         Unless the keys are too many to broadcast, no other row is shuffled.
         """
-        stacked = _stack(self._layers(draft))
+        hashes = [row[0] for row in keys.select(self._hash).distinct().take(MAX_PRUNING_KEYS + 1)]
+        wanted = is_among(_HASH, hashes) if len(hashes) <= MAX_PRUNING_KEYS else None
+        stacked = self._stack(self._paths(draft), wanted)
         return self._merge(stacked.join(broadcast_if_small(keys), keys.columns, "left_semi"))
 
     @abstractmethod
     def _merge(self, stacked: DataFrame) -> DataFrame:
         """The current rows, from the rows of all layers with their ``_layer`` number."""
 
-    def _overlay(self, base: DataFrame, later: list[DataFrame]) -> DataFrame:
-        return self._merge(_stack([base, *later]))
+    def _overlay(self, base: str, later: list[str]) -> DataFrame:
+        return self._merge(self._stack([base, *later]))
+
+    @property
+    def _hash(self) -> Column:
+        return F.hash(*self.found_by or self.key)
+
+    def _write_layer(self, rows: DataFrame, draft: Commit, kind: str) -> None:
+        clustered = rows.withColumn(_HASH, self._hash).sortWithinPartitions(_HASH)
+        clustered.write.parquet(f"{draft.path}/{self.name}/{kind}")
 
-    def _layers(self, draft: Commit | None) -> list[DataFrame]:
-        """The last snapshot and all changes since, oldest first."""
-        layers = []
+    def _paths(self, draft: Commit | None) -> list[str]:
+        """The last snapshot, or else the first layer, and all changes since, oldest first."""
+        paths, merged = [], False
         for commit in reversed(self.log.commits + ([draft] if draft else [])):
-            whole = filesystem.exists(self.log.spark, f"{commit.path}/{self.name}/snapshot")
-            part = "snapshot" if whole else "changes"
-            layers.append(self.log.read([commit], f"{self.name}/{part}", self.schema))
-            if whole:
-                break
-        return layers[::-1] or [self.log.read([], self.name, self.schema)]
+            folder = f"{commit.path}/{self.name}"
+            kinds = filesystem.child_names(self.log.spark, folder)
+            if "snapshot" in kinds:
+                return [f"{folder}/snapshot", *paths]
+            if not merged or commit.number == 0:
+                merged = "merged" in kinds
+                paths.insert(0, f"{folder}/{'merged' if merged else 'changes'}")
+        return paths
+
+    def _stack(self, paths: list[str], wanted: Column | None = None) -> DataFrame:
+        reader = self.log.spark.read.schema(f"{self.schema}, {_HASH} int")
+        layers = [reader.parquet(path) for path in paths] or [reader.parquet()]
+        tagged = (layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
+        stacked = reduce(DataFrame.unionByName, tagged)
+        return (stacked if wanted is None else stacked.where(wanted)).drop(_HASH)
 
 
 class UpsertTable(LayeredTable):
@@ -75,11 +110,11 @@ class UpsertTable(LayeredTable):
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_layer")))
         return stacked.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "_layer")
 
-    def _overlay(self, base: DataFrame, later: list[DataFrame]) -> DataFrame:
+    def _overlay(self, base: str, later: list[str]) -> DataFrame:
         # While the changes are few, this leaves the far larger base where it is.
-        changes = _stack(later)
-        untouched = base.join(changes, list(self.key), "left_anti")
-        return untouched.unionByName(self._merge(changes)).select(base.columns)
+        rows, changes = self._stack([base]).drop("_layer"), self._stack(later)
+        untouched = rows.join(changes, list(self.key), "left_anti")
+        return untouched.unionByName(self._merge(changes)).select(rows.columns)
 
 
 class CountTable(LayeredTable):
@@ -87,8 +122,3 @@ class CountTable(LayeredTable):
 
     def _merge(self, stacked: DataFrame) -> DataFrame:
         return stacked.groupBy(*self.key).agg(F.sum("cnt").alias("cnt"))
-
-
-def _stack(layers: list[DataFrame]) -> DataFrame:
-    tagged = (layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
-    return reduce(DataFrame.unionByName, tagged)

@@ -5,12 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexitally.functions.literals import is_among
+from lexitally.functions.literals import array_literal, is_among
 from lexitally.functions.timestamps import micros, micros_between, period_number, period_start
 from lexitally.operators import counting
 from lexitally.operators.ordering import top_per_group
 from lexitally.storage.commits import Commit
 from lexitally.storage.layered import CountTable, UpsertTable
+from lexitally.storage.scratch import checkpoint
 from lexitally.streaming.job import StreamJob
 from lexitally.vocabulary import Vocabulary
 
@@ -28,10 +29,11 @@ _SLOTS = "slot bigint, word string, cnt bigint"
 _RANKINGS = (
     "window_start timestamp, rank int, word string, cnt bigint, previous_cnt bigint, lift double"
 )
-_SPELLS = (
-    "doc string, spell bigint, first_at timestamp, last_at timestamp, matches bigint, word string"
+_DAY = timedelta(days=1)
+_RUNS = (
+    "doc string, day bigint, first_at timestamp, last_at timestamp, matches bigint,"
+    " words array<string>"
 )
-_BURSTS = "doc string, first_at timestamp, last_at timestamp, matches bigint, words bigint"
 
 
 class TrendingWords(StreamJob):
@@ -43,7 +45,7 @@ class TrendingWords(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._slots = CountTable(self.log, "slots", _SLOTS, ["slot", "word"])
+        self._slots = CountTable(self.log, "slots", _SLOTS, ["slot", "word"], found_by=["slot"])
         self._rankings = UpsertTable(self.log, "rankings", _RANKINGS, ["window_start"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -55,7 +57,8 @@ class TrendingWords(StreamJob):
         touched = [row.slot for row in added.select("slot").distinct().collect()]
         stale = {slot + step for slot in touched for step in _WINDOW_STARTS}
         needed = {first - step for first in stale for step in _WINDOW_STARTS}
-        counts = self._slots.read(draft).where(is_among("slot", needed))
+        slots = F.explode(array_literal(needed, "bigint")).alias("slot")
+        counts = self._slots.lookup(self.log.spark.range(1).select(slots), draft)
         # Partitioned by word, the counts need no second shuffle once copied to all their windows.
         starts = F.array(*(F.col("slot") + step for step in _WINDOW_STARTS))
         windowed = counts.repartition("word").withColumn("first_slot", F.explode(starts))
@@ -68,35 +71,46 @@ class TrendingWords(StreamJob):
 class WatchWordBursts(StreamJob):
     """Alerts on runs of watched words in one document with no gap of over half an hour.
 
-    Matches are first summed per half hour on the clock. No gap inside such a spell can end a burst,
-    so bursts are runs of spells, and even the busiest document has just 48 spells a day to chain.
-    Spark's session windows would need a watermark, and could then not take late lines.
+    A batch's matches are first summed per half hour on the clock, since no gap inside such a spell
+    can end a burst. All runs of spells are stored, also those still too short for an alert, under
+    every day on which a match could extend them. So a batch chains its spells only with the runs of
+    the same document and day, never with the document's whole history. Spark's session windows
+    would need a watermark, and could then not take late lines.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, root: str, watched: Vocabulary):
         super().__init__(spark, root)
         self._watched = watched
-        self._spells = UpsertTable(self.log, "spells", _SPELLS, ["doc", "spell", "word"])
-        self._bursts = UpsertTable(self.log, "bursts", _BURSTS, ["doc"])
+        found_by = ["doc", "day"]
+        self._runs = UpsertTable(self.log, "runs", _RUNS, [*found_by, "first_at"], found_by)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        dated = stream.where(F.col("written_at").isNotNull())
-        matches = self._watched.keep(counting.tokenize(dated, ["doc", "written_at"]))
+    def apply(self, batch: DataFrame, draft: Commit) -> None:
+        dated = batch.where(F.col("written_at").isNotNull())
+        tokens = counting.tokenize(dated, ["doc", "written_at"])
         spell = period_number("written_at", BURST_GAP).alias("spell")
-        return matches.groupBy("doc", spell, "word").agg(
+        spells = tokens.groupBy("doc", spell, "word").agg(
             F.min("written_at").alias("first_at"),
             F.max("written_at").alias("last_at"),
             F.count("*").alias("matches"),
+            F.array("word").alias("words"),
         )
-
-    def apply(self, batch: DataFrame, draft: Commit) -> None:
-        touched = self._spells.write(draft, batch).select("doc").distinct()
-        self._bursts.write(draft, _chain_spells(self._spells.lookup(touched, draft)))
+        spells = checkpoint(self._watched.keep(spells).drop("spell", "word"))
+        days = spells.select("doc", period_number("first_at", _DAY).alias("day")).distinct()
+        stored = self._runs.lookup(days).where(F.col("matches") > 0)
+        nearby = checkpoint(stored.drop("day").dropDuplicates(["doc", "first_at"]))
+
+        # A run that has been absorbed into an earlier one is overwritten by one without matches.
+        absorbed = nearby.withColumn("matches", F.lit(0))
+        both = _chain(spells.unionByName(nearby)).unionByName(absorbed)
+        runs = top_per_group(both, ["doc", "first_at"], [F.desc("matches")], 1).drop("rank")
+        reach = (F.col("first_at") - BURST_GAP, F.col("last_at") + BURST_GAP)
+        day = F.explode(F.sequence(*(period_number(instant, _DAY) for instant in reach)))
+        self._runs.write(draft, runs.withColumn("day", day))
 
     def result(self) -> DataFrame:
-        return self._bursts.read()
+        once = F.col("day") == period_number("first_at", _DAY)
+        bursts = self._runs.read().where(once & (F.col("matches") >= MIN_BURST_MATCHES))
+        return bursts.withColumn("words", F.size("words").cast("bigint")).drop("day")
 
 
 def _rank_by_lift(windowed: DataFrame) -> DataFrame:
@@ -112,19 +126,20 @@ def _rank_by_lift(windowed: DataFrame) -> DataFrame:
     return leaders.withColumn("window_start", window_start).drop("first_slot")
 
 
-def _chain_spells(spells: DataFrame) -> DataFrame:
-    in_time = Window.partitionBy("doc").orderBy("first_at", "word")
+def _chain(runs: DataFrame) -> DataFrame:
+    """Join each document's spells and runs wherever they lie within the gap of one another."""
+    in_time = Window.partitionBy("doc").orderBy("first_at", "last_at")
     quiet_since = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    opens_burst = micros_between(quiet_since, "first_at") > micros(BURST_GAP)
-    bursts = (
-        spells.withColumn("opens_burst", opens_burst)
-        .withColumn("burst", F.count_if("opens_burst").over(in_time))
-        .groupBy("doc", "burst")
+    opens_run = micros_between(quiet_since, "first_at") > micros(BURST_GAP)
+    return (
+        runs.withColumn("opens_run", opens_run)
+        .withColumn("run", F.count_if("opens_run").over(in_time))
+        .groupBy("doc", "run")
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
             F.sum("matches").alias("matches"),
-            F.count_distinct("word").alias("words"),
+            F.array_distinct(F.flatten(F.collect_set("words"))).alias("words"),
         )
+        .drop("run")
     )
-    return bursts.where(F.col("matches") >= MIN_BURST_MATCHES).drop("burst")

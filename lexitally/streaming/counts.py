@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from lexitally.functions.text import tokens
 from lexitally.functions.timestamps import arrived_late, period_number, period_start
 from lexitally.operators import counting
 from lexitally.storage.commits import Commit
@@ -23,7 +24,8 @@ _HOURLY = "hour_start timestamp, word string, cnt bigint, late_cnt bigint"
 class ReplaySafeCounts(StreamJob):
     """Counts each distinct line once, however often and however far apart it is delivered.
 
-    Spark's state remembers a 32-byte digest of every line rather than its text.
+    Where it is read, a line is reduced to its hits and a 32-byte digest, which is all that Spark's
+    state remembers.
     """
 
     def __init__(self, spark: SparkSession, root: str, vocabulary: Vocabulary):
@@ -34,7 +36,8 @@ class ReplaySafeCounts(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         identity = F.concat_ws(":", "file_id", "byte_offset", F.octet_length("doc"), "doc", "text")
         digest = F.unhex(F.sha2(identity, 256)).alias("digest")
-        lines = stream.where(F.col("text") != "").select("doc", "text", digest)
+        hits = F.array_join(self._vocabulary.thin(tokens("text")), " ").alias("text")
+        lines = stream.where(F.col("text") != "").select("doc", hits, digest)
         return lines.mapInArrow(_drop_nearby_copies, lines.schema).dropDuplicates(["digest"])
 
     def apply(self, batch: DataFrame, draft: Commit) -> None:

@@ -1,12 +1,15 @@
 """What all streaming jobs share: one commit per micro-batch, applied exactly once."""
 
+import math
+import time
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from lexitally.session import default_settings
+from lexitally.session import default_settings, parallel_tasks
 from lexitally.sources.options import listing_settings
 from lexitally.storage.commits import Commit, CommitLog
 
@@ -51,24 +54,31 @@ class StreamJob(ABC):
         checkpoint = f"{self.root}/checkpoints/results"
         return [writer.foreachBatch(self._commit).option("checkpointLocation", checkpoint)]
 
-    def run(self, stream: DataFrame, every: str | None = None) -> None:
+    def run(
+        self, stream: DataFrame, every: str | None = None, poll: Callable[[], None] = lambda: None
+    ) -> None:
         """Process what has arrived since the last run and return.
 
         Args:
             every: Keep going instead, at an interval such as ``"1 minute"``.
+            poll: Brings the stream's source up to date. It is called first, and once per interval.
         """
         spark = stream.sparkSession
         trigger = {"processingTime": every} if every else {"availableNow": True}
         # State cannot be repartitioned later, and Spark's fixed 200 suit hardly any cluster.
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        partitions = {"spark.sql.shuffle.partitions": str(parallel_tasks(spark))}
         settings = _STATE_DEFAULTS | partitions | listing_settings(spark)
         with default_settings(spark, settings), ExitStack() as running:
-            queries = []
+            poll()
+            queries, polled, interval = [], time.monotonic(), _seconds(spark, every)
             for writer in self.writers(stream):
                 queries.append(writer.trigger(**trigger).start())
                 running.callback(queries[-1].stop)
             while queries:
                 queries = [query for query in queries if not query.awaitTermination(1)]
+                if queries and time.monotonic() - polled >= interval:
+                    polled = time.monotonic()
+                    poll()
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         finished = self.log.last.number if self.log.last else -1
@@ -80,3 +90,10 @@ class StreamJob(ABC):
             batch.write.format("noop").mode("append").save()
         else:
             raise RuntimeError(f"The checkpoints and commits under {self.root} are out of step")
+
+
+def _seconds(spark: SparkSession, interval: str | None) -> float:
+    if interval is None:
+        return math.inf
+    later = "timestamp_seconds(0) + cast(:interval AS interval)"
+    return spark.sql(f"SELECT double({later})", {"interval": interval}).first()[0]

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.operators.batches import in_batches
+from lexitally.session import parallel_tasks
 from lexitally.sources.file_archive import unpack_files
 from lexitally.sources.options import ANY_FILE_AGE
 from lexitally.sources.tables import Tables, schema_of
-from lexitally.sources.text_files import watch_corpus
 from lexitally.storage.commits import CommitLog
 from lexitally.streaming.job import StreamJob
+from lexitally.streaming.reports import LiveBagOfWords
 
 MIN_BATCHES = 3
 MAX_BATCH_FILES_PER_CORE = 4
@@ -30,7 +31,7 @@ def replay_table(job: StreamJob, tables: Tables, name: str) -> DataFrame:
     """
     table, folder = tables.read(name), tables.path(name)
     spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores = parallel_tasks(spark)
     files = len(table.inputFiles())
     if files < MIN_BATCHES:
         split = table.repartitionByRange(MIN_BATCHES * cores, _ARRIVAL_ORDER[name])
@@ -43,12 +44,12 @@ def replay_table(job: StreamJob, tables: Tables, name: str) -> DataFrame:
     return job.result()
 
 
-def replay_files(job: StreamJob, files: DataFrame) -> DataFrame:
+def replay_files(job: LiveBagOfWords, files: DataFrame) -> DataFrame:
     """Drop the rows of a file table into a watched folder, oldest first; give the job's result.
 
     The job is started anew after each delivery, as it is when a scheduler runs it now and then.
     """
     inbox = f"{job.root}/inbox"
     for _, some in in_batches(files, F.unix_micros("modified_at"), MIN_BATCHES):
-        job.run(watch_corpus(files.sparkSession, unpack_files(some, inbox)))
+        job.watch(unpack_files(some, inbox))
     return job.result()

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from lexitally.functions.terms import TERMS_TYPE
 from lexitally.incremental.document_counts import DocumentCounts
 from lexitally.operators import counting, reports
+from lexitally.operators.joins import broadcast_if_small
 from lexitally.operators.ordering import top_per_group
 from lexitally.sources.report_files import write_report
 from lexitally.storage.commits import Commit
 from lexitally.storage.layered import CountTable, UpsertTable
 from lexitally.storage.scratch import checkpoint
+from lexitally.streaming.arrivals import FileArrivals, lines_of
 from lexitally.streaming.job import StreamJob
 from lexitally.vocabulary import Vocabulary
 
@@ -19,7 +21,7 @@ _MAXIMA = "word string, max_cnt bigint, doc string, total bigint, docs bigint"
 
 
 class LiveBagOfWords(StreamJob):
-    """Counts a stream of lines, and publishes the whole ordered report after every batch."""
+    """Counts raw files as they arrive, and publishes the whole ordered report after every batch."""
 
     def __init__(self, spark: SparkSession, root: str, vocabulary: Vocabulary):
         super().__init__(spark, root)
@@ -31,8 +33,13 @@ class LiveBagOfWords(StreamJob):
         """The newest report. It shares a commit with the counts, so it is never seen half done."""
         return f"{self.log.last.path}/report" if self.log.last else None
 
+    def watch(self, path: str, every: str | None = None) -> None:
+        """Count the new files under a path and return, or keep looking for more at an interval."""
+        arrivals = FileArrivals(self.log.spark, path, f"{self.root}/arrivals")
+        self.run(arrivals.stream(), every, arrivals.poll)
+
     def apply(self, batch: DataFrame, draft: Commit) -> None:
-        self._counts.write(draft, counting.count_hits(batch, self._vocabulary))
+        self._counts.write(draft, counting.count_hits(lines_of(batch), self._vocabulary))
         write_report(reports.bag_of_words(self._counts.read(draft)), f"{draft.path}/report")
 
     def result(self) -> DataFrame:
@@ -73,8 +80,8 @@ class LiveWordDistribution(StreamJob):
 class LiveMaxima(StreamJob):
     """Keeps each word's maximum and sum while a stream of edits replaces and deletes documents.
 
-    The figures normally follow from the old ones and the changed documents. Only when a document
-    that holds a maximum changes, so that any other may be next, are all stored counts read again.
+    The figures normally follow from the old ones and the changed documents. Only for a word whose
+    maximum falls, so that any other document may be next, are the stored counts searched.
     """
 
     def __init__(self, spark: SparkSession, root: str, vocabulary: Vocabulary):
@@ -84,15 +91,23 @@ class LiveMaxima(StreamJob):
     def apply(self, batch: DataFrame, draft: Commit) -> None:
         changed = self._documents.merge(draft, batch)
         figures = self.result()
-        if changed.join(figures, "doc", "left_semi").isEmpty():
-            gone = self._documents.counts_of(changed).select(
-                "word", (-F.col("cnt")).alias("total"), F.lit(-1).alias("docs")
-            )
-            come = _as_figures(changed.select("doc", F.inline("terms")))
-            parts = figures.unionByName(come).unionByName(gone, allowMissingColumns=True)
-        else:
-            parts = _as_figures(self._documents.counts(draft))
-        _combine_figures(parts).write.parquet(f"{draft.path}/maxima")
+        gone = self._documents.counts_of(changed).select(
+            "word", (-F.col("cnt")).alias("total"), F.lit(-1).alias("docs")
+        )
+        come = _as_figures(changed.select("doc", F.inline("terms")))
+        parts = figures.unionByName(come).unionByName(gone, allowMissingColumns=True)
+        sums = parts.groupBy("word").agg(F.sum("total").alias("total"), F.sum("docs").alias("docs"))
+
+        holders = checkpoint(_holders(figures.join(changed, "doc", "left_anti").unionByName(come)))
+        # The same count under a later name is a fall too: an unchanged document may lie between.
+        claim = F.struct(-F.col("max_cnt"), "doc")
+        compared = holders.join(figures.select("word", claim.alias("old")), "word")
+        held = compared.where(claim <= F.col("old"))
+        fallen = checkpoint(figures.select("word").join(held, "word", "left_anti"))
+        if not fallen.isEmpty():
+            rivals = self._documents.counts(draft).join(broadcast_if_small(fallen), "word")
+            holders = _holders(_as_figures(rivals).select(holders.columns).union(holders))
+        holders.join(sums, "word").write.parquet(f"{draft.path}/maxima")
 
     def result(self) -> DataFrame:
         return self.log.read_last("maxima", _MAXIMA)
@@ -107,7 +122,6 @@ def _as_figures(counts: DataFrame) -> DataFrame:
     return counts.selectExpr("word", "cnt AS max_cnt", "doc", "cnt AS total", "1 AS docs")
 
 
-def _combine_figures(parts: DataFrame) -> DataFrame:
-    holders = top_per_group(parts, ["word"], [F.desc("max_cnt"), "doc"], 1)
-    sums = parts.groupBy("word").agg(F.sum("total").alias("total"), F.sum("docs").alias("docs"))
-    return holders.select("word", "max_cnt", "doc").join(sums, "word")
+def _holders(figures: DataFrame) -> DataFrame:
+    leaders = top_per_group(figures, ["word"], [F.desc("max_cnt"), "doc"], 1)
+    return leaders.select("word", "max_cnt", "doc")

@@ -175,5 +175,11 @@ def _awkward_files():
         "p/_upload.txt.gz": packed[:-10],
         "p/_k=v.txt.gz": b"the",
         "p/.hidden": b"the",
+        "_drafts/b.txt": b"the be",
+        "_drafts/.c.txt": b"the",
+        "p/.old/c [1].txt": b"of",
+        "p/d._COPYING_": b"\xef\xbb\xbfand \xff\r\nto",
+        "p/e,f {1}._COPYING_": b"to",
+        "p/log 12:30.txt": b"at",
     }
     return [(path, content, at(-9000 * n)) for n, (path, content) in enumerate(files.items())]

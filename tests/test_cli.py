@@ -158,6 +158,13 @@ def test_both_reports_come_from_one_command(tmp_path, capsys):
     assert report_lines(folders["distribution"]) == ["a.txt the,2 of,1", "Total the,2 of,1"]
 
 
+def test_both_reports_refuse_an_output_made_from_other_files(tmp_path):
+    source = write_files(tmp_path / "in", {"a.txt": "the"})
+    assert [run("both-reports", source, tmp_path / "out") for _ in range(2)] == [0, 0]
+    write_files(source, {"_late/b.txt": "of"})
+    assert run("both-reports", source, tmp_path / "out") == 1
+
+
 def test_reports_of_separate_runs_merge(spark, tmp_path):
     for name, text in {"monday": "the of", "tuesday": "the the"}.items():
         source = write_files(tmp_path / name, {"a.txt": text})

@@ -10,12 +10,13 @@ from lexitally.incremental.report_merge import merge_report_files
 from lexitally.operators.file_audit import audit_files
 from lexitally.plans.catalog import JOBS
 from lexitally.sources.file_archive import unpack_files
-from lexitally.sources.report_files import current_report, read_reports
+from lexitally.sources.report_files import MAX_PARTS, current_report, read_reports, write_report
 from lexitally.sources.text_files import read_corpus
 from lexitally.vocabulary import COMMON_WORDS
 from tests import brute_force, inputs
 from tests.comparing import report_lines, rows_of, snapshot_of
 from tests.promises import audit_of
+from tests.stopping import stopping_at_commit
 
 
 @pytest.mark.parametrize(
@@ -114,17 +115,15 @@ def test_merging_sets_bad_lines_aside_and_checks_closing_lines(spark, tmp_path,
         "bare/part-0": "Total\n",
         "edited/part-0": "a, b the,5\nTotal the,4\n",
         "cut/part-0": "Total of,1\nz of,1\n",
-        "noisy/part-0": f"junk\nx the,0\nx the,{'9' * 20}\nx a,1 a,2\nTotal\n",
+        "noisy/part-0": f"junk\nx the,0\nx the,{'9' * 20}\nx a,1 a,2\na, b the,1\nTotal the,1\n",
     }
     folder = inputs.write_files(tmp_path / "in", files)
     merged = merge_report_files(spark, folder, f"{tmp_path}/out")
 
     assert rows_of(merged) == [
-        ("Total", "of", 1, 1),
         ("Total", "the", 1, 1),
         ("a, b", "of", 2, 1),
-        ("a, b", "the", 7, 2),
-        ("z", "of", 1, 1),
+        ("a, b", "the", 3, 2),
     ]
     malformed = rows_of(spark.read.parquet(f"{tmp_path}/out/malformed_lines"), "line_no", "problem")
     assert malformed == [(1, "no_counts"), (2, "bad_count"), (3, "bad_count"), (4, "repeated_word")]
@@ -137,3 +136,49 @@ def test_merging_sets_bad_lines_aside_and_checks_closing_lines(spark, tmp_path,
         "cut": "no_closing_line",
     }
     assert "2 reports do not match" in caplog.text
+
+
+def test_merging_counts_only_the_newest_finished_report_of_each_folder(spark, tmp_path):
+    def tables(name, *texts):
+        rows = [inputs.line("\ufeffa", text, folder=folder) for folder, text in zip("pq", texts)]
+        return inputs.write_tables(tmp_path / name, corpus_lines=rows)
+
+    write, root = JOBS["folder_reports"], f"{tmp_path}/reports"
+    write(spark, tables("first", "the", "the the"), root)
+    write(spark, tables("redone", "the of", "never read"), root, folder="p")
+    unfinished = "00000002_reports_0123456789ab/folder=q/part-0"
+    inputs.write_files(root, {unfinished: "a and,1\nTotal and,1\n"})
+    merged = merge_report_files(spark, root, f"{tmp_path}/out")
+    assert rows_of(merged) == [("\ufeffa", "of", 1, 1), ("\ufeffa", "the", 3, 2)]
+
+
+def test_a_merge_that_is_stopped_and_run_again_counts_nothing_twice(spark, tmp_path):
+    tables = inputs.write_tables(tmp_path / "in", corpus_lines=[inputs.line("a", "the the")])
+    job, root = JOBS["merge_distribution_reports"], f"{tmp_path}/out"
+    with stopping_at_commit(1, marked=True):
+        job(spark, tables, root)
+    assert rows_of(job(spark, tables, root)) == [("a", "the", 2, 1)]
+
+
+def test_the_files_that_the_audit_counts_are_those_in_the_report(spark, awkward_tables):
+    counted = JOBS["input_file_audit"](spark, awkward_tables).where("status = 'counted'").collect()
+    reported = JOBS["stream_bag_of_words_files"](spark, awkward_tables).collect()
+    assert {row.path.rsplit("/", 1)[1] for row in counted} == {row.doc for row in reported}
+    assert {"b.txt", "c [1].txt", "d._COPYING_", "log 12:30.txt"} < {row.doc for row in reported}
+
+
+@pytest.mark.parametrize("parts", [0, MAX_PARTS + 1])
+def test_an_impossible_number_of_parts_is_refused(spark, tmp_path, parts):
+    with pytest.raises(ValueError, match="parts"):
+        write_report(spark.range(1), f"{tmp_path}/report", parts)
+
+
+def test_the_reports_before_and_after_edits_are_written(spark, tmp_path):
+    tables = inputs.write_tables(
+        tmp_path / "in",
+        corpus_lines=[inputs.line("a", "the the"), inputs.line("b", "of")],
+        doc_changes=[(1, "a", "put", "and", inputs.START)],
+    )
+    assert len(JOBS["report_diff"](spark, tables, f"{tmp_path}/out").collect()) == 2
+    assert report_lines(tmp_path / "out/old") == ["a the,2", "b of,1", "Total the,2 of,1"]
+    assert report_lines(tmp_path / "out/new") == ["a and,1", "b of,1", "Total and,1 of,1"]

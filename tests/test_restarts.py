@@ -12,6 +12,7 @@ from lexitally.plans.catalog import JOBS
 from lexitally.sources.tables import Tables
 from lexitally.storage.commits import CommitLog
 from lexitally.storage.layered import CountTable, UpsertTable
+from lexitally.vocabulary import Vocabulary
 from tests import inputs
 from tests.comparing import assert_same_table, report_lines, rows_of, run_sql, snapshot_of
 from tests.definitions import SQL, assert_job_result
@@ -88,11 +89,11 @@ def test_a_stopped_job_resumes_and_a_finished_one_writes_nothing(
 
 def test_a_half_written_report_is_redone_from_the_stored_counts(spark, vocabulary, tmp_path):
     lines = spark.createDataFrame([("a", "the")], "doc string, text string")
-    first = deliver_reports(lines, vocabulary, str(tmp_path), ["vectors"])
+    first = deliver_reports(lines, "same input", vocabulary, str(tmp_path), ["vectors"])
     inputs.write_files(tmp_path, {"distribution/00000000_distribution_0123456789ab/part-0": "a t"})
 
     unreadable = lines.withColumn("text", F.raise_error("text was read again").cast("string"))
-    folders = deliver_reports(unreadable, vocabulary, str(tmp_path))
+    folders = deliver_reports(unreadable, "same input", vocabulary, str(tmp_path))
     assert folders["vectors"] == first["vectors"]
     assert report_lines(folders["distribution"]) == ["a the,1", "Total the,1"]
 
@@ -149,3 +150,43 @@ def test_days_may_be_loaded_in_overlapping_runs(spark, awkward_tables, tmp_path)
     assert_job_result("term_counts_daily_append", stored.history(), awkward_tables)
     counts = run_sql(SQL["term_counts"], awkward_tables).drop_columns("rank")
     assert_same_table(stored.counts.read(), counts)
+
+
+def test_a_rerun_loads_the_rest_of_a_day_and_notices_backdated_lines(spark, tmp_path):
+    rows = [inputs.line("a", "the", arrived=minute) for minute in (0, 1500, 1600, 1700, 2900)]
+    job, root = JOBS["term_counts_daily_append"], f"{tmp_path}/out"
+    job(spark, inputs.write_tables(tmp_path / "early", corpus_lines=rows[:2]), root)
+    grown = inputs.write_tables(tmp_path / "grown", corpus_lines=rows)
+    assert rows_of(job(spark, grown, root), "day", "total", "docs", "max_cnt") == [
+        (date(2024, 3, day), total, 1, total) for day, total in ((1, 1), (2, 4), (3, 5))
+    ]
+    with pytest.raises(ValueError, match="claim to have arrived"):
+        job(spark, inputs.write_tables(tmp_path / "backdated", corpus_lines=rows + rows[:1]), root)
+
+
+def test_finished_reports_are_not_passed_off_for_other_input(spark, vocabulary, tmp_path):
+    lines = spark.createDataFrame([("a", "the")], "doc string, text string")
+    deliver_reports(lines, "monday", vocabulary, str(tmp_path), [])
+    for source, words in (("tuesday", vocabulary), ("monday", Vocabulary.of(spark, ["the"]))):
+        with pytest.raises(FileExistsError, match="another input"):
+            deliver_reports(lines, source, words, str(tmp_path))
+
+
+def test_small_changes_neither_read_nor_rewrite_a_large_table(
+    spark, tmp_path, monkeypatch, configure
+):
+    monkeypatch.setattr("lexitally.storage.layered.MAX_LAYERS", 2)
+    table = CountTable(CommitLog(spark, str(tmp_path)), "counts", "id bigint, cnt bigint", ["id"])
+    for size in (400_000, 1, 2, 3):
+        with table.log.commit(size) as draft:
+            table.write(draft, spark.range(size, numPartitions=1).selectExpr("id", "1L AS cnt"))
+    assert not list(tmp_path.rglob("snapshot"))
+    assert table.read().agg(F.sum("cnt")).first()[0] == 400_006
+
+    configure({"spark.sql.adaptive.enabled": "false"})
+    found = table.lookup(spark.range(1))
+    assert found.collect() == [(0, 4)]
+    leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(n) for n in range(leaves.size()) if "Scan" in leaves.apply(n).nodeName()]
+    assert len(scans) == 2
+    assert sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < 40_000

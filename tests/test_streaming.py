@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 
 from lexitally.plans.catalog import JOBS
 from lexitally.sources.tables import watch_table
-from lexitally.sources.text_files import watch_corpus
 from lexitally.storage.commits import CommitLog
 from lexitally.streaming.alerts import TrendingWords, WatchWordBursts
 from lexitally.streaming.counts import HourlyCounts, ReplaySafeCounts
@@ -55,10 +54,10 @@ def test_commits_without_their_checkpoint_are_refused(spark, vocabulary, tmp_pat
 def test_a_file_counts_however_old_it_is(spark, vocabulary, tmp_path):
     job = LiveBagOfWords(spark, f"{tmp_path}/out", vocabulary)
     inbox = inputs.write_files(tmp_path / "in", {"new/a.txt": "the"})
-    job.run(watch_corpus(spark, inbox))
+    job.watch(inbox)
     inputs.write_files(inbox, {"old/a.txt": "the of"})
     os.utime(f"{inbox}/old/a.txt", (1, 1))
-    job.run(watch_corpus(spark, inbox))
+    job.watch(inbox)
     assert report_lines(job.report_folder) == ["a.txt 1, 2"]
 
 
@@ -66,13 +65,14 @@ def test_a_job_with_an_interval_keeps_running(spark, vocabulary, tmp_path):
     job = LiveBagOfWords(spark, f"{tmp_path}/out", vocabulary)
     inbox = inputs.write_files(tmp_path / "in", {"a.txt": "the"})
     with ThreadPoolExecutor() as pool:
-        running = pool.submit(job.run, watch_corpus(spark, inbox), every="1 second")
+        running = pool.submit(job.watch, inbox, every="1 second")
         while not (job.log.last or running.done()):
             sleep(0.1)
         inputs.write_files(inbox, {"_upload": "of of"})
         os.rename(f"{inbox}/_upload", f"{inbox}/b.txt")
+        while not (len(job.log.commits) > 1 or running.done()):
+            sleep(0.1)
         for query in spark.streams.active:
-            query.processAllAvailable()
             query.stop()
         running.result()
     assert report_lines(job.report_folder) == ["a.txt 1", "b.txt 2"]
@@ -140,3 +140,20 @@ def test_a_late_line_joins_two_bursts(spark, tmp_path):
     apart = deliver(job, [line("a", "x x x", written=0), line("a", "x x x", written=60)])
     assert apart == [("a", at(0), at(0), 3, 1), ("a", at(60), at(60), 3, 1)]
     assert deliver(job, [line("a", "y", written=30)]) == [("a", at(0), at(60), 7, 2)]
+
+
+def test_a_new_spell_meets_only_the_runs_of_its_own_day(spark, tmp_path):
+    job, day = WatchWordBursts(spark, str(tmp_path), Vocabulary.of(spark, ["x", "y"])), 1440
+    history = [line("a", "x x x", written=n * day + 600) for n in range(5)]
+    old = deliver(job, [*history, line("a", "x", written=9 * day - 10)])
+    bursts = deliver(job, [line("a", "y y", written=9 * day + 10)])
+    assert bursts == [*old, ("a", at(9 * day - 10), at(9 * day + 10), 3, 2)]
+    rewritten = spark.read.parquet(f"{job.log.last.path}/runs/changes")
+    assert set(rows_of(rewritten, "first_at")) == {(at(9 * day - 10),)}
+
+
+def test_a_maximum_that_passes_to_a_later_name_may_belong_to_a_third(spark, vocabulary, tmp_path):
+    job = LiveMaxima(spark, str(tmp_path), vocabulary)
+    deliver(job, [(1, "a", "put", "the", at(0)), (2, "b", "put", "the", at(0))], "doc_changes")
+    edits = [(3, "a", "delete", None, at(1)), (4, "c", "put", "the", at(1))]
+    assert deliver(job, edits, "doc_changes") == [("the", 1, "b", 2, 2)]
