@@ -1,16 +1,12 @@
 """Who wrote a document, judged by its use of the vocabulary's common words."""
 
-from collections.abc import Iterable, Iterator
-from functools import partial, reduce
-from itertools import batched
-
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lexitally.functions.literals import array_literal
@@ -20,7 +16,8 @@ from lexitally.operators.ordering import top_per_group
 from lexitally.storage.scratch import checkpoint
 from lexitally.vocabulary import Vocabulary
 
-PROFILES_PER_PASS = 1024
+DOCUMENTS_PER_BLOCK = 4096
+PROFILES_PER_BLOCK = 1024
 _DELTA_DECIMALS = 9
 _ATTRIBUTIONS = "doc string, author_id bigint, delta double"
 
@@ -53,21 +50,32 @@ def attribute_by_delta(known: DataFrame, unknown: DataFrame, vocabulary: Vocabul
     """For each unknown document, the author at the least Delta (Burrows, 2002), and that Delta.
 
     Delta is the mean gap between the document's ``rates`` and the author's mean rates, in standard
-    deviations of the known documents. Words whose rate never varies are left out. The authors'
-    profiles are sent to the documents ``PROFILES_PER_PASS`` at a time.
+    deviations of the known documents. Words whose rate never varies are left out. Each task
+    compares a block of documents with a block of the authors' profiles.
     """
     summaries = rate_summaries(rates_by_word(known, vocabulary))
     spreads = dict(summaries.select("pos", "spread").dropna().collect())
     if not spreads:
         return known.sparkSession.createDataFrame([], _ATTRIBUTIONS)
 
-    documents, nearest = unknown.select("doc", "rates"), []
-    for profiles in batched(_author_profiles(known).toLocalIterator(), PROFILES_PER_PASS):
-        authors, rates = map(np.array, zip(*sorted(profiles)))
-        compare = partial(_nearest_profile, authors, rates, spreads)
-        nearest.append(checkpoint(documents.mapInArrow(compare, _ATTRIBUTIONS)))
+    documents, profiles = unknown.select("doc", "rates"), checkpoint(_author_profiles(known))
+    blocks = {
+        "doc": documents.count() // DOCUMENTS_PER_BLOCK + 1,
+        "author_id": profiles.count() // PROFILES_PER_BLOCK + 1,
+    }
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
+        own_block = F.pmod(F.hash(own), F.lit(blocks[own]))
+        every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
+        tiled = rows.withColumns({f"{own}_block": own_block, f"{other}_block": every_block})
+        return tiled.groupBy("doc_block", "author_id_block")
+
+    def compare(some_documents: pa.Table, some_profiles: pa.Table) -> pa.Table:
+        return _nearest_profile(some_documents, some_profiles.sort_by("author_id"), spreads)
+
+    tiles = in_tiles(documents, "doc", "author_id").cogroup(in_tiles(profiles, "author_id", "doc"))
     order = [F.rint(F.col("delta") * 10**_DELTA_DECIMALS), "author_id"]
-    return top_per_group(reduce(DataFrame.union, nearest), ["doc"], order, 1).drop("rank")
+    return top_per_group(tiles.applyInArrow(compare, _ATTRIBUTIONS), ["doc"], order, 1).drop("rank")
 
 
 def _author_profiles(known: DataFrame) -> DataFrame:
@@ -77,17 +85,14 @@ def _author_profiles(known: DataFrame) -> DataFrame:
     return means.groupBy("author_id").agg(rates.alias("rates"))
 
 
-def _nearest_profile(
-    authors: np.ndarray,
-    profiles: np.ndarray,
-    spreads: dict[int, float],
-    batches: Iterable[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    weights = np.zeros(profiles.shape[1])
-    weights[list(spreads)] = 1 / (len(spreads) * np.array(list(spreads.values())))
-    for batch in batches:
-        rates = to_matrix(batch["rates"])
+def _nearest_profile(documents: pa.Table, authors: pa.Table, spreads: dict[int, float]) -> pa.Table:
+    best, delta = np.zeros(0, np.int64), np.zeros(0)
+    if len(documents) and len(authors):
+        rates, profiles = to_matrix(documents["rates"]), to_matrix(authors["rates"])
+        weights = np.zeros(profiles.shape[1])
+        weights[list(spreads)] = 1 / (len(spreads) * np.array(list(spreads.values())))
         deltas = np.array([np.abs(rates - profile) @ weights for profile in profiles])
         best = deltas.round(_DELTA_DECIMALS).argmin(axis=0)
         delta = deltas[best, np.arange(len(rates))]
-        yield pa.record_batch({"doc": batch["doc"], "author_id": authors[best], "delta": delta})
+    named = {"doc": documents["doc"][: len(best)], "author_id": authors["author_id"].take(best)}
+    return pa.table({**named, "delta": delta})

@@ -19,7 +19,7 @@ from lexitally.operators.matrices import SparseRows, from_matrix, to_matrix
 from lexitally.operators.ordering import number_rows
 from lexitally.operators.vectors import with_document_columns, with_word_columns
 from lexitally.session import parallel_tasks
-from lexitally.storage.scratch import store
+from lexitally.storage.scratch import checkpoint, store
 
 TILE_ENTRIES = 1 << 20
 # A smaller tile costs more to start than to compute.
@@ -81,7 +81,8 @@ class TiledMatrix:
         paired = self._by_tile(tiles).cogroup(self._by_tile(sent))
         added = paired.applyInArrow(run, "node long, vector array<double>").groupBy("node")
         sums = ", ".join(f"sum(vector[{n}])" for n in range(width))
-        return store(added.agg(F.expr(f"array({sums}) AS vector"), F.count("*").alias("tiles")))
+        vector = F.expr(f"array({sums})").alias("vector")
+        return checkpoint(added.agg(vector, F.count("*").alias("tiles")))
 
     def word_factors(self, dictionary: DataFrame, vector: Column) -> DataFrame:
         """A factor table with a vector computed from each row of the dictionary."""

@@ -59,7 +59,11 @@ def count_hits_and_rest(
     """
     words = lines.select(*by, F.explode_outer(tokens("text")).alias("word"))
     hit = F.when(F.col("is_hit"), F.col("word"))
-    counted = vocabulary.mark(words).groupBy(*by, hit.alias("hit")).agg(F.count("word"))
+    total = F.count("word")
+    if not vocabulary.is_inline:
+        # A vocabulary that has to be joined meets counts, not the far more skewed tokens.
+        words, total = words.groupBy(*by, "word").agg(total.alias("cnt")), F.sum("cnt")
+    counted = vocabulary.mark(words).groupBy(*by, hit.alias("hit")).agg(total)
     return counted.toDF(*by, "word", "cnt")
 
 

@@ -15,6 +15,8 @@ from lexitally.session import parallel_tasks
 # The most cells that a task holds in one working matrix.
 MAX_CELLS = 1 << 22
 
+# Rows filled up to this share are multiplied entry by entry, and fuller ones as a dense matrix.
+_SPARSE_SHARE = 0.1
 _PIECE = "start bigint, cells binary"
 
 
@@ -105,7 +107,7 @@ def sum_over_batches(
 def column_products(vectors: DataFrame, width: int) -> DataFrame:
     """For every two columns ``a < b`` of a sparse matrix, the ``dot`` product and rows in ``both``.
 
-    Each task multiplies its share of the rows as a matrix, so no row is ever expanded into pairs.
+    Each task adds up the products of its share of the rows, so no pair of entries is ever shuffled.
     A result too large for a task is computed in stripes, one pass over the rows for each.
 
     Args:
@@ -144,14 +146,35 @@ def _piece(start: int, cells: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"start": [start], "cells": [cells.astype(np.float64).tobytes()]})
 
 
+def _rows_by_length(
+    batches: Iterable[pa.RecordBatch], width: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The columns and values of equally long rows with two entries or more, in bounded matrices."""
+    for batch in batches:
+        rows = SparseRows.of(*batch.columns)
+        for _, entries in rows.by_length():
+            height, length = entries.shape
+            if length > 1:
+                step = max(1, MAX_CELLS // max(width, min(length, int(_SPARSE_SHARE * width)) ** 2))
+                for some in np.split(entries, range(step, height, step)):
+                    yield rows.columns[some], rows.values[some].astype(np.float64)
+
+
 def _multiply_stripe(
     stripe: range, width: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     dot, both = np.zeros((2, len(stripe), width))
-    step = max(1, MAX_CELLS // max(1, width))
-    for batch in batches:
-        for start in range(0, batch.num_rows, step):
-            dense = SparseRows.of(*batch.slice(start, step).columns).to_dense(width)
+    for columns, values in _rows_by_length(batches, width):
+        if columns.shape[1] <= _SPARSE_SHARE * width:
+            inside = (columns >= stripe.start) & (columns < stripe.stop)
+            rows = np.nonzero(inside)[0]
+            cells = columns[inside][:, None] - stripe.start, columns[rows]
+            products = values[inside][:, None] * values[rows]
+            np.add.at(dot, cells, products)
+            np.add.at(both, cells, products != 0)
+        else:
+            dense = np.zeros((len(columns), width))
+            np.put_along_axis(dense, columns, values, axis=1)
             filled = (dense != 0).astype(np.float64)
             dot += dense[:, stripe.start : stripe.stop].T @ dense
             both += filled[:, stripe.start : stripe.stop].T @ filled

@@ -29,6 +29,8 @@ def unpack_files(files: DataFrame, folder: str | None = None) -> str:
 def _write_files(root: str, files: Iterable[Row]) -> None:
     if root.startswith("file:"):
         system, base = fs.LocalFileSystem(), root.removeprefix("file:")
+        if system.get_file_info(base).type != fs.FileType.Directory:
+            raise FileNotFoundError(f"{root} is not shared with this executor")
     else:
         system, base = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root))
     for path, content in files:

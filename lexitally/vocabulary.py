@@ -49,11 +49,16 @@ class Vocabulary:
         numbers = pa.array(range(len(distinct)), pa.int64())
         return cls(spark.createDataFrame(pa.table({"word": distinct, "no": numbers})), "no")
 
+    @property
+    def is_inline(self) -> bool:
+        """Whether tokens are tested inside the query plan, without a join."""
+        return self._inline is not None
+
     @cached_property
     def table(self) -> DataFrame:
         """One row per ``word``."""
         words = self._source.select("word")
-        return words if self._inline is not None else store(words)
+        return words if self.is_inline else store(words)
 
     @cached_property
     def words(self) -> list[str]:
@@ -61,7 +66,7 @@ class Vocabulary:
 
         The list is as long as one such vector, which every row of those jobs holds anyway.
         """
-        if self._inline is not None:
+        if self.is_inline:
             return self._inline
         return self._source.orderBy(self._order_by, "word").toArrow()["word"].to_pylist()
 
@@ -76,7 +81,7 @@ class Vocabulary:
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """The rows whose ``word`` is in the vocabulary."""
-        if self._inline is None:
+        if not self.is_inline:
             return spread_join(frame, self.table, "word").select(frame.columns)
         # A later join would add the null test to its own branch of a plan only, and branches that
         # differ cannot share a shuffle.
@@ -84,20 +89,20 @@ class Vocabulary:
 
     def mark(self, frame: DataFrame, name: str = "is_hit") -> DataFrame:
         """Add a column that says whether the row's ``word`` is in the vocabulary."""
-        if self._inline is None:
+        if not self.is_inline:
             joined = spread_join(frame, self.table.withColumn(name, F.lit(True)), "word", "left")
             return joined.select(*frame.columns, F.col(name).isNotNull().alias(name))
         return frame.withColumn(name, F.coalesce(self._holds_word, F.lit(False)))
 
     def attach(self, frame: DataFrame, per_word: DataFrame) -> DataFrame:
         """Join rows with figures that have one row per vocabulary word, at most."""
-        if self._inline is None:
+        if not self.is_inline:
             return spread_join(frame, store(per_word), "word")
         return frame.join(F.broadcast(per_word), "word")
 
     def thin(self, tokens: Column) -> Column:
         """An array of tokens without those that can be told to be no hits without a join."""
-        if self._inline is None:
+        if not self.is_inline:
             return tokens
         return F.filter(tokens, lambda token: token.isin(self._inline))
 

@@ -162,6 +162,17 @@ def test_two_levels_of_cells_find_all_twins_and_near_neighbours(spark, monkeypat
     assert np.mean(np.array(nearer) <= 10) >= 0.9
 
 
+@pytest.mark.parametrize("name", ["latent_word_vectors", "topic_model"])
+def test_a_dictionary_of_seventy_thousand_words(spark, tmp_path, name):
+    choose, texts = random.Random(0).sample, [[] for _ in range(80)]
+    for word in range(70_000):
+        for member in choose(range(8), 5):
+            texts[word % 10 * 8 + member].append(f"w{word}")
+    lines = [inputs.line(f"d{n}", " ".join(words)) for n, words in enumerate(texts)]
+    tables = inputs.write_tables(tmp_path, corpus_lines=lines)
+    assert_job_result(name, JOBS[name](spark, tables), tables)
+
+
 def test_a_thousand_and_one_genres_are_told_apart(spark, tmp_path):
     rows = [inputs.line(f"d{n}", f"the word{n % 1001}") for n in range(1050)]
     catalog = [(f"d{n}", None, f"genre{n % 1001}", None, n > 1000) for n in range(1050)]

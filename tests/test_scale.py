@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from lexitally.operators import counting, passages, reports, search
 from lexitally.operators.batches import in_batches
 from lexitally.operators.joins import salted_join
+from lexitally.operators.matrices import column_products
 from lexitally.operators.ordering import SLICE, SortedRows, number_rows
 from lexitally.plans.catalog import JOBS
 from lexitally.sources.tables import Tables, as_lines
@@ -21,7 +22,8 @@ LOW_LIMITS = {
     "lexitally.operators.matrices.MAX_CELLS": 2048,
     "lexitally.operators.passages.BLOCK_BYTES": 40,
     "lexitally.operators.passages.PASSAGE_TOKENS": 3,
-    "lexitally.learning.authors.PROFILES_PER_PASS": 5,
+    "lexitally.learning.authors.DOCUMENTS_PER_BLOCK": 20,
+    "lexitally.learning.authors.PROFILES_PER_BLOCK": 5,
     "lexitally.learning.centrality.LINKS_PER_LANE": 20,
     "lexitally.learning.neighbours.BLOCK_POINTS": 40,
     "lexitally.learning.neighbours.CELL_SIZE": 12,
@@ -149,6 +151,17 @@ def test_passages_are_not_shuffled_again_once_their_blocks_are_built(spark, samp
     assert exchanges and not any("words#" in step or "text#" in step for step in exchanges)
 
 
+def test_column_products_of_sparse_and_full_rows(spark):
+    random = np.random.default_rng(0)
+    filled = random.random((200, 40)) < random.random((200, 1)) ** 3
+    matrix = random.integers(1, 9, filled.shape) * filled
+    rows = [(np.flatnonzero(row).tolist(), row[row > 0].tolist()) for row in matrix]
+    vectors = spark.createDataFrame(rows, "indices array<int>, values array<bigint>")
+    both, dot = np.sign(matrix).T @ np.sign(matrix), matrix.T @ matrix
+    expected = [(a, b, both[a, b], dot[a, b]) for a, b in zip(*np.triu_indices(40, 1))]
+    assert rows_of(column_products(vectors, 40)) == expected
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_tables):
     plan = executed_plan(JOBS["top_documents_per_word"](spark, sample_tables))
     assert "row_number(), 10, Partial" in plan
