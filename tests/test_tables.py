@@ -3,8 +3,9 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from lexitally.operators.vectors import dense_counts
 from lexitally.sources.tables import SchemaError, Tables, as_lines, conform
-from lexitally.vocabulary import COMMON_WORDS, Vocabulary
+from lexitally.vocabulary import COMMON_WORDS, MAX_INLINE_WORDS, Vocabulary
 from tests.comparing import rows_of
 
 
@@ -27,10 +28,11 @@ def test_an_empty_vocabulary_keeps_nothing(spark):
     assert Vocabulary.of(spark, []).keep(words).isEmpty()
 
 
-def test_dense_vectors_refuse_a_vocabulary_beyond_the_limit(spark, monkeypatch):
-    monkeypatch.setattr("lexitally.vocabulary.MAX_INLINE_WORDS", 99)
-    with pytest.raises(ValueError, match="sparse vectors"):
-        Vocabulary.of(spark).as_array()
+def test_dense_vectors_take_a_vocabulary_too_large_to_inline(spark):
+    words = [f"w{n}" for n in range(MAX_INLINE_WORDS, -1, -1)]
+    lines = spark.createDataFrame([("a", "w0 w1 w0 other")], "doc string, text string")
+    (row,) = dense_counts(lines, Vocabulary.of(spark, words)).collect()
+    assert row == ("a", [0] * (MAX_INLINE_WORDS - 1) + [1, 2], 3, 4)
 
 
 def test_missing_and_mistyped_columns_are_all_reported(spark):
