@@ -7,8 +7,9 @@ The probability of an id is a weighted sum of three predictions:
 * order 0: the frequencies of the block's ids so far, with some room for every other id.
 
 The weights depend on how confident orders 1 and 2 are and on whether they agree, and are learned by
-crediting each prediction with its share of every coded id's probability. All of this starts afresh
-in each block, so a block decodes on its own. Only integers are used, so all machines agree.
+crediting each prediction with its share of the probability of recently coded ids. All of this
+starts afresh in each block, so a block decodes on its own. Only integers are used, so all machines
+agree.
 
 A block is cut into equally long *streams* that share the model and have a coder each. One step
 codes the next id of every stream with array operations. The bytes of a block are, little-endian:
@@ -35,9 +36,7 @@ _WORD_BITS = 32
 _FULL_RANGE = 1 << _MIN_RANGE_BITS + _WORD_BITS
 _PAIR_SLOTS = 1 << 17
 _CREDIT = 256
-# A context's entry is an id and a confidence from 0 to 3. For a hit (odd) or a miss (even) at each
-# confidence, this is the next one; a miss at 0 or 1 also replaces the id.
-_NEXT_CONFIDENCE = np.array([1, 1, 1, 2, 1, 3, 2, 3])
+_STEPS_PER_CREDIT = 8
 _SITUATIONS = 32
 
 
@@ -46,85 +45,98 @@ class CorruptBlockError(ValueError):
 
 
 class _Context:
-    """One order's table from contexts to predicted ids."""
+    """One order's table from contexts to a predicted id and a confidence from 0 to 3."""
 
     def __init__(self, size: int):
         self._entries = np.zeros(size, np.int32)
 
     def predict(self, slots: np.ndarray) -> None:
         """Set each stream's predicted ``ids`` and their ``confidence``."""
-        entries = self._entries.take(slots).astype(np.int64)
+        entries = self._entries.take(slots)
         self._slots, self.ids, self.confidence = slots, entries >> 2, entries & 3
 
     def learn(self, ids: np.ndarray, hits: np.ndarray) -> None:
-        """Update the entries just used. Of streams in the same context, the last one counts."""
-        entries = np.where(self.confidence > 1, self.ids, ids) << 2
-        entries |= _NEXT_CONFIDENCE.take(2 * self.confidence + hits)
-        self._entries[self._slots] = entries.astype(np.int32)
+        """A hit raises the confidence; a miss lowers it or, if it is low, replaces the id.
+
+        Of streams in the same context, the last one counts.
+        """
+        kept = ids + (self.ids - ids) * (self.confidence >> 1)
+        confidence = self.confidence + 2 * hits - 1
+        self._entries[self._slots] = kept << 2 | confidence.clip(np.int32(1), np.int32(3))
 
 
 class _Mixture:
     """The model that encoder and decoder keep alike. Ids lie on its scale in ascending order."""
 
     def __init__(self, steps: int, streams: int, vocabulary: int):
-        self.ids = np.zeros((steps, streams), np.int64)
+        self.ids = np.zeros((steps, streams), np.min_scalar_type(vocabulary))
         self._counts = np.zeros(vocabulary, np.int64)
         self._first, self._second = _Context(vocabulary), _Context(_PAIR_SLOTS)
         self._credits = np.full((3, _SITUATIONS), _CREDIT)
-        self._last = self._before_last = np.zeros(streams, np.int64)
+        self._last = self._before_last = np.zeros(streams, np.intp)
         self._step = self._counted = 0
         self._recount()
 
     def predict(self) -> None:
         """Look up both contexts and divide the probability scale among the three predictions."""
-        if self._step > self._counted * 3 // 2:
+        if self._step > 3 * self._counted:
             self._recount()
         first, second = self._first, self._second
         first.predict(self._last)
-        second.predict((self._last * 40503 + self._before_last * 2531) & _PAIR_SLOTS - 1)
-        self._situation = 8 * first.confidence + 2 * second.confidence + (first.ids == second.ids)
-        total = self._below[-1]
-        masses = self._credits * ((1 << _PROBABILITY_BITS) - total) // self._credits.sum(axis=0)
-        masses[0] = masses[0] // total + 1
-        self._unit, self._first_mass, self._second_mass = (m.take(self._situation) for m in masses)
+        second.predict(self._last * 40503 + self._before_last & _PAIR_SLOTS - 1)
+        situation = 8 * first.confidence + 2 * second.confidence + (first.ids == second.ids)
+        self._situation = situation = situation.astype(np.intp)
+        self._unit, self._first_mass, self._second_mass = self._masses.take(situation, axis=1)
 
     def id_at(self, point: np.ndarray) -> np.ndarray:
         """The id whose interval holds each stream's point."""
-        first, second = self._first.ids, self._second.ids
-        into_first = point - self._unit * self._below.take(first) - self._second_mass * (second < first)
-        into_second = point - self._unit * self._below.take(second) - self._first_mass * (first <= second)
-        point = point - np.minimum(np.maximum(into_first, 0), self._first_mass)
-        point -= np.minimum(np.maximum(into_second, 0), self._second_mass)
+        first, second, unit = self._first.ids, self._second.ids, self._unit
+        into_first = point - unit * self._below.take(first) - self._second_mass * (second < first)
+        into_second = point - unit * self._below.take(second) - self._first_mass * (first <= second)
+        point = point - np.minimum(into_first * (into_first > 0), self._first_mass)
+        point -= np.minimum(into_second * (into_second > 0), self._second_mass)
         if self._id_by_unit is None:
-            every_id = np.arange(len(self._counts), dtype=np.min_scalar_type(len(self._counts)))
+            every_id = np.arange(len(self._counts), dtype=self.ids.dtype)
             self._id_by_unit = np.repeat(every_id, self._frequencies)
-        return self._id_by_unit.take(point // self._unit, mode="clip").astype(np.int64)
+        return self._id_by_unit.take(point // unit, mode="clip")
 
     def accept(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Learn from one id per stream, and give the start and size that its interval had."""
-        start, shares = self._unit * self._below.take(ids), [self._unit * self._frequencies.take(ids)]
+        self.ids[self._step], ids, places = ids, ids.astype(np.int32), ids.astype(np.intp)
+        start = self._unit * self._below.take(places)
+        shares = [self._unit * self._frequencies.take(places)]
         for context, mass in ((self._first, self._first_mass), (self._second, self._second_mass)):
-            hits = context.ids == ids
+            hits = (context.ids == ids).astype(np.int32)
             start += mass * (context.ids < ids)
             shares.append(mass * hits)
             context.learn(ids, hits)
         size = shares[0] + shares[1] + shares[2]
-        scale = (_CREDIT << 32) // size
-        for credits, share in zip(self._credits, shares):
-            np.add.at(credits, self._situation, share * scale >> 32)
-        self.ids[self._step] = ids
-        self._before_last, self._last, self._step = self._last, ids, self._step + 1
-        return start, size
+        if self._step < _STEPS_PER_CREDIT or self._step % _STEPS_PER_CREDIT == 0:
+            self._credits = (self._credits + _CREDIT) // 2
+            for credits, share in zip(self._credits, shares):
+                np.add.at(credits, self._situation, share * np.int64(_CREDIT) // size)
+            self._reweigh()
+        self._before_last, self._last, self._step = self._last, places, self._step + 1
+        return start.astype(np.int64), size.astype(np.int64)
 
     def _recount(self) -> None:
-        """Bring order 0 up to date, which is done whenever the block has grown by half."""
+        """Bring order 0 up to date, which is done whenever the block has tripled."""
         recent, self._counted = self.ids[self._counted : self._step], self._step
         self._counts += np.bincount(recent.ravel(), minlength=len(self._counts))
         seen = self.ids[: self._step].size
         # Ids seen once estimate how likely an unseen one is, as in the Good-Turing rule.
         odds = min(seen // (np.count_nonzero(self._counts == 1) + 1), 15)
-        self._frequencies = 1 + self._counts * odds * len(self._counts) // max(seen, 1)
-        self._below, self._id_by_unit = offsets_of(self._frequencies), None
+        frequencies = 1 + self._counts * (odds * len(self._counts)) // max(seen, 1)
+        self._frequencies, self._id_by_unit = frequencies.astype(np.int32), None
+        self._below = offsets_of(frequencies).astype(np.int32)
+        self._reweigh()
+
+    def _reweigh(self) -> None:
+        """For each situation: the mass of one unit of frequency, and those of orders 1 and 2."""
+        total = int(self._below[-1])
+        masses = self._credits * ((1 << _PROBABILITY_BITS) - total) // self._credits.sum(axis=0)
+        masses[0] = masses[0] // total + 1
+        self._masses = masses.astype(np.int32)
 
 
 def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
@@ -136,27 +148,28 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     padded = np.pad(ids, (0, steps * streams - len(ids))).reshape(streams, steps)
 
     low, extent = np.zeros(streams, np.int64), np.full(streams, _FULL_RANGE)
-    words, cursor = np.zeros((steps + 1) * streams, np.int64), np.arange(streams)
-    for row in np.ascontiguousarray(padded.T, np.int64):
+    words, owners = [], []
+    for row in np.ascontiguousarray(padded.astype(model.ids.dtype).T):
         model.predict()
         start, size = model.accept(row)
         extent >>= _PROBABILITY_BITS
         low += extent * start
         extent *= size
         narrow = np.flatnonzero(extent < 1 << _MIN_RANGE_BITS)
-        words[cursor[narrow]] = low[narrow] >> _MIN_RANGE_BITS
-        cursor[narrow] += streams
-        low[narrow] = (low[narrow] & (1 << _MIN_RANGE_BITS) - 1) << _WORD_BITS
+        settled = low.take(narrow)
+        words.append(settled >> _MIN_RANGE_BITS)
+        owners.append(narrow)
+        low[narrow] = (settled & (1 << _MIN_RANGE_BITS) - 1) << _WORD_BITS
         extent[narrow] <<= _WORD_BITS
 
     # Each stream ends with a word inside its last interval. Then carries go to earlier words.
-    words[cursor], n_words = -(-low >> _MIN_RANGE_BITS), cursor // streams + 1
-    words = words.reshape(-1, streams).T[np.arange(steps + 1) < n_words[:, None]]
+    owners = np.concatenate([*owners, np.arange(streams)]).astype(np.uint16)
+    words = np.concatenate([*words, -(-low >> _MIN_RANGE_BITS)])[np.argsort(owners, kind="stable")]
     while (carries := words >> _WORD_BITS).any():
         words &= (1 << _WORD_BITS) - 1
         words[:-1] += carries[1:]
     header = struct.pack(_HEADER, len(ids), vocabulary, zlib.crc32(ids.astype("<u4")))
-    return header + n_words.astype("<u2").tobytes() + words.astype("<u4").tobytes()
+    return header + np.bincount(owners).astype("<u2").tobytes() + words.astype("<u4").tobytes()
 
 
 def decode_block(block: bytes) -> np.ndarray:
@@ -177,7 +190,7 @@ def decode_block(block: bytes) -> np.ndarray:
     for _ in range(steps):
         model.predict()
         extent >>= _PROBABILITY_BITS
-        start, size = model.accept(model.id_at(offset // extent))
+        start, size = model.accept(model.id_at((offset // extent).astype(np.int32)))
         offset -= extent * start
         extent *= size
         narrow = np.flatnonzero(extent < 1 << _MIN_RANGE_BITS)
@@ -185,7 +198,7 @@ def decode_block(block: bytes) -> np.ndarray:
         offset[narrow] = offset[narrow] << _WORD_BITS | words.take(cursor[narrow], mode="clip")
         extent[narrow] <<= _WORD_BITS
 
-    ids = np.ascontiguousarray(model.ids.T, "<u4").ravel()[:n_ids]
+    ids = model.ids.T.ravel()[:n_ids].astype("<u4")
     if zlib.crc32(ids) != checksum:
         raise CorruptBlockError("A block of token ids does not match its checksum")
     return ids

@@ -9,8 +9,6 @@ import hashlib
 import json
 import os
 import re
-import string
-from functools import partial
 from itertools import chain, compress, count
 from pathlib import Path
 
@@ -78,7 +76,7 @@ class TokenizerFile:
         definition = json.loads(content)
         steps = definition["normalizer"], definition["pre_tokenizer"]
         plain_specials = not any(
-            re.search(r"\s", token["content"])
+            re.search(r"[\s\x00-/]", token["content"])
             or any(token[option] for option in ("lstrip", "rstrip", "single_word", "normalized"))
             for token in definition["added_tokens"]
         )
@@ -113,9 +111,6 @@ class WordEncoder:
     def __init__(self, file: TokenizerFile):
         self._tokenizer = file.load()
         self._word_level, self._splits_into_words = file.word_level, file.splits_into_words
-        specials = "".join(t.content for t in self._tokenizer.get_added_tokens_decoder().values())
-        self._ends_letters = np.arange(256) < 0x80
-        self._ends_letters[list((specials + string.ascii_letters).encode())] = False
         self.id_limit = max(self._tokenizer.get_vocab().values()) + 1
         self._forget()
 
@@ -128,7 +123,7 @@ class WordEncoder:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
-        parts = (cuts[start : start + WORDS_AT_ONCE + 1] for start in range(0, len(cuts), WORDS_AT_ONCE))
+        parts = (cuts[n : n + WORDS_AT_ONCE + 1] for n in range(0, len(cuts), WORDS_AT_ONCE))
         encoded = [self._encode_words(data[part[0] : part[-1]], part - part[0]) for part in parts]
         ids, lengths = map(np.concatenate, zip(*encoded))
         offsets = offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
@@ -142,10 +137,10 @@ class WordEncoder:
         is_cut[:-2] = opens_line | ((before == ord(" ")) & visible)
         letter = (before | 0x20) - np.uint8(ord("a")) < 26
         letter[1:] |= (before[:-1] == 0xC3) & (before[1:] | 0x20 != 0xB7)
-        is_cut[1:-1] |= opens_line | (letter & self._ends_letters.take(after))
+        is_cut[1:-1] |= opens_line | (letter & (after < ord("0")))
 
     def _forget(self) -> None:
-        """A slot holds a word's key and, packed, where its ids start in the pool and their number."""
+        """A slot holds a word's key and, packed, the start and number of its ids in the pool."""
         self._slots = np.zeros((CACHE_SLOTS, _KEY_CELLS + 1), np.uint64)
         self._pool, self._pooled = np.empty(CACHE_IDS, "<u4"), 0
 
@@ -154,7 +149,8 @@ class WordEncoder:
         if self._pooled >= CACHE_IDS:
             self._forget()
         keys, fits = _keys(data, cuts)
-        slots = (scramble(keys[0] + scramble(keys[1] + 3 * keys[2])) & CACHE_SLOTS - 1).view(np.int64)
+        hashes = scramble(keys[0] + 1021 * keys[1] + 65599 * keys[2])
+        slots = hashes.view(np.int64) & CACHE_SLOTS - 1
         *found, entries = self._slots.take(slots, axis=0).T
         missed = np.flatnonzero(np.logical_or.reduce([~fits, *map(np.not_equal, found, keys)]))
 
@@ -177,16 +173,20 @@ class WordEncoder:
         return offsets[:-1] << 32 | np.diff(offsets)
 
     def _library_ids(self, words: list[bytes]) -> list[list[int]]:
-        """Each word's ids. Plain letters need no splitting and go straight to the library's model."""
+        """Each word's ids. Plain letters need no splitting and go straight to the model."""
         plain = [self._splits_into_words and _LATIN_WORD.fullmatch(word) for word in words]
         joined, alphabet = b".".join(compress(words, plain)), byte_alphabet()
         if self._word_level:
             joined = joined.replace(b" ", b"").decode().lower().encode()
         spelled, _ = codecs.charmap_decode(joined, "strict", alphabet)
         merged = map(self._tokenizer.model.tokenize, spelled.split("."))
-        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+
+        def in_full(word: bytes) -> list[int]:
+            text = word.decode(errors="replace")
+            return self._tokenizer.encode(text, add_special_tokens=False).ids
+
         return [
-            [token.id for token in next(merged)] if is_plain else encode(word.decode(errors="replace")).ids
+            [token.id for token in next(merged)] if is_plain else in_full(word)
             for word, is_plain in zip(words, plain)
         ]
 
