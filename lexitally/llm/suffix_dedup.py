@@ -1,8 +1,9 @@
 """Removal of long passages that occur more than once, exact to the byte.
 
 Most text repeats nowhere, so a sieve first sets aside the windows whose minimizer is found at one
-place only; such a window cannot have a copy. The suffixes of all other text are ranked by
-:mod:`lexitally.llm.prefix_doubling`, which alone decides what is a repeat.
+place only; such a window cannot have a copy. It also sets aside the middle of long periodic text,
+which repeats itself. The suffixes of all other text are ranked by
+:mod:`lexitally.llm.prefix_doubling`.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from lexitally.llm.arrays import offsets_of, text_portions, utf8_bytes
 from lexitally.llm.columns import let, unused_name, whole_text
 from lexitally.llm.frames import group_starts, map_sorted_groups, numpy_columns, stored
-from lexitally.llm.minimizers import MAX_WINDOW, find_stretches
+from lexitally.llm.minimizers import MAX_WINDOW, Stretches, find_stretches
 from lexitally.llm.prefix_doubling import tied_suffixes
 from lexitally.operators.joins import broadcast_if_small
 
@@ -45,14 +46,15 @@ def find_repeats(documents: DataFrame, min_bytes: int = 400, seed_bytes: int = 5
     placed = stored(documents.withColumn(base, _first_position(F.octet_length(whole_text()))))
     texts = placed.select(F.col(base).alias("base"), whole_text().cast("binary").alias("content"))
 
-    suspects = _spans(_sieve(texts, min_bytes), min_bytes)
-    regions = texts.join(suspects, "base").select("base", "content", F.inline("spans"))
-    regions = regions.select(
+    suspects, periodic = _sieve(texts, min_bytes)
+    suspected = texts.join(_spans(suspects, min_bytes), "base")
+    regions = suspected.select("base", "content", F.inline("spans")).select(
         "base",
         (F.col("base") + F.col("start")).alias("position"),
         _between(F.col("content"), F.col("start"), F.col("stop")).alias("content"),
     )
-    repeats = _spans(tied_suffixes(regions, min_bytes, seed_bytes), min_bytes).toDF(base, spans)
+    tied = tied_suffixes(regions, min_bytes, seed_bytes).drop("rank")
+    repeats = _spans(tied.unionByName(periodic), min_bytes).toDF(base, spans)
     joined = placed.join(repeats, base, "left")
     return joined.withColumn("repeats", F.nvl(spans, F.array().cast(_SPANS))).drop(base, spans)
 
@@ -90,14 +92,15 @@ def _first_position(n_bytes: Column) -> Column:
     return first_position.asNondeterministic()(n_bytes)
 
 
-def _sieve(texts: DataFrame, window: int) -> DataFrame:
-    """The runs of windows whose minimizer is found at two or more places."""
+def _sieve(texts: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """The runs of windows that may repeat, by their minimizer, and the periodic ones that do."""
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_portions(batch["content"], PORTION_BYTES):
                 data, offsets = utf8_bytes(batch["content"][part])
                 found = find_stretches(data, offsets, window, core=window - window // 2)
+                found, periodic = _split_periodic(data, found, window)
                 yield pa.record_batch(
                     {
                         "minimizer": found.minimizer,
@@ -105,14 +108,38 @@ def _sieve(texts: DataFrame, window: int) -> DataFrame:
                         "base": batch["base"][part].take(found.text),
                         "start": found.start - offsets[found.text],
                         "count": found.count,
+                        "periodic": periodic,
                     }
                 )
 
-    schema = "minimizer long, places long, base long, start long, count long"
+    schema = "minimizer long, places long, base long, start long, count long, periodic boolean"
     found = stored(texts.mapInArrow(stretches, schema))
     shared = found.groupBy("minimizer").agg(F.sum("places").alias("places")).where("places > 1")
-    suspects = found.join(shared, "minimizer", "left_semi")
-    return suspects.select("base", (F.col("base") + F.col("start")).alias("position"), "count")
+    suspects = found.where(~F.col("periodic")).join(shared, "minimizer", "left_semi")
+    run = "base", (F.col("base") + F.col("start")).alias("position"), "count"
+    return suspects.select(*run), found.where("periodic").select(*run)
+
+
+def _split_periodic(
+    data: np.ndarray, found: Stretches, window: int
+) -> tuple[Stretches, np.ndarray]:
+    """Cut long periodic stretches into a head, a flagged middle and a tail.
+
+    Ranking the middle would take a row for each period. Its first period stays in the head too, so
+    equal windows elsewhere still find their match.
+    """
+    heads, middles, tails = np.column_stack(found), [], []
+    for number in np.flatnonzero(found.count > 2 * window):
+        whole = Stretches(*heads[number])
+        first, count = whole.start + window // 2, whole.count - window
+        middle = data[first : first + count + window - 1].tobytes()
+        period = middle.find(middle[:window], 1)
+        if 0 < period <= count // 2 and middle[period:] == middle[:-period]:
+            heads[number] = whole._replace(count=window // 2 + period)
+            middles.append(whole._replace(start=first, count=count))
+            tails.append(whole._replace(start=first + count, count=window - window // 2))
+    rows = np.vstack([*middles, heads, *tails])
+    return Stretches(*rows.T), np.arange(len(rows)) < len(middles)
 
 
 def _spans(runs: DataFrame, window: int) -> DataFrame:
@@ -124,7 +151,7 @@ def _spans(runs: DataFrame, window: int) -> DataFrame:
 
 def _merge(window: int, runs: pa.RecordBatch) -> pa.RecordBatch:
     bases, starts, counts = numpy_columns(runs, "base", "position", "count")
-    stops = starts + counts + window - 1
+    stops = np.maximum.accumulate(starts + counts + window - 1)
     heads = np.flatnonzero(np.append(True, starts[1:] > stops[:-1]))
     bases, starts, stops = bases[heads], starts[heads], np.maximum.reduceat(stops, heads)
     spans = pa.StructArray.from_arrays(np.int32([starts - bases, stops - bases]), ["start", "stop"])

@@ -57,6 +57,8 @@ def test_odd_rows_periods_and_lengths_at_the_threshold(spark):
     # These repeat only across the end of a text, or up to the middle of a character.
     texts += [letters[2000:2250], letters[2250:2500], letters[2000:2500]]
     texts += [letters[2500:2899] + "é", letters[2500:2899] + "è"]
+    # The second has its only copies inside the periodic part of the first.
+    texts += [f"<{'go on. ' * 500}|{'go on. ' * 150}>", f"[{('go on. ' * 60)[3:403]}]"]
     rows = odd_rows() + list(enumerate(texts, 100))
     assert_exact(with_clashes(documents(spark, rows)), rows, 400)
 
