@@ -7,11 +7,12 @@ below the k-th best score, at which point no candidate left can enter the result
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lexitally.llm.frames import hash_sample, numpy_columns, stored
@@ -19,6 +20,8 @@ from lexitally.operators.ordering import top_per_group
 
 PIVOT_SAMPLE_ROWS = 1024
 FIRST_BATCH = 32
+WAVE_GROWTH = 8
+NO_FLOOR = -(2**63)
 # Distances are kept as 32-bit floats. Bounds are loosened by far more than their rounding error.
 _SLACK = 1e-6
 _MATCH_COLUMNS = ("query_id", "query_key", "vec_id", "score")
@@ -42,8 +45,10 @@ def top_inner_products(
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and an integer array ``vector``. They are cut into blocks, and each
-    task searches one block of candidates for one block of queries. The pivots come from a sample
-    of ``PIVOT_SAMPLE_ROWS`` candidates, which affects the speed but never the result.
+    task searches one block of candidates for one block of queries. The candidate blocks are taken
+    in waves of growing size, and a query's k-th score so far is its floor in the next wave. So the
+    matches that it gathers grow only with the logarithm of the number of candidates. The pivots
+    come from a sample of ``PIVOT_SAMPLE_ROWS`` candidates, which never affects the result.
 
     Ties go to the smaller ``vec_id``, and a query with fewer than ``k`` candidates gets them all.
     Candidates with the query's own id are left out. A row with a null id, vector or component
@@ -67,26 +72,26 @@ def top_inner_products(
         offsets = np.arange(len(points) + 1, dtype=np.int32) * len(pivots)
         return pa.ListArray.from_arrays(offsets, table.astype(np.float32).ravel())
 
-    blocks = {
-        "query_block": n_queries // block_rows + 1,
-        "candidate_block": n_candidates // block_rows + 1,
-    }
-
-    def in_tiles(rows: DataFrame, own: str, other: str):
-        table = stored(rows.withColumn("distances", pivot_distances("vector")))
-        every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
-        own_block = F.pmod("key", F.lit(blocks[own])).cast("int")
-        return table.withColumns({own: own_block, other: every_block}).groupBy(*blocks)
-
     def search(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
         return _search_tile(query_rows, candidate_rows, k, width, len(pivots))
 
-    matches = (
-        in_tiles(queries, "query_block", "candidate_block")
-        .cogroup(in_tiles(candidates, "candidate_block", "query_block"))
-        .applyInArrow(search, ", ".join(f"{name} long" for name in _MATCH_COLUMNS))
-    )
-    best = top_per_group(matches, ["query_id", "query_key"], [F.desc("score"), "vec_id"], k)
+    queries = stored(queries.withColumn("distances", pivot_distances("vector")))
+    candidates = stored(candidates.withColumn("distances", pivot_distances("vector")))
+    n_query_blocks, n_blocks = n_queries // block_rows + 1, n_candidates // block_rows + 1
+    queries = queries.withColumn("query_block", _block(n_query_blocks))
+    candidates = candidates.withColumn("candidate_block", _block(n_blocks))
+    best = None
+    for wave in _waves(n_blocks):
+        offered = candidates.where(F.col("candidate_block").between(wave[0], wave[-1]))
+        matches = (
+            _in_tiles(_with_floors(queries, best, k), "candidate_block", wave)
+            .cogroup(_in_tiles(offered, "query_block", range(n_query_blocks)))
+            .applyInArrow(search, ", ".join(f"{name} long" for name in _MATCH_COLUMNS))
+        )
+        if best is not None:
+            matches = matches.unionByName(best.drop("rank"))
+        order = [F.desc("score"), "vec_id"]
+        best = stored(top_per_group(matches, ["query_id", "query_key"], order, k))
     return best.select("query_id", "rank", "vec_id", "score")
 
 
@@ -105,16 +110,16 @@ class PivotTable:
         self.n_scored = 0
 
     def search(
-        self, query_id: int, vector: np.ndarray, distances: np.ndarray, k: int
+        self, query_id: int, vector: np.ndarray, distances: np.ndarray, k: int, floor=NO_FLOOR
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the block's ``k`` best candidates, best first."""
+        """The ids and scores of the block's ``k`` best candidates from ``floor`` up, best first."""
         gaps = self._distances - distances[:, None]
         nearest = np.abs(gaps, out=gaps).max(axis=0).astype(float)
         nearest = np.maximum(nearest - _SLACK * (self._farthest + distances.max()), 0)
         squares = self._squares + np.square(vector, dtype=float).sum()
         caps = (squares * (1 + _SLACK) - nearest**2) / 2
-        waiting = np.argsort(-caps)
-        waiting = waiting[self._ids[waiting] != query_id]
+        waiting = np.flatnonzero((caps >= floor) & (self._ids != query_id))
+        waiting = waiting[np.argsort(-caps[waiting])]
 
         ids = scores = np.zeros(0, np.int64)
         size = max(k, FIRST_BATCH)
@@ -122,14 +127,41 @@ class PivotTable:
             waiting, size = waiting[size:], 4 * size
             self.n_scored += len(batch)
             products = self._vectors.take(batch, axis=0) @ vector
-            good = products >= (scores[-1] if len(scores) == k else products.min())
+            good = products >= floor
             ids, scores = np.append(ids, self._ids[batch[good]]), np.append(scores, products[good])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
-            waiting = waiting[: np.count_nonzero(caps[waiting] >= scores[-1])]
+            floor = scores[-1] if len(scores) == k else floor
+            waiting = waiting[: np.count_nonzero(caps[waiting] >= floor)]
         return ids, scores
 
 
+def _block(n_blocks: int) -> Column:
+    return F.pmod("key", F.lit(n_blocks)).cast("int")
+
+
+def _waves(n_blocks: int) -> Iterator[range]:
+    start, stop = 0, WAVE_GROWTH
+    while start < n_blocks:
+        yield range(start, min(stop, n_blocks))
+        start, stop = stop, stop * WAVE_GROWTH
+
+
+def _with_floors(queries: DataFrame, best: DataFrame | None, k: int) -> DataFrame:
+    """Add each query's ``floor``: the score that a candidate must reach to enter its result."""
+    if best is None:
+        return queries.withColumn("floor", F.lit(NO_FLOOR))
+    last = best.where(F.col("rank") == k).select("query_id", "query_key", "score")
+    joined = queries.join(last.toDF("vec_id", "key", "floor"), ["vec_id", "key"], "left")
+    return joined.withColumn("floor", F.coalesce("floor", F.lit(NO_FLOOR)))
+
+
+def _in_tiles(rows: DataFrame, other_side: str, blocks: range) -> GroupedData:
+    """Send every row to each of the other side's blocks."""
+    numbers = F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1])))
+    return rows.withColumn(other_side, numbers).groupBy("query_block", "candidate_block")
+
+
 def _search_tile(
     queries: pa.Table, candidates: pa.Table, k: int, width: int, n_pivots: int
 ) -> pa.Table:
@@ -138,8 +170,9 @@ def _search_tile(
         return rows["vec_id"].to_numpy(), *matrices
 
     table, matches = PivotTable(*unpack(candidates)), []
-    for key, query_id, vector, distances in zip(*numpy_columns(queries, "key"), *unpack(queries)):
-        best = table.search(query_id, vector, distances, k)
+    keys, floors = numpy_columns(queries, "key", "floor")
+    for key, floor, query_id, vector, distances in zip(keys, floors, *unpack(queries)):
+        best = table.search(query_id, vector, distances, k, floor)
         matches += [(query_id, key, vec_id, score) for vec_id, score in zip(*best)]
     return pa.table(list(np.array(matches, np.int64).reshape(-1, 4).T), names=_MATCH_COLUMNS)
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lexitally.llm import queries
+from lexitally.llm import pivot_search, queries
 from lexitally.llm.definitions import NEAREST_EMBEDDINGS_SQL
 from lexitally.llm.pivot_search import PivotTable, quantize, top_inner_products
 from tests.comparing import assert_same_table
@@ -32,14 +32,16 @@ def test_the_job_matches_its_sql(spark, sample_tables):
     assert_same_table(queries.nearest_embeddings(spark, sample_tables), expected)
 
 
-def test_many_blocks_with_ties_and_odd_rows(spark):
+@pytest.mark.parametrize(("growth", "k"), [(8, 5), (3, 5), (3, 150)])
+def test_many_blocks_and_waves_with_ties_and_odd_rows(spark, monkeypatch, growth, k):
+    monkeypatch.setattr(pivot_search, "WAVE_GROWTH", growth)
     rng = np.random.default_rng(1)
     rows = list(enumerate((rng.integers(-2, 3, (200, 4)) * rng.choice([1, 9], (200, 1))).tolist()))
     rows += [(n, [18, 18, 18, 18]) for n in range(200, 300)] + [(300, []), (301, [5])]
     unusable = [(400, None), (401, [99, None, 99, 99]), (None, [99, 99, 99, 99])]
     table = with_clashes(vectors(spark, rows + rows[:20] + unusable))
-    found = top_inner_products(table.where("vec_id % 4 = 0"), table, 5, block_rows=40)
-    assert tuples(found) == brute_force(rows[::4], rows, 5)
+    found = top_inner_products(table.where("vec_id % 4 = 0"), table, k, block_rows=40)
+    assert tuples(found) == brute_force(rows[::4], rows, k)
 
 
 def test_scores_beyond_float_precision_and_fewer_candidates_than_k(spark):
@@ -72,3 +74,11 @@ def test_bounds_rule_out_most_of_clustered_vectors():
     ids, _ = table.search(-1, points[35], distances[35], 5)
     assert ids.tolist() == np.argsort(-points @ points[35], kind="stable")[:5].tolist()
     assert table.n_scored < 1000
+
+
+@pytest.mark.parametrize(("floor", "expected"), [(980, [99, 98]), (991, [])])
+def test_a_floor_keeps_its_ties_and_spares_the_candidates_below_it(floor, expected):
+    points = np.arange(100)[:, None]
+    table = PivotTable(np.arange(100), points, points.astype(np.float32))
+    ids, _ = table.search(-1, points[10], points[10].astype(np.float32), 5, floor)
+    assert ids.tolist() == expected and table.n_scored == len(expected)
