@@ -55,7 +55,7 @@ def stream_hourly_word_counts(
     """Count vocabulary words per hour of writing, accounting for late lines separately.
 
     One row per ``hour_start`` and ``word``: ``cnt``, and ``late_cnt`` for lines that took over an
-    hour to arrive. Late and undated lines go to ``set_aside`` under ``output``.
+    hour to arrive. Late and undated lines go to each commit's ``set_aside`` under ``output``.
     """
     tables = Tables(spark, tables_dir)
     job = HourlyCounts(spark, output or scratch_path(spark), tables.vocabulary)

@@ -118,7 +118,8 @@ class UpsertTable(LayeredTable):
 
 
 class CountTable(LayeredTable):
-    """A key's ``cnt`` is the sum of what all layers add to it."""
+    """Each of a key's counts is the sum of what all layers add to it."""
 
     def _merge(self, stacked: DataFrame) -> DataFrame:
-        return stacked.groupBy(*self.key).agg(F.sum("cnt").alias("cnt"))
+        counts = stacked.drop(*self.key, "_layer").columns
+        return stacked.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in counts))

@@ -7,13 +7,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from lexitally.functions.text import tokens
 from lexitally.functions.timestamps import arrived_late, period_number, period_start
 from lexitally.operators import counting
+from lexitally.sources.tables import schema_of
 from lexitally.storage.commits import Commit
-from lexitally.storage.layered import CountTable, UpsertTable
+from lexitally.storage.layered import CountTable
 from lexitally.streaming.job import StreamJob
 from lexitally.vocabulary import Vocabulary
 
@@ -52,39 +52,42 @@ class HourlyCounts(StreamJob):
 
     Lateness is judged by each line's own two timestamps. A watermark would make it depend on what
     else had arrived, and would drop the line. Late and undated lines are also kept as they came.
+    A batch is read once, and its counts and those lines appear together in one commit.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, root: str, vocabulary: Vocabulary):
         super().__init__(spark, root)
-        self.set_aside_folder = f"{root}/set_aside"
         self._vocabulary = vocabulary
-        self._hours = UpsertTable(self.log, "hours", _HOURLY, ["hour_start", "word"])
+        self._hours = CountTable(self.log, "hourly_counts", _HOURLY, ["hour_start", "word"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        reason = F.when(F.col("written_at").isNull(), "undated").when(arrived_late(), "late")
+        return stream.withColumn("reason", reason)
+
+    def apply(self, batch: DataFrame, draft: Commit) -> None:
+        lines = batch.persist()
+        try:
+            self._hours.write(draft, self._count(lines))
+            lines.where(F.col("reason").isNotNull()).write.parquet(f"{draft.path}/set_aside")
+        finally:
+            lines.unpersist()
+
+    def result(self) -> DataFrame:
+        return self._hours.read()
+
+    def set_aside(self) -> DataFrame:
+        """The late and undated lines of all commits, with that ``reason``."""
+        return self.log.read_all("set_aside", f"{schema_of('corpus_lines')}, reason string")
+
+    def _count(self, lines: DataFrame) -> DataFrame:
         hour = period_start(period_number("written_at", _HOUR), _HOUR)
-        dated = stream.where(F.col("written_at").isNotNull())
+        dated = lines.where(F.col("written_at").isNotNull())
         timed = dated.withColumns({"hour_start": hour, "late": arrived_late()})
         hits = self._vocabulary.keep(counting.tokenize(timed, ["hour_start", "late"]))
         return hits.groupBy("hour_start", "word").agg(
             F.count_if(~F.col("late")).alias("cnt"), F.count_if("late").alias("late_cnt")
         )
 
-    def apply(self, batch: DataFrame, draft: Commit) -> None:
-        self._hours.write(draft, batch)
-
-    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        reason = F.when(F.col("written_at").isNull(), "undated").when(arrived_late(), "late")
-        irregular = stream.withColumn("reason", reason).where(F.col("reason").isNotNull())
-        set_aside = irregular.writeStream.format("parquet").options(
-            path=self.set_aside_folder, checkpointLocation=f"{self.root}/checkpoints/set_aside"
-        )
-        return [*super().writers(stream), set_aside]
-
-    def result(self) -> DataFrame:
-        return self._hours.read()
-
 
 def _drop_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Thin out a flood of copies before the shuffle, which would send all of it to one task."""

@@ -4,10 +4,8 @@ import math
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from lexitally.session import default_settings, parallel_tasks
 from lexitally.sources.options import listing_settings
@@ -48,12 +46,6 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last commit."""
 
-    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        """The streaming queries that make up the job."""
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode)
-        checkpoint = f"{self.root}/checkpoints/results"
-        return [writer.foreachBatch(self._commit).option("checkpointLocation", checkpoint)]
-
     def run(
         self, stream: DataFrame, every: str | None = None, poll: Callable[[], None] = lambda: None
     ) -> None:
@@ -68,17 +60,19 @@ class StreamJob(ABC):
         # State cannot be repartitioned later, and Spark's fixed 200 suit hardly any cluster.
         partitions = {"spark.sql.shuffle.partitions": str(parallel_tasks(spark))}
         settings = _STATE_DEFAULTS | partitions | listing_settings(spark)
-        with default_settings(spark, settings), ExitStack() as running:
+        with default_settings(spark, settings):
             poll()
-            queries, polled, interval = [], time.monotonic(), _seconds(spark, every)
-            for writer in self.writers(stream):
-                queries.append(writer.trigger(**trigger).start())
-                running.callback(queries[-1].stop)
-            while queries:
-                queries = [query for query in queries if not query.awaitTermination(1)]
-                if queries and time.monotonic() - polled >= interval:
-                    polled = time.monotonic()
-                    poll()
+            polled, interval = time.monotonic(), _seconds(spark, every)
+            writer = self.transform(stream).writeStream.outputMode(self.output_mode)
+            writer = writer.foreachBatch(self._commit).trigger(**trigger)
+            query = writer.start(checkpointLocation=f"{self.root}/checkpoints/results")
+            try:
+                while not query.awaitTermination(1):
+                    if time.monotonic() - polled >= interval:
+                        polled = time.monotonic()
+                        poll()
+            finally:
+                query.stop()
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         finished = self.log.last.number if self.log.last else -1

@@ -106,8 +106,22 @@ def test_late_and_undated_lines_are_set_aside(spark, vocabulary, tmp_path):
     deliver(job, [line("punctual", "the", arrived=60), line("undated", "the", written=None)])
     late = line("late", "the the", written=59, arrived=120)
     assert deliver(job, [late]) == [(at(0), "the", 1, 2)]
-    set_aside = spark.read.parquet(job.set_aside_folder)
-    assert rows_of(set_aside, "doc", "reason") == [("late", "late"), ("undated", "undated")]
+    assert rows_of(job.set_aside(), "doc", "reason") == [("late", "late"), ("undated", "undated")]
+
+
+def test_hourly_counts_read_each_line_once(spark, vocabulary, tmp_path):
+    rows, inbox = [line("a", "the"), line("b", "the", written=None)], f"{tmp_path}/inbox"
+    inputs.frame(spark, "corpus_lines", rows).write.parquet(inbox)
+    stream, n_read = watch_table(spark, inbox, "corpus_lines"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    job = HourlyCounts(spark, f"{tmp_path}/out", vocabulary)
+    job.run(stream.mapInArrow(counted, stream.schema))
+    assert (n_read.value, job.result().count(), job.set_aside().count()) == (2, 1, 1)
 
 
 def test_a_maximum_falls_and_a_deleted_document_stays_deleted(spark, vocabulary, tmp_path):
