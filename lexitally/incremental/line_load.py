@@ -1,34 +1,76 @@
 """Delivered lines sorted into a clean table and a quarantine."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.operators.deliveries import classify_deliveries
+from lexitally.functions.literals import is_among
+from lexitally.operators.deliveries import LINE_KEY, arrival_order, classify_deliveries
+from lexitally.operators.joins import broadcast_if_small
 from lexitally.sources.tables import schema_of
 from lexitally.storage.commits import CommitLog
+from lexitally.storage.scratch import store
 
 _LAYOUT = ("destination", "day")
-_LOADED = f"{schema_of('corpus_lines')}, reason string, destination string, day date"
+_OUTCOME = "input_file bigint, reason string, destination string, day date"
+_ADDITION = "added-"
 
 
 def load_lines(lines: DataFrame, input_version: str, root: str) -> DataFrame:
     """Write every row to ``destination=clean`` or ``destination=quarantine``, by arrival day.
 
-    Both tables come from one pass and appear together in one commit under ``root``.
+    Both tables come from one pass and appear together in one commit under ``root``. If files were
+    only added since the last load, the commit holds just their rows and no other text is read.
+    Everything is loaded anew if stored outcomes no longer hold: a loaded file has changed or gone,
+    or an added row arrived before the one that was accepted in its place.
 
     Args:
-        lines: Delivered lines with a unique ``row_id``.
+        lines: Delivered lines with a unique ``row_id``, whose ``file`` changes with their file.
         input_version: Names the state of the input. If the last load had the same, it stands.
 
     Returns:
-        The rows of both tables as stored, with their ``reason``, ``destination`` and ``day``.
+        The rows of both tables, as :func:`read_loaded` gives them.
     """
+    log = CommitLog(lines.sparkSession, root)
+    if log.last and log.last.label.removeprefix(_ADDITION) == input_version:
+        return read_loaded(log)
+    lines, label = lines.withColumn("input_file", F.col("row_id.file")), _ADDITION + input_version
+    rows = _classify_additions(lines, read_loaded(log)) if log.last else None
+    if rows is None:
+        rows, label = classify_deliveries(lines), input_version
+    destination = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    routed = rows.withColumn("destination", destination).hint("rebalance", *_LAYOUT)
+    log.write_once(label, routed.write.partitionBy(*_LAYOUT).parquet)
+    return read_loaded(log)
+
+
+def read_loaded(log: CommitLog) -> DataFrame:
+    """The last whole load and all additions since, with ``reason``, ``destination`` and ``day``."""
+    whole = max(commit.number for commit in log.commits if not commit.label.startswith(_ADDITION))
+    reader = log.spark.read.schema(f"{schema_of('corpus_lines')}, {_OUTCOME}")
+    loads = (reader.parquet(commit.path) for commit in log.commits if commit.number >= whole)
+    return reduce(DataFrame.unionByName, loads)
+
+
+def _classify_additions(lines: DataFrame, loaded: DataFrame) -> DataFrame | None:
+    """The outcomes of the rows in new files, or None if those of loaded rows would change."""
+    present, known = _input_files(lines), _input_files(loaded)
+    if not known <= present:
+        return None
+    added = store(classify_deliveries(lines.where(is_among("input_file", [*present - known]))))
+    accepted = F.col("reason").isNull()
+    claims = added.where(accepted).select(*LINE_KEY, arrival_order().alias("claim"))
+    clean = loaded.where(F.col("destination") == "clean")
+    holders = clean.select(*LINE_KEY, arrival_order().alias("holder"))
+    clashes = store(holders.join(broadcast_if_small(claims), LINE_KEY))
+    if not clashes.where(F.col("claim") < F.col("holder")).isEmpty():
+        return None
+    repeats = clashes.select(*LINE_KEY, F.lit("repeat").alias("reason"))
+    judged = added.where(accepted).drop("reason").join(repeats, LINE_KEY, "left")
+    return added.where(~accepted).unionByName(judged)
 
-    def write(path: str) -> None:
-        destination = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-        routed = classify_deliveries(lines).withColumn("destination", destination)
-        routed.hint("rebalance", *_LAYOUT).write.partitionBy(*_LAYOUT).parquet(path)
 
-    spark = lines.sparkSession
-    folder = CommitLog(spark, root).write_once(input_version, write)
-    return spark.read.schema(_LOADED).parquet(folder)
+def _input_files(rows: DataFrame) -> set[int]:
+    """One number per file, which is less than Spark's own listing of the files holds."""
+    return {row.input_file for row in rows.select("input_file").distinct().collect()}

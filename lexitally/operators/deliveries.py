@@ -1,6 +1,6 @@
 """Checks on delivered lines: repeats, merged names and documents that no report will show."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.timestamps import arrived_late, utc_date
@@ -12,6 +12,11 @@ from lexitally.vocabulary import Vocabulary
 LINE_KEY = ["file_id", "byte_offset"]
 
 
+def arrival_order() -> Column:
+    """Orders the deliveries of a line: by arrival, then by writing, with undated ones last."""
+    return F.struct("arrived_at", F.col("written_at").isNull().alias("undated"), "written_at")
+
+
 def classify_deliveries(lines: DataFrame) -> DataFrame:
     """Add each row's arrival ``day`` and the ``reason`` to reject it, null if there is none.
 
@@ -22,7 +27,7 @@ def classify_deliveries(lines: DataFrame) -> DataFrame:
         lines: Delivered lines with a unique ``row_id``, which picks one among exact copies.
     """
     has_text = F.col("text").isNotNull()
-    precedence = F.struct("arrived_at", F.col("written_at").isNull(), "written_at", "row_id")
+    precedence = F.struct(arrival_order(), "row_id")
     places = lines.groupBy(LINE_KEY).agg(
         F.count("*").alias("deliveries"),
         F.min(F.when(has_text, precedence)).getField("row_id").alias("accepted"),

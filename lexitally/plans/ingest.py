@@ -49,7 +49,7 @@ def validated_line_load(
 
     One row per arrival ``day``: the rows ``received``, which are ``loaded``, ``no_text`` or
     ``repeats``, and how many loaded ones are ``late`` or ``undated``. A rerun on unchanged input
-    writes nothing.
+    writes nothing, and one after files were added loads just those.
     """
     tables, root = Tables(spark, tables_dir), output or scratch_path(spark)
     lines = tables.read_with_row_ids("corpus_lines")

@@ -108,9 +108,13 @@ class Tables:
         return conform(self._spark.read.parquet(self.path(name)), name)
 
     def read_with_row_ids(self, name: str) -> DataFrame:
-        """A table with a ``row_id`` that tells equal rows apart, however the files are split."""
+        """A table with a ``row_id`` that tells equal rows apart, however the files are split.
+
+        Its field ``file`` is a hash of the name, size and date of the file that holds the row.
+        """
         file = F.substring_index("_metadata.file_path", f"/{name}.parquet", -1)
-        row_id = F.struct(F.xxhash64(file).alias("file"), "_metadata.row_index")
+        version = F.xxhash64(file, "_metadata.file_size", "_metadata.file_modification_time")
+        row_id = F.struct(version.alias("file"), "_metadata.row_index")
         return self.read(name).withColumn("row_id", row_id)
 
     def fingerprint(self, name: str) -> str:

@@ -122,6 +122,30 @@ def test_every_delivered_row_is_stored_once_as_clean_or_quarantined(spark, tmp_p
     ]
 
 
+def test_added_files_are_loaded_alone_unless_they_displace_a_loaded_line(spark, tmp_path):
+    tables, root = f"{tmp_path}/in", f"{tmp_path}/out"
+
+    def load(*rows):
+        writer = inputs.frame(spark, "corpus_lines", list(rows)).write.mode("append")
+        writer.parquet(f"{tables}/corpus_lines.parquet")
+        account = rows_of(JOBS["validated_line_load"](spark, tables, root))
+        assert account == rows_of(JOBS["validated_line_load"](spark, tables))
+        return rows_of(spark.read.parquet(CommitLog(spark, root).last.path), "text", "reason")
+
+    assert load(inputs.line("a", "first", arrived=1440)) == [("first", None)]
+    later = inputs.line("a", "again", arrived=2880), inputs.line("a", "other", offset=9)
+    assert load(*later) == [("again", "repeat"), ("other", None)]
+    finished = snapshot_of(root)
+    JOBS["validated_line_load"](spark, tables, root)
+    assert snapshot_of(root) == finished
+    assert load(inputs.line("a", "earlier", arrived=1)) == [
+        ("again", "repeat"),
+        ("earlier", None),
+        ("first", "repeat"),
+        ("other", None),
+    ]
+
+
 def test_changes_may_be_merged_in_any_order_and_twice(spark, awkward_tables, tmp_path):
     tables = Tables(spark, awkward_tables)
     stored = DocumentCounts(CommitLog(spark, str(tmp_path)), tables.vocabulary)
