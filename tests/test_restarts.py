@@ -1,7 +1,9 @@
 """Stored results under stops, restarts and repeated input."""
 
+import os
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,6 +148,20 @@ def test_added_files_are_loaded_alone_unless_they_displace_a_loaded_line(spark,
     ]
 
 
+def test_an_addition_reads_no_row_of_the_loaded_files(spark, tmp_path):
+    folder = tmp_path / "corpus_lines.parquet"
+    folder.mkdir()
+    for offset in (0, 9):
+        file, row = folder / f"{offset}.parquet", inputs.line("a", "the", offset=offset)
+        pq.write_table(inputs.frame(spark, "corpus_lines", [row]).toArrow(), file)
+        account = JOBS["validated_line_load"](spark, str(tmp_path), f"{tmp_path}/out")
+        # Damage made up for the test: the pages are zeroed, while footer, size and date stay.
+        status, footer = file.stat(), pq.read_metadata(file).serialized_size + 8
+        file.write_bytes(bytes(status.st_size - footer) + file.read_bytes()[-footer:])
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+    assert rows_of(account, "received", "loaded") == [(2, 2)]
+
+
 def test_changes_may_be_merged_in_any_order_and_twice(spark, awkward_tables, tmp_path):
     tables = Tables(spark, awkward_tables)
     stored = DocumentCounts(CommitLog(spark, str(tmp_path)), tables.vocabulary)
