@@ -18,6 +18,12 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(text, f"[{WHITE_SPACE}]+"), "")
 
 
+def seeded_draw(seed: int, number: int) -> Column:
+    """One of the eight unsigned 32-bit integers in the SHA-256 of ``<seed>:<doc_id>``."""
+    digest = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256)
+    return F.conv(F.substring(digest, 8 * number + 1, 8), 16, 10).cast("long")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even where the body uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -1,18 +1,21 @@
 """Each operator as a job over a folder of tables, with the settings of the standard recipe.
 
 The tables are ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``labels`` (``doc_id``,
-``quality``, ``toxic``) and ``embeddings`` (``vec_id``, ``embedding``), each in ``<name>.parquet``.
-Tokenizer files are taken from the folder that ``TOKENIZER_DIR`` names.
+``quality``, ``toxic``), ``benchmark`` (``text``) and ``embeddings`` (``vec_id``, ``embedding``),
+each in ``<name>.parquet``. Tokenizer files are taken from the folder that ``TOKENIZER_DIR`` names.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.llm import (
+    fill_in_middle,
+    importance,
     mixing,
     packing,
     pivot_search,
     quality_rules,
+    secret_scan,
     simhash,
     suffix_dedup,
     token_counts,
@@ -35,6 +38,7 @@ MIN_REPEAT_BYTES = 400
 MIX_EXPONENT, MIX_BUDGET, TOPICS = 0.7, 0.6, 8
 FOLDS, HELD_OUT_FOLD = 5, 0
 CALIBRATE_ONE_IN = 8
+RESAMPLING_FEATURES, RESAMPLING_SEED = importance.Features(1, 1, 10_000), 2024
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,6 +127,38 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return standard_packing(_documents(spark, tables_dir))
 
 
+def infilling_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fill-in-the-middle form and cuts, with digests of output and round trip."""
+    transformed = fill_in_middle.fill_in_middle(_documents(spark, tables_dir), round_trip=True)
+    digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("output", "restored")]
+    n = F.col("n_units").alias("n")
+    return transformed.select("doc_id", n, "form", "prefix_chars", "middle_chars", *digests)
+
+
+def importance_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark's words, and its rank among the tenth drawn."""
+    documents, target = _documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark")
+    features, seed = RESAMPLING_FEATURES, RESAMPLING_SEED
+    return importance.rank_by_importance(documents, target, features, seed=seed)
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's secrets: counts by kind, a digest of the pattern matches, and all spans."""
+    documents, secrets = _documents(spark, tables_dir), F.col("secrets")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter(secrets, lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(found: Column) -> Column:
+        spans = F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"]))
+        return F.array_join(spans, ",")
+
+    *n_base, n_novel = (F.size(of_kinds(k)).cast("long").alias(f"n_{k}") for k in secret_scan.KINDS)
+    digest = F.sha2(listed(of_kinds(*secret_scan.BASE_KINDS)), 256).alias("base_sha256")
+    scanned = secret_scan.find_secrets(documents, secret_scan.identifier_words(documents))
+    return scanned.select("doc_id", *n_base, digest, listed(secrets).alias("spans"), n_novel)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A table with all its columns."""
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")

@@ -5,6 +5,11 @@ import numpy as np
 from lexitally.llm.arrays import CELL_BYTES, offsets_of, ranges, read_cells, scramble
 
 
+def is_visible(data: np.ndarray) -> np.ndarray:
+    """Which bytes are not ASCII white space."""
+    return (data != ord(" ")) & (data - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
+
+
 class Words:
     """The maximal runs of marked bytes within each of several joined texts.
 

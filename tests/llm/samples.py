@@ -35,6 +35,7 @@ CLASHING_NAMES = """
     base bucket cell component_id content count counts cutoffs fingerprint id identity ids kept key
     language limit n_tokens n_words offset piece piece_key position rank rate repeats score
     sequence_id size spans start stratum threshold toxic trusted a.b
+    drawn form output Passages place secrets sketch transformed weight weights
 """.split()
 
 
