@@ -33,6 +33,11 @@ def parallel_tasks(spark: SparkSession) -> int:
     return max(present, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The partitions for rows that cost far more than their bytes suggest, and must not merge."""
+    return max(parallel_tasks(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @contextmanager
 def forced_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block."""

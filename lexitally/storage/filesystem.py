@@ -1,6 +1,8 @@
 """The few file-system calls that Spark's readers and writers lack, for any Hadoop URI."""
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -80,6 +82,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder with a random name, and remove that folder again after the block."""
+    folder = f"{parent}/lexitally-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Put the success marker into a folder, unless Spark's writer has done so."""
     system, location = _resolve(spark, f"{folder}/{SUCCESS_MARKER}")

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,8 @@ from lexitally.storage import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_WORKSPACE: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -31,7 +36,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/lexitally-{uuid.uuid4().hex}"
+    return _unused_path(_WORKSPACE.get() or shared_folder(spark))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the scratch tables that a block stores, and give a function to store its results."""
+    outside = _WORKSPACE.get() or shared_folder(spark)
+    with filesystem.temporary_folder(spark, outside) as folder:
+        token = _WORKSPACE.set(folder)
+        try:
+            yield lambda result: store(result, _unused_path(outside))
+        finally:
+            _WORKSPACE.reset(token)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -50,3 +67,7 @@ def store(frame: DataFrame, path: str | None = None) -> DataFrame:
     path = path or scratch_path(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def _unused_path(folder: str) -> str:
+    return f"{folder}/lexitally-{uuid.uuid4().hex}"

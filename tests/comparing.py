@@ -1,11 +1,13 @@
 """Ways to look at results and written files, and to compare results with SQL."""
 
 import math
+from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from lexitally.sources.tables import COLUMNS
 
@@ -33,6 +35,12 @@ def rows_of(frame, *columns):
     return _sorted_rows(frame.select(*columns or "*").toArrow())
 
 
+def largest_task_share(frame):
+    """The share of a DataFrame's rows that its fullest partition holds."""
+    tasks = Counter(frame.select(F.spark_partition_id()).toArrow()[0].to_pylist())
+    return max(tasks.values()) / tasks.total()
+
+
 def report_lines(folder):
     """The lines of a finished report, read the way a shell would: by file name."""
     folder = Path(str(folder).removeprefix("file:"))
