@@ -23,6 +23,7 @@ from lexitally.llm.columns import unused_name, whole_text
 from lexitally.llm.components import connected_components, smallest_reachable
 from lexitally.llm.frames import group_starts, map_sorted_groups, numpy_columns, stored
 from lexitally.operators.joins import broadcast_if_small, salted_join
+from lexitally.session import shuffle_partitions
 
 BITS = 64
 HASH_SEED = 42
@@ -99,27 +100,33 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     A bucket too large for one comparison is cut into blocks, and each pair of blocks is a tile that
     any task can take. Tasks emit only a spanning forest of the pairs they find.
     """
-    ring = Ring(max_distance)
+    ring, tile = Ring(max_distance), ["start", "bucket", "low", "high"]
+    tiles = in_tiles(fingerprints, ring)
+    return map_sorted_groups(tiles, tile, ["block"], ring.spanning_links, "a long, b long")
+
+
+def in_tiles(fingerprints: DataFrame, ring: "Ring") -> DataFrame:
+    """Each fingerprint that shares a bucket, once for every tile that its ``block`` belongs to.
+
+    A crowded bucket's rows are dealt to their blocks first, so that many tasks copy them.
+    """
     probes = [
         F.struct(F.lit(start).alias("start"), F.lit(_signed(mask)).alias("mask"))
         for start, mask in ring.probes()
     ]
     bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket")
     entries = fingerprints.select("fingerprint", F.inline(F.array(probes)))
-    entries = entries.select("fingerprint", "start", bucket)
-    sizes = entries.groupBy("start", "bucket").count().where(F.col("count") > 1)
+    entries, key = entries.select("fingerprint", "start", bucket), ["start", "bucket"]
+    sizes = stored(entries.groupBy(key).count().where(F.col("count") > 1))
+    sized = salted_join(entries, sizes, key, fact_rows="count", spread_by="fingerprint")
+
     n_blocks = F.ceil(F.col("count") / BLOCK_FINGERPRINTS)
-    visits = entries.join(sizes, ["start", "bucket"]).withColumns(
-        {
-            "block": F.pmod(F.xxhash64("fingerprint"), n_blocks),
-            "other": F.explode(F.sequence(F.lit(0), n_blocks - 1)),
-        }
-    )
-    tiles = visits.withColumns(
-        {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    ).drop("count", "other")
-    tile = ["start", "bucket", "low", "high"]
-    return map_sorted_groups(tiles, tile, ["block"], ring.spanning_links, "a long, b long")
+    dealt = sized.withColumn("block", F.pmod(F.xxhash64("fingerprint"), n_blocks))
+    if not sizes.where(n_blocks > 1).isEmpty():
+        dealt = dealt.repartition(shuffle_partitions(dealt.sparkSession), *key, "block")
+    visits = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    return visits.withColumns(tile).drop("count", "other")
 
 
 class Ring:
@@ -186,10 +193,12 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     copies = rows.groupBy("fingerprint")
     distinct = stored(copies.agg(F.min("identity").alias("first"), F.count("*").alias("rows")))
     components = connected_components(close_fingerprints(distinct, max_distance))
-    members = distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
-    members = members.withColumn("component", F.nvl("component", "fingerprint"))
-    leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
-    lookup = stored(members.join(leaders, "component").select("fingerprint", "leader", "rows"))
+    members = stored(distinct.join(components.toDF("fingerprint", "component"), "fingerprint"))
+    groups = members.groupBy("component")
+    leaders = stored(groups.agg(F.min("first").alias("leader"), F.count("*").alias("size")))
+    led = salted_join(members, leaders, ["component"], fact_rows="size", spread_by="fingerprint")
+    lookup = distinct.join(led.select("fingerprint", "leader"), "fingerprint", "left")
+    lookup = stored(lookup.select("fingerprint", F.nvl("leader", "first").alias("leader"), "rows"))
     return salted_join(rows, lookup, ["fingerprint"], fact_rows="rows", spread_by="identity")
 
 

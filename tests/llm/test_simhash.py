@@ -11,6 +11,7 @@ from lexitally.llm import components, frames, queries, simhash
 from lexitally.llm.components import connected_components
 from lexitally.llm.simhash import Ring, drop_near_duplicates, near_duplicate_groups
 from lexitally.operators import joins
+from tests.comparing import largest_task_share
 from tests.llm.samples import documents, in_order, odd_rows, prose, tuples, with_clashes
 
 
@@ -89,6 +90,17 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch, distance):
     assert found == {frozenset(g) for g in groups_of(values, distance).values() if len(g) > 1}
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_crowded_bucket_is_copied_to_its_tiles_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "BLOCK_FINGERPRINTS", 20)
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 20)
+    tiles = simhash.in_tiles(spark.range(2000).toDF("fingerprint"), Ring(3))
+    fullest = max(tiles.groupBy("bucket").count().collect(), key=lambda row: row["count"])
+    # Without a draw in it, the test of the bucket would be moved in front of the shuffles.
+    in_fullest = tiles.where(f"bucket = {fullest.bucket} OR rand() > rand() + 1")
+    assert fullest["count"] == 2000 * 100 and largest_task_share(in_fullest) < 0.3
+
+
 def test_chains_pass_every_close_pair_and_prune_others():
     ring, bits = Ring(3), np.uint64(1) << np.arange(64, dtype=np.uint64)
     close = np.unique(bits[:, None, None] | bits[:, None] | bits)
