@@ -5,71 +5,90 @@ text can be estimated without a single bad label: it is the loss on all text les
 loss on trusted text. Training minimises this risk, kept from going negative (Kiryo et al., 2017).
 The share itself is estimated from the purest top bin of a first model (Garg et al., 2021).
 
-A text is described by a few statistics that do not depend on its language, each cut into bins. The
-combinations of bins are bounded in number, so one aggregation turns a collection of any size into
-a small table of counts, and the fit on that table is the fit on all documents.
+The model is logistic. It has a weight for each bucket of hashed n-grams and a piecewise linear
+curve for each statistic, which bends at quantiles of the collection. One more statistic is learned:
+how surprising a text's byte pairs are after those of trusted text. Every document takes part. The
+text is read once, and each Newton step adds up sums of a fixed size over the stored descriptions.
 """
 
 import math
-import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.llm.arrays import run_sums, scramble, sigmoid, text_portions, utf8_bytes
+from lexitally.llm.arrays import binary_array, sigmoid, utf8_bytes
 from lexitally.llm.columns import whole_text
-from lexitally.llm.frames import numpy_columns
-from lexitally.llm.word_hashes import Words
-
-PORTION_BYTES = 1 << 20
-RIDGE = 0.1
+from lexitally.llm.frames import numpy_columns, stored
+from lexitally.llm.text_features import PAIRS, STATISTICS, WIDTH, describe
+from lexitally.operators.joins import broadcast_if_small
+from lexitally.operators.matrices import sum_over_batches
+
+MAX_LOCAL_DOCUMENTS = 20_000
+RIDGE, MIN_RIDGE = 0.1, 1e-5
+NGRAM_SCALE = 0.5
 CONFIDENCE = 0.9
-TOLERANCE = 1e-7
-
-# Where each statistic's bins meet. Shares are of the bytes in words, or of the words.
-BIN_EDGES = {
-    "words": (1, 10, 50, 1000),
-    "bytes_per_word": (3, 4, 7.5, 10),
-    "repeated_word_pairs": (0.1, 0.3, 0.5, 0.7, 0.85),
-    "doubled_words": (0.05, 0.15, 0.3, 0.6),
-    "capitals": (0.08, 0.2, 0.4),
-    "digits": (0.03, 0.1, 0.3),
-    "punctuation": (0.005, 0.1, 0.2),
-    "symbols": (0.01, 0.03, 0.06, 0.12, 0.25),
-}
-_SHAPE = tuple(len(edges) + 1 for edges in BIN_EDGES.values())
-_PUNCTUATION = ".,;:!?'\"-()"
-_BYTE_KINDS = (
-    string.ascii_uppercase,
-    string.digits,
-    _PUNCTUATION,
-    "".join(sorted(set(string.punctuation) - set(_PUNCTUATION))),
-)
+TOLERANCE = 1e-5
+SCORE_BINS = 1024
+
+# Bad text is a minority at either end of a statistic, so that is where the knots are densest.
+KNOT_QUANTILES = (0.01, 0.04, 0.16, 0.5, 0.84, 0.92, 0.96, 0.98, 0.995)
+
+_N_CURVES = len(STATISTICS) + 1
+_N_WEIGHTS = _N_CURVES * (len(KNOT_QUANTILES) - 1) + WIDTH - len(STATISTICS) + 1
+_HALF_FLOATS = 1 << 15
+
+
+@dataclass(frozen=True)
+class Basis:
+    """What turns the descriptions of texts into the inputs of the model.
+
+    Attributes:
+        surprises: For each bucket of byte pairs, minus the logarithm of its share in trusted text.
+        knots: For each statistic, its values at the ``KNOT_QUANTILES``.
+    """
+
+    surprises: np.ndarray
+    knots: np.ndarray
+
+    def design(self, values: np.ndarray) -> np.ndarray:
+        """A ramp between every two knots that is 0 at the median, the n-grams, and a constant."""
+
+        def ramps(statistics: np.ndarray) -> np.ndarray:
+            past = statistics[..., None] - self.knots[:, :-1]
+            return np.clip(past * slopes, 0, 1).reshape(len(statistics), slopes.size)
+
+        gaps, medians = np.diff(self.knots), self.knots[None, :, KNOT_QUANTILES.index(0.5)]
+        slopes = np.divide(1, gaps, out=np.zeros_like(gaps), where=gaps > 0)
+        curves = ramps(_statistics(values, self.surprises)) - ramps(medians)
+        ngrams = NGRAM_SCALE * values[:, len(STATISTICS) :].astype(np.float32)
+        return np.hstack([curves, ngrams, np.ones_like(ngrams[:, :1])])
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """An additive logistic model.
+    """A fitted classifier.
 
     Attributes:
-        weights: One for every bin of every statistic, and last the intercept.
+        weights: One for each column of the basis's design.
         prior: The estimated share of good documents in the collection.
     """
 
+    basis: Basis
     weights: np.ndarray
     prior: float
 
     def score(self, text: Column) -> Column:
         """How likely a text is to be good, from 0 to 1. Null scores like the empty text."""
-        weights = self.weights
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
-            return pa.array(sigmoid(weights[_bins(_patterns(texts))].sum(axis=1)))
+            terms = self.basis.design(describe(texts)) * self.weights
+            return pa.array(sigmoid(terms.sum(axis=1)))
 
         return quality(F.coalesce(text, F.lit("")))
 
@@ -87,116 +106,169 @@ def fit_quality_model(
             ids are ignored.
         prior: The share of good documents, if it is known.
     """
+    return fit_examples(Examples(documents, trusted), prior)
+
+
+class Examples:
+    """The descriptions of all documents, each marked as trusted or not.
+
+    Up to ``MAX_LOCAL_DOCUMENTS`` are not worth a Spark job for every sum, and are collected.
+    """
 
-    @F.arrow_udf("long")
-    def pattern(texts: pa.Array) -> pa.Array:
-        return pa.array(_patterns(texts))
-
-    marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    table = (
-        documents.select("doc_id", pattern(whole_text()).alias("pattern"))
-        .join(marks, "doc_id", "left")
-        .groupBy("pattern")
-        .agg(F.count("trusted").alias("trusted"), F.count("*").alias("all"))
-        .toArrow()
-        .sort_by("pattern")
-    )
-    patterns, n_trusted, n_all = numpy_columns(table, "pattern", "trusted", "all")
-    if not n_trusted.any():
-        return QualityModel(np.zeros(sum(_SHAPE) + 1), 0.5 if prior is None else prior)
-    design = np.zeros((len(patterns), sum(_SHAPE) + 1))
-    np.put_along_axis(design, _bins(patterns), 1, axis=1)
-    cautious = prior
+    def __init__(self, documents: DataFrame, trusted: DataFrame):
+        @F.arrow_udf("binary")
+        def description(texts: pa.Array) -> pa.Array:
+            return binary_array(describe(texts).ravel(), np.arange(len(texts) + 1) * WIDTH)
+
+        marks = broadcast_if_small(trusted.select("doc_id", F.lit(True).alias("mark")).distinct())
+        described = documents.select("doc_id", description(whole_text()).alias("values"))
+        marked = described.join(marks, "doc_id", "left")
+        self._rows = stored(marked.select("values", F.col("mark").isNotNull().alias("trusted")))
+        self.n_all, self.n_trusted = self._rows.agg(F.count("*"), F.count_if("trusted")).first()
+        self._local = None
+        if 0 < self.n_all <= MAX_LOCAL_DOCUMENTS:
+            table = self._rows.orderBy(self._rows.columns).toArrow()
+            self._local = _unpacked(pa.concat_batches(table.to_batches()))
+
+    def sum(self, summarize: Callable[..., np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+        """Add up a function of descriptions and their marks over all documents."""
+        if self._local:
+            return summarize(*self._local)
+        return sum_over_batches(self._rows, lambda batch: summarize(*_unpacked(batch)), shape)
+
+
+def fit_examples(examples: Examples, prior: float | None = None) -> QualityModel:
+    """Learn the basis, estimate the prior unless it is given, and minimise the risk."""
+    n_trusted = examples.n_trusted
+    if not n_trusted:
+        blank = Basis(np.zeros(WIDTH)[PAIRS], np.zeros((_N_CURVES, len(KNOT_QUANTILES))))
+        return QualityModel(blank, np.zeros(_N_WEIGHTS), 0.5 if prior is None else prior)
+    basis, cautious = _learn_basis(examples), prior
     if prior is None:
-        prior = _estimate_prior(design, n_trusted, n_all)
+        prior = _estimate_prior(examples, basis)
         # Too high a prior lets bad text pass for free, while too low a one only tempers the scores.
-        cautious = prior * max(1 - _margin(n_trusted, n_all) / 2, 0.75)
-    return QualityModel(_minimise_risk(design, n_trusted, n_all, cautious), prior)
+        cautious = prior * max(1 - _margin(examples), 0.9)
+    risk = Risk(basis, cautious / n_trusted, cautious / n_trusted, 1 / examples.n_all)
+    weights = _minimise(risk, examples.sum, max(RIDGE / n_trusted, MIN_RIDGE))
+    return QualityModel(basis, weights, prior)
 
 
-def _margin(n_trusted: np.ndarray, n_all: np.ndarray) -> float:
-    """How far both samples' tail shares may be off, by the Dvoretzky-Kiefer-Wolfowitz bound."""
-    spread = math.sqrt(math.log(4 / (1 - CONFIDENCE)) / 2)
-    return spread / math.sqrt(n_trusted.sum()) + spread / math.sqrt(n_all.sum())
+@dataclass(frozen=True)
+class Risk:
+    """A logistic loss on good text plus one on bad text, of which the latter counts as 0 at least.
 
+    Attributes:
+        as_good: The weight of each trusted document in the loss on good text.
+        not_bad: The weight with which it is taken off the loss on bad text.
+        as_bad: The weight of every document in the loss on bad text.
+    """
 
-def _estimate_prior(design: np.ndarray, n_trusted: np.ndarray, n_all: np.ndarray) -> float:
-    """Where only good text scores high, all text is there ``prior`` times as often as trusted."""
-    good, mixed = n_trusted / n_trusted.sum(), n_all / n_all.sum()
+    basis: Basis
+    as_good: float
+    not_bad: float
+    as_bad: float
+
+    def sums(
+        self, weights: np.ndarray, multiplier: float, values: np.ndarray, trusted: np.ndarray
+    ) -> np.ndarray:
+        """A row with gradient and value for each loss, then their curvature at this multiplier."""
+        design = self.basis.design(values)
+        logits = (design @ weights.astype(np.float32)).astype(float)
+        good, bad = self.as_good * trusted, self.as_bad - self.not_bad * trusted
+        chances, sums = sigmoid(logits), np.zeros((_N_WEIGHTS + 2, _N_WEIGHTS + 1))
+        sums[:2, -1] = good @ np.logaddexp(0, -logits), bad @ np.logaddexp(0, logits)
+        sums[:2, :-1] = np.float32([good * (chances - 1), bad * chances]) @ design
+        design *= np.sqrt((good + multiplier * bad) * chances * (1 - chances))[:, None]
+        sums[2:, :-1] = design.T @ design
+        return sums
+
+
+def _minimise(risk: Risk, add_up: Callable, ridge: float) -> np.ndarray:
+    """Minimise a risk and a ridge penalty by Newton steps, halved until they gain.
+
+    The risk is convex, with a kink where the loss on bad text reaches zero. That loss enters each
+    step with the multiplier, from 0 to 1, that would take it just to the kink.
+    """
 
-    def loss(logits: np.ndarray) -> tuple[float, np.ndarray]:
-        value = good @ np.logaddexp(0, -logits) + mixed @ np.logaddexp(0, logits)
-        return value, (good + mixed) * sigmoid(logits) - good
+    def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        sums = add_up(partial(risk.sums, weights, multiplier), (_N_WEIGHTS + 2, _N_WEIGHTS + 1))
+        return sums[0, -1] + max(sums[1, -1], 0) + ridge * weights @ weights / 2, sums
 
-    order = np.argsort(-design @ _descend(loss, design, good + mixed, 1 / n_trusted.sum()))
-    top_good, top_mixed = np.cumsum(good[order]), np.cumsum(mixed[order])
-    best = np.argmax(top_good / (top_mixed + _margin(n_trusted, n_all)))
-    return float(min(1, top_mixed[best] / top_good[best]))
+    weights, multiplier = np.zeros(_N_WEIGHTS), 1.0
+    value, sums = evaluate(weights)
+    while True:
+        slopes, on_bad = sums[:2, :-1] + np.outer([ridge, 0], weights), sums[1, -1]
+        directions = np.linalg.solve(sums[2:, :-1] + ridge * np.eye(_N_WEIGHTS), slopes.T)
+        falls = slopes[1] @ directions
+        multiplier = float(np.clip((on_bad - falls[0]) / falls[1], 0, 1)) if falls[1] > 0 else 0.0
+        step = directions @ [1, multiplier]
+        promised = slopes[0] @ step + max(on_bad, 0) - max(on_bad - slopes[1] @ step, 0)
+        while promised > TOLERANCE:
+            if (trial := evaluate(weights - step))[0] <= value - promised / 10:
+                break
+            step, promised = step / 2, promised / 2
+        else:
+            return weights
+        weights, (value, sums) = weights - step, trial
 
 
-def _minimise_risk(
-    design: np.ndarray, n_trusted: np.ndarray, n_all: np.ndarray, prior: float
-) -> np.ndarray:
-    good, mixed = prior * n_trusted / n_trusted.sum(), n_all / n_all.sum()
+def _learn_basis(examples: Examples) -> Basis:
+    """The knots are exact quantiles, from a count of every half-precision value."""
 
-    def non_negative_risk(logits: np.ndarray) -> tuple[float, np.ndarray]:
-        on_good = good @ np.logaddexp(0, -logits)
-        on_bad = (mixed - good) @ np.logaddexp(0, logits)
-        slopes = -good * sigmoid(-logits) + (on_bad > 0) * (mixed - good) * sigmoid(logits)
-        return on_good + max(on_bad, 0), slopes
+    def trusted_shares(values: np.ndarray, trusted: np.ndarray) -> np.ndarray:
+        return np.square(values[trusted], dtype=float).sum(axis=0)
 
-    return _descend(non_negative_risk, design, mixed, RIDGE / n_trusted.sum())
+    def count(values: np.ndarray, _: np.ndarray) -> np.ndarray:
+        codes = _statistics(values, surprises).view(np.uint16)
+        return np.stack([np.bincount(column, minlength=_HALF_FLOATS) for column in codes.T])
 
+    shares = examples.sum(trusted_shares, (WIDTH,))[PAIRS]
+    surprises = np.float32(np.log((shares.sum() + 1) / (shares + 1 / len(shares))))
+    counts = examples.sum(count, (_N_CURVES, _HALF_FLOATS))
+    ranks = np.multiply(KNOT_QUANTILES, examples.n_all)
+    codes = [np.searchsorted(running, ranks) for running in counts.cumsum(axis=1)]
+    return Basis(surprises, np.uint16(codes).view(np.float16).astype(np.float32))
 
-def _descend(loss: Callable, design: np.ndarray, mass: np.ndarray, ridge: float) -> np.ndarray:
-    """Minimise a logistic loss and a ridge penalty by Newton steps, halved until they gain."""
 
-    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        value, slopes = loss(design @ weights)
-        return value + ridge * weights @ weights / 2, slopes @ design + ridge * weights
+def _statistics(values: np.ndarray, surprises: np.ndarray) -> np.ndarray:
+    surprise = (np.square(values[:, PAIRS], dtype=np.float32) * surprises).sum(axis=1)
+    return np.hstack([values[:, : len(STATISTICS)], surprise[:, None]], dtype=np.float16)
 
-    weights = np.zeros(design.shape[1])
-    while True:
-        value, gradient = objective(weights)
-        chances = sigmoid(design @ weights)
-        curvature = (design.T * (mass * chances * (1 - chances))) @ design
-        step = np.linalg.solve(curvature + ridge * np.eye(len(weights)), gradient)
-        while objective(weights - step)[0] > value - TOLERANCE:
-            step /= 2
-            if gradient @ step < TOLERANCE:
-                return weights
-        weights -= step
-
-
-def _bins(patterns: np.ndarray) -> np.ndarray:
-    """For each pattern, the places of its weights."""
-    bins = np.column_stack([*np.unravel_index(patterns, _SHAPE), np.zeros_like(patterns)])
-    return bins + np.cumsum([0, *_SHAPE])
-
-
-def _patterns(texts: pa.Array) -> np.ndarray:
-    """Each text's combination of bins, as one number."""
-    parts = [_statistics(texts[part]) for part in text_portions(texts, PORTION_BYTES)]
-    bins = map(np.digitize, np.concatenate(parts, axis=1), BIN_EDGES.values())
-    return np.ravel_multi_index(tuple(bins), _SHAPE)
-
-
-def _statistics(texts: pa.Array) -> np.ndarray:
-    """One row for each entry of ``BIN_EDGES``, and one column per text."""
-    data, offsets = utf8_bytes(texts)
-    words = Words(data, offsets, data > ord(" "))
-    n_words = np.diff(words.offsets)
-    n_bytes = np.maximum(run_sums(words.lengths, words.offsets), 1)
-
-    hashes, text = words.hashes(), np.repeat(np.arange(len(texts)), n_words)
-    inside = text[1:] == text[:-1]
-    pair_hashes = (scramble(hashes[:-1]) ^ hashes[1:]).view(np.int64) & (1 << 40) - 1
-    pairs = np.sort((text[1:] << 40 | pair_hashes)[inside])
-    repeated = np.bincount(pairs[1:][pairs[1:] == pairs[:-1]] >> 40, minlength=len(texts))
-    doubled = np.bincount(text[1:][inside & (hashes[1:] == hashes[:-1])], minlength=len(texts))
-
-    marked = np.flatnonzero((data > ord(" ")) & (data - np.uint8(ord("a")) >= 26))
-    kinds = (np.isin(np.arange(256), list(kind.encode()))[data[marked]] for kind in _BYTE_KINDS)
-    shares = [np.diff(np.searchsorted(marked[kind], offsets)) / n_bytes for kind in kinds]
-    per_word = np.stack([n_bytes, repeated, doubled]) / np.maximum(n_words, 1)
-    return np.stack([n_words, *per_word, *shares])
+
+def _estimate_prior(examples: Examples, basis: Basis) -> float:
+    """Where only good text scores high, all text is there ``prior`` times as often as trusted.
+
+    A model flatters the trusted documents that it was fitted on, so each half scores the other.
+    """
+
+    def count(weights: np.ndarray, values: np.ndarray, trusted: np.ndarray) -> np.ndarray:
+        bins = (sigmoid(-basis.design(values) @ weights) * (SCORE_BINS - 1)).astype(int)
+        return np.stack([np.bincount(some, minlength=SCORE_BINS) for some in (bins[trusted], bins)])
+
+    trusted_against_all = Risk(basis, 2 / examples.n_trusted, 0.0, 2 / examples.n_all)
+    halves, from_top = [partial(_sum_over_half, examples, half) for half in range(2)], 0
+    for fitted, scored in (halves, halves[::-1]):
+        weights = _minimise(trusted_against_all, fitted, 2 / examples.n_trusted)
+        from_top += scored(partial(count, weights), (2, SCORE_BINS)).cumsum(axis=1)
+    top_good, top_mixed = from_top / from_top[:, -1:]
+    best = np.argmax(top_good / (top_mixed + _margin(examples)))
+    return float(min(1, top_mixed[best] / top_good[best]))
+
+
+def _sum_over_half(examples: Examples, half: int, summarize: Callable, shape: tuple) -> np.ndarray:
+    def summarize_some(values: np.ndarray, trusted: np.ndarray) -> np.ndarray:
+        chosen = values.view(np.uint16).sum(axis=1) % 2 == half
+        return summarize(values[chosen], trusted[chosen])
+
+    return examples.sum(summarize_some, shape)
+
+
+def _margin(examples: Examples) -> float:
+    """How far both samples' tail shares may be off, by the Dvoretzky-Kiefer-Wolfowitz bound."""
+    spread = math.sqrt(math.log(4 / (1 - CONFIDENCE)) / 2)
+    return spread / math.sqrt(examples.n_trusted) + spread / math.sqrt(examples.n_all)
+
+
+def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    values = utf8_bytes(batch["values"])[0].view(np.float16).reshape(-1, WIDTH)
+    return values, *numpy_columns(batch, "trusted")
