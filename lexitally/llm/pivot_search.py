@@ -4,6 +4,10 @@ For any pivot p, ``|d(q, p) - d(x, p)|`` is at most the Euclidean distance ``d(q
 its maximum over many pivots (Micó, Oncina and Vidal, 1994). As ``2 q.x = |q|² + |x|² - d(q, x)²``,
 that lower bound caps the score. Candidates are scored in order of their caps until the next cap is
 below the k-th best score, at which point no candidate left can enter the result.
+
+Candidates are sorted by their nearest pivot and their norm, so that neighbours share a region. The
+range of a region's pivot distances caps all its scores at once, and a query is never sent to a
+region whose cap it has already beaten.
 """
 
 import math
@@ -12,15 +16,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.functions.literals import array_literal
+from lexitally.llm.columns import indexes
 from lexitally.llm.frames import hash_sample, numpy_columns, stored
-from lexitally.operators.ordering import top_per_group
+from lexitally.operators.ordering import number_rows, top_per_group
+from lexitally.session import shuffle_partitions
 
 PIVOT_SAMPLE_ROWS = 1024
 FIRST_BATCH = 32
 WAVE_GROWTH = 8
+MAX_REGIONS = 4096
+LANE_QUERIES = 1024
 NO_FLOOR = -(2**63)
 # Distances are kept as 32-bit floats. Bounds are loosened by far more than their rounding error.
 _SLACK = 1e-6
@@ -44,11 +53,11 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both tables have ``vec_id`` and an integer array ``vector``. They are cut into blocks, and each
-    task searches one block of candidates for one block of queries. The candidate blocks are taken
-    in waves of growing size, and a query's k-th score so far is its floor in the next wave. So the
-    matches that it gathers grow only with the logarithm of the number of candidates. The pivots
-    come from a sample of ``PIVOT_SAMPLE_ROWS`` candidates, which never affects the result.
+    Both tables have ``vec_id`` and an integer array ``vector``. Candidates are cut into blocks,
+    which form at most ``MAX_REGIONS`` regions, and each task searches one block for one lane of
+    queries. A query visits the regions in the order of their caps, in waves of growing size, and
+    its k-th score so far is its floor in the next wave. The pivots come from a sample of
+    ``PIVOT_SAMPLE_ROWS`` candidates, which never affects the result.
 
     Ties go to the smaller ``vec_id``, and a query with fewer than ``k`` candidates gets them all.
     Candidates with the query's own id are left out. A row with a null id, vector or component
@@ -77,24 +86,68 @@ def top_inner_products(
 
     queries = stored(queries.withColumn("distances", pivot_distances("vector")))
     candidates = stored(candidates.withColumn("distances", pivot_distances("vector")))
-    n_query_blocks, n_blocks = n_queries // block_rows + 1, n_candidates // block_rows + 1
-    queries = queries.withColumn("query_block", _block(n_query_blocks))
-    candidates = candidates.withColumn("candidate_block", _block(n_blocks))
-    best = None
-    for wave in _waves(n_blocks):
-        offered = candidates.where(F.col("candidate_block").between(wave[0], wave[-1]))
-        matches = (
-            _in_tiles(_with_floors(queries, best, k), "candidate_block", wave)
-            .cogroup(_in_tiles(offered, "query_block", range(n_query_blocks)))
-            .applyInArrow(search, ", ".join(f"{name} long" for name in _MATCH_COLUMNS))
-        )
-        if best is not None:
-            matches = matches.unionByName(best.drop("rank"))
+    schema = ", ".join(f"{name} long" for name in _MATCH_COLUMNS)
+    best = queries.sparkSession.createDataFrame([], f"{schema}, rank int").limit(0)
+    regions = Regions(candidates, n_candidates, len(pivots), block_rows)
+    for wave in _waves(regions.count):
+        if not (tiles := regions.tiles(_with_floors(queries, best, k), wave)):
+            break
+        tasks, tile = shuffle_partitions(best.sparkSession), ["block", "lane"]
+        seekers, offered = (side.repartition(tasks, *tile).groupBy(tile) for side in tiles)
+        matches = seekers.cogroup(offered).applyInArrow(search, schema).union(best.drop("rank"))
         order = [F.desc("score"), "vec_id"]
         best = stored(top_per_group(matches, ["query_id", "query_key"], order, k))
     return best.select("query_id", "rank", "vec_id", "score")
 
 
+class Regions:
+    """Sorted candidates in ``count`` runs of blocks, each with the range of its pivot distances."""
+
+    def __init__(self, candidates: DataFrame, n_candidates: int, n_pivots: int, block_rows: int):
+        self._n_blocks = math.ceil(n_candidates / block_rows)
+        self._size = max(1, math.ceil(self._n_blocks / MAX_REGIONS))
+        distances = F.col("distances")
+        norm, others = distances[0], F.slice(distances, 2, n_pivots)
+        order = [F.array_position(others, F.array_min(others)), norm, "key"]
+        block = F.expr(f"(place - 1) div {block_rows}")
+        blocks = number_rows(candidates, order, "place").withColumn("block", block)
+        self._candidates = blocks.withColumn("region", F.expr(f"int(block div {self._size})"))
+
+        ends = [F.array([end(distances[n]) for n in range(n_pivots)]) for end in (F.min, F.max)]
+        table = self._candidates.groupBy("region").agg(*ends).toArrow().sort_by("region")
+        self._ranges = [_matrix(column, n_pivots).astype(float) for column in table.columns[1:]]
+        self.count = len(table)
+
+    def tiles(self, queries: DataFrame, wave: range) -> tuple[DataFrame, DataFrame] | None:
+        """The queries and candidates that meet in a wave, by ``block`` and ``lane``, if any do.
+
+        Args:
+            wave: Which regions each query considers, as places in its own order of their caps.
+        """
+        lows, highs = self._ranges
+
+        @F.arrow_udf("array<int>")
+        def promising(distances: pa.Array, floors: pa.Array) -> pa.Array:
+            chosen = []
+            for own, floor in zip(_matrix(distances, lows.shape[1]), floors.to_numpy()):
+                caps = _region_caps(own.astype(float), lows, highs)
+                due = np.argsort(-caps, kind="stable")[wave.start : wave.stop]
+                chosen.append(due[caps[due] >= floor].tolist())
+            return pa.array(chosen, pa.list_(pa.int32()))
+
+        visits = stored(queries.withColumn("regions", promising("distances", "floor")))
+        visits = visits.withColumn("region", F.explode("regions")).drop("regions")
+        if not (visitors := dict(visits.groupBy("region").count().collect())):
+            return None
+        lanes = (math.ceil(visitors.get(region, 0) / LANE_QUERIES) for region in range(self.count))
+        n_lanes = array_literal(lanes, "bigint")[F.col("region")]
+        first = F.col("region").cast("long") * self._size
+        last = F.least(first + self._size, F.lit(self._n_blocks)) - 1
+        tile = {"block": F.explode(F.sequence(first, last)), "lane": F.pmod("key", n_lanes)}
+        offered = self._candidates.withColumn("lane", F.explode(indexes(n_lanes)))
+        return visits.withColumns(tile), offered
+
+
 class PivotTable:
     """A block of candidates with their distances to all pivots.
 
@@ -136,32 +189,28 @@ class PivotTable:
         return ids, scores
 
 
-def _block(n_blocks: int) -> Column:
-    return F.pmod("key", F.lit(n_blocks)).cast("int")
+def _region_caps(distances: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """The highest score that a query could find in each region. The first pivot is the origin."""
+    apart = np.maximum(lows - distances, distances - highs).max(axis=1)
+    nearest = np.maximum(apart - _SLACK * (highs.max() + distances.max()), 0)
+    norm, norms = distances[0] * (1 + _SLACK), highs[:, 0] * (1 + _SLACK)
+    return np.minimum((norm**2 + norms**2 - nearest**2) / 2, norm * norms)
 
 
-def _waves(n_blocks: int) -> Iterator[range]:
-    start, stop = 0, WAVE_GROWTH
-    while start < n_blocks:
-        yield range(start, min(stop, n_blocks))
+def _waves(n_regions: int) -> Iterator[range]:
+    start, stop = 0, 1
+    while start < n_regions:
+        yield range(start, min(stop, n_regions))
         start, stop = stop, stop * WAVE_GROWTH
 
 
-def _with_floors(queries: DataFrame, best: DataFrame | None, k: int) -> DataFrame:
+def _with_floors(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
     """Add each query's ``floor``: the score that a candidate must reach to enter its result."""
-    if best is None:
-        return queries.withColumn("floor", F.lit(NO_FLOOR))
     last = best.where(F.col("rank") == k).select("query_id", "query_key", "score")
     joined = queries.join(last.toDF("vec_id", "key", "floor"), ["vec_id", "key"], "left")
     return joined.withColumn("floor", F.coalesce("floor", F.lit(NO_FLOOR)))
 
 
-def _in_tiles(rows: DataFrame, other_side: str, blocks: range) -> GroupedData:
-    """Send every row to each of the other side's blocks."""
-    numbers = F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1])))
-    return rows.withColumn(other_side, numbers).groupBy("query_block", "candidate_block")
-
-
 def _search_tile(
     queries: pa.Table, candidates: pa.Table, k: int, width: int, n_pivots: int
 ) -> pa.Table:

@@ -35,6 +35,8 @@ def test_the_job_matches_its_sql(spark, sample_tables):
 @pytest.mark.parametrize(("growth", "k"), [(8, 5), (3, 5), (3, 150)])
 def test_many_blocks_and_waves_with_ties_and_odd_rows(spark, monkeypatch, growth, k):
     monkeypatch.setattr(pivot_search, "WAVE_GROWTH", growth)
+    monkeypatch.setattr(pivot_search, "MAX_REGIONS", growth + 1)
+    monkeypatch.setattr(pivot_search, "LANE_QUERIES", 30)
     rng = np.random.default_rng(1)
     rows = list(enumerate((rng.integers(-2, 3, (200, 4)) * rng.choice([1, 9], (200, 1))).tolist()))
     rows += [(n, [18, 18, 18, 18]) for n in range(200, 300)] + [(300, []), (301, [5])]
@@ -65,6 +67,25 @@ def test_quantizing_rounds_down_and_voids_vectors_that_are_not_finite(spark):
     assert found == [[128, -1], None, None, None, None]
 
 
+def test_most_tiles_of_clustered_vectors_are_never_shuffled(spark, monkeypatch):
+    rng, shuffled, tiles = np.random.default_rng(3), [], pivot_search.Regions.tiles
+
+    def counted_tiles(*arguments):
+        if found := tiles(*arguments):
+            shuffled.append([side.count() for side in found])
+        return found
+
+    monkeypatch.setattr(pivot_search.Regions, "tiles", counted_tiles)
+    monkeypatch.setattr(pivot_search, "LANE_QUERIES", 5)
+    centres = rng.choice([-100, 100], (20, 24))[np.arange(2000) % 20]
+    rows = list(enumerate((centres + rng.integers(-2, 3, centres.shape)).tolist()))
+    table = vectors(spark, rows)
+    found = top_inner_products(table.where("vec_id < 100"), table, 5, block_rows=50)
+    assert tuples(found) == brute_force(rows[:100], rows, 5)
+    n_visits, n_offers = np.sum(shuffled, axis=0)
+    assert n_visits < 100 * 40 / 10 and n_offers < 2000 * 20 / 10
+
+
 def test_bounds_rule_out_most_of_clustered_vectors():
     rng = np.random.default_rng(2)
     centres = rng.integers(-200, 200, (40, 16))
