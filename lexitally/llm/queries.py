@@ -114,12 +114,12 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's toxicity, ``predicted`` at one half and ``flagged`` by its language's bar."""
     documents, labels = _documents(spark, tables_dir), read_table(spark, tables_dir, "labels")
     labels, language = labels.where(_fold() != HELD_OUT_FOLD), F.col("lang")
-    calibrates = F.xxhash64("doc_id") % CALIBRATE_ONE_IN == 0
-    model = toxicity.fit_toxicity_model(documents, labels.where(~calibrates))
-    scored = stored(toxicity.score_toxicity(documents, model).select("doc_id", "lang", "score"))
-    thresholds = toxicity.calibrate_thresholds(scored, labels.where(calibrates), language)
+    sample, columns = toxicity.TrainingSample(documents, labels), ("doc_id", "lang", "score")
+    unseen = toxicity.score_out_of_fold(documents, labels, sample)
+    thresholds = toxicity.calibrate_thresholds(unseen, labels, language)
+    scored = stored(toxicity.score_toxicity(documents, sample.train()).select(*columns))
     flagged = toxicity.flag_toxic(scored, thresholds, language)
-    return _verdicts(flagged, toxicity.DEFAULT_THRESHOLD, "threshold", "flagged")
+    return _verdicts(flagged, toxicity.DEFAULT_THRESHOLD, "threshold", "flagged", "calibrated")
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

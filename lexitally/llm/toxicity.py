@@ -1,5 +1,7 @@
 """Toxicity scores from a convolutional network, with a threshold calibrated for each language."""
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -9,24 +11,16 @@ from lexitally.llm.arrays import sigmoid, text_portions
 from lexitally.llm.columns import unused_name, whole_text
 from lexitally.llm.frames import hash_sample, numpy_columns, stored
 from lexitally.llm.text_cnn import TextCnn, hash_words
-from lexitally.operators.joins import broadcast_if_small
+from lexitally.operators.joins import broadcast_if_small, narrow_to
 
 PORTION_BYTES = 1 << 20
 DEFAULT_THRESHOLD = 0.5
 THRESHOLD_STEPS = 1000
+CALIBRATION_FOLDS = 3
 
 
-def fit_toxicity_model(
-    documents: DataFrame,
-    labels: DataFrame,
-    *,
-    max_documents: int = 20_000,
-    max_bytes: int = 48 << 20,
-    epochs: int = 3,
-) -> TextCnn:
-    """Train the network on a bounded pseudo-random sample of whole labelled documents.
-
-    A repeated row counts once. Without any labelled document, every text scores one half.
+class TrainingSample:
+    """A bounded pseudo-random sample of whole labelled documents. A repeated row counts once.
 
     Args:
         labels: ``doc_id`` and ``toxic``, 0 or 1. Other values and null ids are ignored, and a
@@ -34,25 +28,43 @@ def fit_toxicity_model(
         max_documents: The most documents in the sample.
         max_bytes: The most text in the sample.
     """
-    text = F.make_valid_utf8(whole_text())
-    rows = documents.select("doc_id", F.xxhash64("doc_id", text).alias("key"), text.alias("text"))
-    sizes = rows.select("doc_id", "key", F.octet_length("text").alias("size"))
-    labelled = sizes.where(F.col("size") <= max_bytes).join(_known(labels), "doc_id").distinct()
-    drawn = hash_sample(stored(labelled), "key", max_documents)
-    drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= max_bytes).select(["key", "toxic"])
-    model = TextCnn()
-    if len(drawn):
-        chosen = F.broadcast(documents.sparkSession.createDataFrame(drawn))
-        sample = rows.join(chosen, "key").select("key", "toxic", "text").distinct().toArrow()
-        texts = []
+
+    def __init__(
+        self,
+        documents: DataFrame,
+        labels: DataFrame,
+        *,
+        max_documents: int = 20_000,
+        max_bytes: int = 48 << 20,
+        epochs: int = 3,
+    ):
+        text = F.make_valid_utf8(whole_text()).alias("text")
+        rows = documents.select("doc_id", F.xxhash64("doc_id", text).alias("key"), text)
+        sizes = rows.select("doc_id", "key", F.octet_length("text").alias("size"))
+        labelled = sizes.where(F.col("size") <= max_bytes).join(_known(labels), "doc_id").distinct()
+        drawn = hash_sample(stored(labelled), "key", max_documents)
+        drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= max_bytes)
+        chosen = F.broadcast(documents.sparkSession.createDataFrame(drawn.select(["key", "toxic"])))
+        sample = rows.join(chosen, "key").select("key", "toxic", "text", _fold().alias("fold"))
+        sample, self._texts, self._epochs = sample.distinct().toArrow(), [], epochs
         for chunk in sample["text"].chunks:
             for part in text_portions(chunk, PORTION_BYTES):
                 words, offsets = hash_words(chunk[part])
-                texts += np.split(words, offsets[1:-1], axis=1)
-        keys, toxic = numpy_columns(sample, "key", "toxic")
-        order = np.argsort(keys)
-        model.train([texts[n] for n in order], toxic[order], epochs)
-    return model
+                self._texts += np.split(words, offsets[1:-1], axis=1)
+        keys, self._toxic, self._folds = numpy_columns(sample, "key", "toxic", "fold")
+        self._order = np.argsort(keys)
+
+    def train(self, without_fold: int = -1) -> TextCnn:
+        """A network trained on the sample, or on all of it but one fold."""
+        model, used = TextCnn(), self._order[self._folds[self._order] != without_fold]
+        if len(used):
+            model.train([self._texts[n] for n in used], self._toxic[used], self._epochs)
+        return model
+
+
+def fit_toxicity_model(documents: DataFrame, labels: DataFrame, **options: int) -> TextCnn:
+    """Train on a :class:`TrainingSample`. Without any labels, every text scores one half."""
+    return TrainingSample(documents, labels, **options).train()
 
 
 def score_toxicity(documents: DataFrame, model: TextCnn) -> DataFrame:
@@ -60,16 +72,17 @@ def score_toxicity(documents: DataFrame, model: TextCnn) -> DataFrame:
 
     Null and empty texts score as a text without words, and repeated rows score alike.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vars(model))
+    return _scored(documents, [model], F.lit(0))
 
-    @F.arrow_udf("double")
-    def toxicity(texts: pa.Array) -> pa.Array:
-        network = TextCnn()
-        vars(network).update(shared.value)
-        hashed = (hash_words(texts[part]) for part in text_portions(texts, PORTION_BYTES))
-        return pa.array(sigmoid(np.concatenate([network.logits(*words) for words in hashed])))
 
-    return documents.withColumn("score", toxicity(F.make_valid_utf8(whole_text())))
+def score_out_of_fold(documents: DataFrame, labels: DataFrame, sample: TrainingSample) -> DataFrame:
+    """Add to the labelled documents a ``score`` from a network that has not seen their labels.
+
+    All labels can thus both train the final network and calibrate its thresholds. Unlabelled
+    documents are left out, unless that would take a shuffle.
+    """
+    labelled = narrow_to(documents, _known(labels).select("doc_id"))
+    return _scored(labelled, map(sample.train, range(CALIBRATION_FOLDS)), _fold())
 
 
 def calibrate_thresholds(
@@ -77,7 +90,7 @@ def calibrate_thresholds(
 ) -> DataFrame:
     """For each ``language``, the ``threshold`` with the best ``f1`` on all its labelled documents.
 
-    The labels should be ones that the network was not trained on. Of equally good thresholds, the
+    The scores should come from :func:`score_out_of_fold`. Of equally good thresholds, the
     one nearest to one half wins. Null is a language of its own. A language gets no row unless it
     has ``min_examples`` toxic documents and as many others.
     """
@@ -106,13 +119,38 @@ def calibrate_thresholds(
 
 
 def flag_toxic(scored: DataFrame, thresholds: DataFrame, language: Column) -> DataFrame:
-    """Add the language's ``threshold``, by default one half, and ``flagged`` if it is reached."""
+    """Add the language's ``threshold``, by default one half, and ``flagged`` if it is reached.
+
+    ``calibrated`` is false where the language had too few labels and fell back on the default.
+    """
     key, limit = unused_name(scored, "language"), unused_name(scored, "limit")
     table = thresholds.select(F.col("language").alias(key), F.col("threshold").alias(limit))
     joined = scored.join(broadcast_if_small(table), language.eqNullSafe(F.col(key)), "left")
     threshold = F.coalesce(limit, F.lit(DEFAULT_THRESHOLD))
     flagged = joined.withColumns({"threshold": threshold, "flagged": F.col("score") >= threshold})
-    return flagged.drop(key, limit)
+    return flagged.withColumn("calibrated", F.col(limit).isNotNull()).drop(key, limit)
+
+
+def _scored(documents: DataFrame, models: Iterable[TextCnn], choice: Column) -> DataFrame:
+    """Add the ``score`` of the model that ``choice`` numbers."""
+    compact = [vars(model) | {"embeddings": np.float16(model.embeddings)} for model in models]
+    shared = documents.sparkSession.sparkContext.broadcast(compact)
+
+    @F.arrow_udf("double")
+    def toxicity(texts: pa.Array, choices: pa.Array) -> pa.Array:
+        logits, network = np.zeros(len(texts)), TextCnn()
+        for number, parameters in enumerate(shared.value):
+            vars(network).update(parameters, embeddings=np.float32(parameters["embeddings"]))
+            for part in text_portions(texts, PORTION_BYTES):
+                if len(rows := part.start + np.flatnonzero(choices[part].to_numpy() == number)):
+                    logits[rows] = network.logits(*hash_words(texts.take(rows)))
+        return pa.array(sigmoid(logits))
+
+    return documents.withColumn("score", toxicity(F.make_valid_utf8(whole_text()), choice))
+
+
+def _fold() -> Column:
+    return F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(CALIBRATION_FOLDS))
 
 
 def _known(labels: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """The quality and toxicity classifiers on held-out documents."""
 
+import math
 import random
+import re
+import string
 import zlib
 from pathlib import Path
 
@@ -10,9 +13,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lexitally.llm import queries, text_cnn, toxicity
+from lexitally.llm import quality_classifier, queries, text_cnn, toxicity
 from lexitally.llm.quality_classifier import fit_quality_model
 from lexitally.llm.text_cnn import TextCnn, hash_words
+from lexitally.llm.text_features import describe
 from tests.llm.samples import documents, junk, odd_rows, prose, tuples, with_clashes, write_tables
 
 JOBS = [(queries.quality_scores, "quality", 0.3), (queries.toxicity_scores, "toxic", 0.5)]
@@ -37,6 +41,8 @@ def test_held_out_accuracy(spark, sample_tables, job, label, threshold):
     right = held_out.predicted == held_out[label]
     # About a tenth of the documents labelled toxic have no abusive word, which limits the recall.
     assert right.mean() > 0.97 and right.groupby(held_out[label]).mean().min() > 0.8
+    if label == "toxic":
+        assert scored.calibrated.all() and (held_out.flagged == held_out.toxic).mean() > 0.97
 
 
 @pytest.mark.parametrize("job", [job for job, *_ in JOBS])
@@ -74,6 +80,53 @@ def test_the_prior_and_bad_text_are_found_from_good_labels_alone(spark, share):
     assert np.mean([(score >= 0.3) == (n < n_good) for n, score in scores]) > 0.99
 
 
+def test_text_of_random_letters_is_rejected(spark):
+    rng = random.Random(0)
+    texts = [prose(n, rng.randint(40, 120)) for n in range(3400)]
+    # Made-up gibberish: every tenth text keeps its lengths and punctuation, but not its letters.
+    for n in range(0, len(texts), 10):
+        texts[n] = re.sub("[a-z]", lambda _: rng.choice(string.ascii_lowercase), texts[n])
+    table = documents(spark, enumerate(texts))
+    seen, unseen = table.where("doc_id < 3000"), table.where("doc_id >= 3000")
+    model = fit_quality_model(seen, seen.where("doc_id % 2 = 1"))
+    scores = tuples(unseen, "doc_id", model.score(F.col("text")))
+    assert np.mean([(score >= 0.3) == (n % 10 > 0) for n, score in scores]) > 0.99
+
+
+@pytest.mark.parametrize(("prior", "collected"), [(0.6, 1000), (0.9, 1000), (0.9, 0)])
+def test_the_weights_minimise_the_plain_non_negative_risk(spark, monkeypatch, prior, collected):
+    monkeypatch.setattr(quality_classifier, "MAX_LOCAL_DOCUMENTS", collected)
+    texts = [(prose if n % 4 else junk)(n, 40) for n in range(200)]
+    table = documents(spark, enumerate(texts))
+    model = fit_quality_model(table, table.where("doc_id % 2 = 1"), prior)
+    design = model.basis.design(describe(pa.array(texts)))
+
+    def mean_loss(logits, label):
+        return sum(math.log1p(math.exp(-label * logit)) for logit in logits) / len(logits)
+
+    def risk(weights):
+        logits = design @ weights
+        on_bad = mean_loss(logits, -1) - prior * mean_loss(logits[1::2], -1)
+        penalty = quality_classifier.RIDGE / len(texts[1::2]) * sum(weights**2) / 2
+        return prior * mean_loss(logits[1::2], 1) + max(0, on_bad) + penalty
+
+    moves = np.vstack([design, np.eye(design.shape[1]), model.weights])
+    nearby = (model.weights + size * move for size in (-0.1, -0.01, 0.01, 0.1) for move in moves)
+    assert risk(model.weights) < min(map(risk, nearby)) + 1e-4
+
+
+def test_out_of_fold_scores_ignore_their_own_label(spark):
+    table = documents(spark, [(n, prose(n, 20)) for n in range(60)])
+
+    def scores(first_label):
+        labels = toxic_labels(spark, [(0, first_label), *((n, n % 2) for n in range(1, 50))])
+        scored = toxicity.score_out_of_fold(table, labels, toxicity.TrainingSample(table, labels))
+        return dict(tuples(scored, "doc_id", "score"))
+
+    before, after = scores(0), scores(1)
+    assert set(before) == set(range(50)) and before[0] == after[0] and before != after
+
+
 def test_wide_filters_learn_word_order_anywhere_in_a_long_text(spark):
     # Made-up abuse: two nonsense words that are toxic in one order only.
     phrases = ["blarg zonk", "zonk blarg"]
@@ -93,6 +146,19 @@ def random_network():
     return network
 
 
+@pytest.mark.parametrize("text", ["", "one", "two words", prose(3, 30)])
+def test_the_forward_pass_equals_plain_loops(text):
+    network, (rows, offsets) = random_network(), hash_words(pa.array([text]))
+    vectors = [sum(network.embeddings[row] for row in word) for word in rows.T]
+    widths = np.repeat(text_cnn.FILTER_WIDTHS, text_cnn.FILTERS_PER_WIDTH)
+    logit = network.intercept[0]
+    for width, taps, bias, weight in zip(widths, network.filters, network.biases, network.weights):
+        taps, starts = taps.reshape(-1, text_cnn.DIMENSIONS), range(len(text.split()) + 1)
+        responses = [sum(taps[n] @ vectors[start + n] for n in range(width)) for start in starts]
+        logit += weight * max(max(responses) + bias, 0)
+    assert network.logits(rows, offsets) == pytest.approx([logit], abs=1e-4)
+
+
 def test_a_score_does_not_depend_on_neighbouring_texts(monkeypatch):
     network, texts = random_network(), ["", "one", prose(1, 50), "", "two words", prose(2, 7)]
     alone = [network.logits(*hash_words(pa.array([text])))[0] for text in texts]
