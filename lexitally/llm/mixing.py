@@ -8,6 +8,7 @@ tokens of every source, every language and every topic meet their targets togeth
 import math
 import warnings
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
@@ -22,16 +23,30 @@ from lexitally.operators.joins import broadcast_if_small
 MAX_LOCAL_CELLS = 500_000
 TOLERANCE = 1e-6
 
-type Target = Mapping[object, float] | float
 
+@dataclass(frozen=True)
+class Among:
+    """Weights by which some values divide the share that they hold. The others keep their own."""
 
-class UnreachableTargetWarning(UserWarning):
-    """No sampling rates within the allowed repeats meet all target weights."""
+    weights: Mapping[object, float]
+
+
+@dataclass(frozen=True)
+class Within:
+    """Natural shares to the power of an exponent, within each value of an earlier margin.
+
+    Such targets cannot contradict that margin's, even if every topic belongs to one language.
+    """
+
+    margin: int
+    exponent: float
 
 
-def lexical_topic(words: Column, n_topics: int) -> Column:
-    """A stand-in for a topic label: texts agree in it the more often, the more words they share."""
-    return F.pmod(F.array_min(F.transform(words, lambda word: F.xxhash64(word))), F.lit(n_topics))
+type Target = Mapping[object, float] | float | Among | Within
+
+
+class UnreachableTargetWarning(UserWarning):
+    """No sampling rates within the allowed repeats meet all target weights."""
 
 
 def mix(
@@ -53,9 +68,10 @@ def mix(
 
     Args:
         margins: Each margin's value and its target. That is a weight for each value, where values
-            left out get none and values without tokens are ignored; or an exponent for the natural
-            shares, where 1 keeps them and 0 makes them equal.
-        tokens: A document's number of tokens; null counts as none.
+            left out get none and values without tokens are ignored; an exponent for the natural
+            shares, where 1 keeps them and 0 makes them equal; :class:`Among`; or :class:`Within`.
+        tokens: A document's number of tokens; null counts as none. The documents are read twice, so
+            tokens and values that are costly to compute should be stored with them.
         budget: The tokens wanted, as a multiple of those in the input.
         max_repeats: The highest sampling rate.
         rate_column: A column to add with each document's sampling rate.
@@ -75,8 +91,7 @@ def mix(
         .groupBy("levels", "weights")
         .agg(F.sum("tokens").cast("double").alias("tokens"))
     )
-    exponents = [0.0 if isinstance(target, Mapping) else target for _, target in margins]
-    rates = _rake(cells, exponents, budget, max_repeats)
+    rates = _rake(cells, [target for _, target in margins], budget, max_repeats)
 
     cell, rate = unused_name(documents, "cell"), unused_name(documents, "rate")
     rates = rates.select(F.xxhash64("levels").alias(cell), F.col("rate").alias(rate))
@@ -90,17 +105,41 @@ def mix(
 
 
 def _stated_weight(value: Column, target: Target) -> Column:
-    if not isinstance(target, Mapping):
-        return F.lit(1.0)
-    if not all(0 <= weight < math.inf for weight in target.values()):
+    """The weight that a target states for a value, or null if it states none."""
+    stated, unstated = target.weights if isinstance(target, Among) else target, F.lit(None)
+    if not isinstance(stated, Mapping):
+        return unstated.cast("double")
+    if not all(0 <= weight < math.inf for weight in stated.values()):
         raise ValueError("Target weights must be finite and not negative")
-    named = [(F.lit(key), F.lit(float(target[key]))) for key in target if key is not None]
-    looked_up = F.try_element_at(F.create_map(*chain(*named)), value) if named else F.lit(None)
-    weight = F.when(value.isNull(), float(target.get(None, 0))).otherwise(looked_up)
-    return F.coalesce(weight, F.lit(0.0))
-
-
-def _rake(cells: DataFrame, exponents: list[float], budget: float, cap: float) -> DataFrame:
+    named = [(F.lit(key), F.lit(float(stated[key]))) for key in stated if key is not None]
+    looked_up = F.try_element_at(F.create_map(*chain(*named)), value) if named else unstated
+    return F.when(value.isNull(), stated.get(None)).otherwise(looked_up).cast("double")
+
+
+def _shares(cells: DataFrame, margin: int, target: Target, earlier: list[DataFrame]) -> DataFrame:
+    """The ``share`` of all tokens that each ``level`` of a margin with any tokens is to get."""
+    level, tokens, weight = F.col("levels")[margin].alias("level"), F.col("tokens"), F.col("weight")
+    cells, summed = cells.where(tokens > 0), F.sum(tokens).alias("tokens")
+    if isinstance(target, Within):
+        pairs = cells.groupBy(F.col("levels")[target.margin].alias("outer"), level).agg(summed)
+        pairs = pairs.withColumn("weight", F.pow(tokens, target.exponent))
+        outer = pairs.groupBy("outer").agg(F.sum(weight).alias("total"))
+        outer = stored(outer.join(earlier[target.margin].toDF("outer", "share"), "outer"))
+        parts = pairs.join(broadcast_if_small(outer), "outer").groupBy("level")
+        return stored(parts.agg(F.sum(F.col("share") * weight / F.col("total")).alias("share")))
+
+    stated = F.max(F.col("weights")[margin])
+    weighted = stated if isinstance(target, Mapping | Among) else F.pow(F.sum(tokens), target)
+    levels = stored(cells.groupBy(level).agg(summed, weighted.alias("weight")))
+    sums = levels.agg(F.sum(tokens), F.sum(F.when(weight.isNotNull(), tokens)), F.sum(weight))
+    n_tokens, n_named, total_weight = sums.first()
+    share, others = weight / (total_weight or 1), F.lit(0.0)
+    if isinstance(target, Among):
+        share, others = share * (n_named or 0) / n_tokens, tokens / n_tokens
+    return levels.select("level", F.coalesce(share, others).alias("share"))
+
+
+def _rake(cells: DataFrame, targets: list[Target], budget: float, cap: float) -> DataFrame:
     """Sweep over the margins until they are met or stop improving: ``levels`` and ``rate``.
 
     Both forms of a sweep do the same arithmetic; few cells are not worth a Spark job per step.
@@ -109,9 +148,11 @@ def _rake(cells: DataFrame, exponents: list[float], budget: float, cap: float) -
     cells = cells.withColumn("rate", F.lit(float(min(budget, cap))))
     if not total or not budget:
         return cells
+    shares, wanted = [], budget * total
+    for margin, target in enumerate(targets):
+        shares.append(_shares(cells, margin, target, shares))
     sweeps = _local_sweeps if n_cells <= MAX_LOCAL_CELLS else _distributed_sweeps
-    wanted = budget * total
-    for rates, missed, moved in sweeps(cells, exponents, wanted, cap):
+    for rates, missed, moved in sweeps(cells.drop("weights"), shares, wanted, cap):
         if missed <= TOLERANCE * wanted or moved <= TOLERANCE * wanted / 100:
             break
     if missed > math.sqrt(TOLERANCE) * wanted:
@@ -120,17 +161,15 @@ def _rake(cells: DataFrame, exponents: list[float], budget: float, cap: float) -
     return rates if isinstance(rates, DataFrame) else cells.sparkSession.createDataFrame(rates)
 
 
-def _local_sweeps(cells: DataFrame, exponents: list[float], wanted: float, cap: float) -> Iterator:
+def _local_sweeps(cells: DataFrame, shares: list[DataFrame], wanted: float, cap: float) -> Iterator:
     """Yield each sweep's rates, the tokens by which a margin was off, and the tokens it moved."""
     table = cells.toArrow()
-    tokens, rates = numpy_columns(table, "tokens", "rate")
-    levels, weights = (np.stack(lists).T for lists in numpy_columns(table, "levels", "weights"))
+    levels, tokens, rates = numpy_columns(table, "levels", "tokens", "rate")
     margins = []
-    for hashes, stated, exponent in zip(levels, weights, exponents):
-        _, first, level = np.unique(hashes, return_index=True, return_inverse=True)
-        available = np.bincount(level, tokens)
-        shares = np.where(available > 0, stated[first] * available**exponent, 0)
-        margins.append((level, wanted * shares / (shares.sum() or 1)))
+    for hashes, of_margin in zip(np.stack(levels).T, shares):
+        distinct, level = np.unique(hashes, return_inverse=True)
+        known = dict(of_margin.collect())
+        margins.append((level, wanted * np.array([known.get(n, 0.0) for n in distinct.tolist()])))
     while True:
         before, missed = rates, 0.0
         for level, targets in margins:
@@ -143,22 +182,16 @@ def _local_sweeps(cells: DataFrame, exponents: list[float], wanted: float, cap:
 
 
 def _distributed_sweeps(
-    cells: DataFrame, exponents: list[float], wanted: float, cap: float
+    cells: DataFrame, shares: list[DataFrame], wanted: float, cap: float
 ) -> Iterator:
     """The same sweeps as aggregations and joins, for any number of cells."""
-    tokens, rate = F.col("tokens"), F.col("rate")
+    tokens, rate, target = F.col("tokens"), F.col("rate"), F.nvl("share", F.lit(0.0)) * wanted
     while True:
         cells, missed = cells.withColumn("before", rate), 0.0
-        for margin, exponent in enumerate(exponents):
+        for margin, of_margin in enumerate(shares):
             level = F.col("levels")[margin]
-            share = F.max(F.col("weights")[margin]) * F.pow(F.sum(tokens), exponent)
-            totals = stored(
-                cells.groupBy(level.alias("level")).agg(
-                    F.when(F.sum(tokens) > 0, share).otherwise(0.0).alias("share"),
-                    F.sum(tokens * rate).alias("expected"),
-                )
-            )
-            target = F.col("share") * wanted / (totals.agg(F.sum("share")).first()[0] or 1)
+            totals = cells.groupBy(level.alias("level")).agg(F.sum(tokens * rate).alias("expected"))
+            totals = stored(totals.join(of_margin, "level", "left"))
             missed = max(missed, totals.agg(F.sum(F.abs(target - F.col("expected")))).first()[0])
             factor = F.coalesce(F.try_divide(target, "expected"), F.lit(1.0))
             joined = cells.join(broadcast_if_small(totals), level == F.col("level"))

@@ -20,9 +20,10 @@ from lexitally.llm import (
     suffix_dedup,
     token_counts,
     token_files,
+    topics,
     toxicity,
 )
-from lexitally.llm.columns import whole_text, words
+from lexitally.llm.columns import unused_name, whole_text
 from lexitally.llm.frames import stored
 from lexitally.llm.quality_classifier import QualityModel, fit_quality_model
 from lexitally.llm.tokenizing import tokenizer_path
@@ -34,12 +35,16 @@ BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 2
 SEQUENCE_TOKENS = 2048
 MIN_QUALITY = 0.3
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
-MIN_REPEAT_BYTES = 400
-MIX_EXPONENT, MIX_BUDGET, TOPICS = 0.7, 0.6, 8
+MIN_REPEAT_BYTES, MIN_PASSAGE_WORDS = 400, 51
 FOLDS, HELD_OUT_FOLD = 5, 0
-CALIBRATE_ONE_IN = 8
 RESAMPLING_FEATURES, RESAMPLING_SEED = importance.Features(1, 1, 10_000), 2024
 
+# The standard mixture: three tiers of sources, and less English than a crawl has. Topics move
+# halfway towards equal shares within each language. The budget leaves room to do without repeats.
+SOURCE_WEIGHTS = {f"src{number}": (7, 5, 3)[number % 3] for number in range(20)}
+LANGUAGE_WEIGHTS = {"en": 50, "de": 19, "fr": 19, "es": 12}
+TOPICS, TOPIC_EXPONENT, MIX_BUDGET = 8, 0.5, 0.4
+
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every 50th embedding, the five others with the highest quantized inner product."""
@@ -58,10 +63,9 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that :func:`standard_mix` draws, with their cell, tokens and sampling rate."""
-    mixed = standard_mix(_documents(spark, tables_dir), "sampling_rate")
-    n_tokens = F.size(words(whole_text())).cast("long").alias("n_tokens")
-    topic = _topic().alias("topic")
-    return mixed.select("doc_id", "source", "lang", topic, n_tokens, "sampling_rate")
+    added = "topic", "n_tokens", "sampling_rate"
+    mixed = standard_mix(_documents(spark, tables_dir), *added)
+    return mixed.select("doc_id", "source", "lang", *added)
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,11 +177,27 @@ def standard_quality_model(
     return fit_quality_model(documents, trusted)
 
 
-def standard_mix(documents: DataFrame, rate_column: str | None = None) -> DataFrame:
-    """Draw 60% of the words, with somewhat more even shares of sources, languages and topics."""
-    margins = [(value, MIX_EXPONENT) for value in (_topic(), F.col("lang"), F.col("source"))]
-    tokens = F.size(words(whole_text()))
-    return mixing.mix(documents, margins, tokens, budget=MIX_BUDGET, rate_column=rate_column)
+def standard_mix(documents: DataFrame, topic: str, n_tokens: str, rate: str) -> DataFrame:
+    """Draw the standard mixture, and add topic, tokens and sampling rate under the given names.
+
+    A ``topic`` column is used if the documents have one, and otherwise the texts are clustered.
+    Sources and languages that the recipe does not name, null included, keep their natural shares.
+    """
+    sketch = unused_name(documents, "sketch")
+    count = token_counts.token_count(documents.sparkSession, tokenizer_path(WORD_TOKENIZER))
+    if "topic" in documents.columns:
+        profiled = stored(documents.withColumns({topic: F.col("topic"), n_tokens: count}))
+    else:
+        added = {sketch: topics.sketch(F.col("text")), n_tokens: count}
+        profiled = stored(documents.withColumns(added))
+        profiled = profiled.withColumn(topic, topics.learn_topics(profiled, F.col(sketch), TOPICS))
+    margins = [
+        (F.col("lang"), mixing.Among(LANGUAGE_WEIGHTS)),
+        (F.col(topic), mixing.Within(0, TOPIC_EXPONENT)),
+        (F.col("source"), mixing.Among(SOURCE_WEIGHTS)),
+    ]
+    drawn = mixing.mix(profiled, margins, F.col(n_tokens), budget=MIX_BUDGET, rate_column=rate)
+    return drawn.drop(sketch)
 
 
 def standard_packing(documents: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.llm.arrays import offsets_of, per_worker, portions, run_sums, text_portions
@@ -39,7 +39,14 @@ def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     Raises:
         ValueError: If the file is not a lowercasing byte-level BPE with word ends.
     """
-    file = TokenizerFile(documents.sparkSession, tokenizer_file)
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    n_tokens = token_count(documents.sparkSession, tokenizer_file)
+    return documents.withColumns({"n_bytes": n_bytes, "n_tokens": n_tokens})
+
+
+def token_count(spark: SparkSession, tokenizer_file: str) -> Column:
+    """The ``n_tokens`` of :func:`count_tokens`, as an expression over ``text``."""
+    file = TokenizerFile(spark, tokenizer_file)
     model = file.definition()["model"]
     unusual = any(map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix")))
     if not file.word_level or not model.get("end_of_word_suffix") or unusual:
@@ -51,8 +58,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
         parts = text_portions(texts, PORTION_BYTES)
         return pa.array(np.concatenate([counter.count(texts[part].to_pylist()) for part in parts]))
 
-    n_bytes, text = F.octet_length(whole_text()).cast("long"), F.make_valid_utf8(whole_text())
-    return documents.withColumns({"n_bytes": n_bytes, "n_tokens": n_tokens(text)})
+    return n_tokens(F.make_valid_utf8(whole_text()))
 
 
 class TokenCounter:

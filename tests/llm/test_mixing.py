@@ -6,8 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from lexitally.llm import mixing, queries
-from lexitally.llm.mixing import UnreachableTargetWarning, mix
+from lexitally.llm import mixing, queries, topics
+from lexitally.llm.mixing import Among, UnreachableTargetWarning, mix
 from tests.llm.samples import documents, in_order, odd_rows, tuples, with_clashes
 
 TARGETS = {
@@ -80,8 +80,76 @@ def test_tables_without_tokens(spark, rows):
     assert tuples(drawn) == rows
 
 
-def test_the_job_draws_its_budget(spark, sample_tables, sample_texts):
+def test_values_that_a_recipe_does_not_name_keep_their_share(corpus):
+    drawn = mixed(corpus, {"source": Among({"web": 1, "books": 1, "absent": 9})}, budget=0.2)
+    rates = dict(tuples(drawn, "source", "rate"))
+    tokens = dict(corpus.groupBy("source").sum("tokens").collect())
+    assert [rates[None], rates["spam"]] == pytest.approx([0.2, 0.2])
+    assert rates["web"] * tokens["web"] == pytest.approx(rates["books"] * tokens["books"])
+
+
+def margin_of(cells, margin):
+    sums = Counter()
+    for cell, tokens in cells.items():
+        sums[cell[margin]] += tokens
+    return sums
+
+
+def plain_raking(cells, targets, budget):
+    rates = dict.fromkeys(cells, budget)
+    for _ in range(500):
+        for margin, wanted in enumerate(targets):
+            drawn = margin_of({cell: cells[cell] * rates[cell] for cell in cells}, margin)
+            rates = {c: min(1, r * wanted[c[margin]] / drawn[c[margin]]) for c, r in rates.items()}
+    return rates
+
+
+@pytest.mark.filterwarnings("error::lexitally.llm.mixing.UnreachableTargetWarning")
+def test_the_job_meets_its_stated_targets_in_tokens(spark, sample_tables, word_ids, monkeypatch):
+    offered = []
+
+    def recorded_mix(table, *arguments, **options):
+        offered.extend(table.collect())
+        return mix(table, *arguments, **options)
+
+    monkeypatch.setattr(mixing, "mix", recorded_mix)
     drawn = queries.source_mixture(spark, sample_tables).collect()
-    total = sum(len(text.split()) for text in sample_texts.values())
-    assert sum(row.n_tokens for row in drawn) / total == pytest.approx(queries.MIX_BUDGET, abs=0.06)
-    assert all(0 < row.sampling_rate <= 1 for row in drawn)
+    cells, pairs = Counter(), Counter()
+    for row in offered:
+        assert row.n_tokens == len(word_ids(row.text))
+        cells[row.lang, row.topic, row.source] += row.n_tokens
+        pairs[row.lang, row.topic] += row.n_tokens
+
+    wanted = queries.MIX_BUDGET * cells.total()
+    languages, sources = (
+        {value: wanted * weight / sum(weights.values()) for value, weight in weights.items()}
+        for weights in (queries.LANGUAGE_WEIGHTS, queries.SOURCE_WEIGHTS)
+    )
+    pairs = {pair: tokens**queries.TOPIC_EXPONENT for pair, tokens in pairs.items()}
+    pairs = {p: languages[p[0]] * weight / margin_of(pairs, 0)[p[0]] for p, weight in pairs.items()}
+    targets = languages, dict(margin_of(pairs, 1)), sources
+    rates = plain_raking(cells, targets, queries.MIX_BUDGET)
+
+    assert len(targets[1]) == queries.TOPICS
+    for row in drawn:
+        assert row.sampling_rate == pytest.approx(rates[row.lang, row.topic, row.source], rel=1e-3)
+    for margin, target in enumerate(targets):
+        expected = margin_of({cell: cells[cell] * rates[cell] for cell in cells}, margin)
+        assert dict(expected) == pytest.approx(target, rel=1e-3)
+    assert sum(row.n_tokens for row in drawn) == pytest.approx(wanted, rel=0.1)
+
+
+def test_a_topic_column_is_used_if_there_is_one(spark):
+    rows = [(n, "some words", "en", "web", "law" if n % 10 else None) for n in range(400)]
+    table = documents(spark, rows, ", lang string, source string, topic string")
+    rates = dict(tuples(queries.standard_mix(table, "label", "tokens", "rate"), "label", "rate"))
+    assert rates == pytest.approx({"law": 1 / 3, None: 1})
+
+
+def test_texts_on_one_subject_get_one_topic(spark):
+    rng = random.Random(0)
+    subjects = [["".join(rng.choices("abcdefgh", k=6)) for _ in range(15)] for _ in range(4)]
+    rows = [(n, " of the ".join(rng.choices(subjects[n % 4], k=60))) for n in range(200)]
+    table = documents(spark, rows).withColumn("sketch", topics.sketch(F.col("text"))).cache()
+    found = set(tuples(table, F.col("doc_id") % 4, topics.learn_topics(table, F.col("sketch"), 4)))
+    assert len(found) == len({topic for _, topic in found}) == 4
