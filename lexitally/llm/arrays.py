@@ -64,6 +64,12 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def symbols_of(contents: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`utf8_bytes`, for binaries that hold unsigned integers of ``width`` bytes."""
+    data, offsets = utf8_bytes(contents)
+    return data.view(f"<u{width}"), offsets // width
+
+
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Runs of a contiguous array as Arrow binaries. The offsets count elements, not bytes."""
     bounds = pa.array(offsets * data.itemsize).cast(pa.int32()).buffers()[1]

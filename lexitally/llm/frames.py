@@ -21,7 +21,8 @@ _STORE_SETTINGS = {
 def stored(frame: DataFrame) -> DataFrame:
     """The rows as a compact table in the shared folder.
 
-    Hot keys in the joins behind it are split, and its shuffle files are released afterwards.
+    Its shuffle files are released afterwards. Spark splits the hot keys of the joins behind it, but
+    only where the other side is a stored table too, not an aggregate on the same key.
     """
     with default_settings(frame.sparkSession, _STORE_SETTINGS):
         return store(frame)

@@ -10,7 +10,8 @@ row holds a whole *run*: ``count`` positions from ``position`` on, with the rank
 Every byte position is ranked exactly, but rows grow with the edges of repeats, not their length.
 
 Positions number the bytes of all documents, with a gap between any two documents. ``base`` is the
-position of a document's first byte and identifies it.
+position of a document's first byte and identifies it. The same holds for symbols wider than a byte,
+such as the codes of words.
 """
 
 from collections.abc import Iterator
@@ -22,7 +23,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.llm.arrays import binary_array, offsets_of, ranges, text_portions, utf8_bytes
+from lexitally.llm.arrays import binary_array, offsets_of, ranges, symbols_of, text_portions
 from lexitally.llm.columns import indexes
 from lexitally.llm.frames import group_starts, map_sorted_groups, numpy_columns, stored
 from lexitally.llm.minimizers import find_stretches
@@ -37,16 +38,17 @@ _TIES = "ties array<struct<skip: long, count: long, rank: long>>"
 _PAIR = ["rank", "gap", "count"]
 
 
-def tied_suffixes(regions: DataFrame, length: int, seed_length: int) -> DataFrame:
-    """The runs of suffixes whose first ``length`` bytes another suffix starts with too.
+def tied_suffixes(regions: DataFrame, length: int, seed_length: int, width: int = 1) -> DataFrame:
+    """The runs of suffixes whose first ``length`` symbols another suffix starts with too.
 
     Args:
         regions: The text to look at, as ``base``, ``position`` and binary ``content``. Regions do
-            not touch, and the bytes compared never leave one.
-        seed_length: The bytes that the first ranks stand for.
+            not touch, and the symbols compared never leave one.
+        seed_length: The symbols that the first ranks stand for.
+        width: The bytes in a symbol: 1, 2, 4 or 8.
     """
     compared = min(seed_length, length)
-    runs = _first_ranks(regions, compared)
+    runs = _first_ranks(regions, compared, width)
     while compared < length:
         offset = min(compared, length - compared)
         schema = "base long, position long, rank long, gap long, count long"
@@ -55,14 +57,39 @@ def tied_suffixes(regions: DataFrame, length: int, seed_length: int) -> DataFram
     return runs
 
 
-def _first_ranks(regions: DataFrame, length: int) -> DataFrame:
+def shared_between_documents(runs: DataFrame, seniorities: DataFrame) -> DataFrame:
+    """The parts of tied runs that tie with another document, with the base of their ``owner``.
+
+    Args:
+        seniorities: A distinct ``seniority`` for every ``base``. Of the documents that share a
+            prefix, the one with the least owns it.
+    """
+    key, rank, end = ["rank", "count"], F.col("rank"), F.col("rank") + F.col("count")
+    blocks = F.expr(f"sequence(rank div {RANK_BLOCK}, (rank + count - 1) div {RANK_BLOCK})")
+    start = F.greatest(rank, F.col("block") * RANK_BLOCK)
+    stop = F.least(end, (F.col("block") + 1) * RANK_BLOCK)
+    parts = {"position": F.col("position") + start - rank, "rank": start, "count": stop - start}
+    runs = stored(runs.withColumn("block", F.explode(blocks)).withColumns(parts))
+
+    equal = runs.join(seniorities, "base").groupBy("block", *key)
+    distinct = equal.agg(
+        F.min(F.struct("seniority", "base")).alias("eldest"),
+        (F.min("base") != F.max("base")).alias("several"),
+        F.count("*").alias("copies"),
+    )
+    schema = f"rank long, count long, copies long, {_TIES}"
+    owned = map_sorted_groups(distinct, ["block"], ["eldest"], _find_owners, schema)
+    return _hand_back(runs, owned, key).withColumnRenamed("rank", "owner")
+
+
+def _first_ranks(regions: DataFrame, length: int, width: int) -> DataFrame:
     """Rank suffixes by their first bytes, which travel in snippets that share a minimizer."""
     schema = "base long, position long, bucket long, content binary"
-    snippets = regions.mapInArrow(partial(_snippets, length), schema)
+    snippets = regions.mapInArrow(partial(_snippets, length, width), schema)
     digest = F.unhex(F.substring(F.sha2("content", 256), 1, 32)).alias("digest")
     distinct = stored(_collapse(snippets, ["bucket", "content"])).select("*", digest)
 
-    n_prefixes = F.length("content") - length + 1
+    n_prefixes = F.expr(f"length(content) div {width}") - length + 1
     sizes = distinct.groupBy("bucket").agg(F.sum(n_prefixes).alias("size"))
     crowded = stored(sizes.where(F.col("size") > MAX_BUCKET_PREFIXES).select("bucket"))
     any_crowded, crowded = not crowded.isEmpty(), broadcast_if_small(crowded)
@@ -70,24 +97,28 @@ def _first_ranks(regions: DataFrame, length: int) -> DataFrame:
         distinct.join(crowded, "bucket", "left_anti"),
         ["bucket"],
         [],
-        partial(_rank_snippets, length),
+        partial(_rank_snippets, length, width),
         f"digest binary, copies long, {_TIES}",
     )
     if any_crowded:
         in_crowds = distinct.join(crowded, "bucket", "left_semi")
-        ranked = ranked.union(_rank_one_by_one(in_crowds, n_prefixes, length))
+        ranked = ranked.union(_rank_one_by_one(in_crowds, n_prefixes, length, width))
     return _hand_back(snippets.select("base", "position", digest), ranked, ["digest"])
 
 
-def _rank_one_by_one(snippets: DataFrame, n_prefixes: Column, length: int) -> DataFrame:
+def _rank_one_by_one(snippets: DataFrame, n_prefixes: Column, length: int, width: int) -> DataFrame:
     """Rank buckets too large for a task with a row per prefix, so that no group is gathered."""
+    prefix = F.substring("content", (F.col("skip") * width + 1).cast("int"), length * width)
     prefixes = snippets.withColumn("skip", F.explode(indexes(n_prefixes)))
-    prefixes = prefixes.withColumn("content", F.substring("content", F.col("skip") + 1, length))
+    prefixes = prefixes.withColumn("content", prefix)
     ranks = prefixes.groupBy("content").agg(
-        F.min(F.col("first") + F.col("skip")).alias("rank"), F.sum("copies").alias("suffixes")
+        F.min(F.col("first") + F.col("skip")).alias("rank"),
+        F.sum("copies").alias("suffixes"),
+        F.count("*").alias("rows"),
     )
+    ranks = stored(ranks.where(F.col("suffixes") > 1))
+    tied = salted_join(prefixes, ranks, ["content"], fact_rows="rows", spread_by="digest")
     tie = F.struct("skip", F.lit(1).alias("count"), "rank")
-    tied = prefixes.join(ranks.where(F.col("suffixes") > 1), "content")
     return tied.groupBy("digest", "copies").agg(F.collect_list(tie).alias("ties"))
 
 
@@ -114,11 +145,13 @@ def _hand_back(rows: DataFrame, ranked: DataFrame, key: list[str]) -> DataFrame:
     return runs.withColumn("position", F.col("position") + F.col("skip")).drop("skip")
 
 
-def _snippets(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _snippets(
+    length: int, width: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_portions(batch["content"], PORTION_BYTES):
             bases, positions = numpy_columns(batch[part], "base", "position")
-            data, offsets = utf8_bytes(batch["content"][part])
+            data, offsets = symbols_of(batch["content"][part], width)
             found = find_stretches(data, offsets, length, core=length // 4 + 1)
             # Periodic text keeps one minimizer for long, and a snippet must stay short.
             stretch, skips, counts = _cut(np.zeros_like(found.count), found.count)
@@ -134,11 +167,12 @@ def _snippets(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             )
 
 
-def _rank_snippets(length: int, snippets: pa.RecordBatch) -> pa.RecordBatch:
-    data, offsets = utf8_bytes(snippets["content"])
+def _rank_snippets(length: int, width: int, snippets: pa.RecordBatch) -> pa.RecordBatch:
+    data, offsets = symbols_of(snippets["content"], width)
     counts = np.diff(offsets) - length + 1
     prefixes = sliding_window_view(data, length)[ranges(offsets[:-1], counts)]
-    values = pa.Array.from_buffers(pa.binary(length), len(prefixes), [None, pa.py_buffer(prefixes)])
+    buffers = [None, pa.py_buffer(prefixes)]
+    values = pa.Array.from_buffers(pa.binary(length * width), len(prefixes), buffers)
     return _with_ties(snippets, ["digest"], counts, values.dictionary_encode().indices.to_numpy())
 
 
@@ -165,7 +199,28 @@ def _with_ties(
     row, positions, ranks = row[tied], positions[tied], ranks[classes[tied]]
     heads = np.flatnonzero(group_starts(row, tied - np.arange(len(tied)), positions - ranks))
     fields = positions[heads] - firsts[row[heads]], np.diff(heads, append=len(tied)), ranks[heads]
-    kept, n_ties = np.unique(row[heads], return_counts=True)
+    return _list_ties(rows, key, row[heads], fields)
+
+
+def _find_owners(runs: pa.RecordBatch) -> pa.RecordBatch:
+    """Runs come in order of seniority, so the first that covers a rank holds its owner."""
+    ranks, counts, several = numpy_columns(runs, "rank", "count", "several")
+    bases, row = runs["eldest"].field("base").to_numpy(), np.repeat(np.arange(len(runs)), counts)
+    covered = ranges(ranks, counts)
+    _, firsts, classes = np.unique(covered, return_index=True, return_inverse=True)
+    owners = bases[row[firsts]][classes]
+
+    shared = np.flatnonzero(np.bincount(classes, several[row] | (bases[row] != owners))[classes])
+    row, skips, owners = row[shared], covered[shared] - ranks[row[shared]], owners[shared]
+    heads = np.flatnonzero(group_starts(row, shared - np.arange(len(shared)), owners))
+    fields = skips[heads], np.diff(heads, append=len(shared)), owners[heads]
+    return _list_ties(runs, ["rank", "count"], row[heads], fields)
+
+
+def _list_ties(
+    rows: pa.RecordBatch, key: list[str], tied_rows: np.ndarray, fields: tuple[np.ndarray, ...]
+) -> pa.RecordBatch:
+    kept, n_ties = np.unique(tied_rows, return_counts=True)
     ties = pa.StructArray.from_arrays(fields, ["skip", "count", "rank"])
     lists = pa.ListArray.from_arrays(offsets_of(n_ties).astype(np.int32), ties)
     return rows.select([*key, "copies"]).take(kept).append_column("ties", lists)

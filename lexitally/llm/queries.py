@@ -94,16 +94,24 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of each document lies in repeated passages, and a digest of the rest."""
-    documents = _documents(spark, tables_dir).select("doc_id", "text")
-    found, text = suffix_dedup.find_repeats(documents, MIN_REPEAT_BYTES), whole_text()
-    removed = F.aggregate("repeats", F.lit(0), lambda n, span: n + span["stop"] - span["start"])
-    return found.select(
+    """How much of each document lies in long repeats, a digest of the rest, and what it shares.
+
+    Fifty words are often under 400 bytes, so the last three columns follow the rule for words:
+    whether the document ``shares_passage`` of over 50 words with another, the ``n_shared_words`` in
+    such passages, and the ``n_copied_words`` among them that an earlier document has too.
+    """
+    corpus = suffix_dedup.PlacedCorpus(_documents(spark, tables_dir).select("doc_id", "text"))
+    repeats, text = corpus.repeats(MIN_REPEAT_BYTES), whole_text()
+    passages, copied = corpus.shared_passages(MIN_PASSAGE_WORDS)
+    return corpus.with_spans({"repeats": repeats, "passages": passages, "copied": copied}).select(
         "doc_id",
         F.octet_length(text).cast("long").alias("n_bytes"),
-        removed.cast("long").alias("n_removed"),
+        suffix_dedup.covered(F.col("repeats")).alias("n_removed"),
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2(suffix_dedup.kept_bytes(text, F.col("repeats")), 256).alias("kept_sha256"),
+        (F.size("passages") > 0).alias("shares_passage"),
+        suffix_dedup.covered(F.col("passages")).alias("n_shared_words"),
+        suffix_dedup.covered(F.col("copied")).alias("n_copied_words"),
     )
 
 

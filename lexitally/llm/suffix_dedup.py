@@ -1,4 +1,7 @@
-"""Removal of long passages that occur more than once, exact to the byte.
+"""Removal of long passages that occur more than once, exact to the byte or to the word.
+
+There are two rules. A *repeat* is a string of so many bytes that starts at another place too. A
+*shared passage* is a run of so many words, however short they are, that another document has too.
 
 Most text repeats nowhere, so a sieve first sets aside the windows whose minimizer is found at one
 place only; such a window cannot have a copy. It also sets aside the middle of long periodic text,
@@ -6,7 +9,7 @@ which repeats itself. The suffixes of all other text are ranked by
 :mod:`lexitally.llm.prefix_doubling`.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
@@ -15,16 +18,19 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.llm.arrays import offsets_of, text_portions, utf8_bytes
-from lexitally.llm.columns import let, unused_name, whole_text
+from lexitally.llm.arrays import binary_array, offsets_of, ranges, text_portions, utf8_bytes
+from lexitally.llm.columns import WHITE_SPACE, let, unused_name, whole_text
 from lexitally.llm.frames import group_starts, map_sorted_groups, numpy_columns, stored
 from lexitally.llm.minimizers import MAX_WINDOW, Stretches, find_stretches
-from lexitally.llm.prefix_doubling import tied_suffixes
-from lexitally.operators.joins import broadcast_if_small
+from lexitally.llm.prefix_doubling import shared_between_documents, tied_suffixes
+from lexitally.llm.word_hashes import Words, is_visible
+from lexitally.operators.joins import broadcast_if_small, salted_join
+from lexitally.storage.scratch import workspace
 
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 2 << 20
 
 _PARTITION_BITS = 40
+_CODE_BYTES = 8
 _SPANS = "array<struct<start: int, stop: int>>"
 
 
@@ -39,24 +45,8 @@ def find_repeats(documents: DataFrame, min_bytes: int = 400, seed_bytes: int = 5
     Args:
         seed_bytes: The length that doubling starts from. It does not affect the result.
     """
-    if not (0 < min_bytes <= MAX_WINDOW and seed_bytes > 0):
-        raise ValueError(f"Repeats must be from 1 to {MAX_WINDOW} bytes long, and seeds not empty")
-    base, spans = unused_name(documents, "base"), unused_name(documents, "spans")
-    # Positions depend on the order of the rows, so they are fixed on disk before any use.
-    placed = stored(documents.withColumn(base, _first_position(F.octet_length(whole_text()))))
-    texts = placed.select(F.col(base).alias("base"), whole_text().cast("binary").alias("content"))
-
-    suspects, periodic = _sieve(texts, min_bytes)
-    suspected = texts.join(_spans(suspects, min_bytes), "base")
-    regions = suspected.select("base", "content", F.inline("spans")).select(
-        "base",
-        (F.col("base") + F.col("start")).alias("position"),
-        _between(F.col("content"), F.col("start"), F.col("stop")).alias("content"),
-    )
-    tied = tied_suffixes(regions, min_bytes, seed_bytes).drop("rank")
-    repeats = _spans(tied.unionByName(periodic), min_bytes).toDF(base, spans)
-    joined = placed.join(repeats, base, "left")
-    return joined.withColumn("repeats", F.nvl(spans, F.array().cast(_SPANS))).drop(base, spans)
+    corpus = PlacedCorpus(documents)
+    return corpus.with_spans({"repeats": corpus.repeats(min_bytes, seed_bytes)})
 
 
 def kept_bytes(text: Column, repeats: Column) -> Column:
@@ -64,20 +54,147 @@ def kept_bytes(text: Column, repeats: Column) -> Column:
     return _without(text, repeats, lambda content, place: place).cast("binary")
 
 
+def covered(spans: Column) -> Column:
+    """How many bytes or words lie in ranges that do not overlap."""
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+
+
 def remove_repeats(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
     """Cut the ranges of :func:`find_repeats` out of ``text``, and drop the rows that they empty.
 
     A character goes if its last byte does, so the text stays valid. Rows without repeats stay as
-    they are, null and empty texts included.
+    they are, null and empty texts included, and so do all other columns.
+    """
+    corpus, name = PlacedCorpus(documents), unused_name(documents, "repeats")
+    found, repeats = corpus.with_spans({name: corpus.repeats(min_bytes)}), F.col(name)
+    text, untouched = F.col("text"), F.size(repeats) == 0
+    found = found.where(untouched | (covered(repeats) < F.octet_length(text)))
+    rest = F.when(untouched, text).otherwise(_without(text, repeats, _character_start))
+    return found.withColumn("text", rest).drop(name)
+
+
+def find_shared_passages(
+    documents: DataFrame, min_words: int = 51, seed_words: int = 13
+) -> DataFrame:
+    """Add ``passages``: the maximal ranges of each text's words that shared passages cover.
+
+    Words are the runs without ASCII white space, numbered from 0. A run of ``min_words`` words is
+    shared if another row has the same words in a row, however they are spaced. What a text repeats
+    only within itself is not shared. Repeated rows share everything, while null, empty and shorter
+    texts share nothing. Words of eight bytes or more are compared by a 61-bit hash.
+
+    The column ``copied`` holds the ranges for those runs only that an earlier row has too. Rows are
+    in the order of their ids with null last, and then of a hash of their texts.
+
+    Args:
+        seed_words: The length that doubling starts from. It does not affect the result.
     """
-    own_repeats = unused_name(documents, "own_repeats")
-    found = find_repeats(documents.withColumnRenamed("repeats", own_repeats), min_bytes)
-    repeats, text = F.col("repeats"), F.col("text")
-    first = F.get(repeats, 0)
-    leaves_some = first["stop"] - first["start"] < F.octet_length(text)
-    found = found.where((F.size(repeats) == 0) | leaves_some)
-    rest = F.when(F.size(repeats) > 0, _without(text, repeats, _character_start)).otherwise(text)
-    return found.withColumn("text", rest).drop("repeats").withColumnRenamed(own_repeats, "repeats")
+    corpus = PlacedCorpus(documents)
+    passages, copied = corpus.shared_passages(min_words, seed_words)
+    return corpus.with_spans({"passages": passages, "copied": copied})
+
+
+def remove_shared_passages(
+    documents: DataFrame, min_words: int = 51, keep_first_above: float = 2 / 3
+) -> DataFrame:
+    """Cut the words of :func:`find_shared_passages` out of ``text``, and drop the rows they empty.
+
+    A word goes with the white space after it. Rows that share nothing stay as they are, null and
+    empty texts included, and so do all other columns.
+
+    Args:
+        keep_first_above: A row that would lose more than this share of its words is the passage's
+            source or a near copy, not a page with boilerplate. It loses only what an earlier row
+            has too, so the first of such rows stays whole. With 0 the first occurrence of every
+            passage stays, and with 1 none does.
+    """
+    corpus = PlacedCorpus(documents)
+    names = [unused_name(documents, stem) for stem in ("passages", "copied")]
+    found = corpus.with_spans(dict(zip(names, corpus.shared_passages(min_words))))
+    text, (passages, copied) = F.col("text"), map(F.col, names)
+
+    def join_rest(words: Column) -> Column:
+        is_mostly_shared = covered(passages) > keep_first_above * F.size(words)
+        spans = F.when(is_mostly_shared, copied).otherwise(passages)
+        starts = F.array_prepend(spans["stop"], 0)
+        stops = F.array_append(spans["start"], F.size(words))
+        parts = F.zip_with(starts, stops, lambda a, b: F.slice(words, a + 1, b - a))
+        return F.array_remove(F.array(F.array_join(F.flatten(parts), "")), "")
+
+    spaced_word = F.lit(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+[{WHITE_SPACE}]*")
+    rest = let(F.regexp_extract_all(text, spaced_word, 0), join_rest)
+    # One text or none: a filter on the new text would compute that text a second time.
+    texts = F.when(F.size(passages) > 0, rest).otherwise(F.array(text))
+    return found.withColumn("text", F.explode(texts)).drop(*names)
+
+
+class PlacedCorpus:
+    """Documents whose bytes and words all have a position, so that several rules share one copy.
+
+    Each rule gives stored tables of ``base`` and ``spans``, and frees what it wrote on the way.
+    """
+
+    def __init__(self, documents: DataFrame):
+        self._spark, self._name = documents.sparkSession, unused_name(documents, "place")
+        text = whole_text()
+        place = _first_position(F.octet_length(text)).alias("base"), F.xxhash64(text).alias("hash")
+        # Positions depend on the order of the rows, so they are fixed on disk before any use.
+        self._rows = stored(documents.withColumn(self._name, F.struct(*place)))
+        self._base = F.col(self._name)["base"]
+        content = text.cast("binary").alias("content")
+        self._texts = self._rows.select(self._base.alias("base"), content)
+
+    def repeats(self, min_bytes: int, seed_bytes: int = 50) -> DataFrame:
+        """The ranges of :func:`find_repeats`."""
+        _check_lengths(min_bytes, seed_bytes)
+        with workspace(self._spark) as keep:
+            found = _stretches(self._texts, partial(_byte_stretches, min_bytes))
+            suspected = self._suspected(found, F.sum("places") > 1, min_bytes)
+            regions = suspected.select("base", "content", F.inline("spans")).select(
+                "base",
+                (F.col("base") + F.col("start")).alias("position"),
+                _between(F.col("content"), F.col("start"), F.col("stop")).alias("content"),
+            )
+            tied = tied_suffixes(regions, min_bytes, seed_bytes).drop("rank")
+            return keep(_spans(tied.union(found.where("periodic").select(tied.columns)), min_bytes))
+
+    def shared_passages(self, min_words: int, seed_words: int = 13) -> tuple[DataFrame, DataFrame]:
+        """Both kinds of ranges of :func:`find_shared_passages`."""
+        _check_lengths(min_words, seed_words)
+        order = F.col("doc_id").isNull(), "doc_id", F.col(self._name)["hash"], self._base
+        seniorities = self._rows.select(self._base, F.struct(*order)).toDF("base", "seniority")
+        with workspace(self._spark) as keep:
+            found = _stretches(self._texts, partial(_word_stretches, min_words))
+            suspected = self._suspected(found, F.min("base") != F.max("base"), min_words)
+            schema = "base long, position long, content binary"
+            regions = stored(suspected.mapInArrow(_coded_regions, schema))
+            tied = tied_suffixes(regions, min_words, seed_words, _CODE_BYTES)
+            shared = stored(shared_between_documents(tied, seniorities))
+            copied = shared.where(F.col("owner") != F.col("base"))
+            return keep(_spans(shared, min_words)), keep(_spans(copied, min_words))
+
+    def with_spans(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        """The documents, with each table's ranges as a column of the given name."""
+        rows = self._rows
+        for name, table in tables.items():
+            base, spans = unused_name(rows, "base"), unused_name(rows, "spans")
+            table = broadcast_if_small(table.toDF(base, spans))
+            joined = rows.join(table, self._base == F.col(base), "left")
+            rows = joined.withColumn(name, F.nvl(spans, F.array().cast(_SPANS))).drop(base, spans)
+        return rows.drop(self._name)
+
+    def _suspected(self, found: DataFrame, recurs: Column, window: int) -> DataFrame:
+        """The texts with the ``spans`` whose windows may repeat, judging by their minimizers."""
+        minimizers = found.groupBy("minimizer").agg(recurs.alias("recurs"), F.count("*").alias("n"))
+        recurring = stored(minimizers.where("recurs").drop("recurs"))
+        unsettled = found.where(~F.col("periodic"))
+        runs = salted_join(unsettled, recurring, ["minimizer"], fact_rows="n", spread_by="position")
+        return self._texts.join(broadcast_if_small(stored(_spans(runs, window))), "base")
+
+
+def _check_lengths(window: int, seed: int) -> None:
+    if not (0 < window <= MAX_WINDOW and seed > 0):
+        raise ValueError(f"Lengths must be from 1 to {MAX_WINDOW}, and seeds not empty")
 
 
 def _first_position(n_bytes: Column) -> Column:
@@ -92,20 +209,19 @@ def _first_position(n_bytes: Column) -> Column:
     return first_position.asNondeterministic()(n_bytes)
 
 
-def _sieve(texts: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
-    """The runs of windows that may repeat, by their minimizer, and the periodic ones that do."""
+def _stretches(texts: DataFrame, divide: Callable[[pa.Array], tuple]) -> DataFrame:
+    """All runs of windows with one minimizer, and whether each is known to be ``periodic``."""
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_portions(batch["content"], PORTION_BYTES):
-                data, offsets = utf8_bytes(batch["content"][part])
-                found = find_stretches(data, offsets, window, core=window - window // 2)
-                found, periodic = _split_periodic(data, found, window)
+                offsets, found, periodic = divide(batch["content"][part])
+                bases = batch["base"][part].to_numpy()[found.text]
                 yield pa.record_batch(
                     {
                         "minimizer": found.minimizer,
                         "places": found.places,
-                        "base": batch["base"][part].take(found.text),
+                        "base": bases,
                         "start": found.start - offsets[found.text],
                         "count": found.count,
                         "periodic": periodic,
@@ -114,10 +230,37 @@ def _sieve(texts: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
 
     schema = "minimizer long, places long, base long, start long, count long, periodic boolean"
     found = stored(texts.mapInArrow(stretches, schema))
-    shared = found.groupBy("minimizer").agg(F.sum("places").alias("places")).where("places > 1")
-    suspects = found.where(~F.col("periodic")).join(shared, "minimizer", "left_semi")
-    run = "base", (F.col("base") + F.col("start")).alias("position"), "count"
-    return suspects.select(*run), found.where("periodic").select(*run)
+    return found.withColumn("position", F.col("base") + F.col("start"))
+
+
+def _byte_stretches(window: int, texts: pa.Array) -> tuple[np.ndarray, Stretches, np.ndarray]:
+    data, offsets = utf8_bytes(texts)
+    found = find_stretches(data, offsets, window, core=window - window // 2)
+    return offsets, *_split_periodic(data, found, window)
+
+
+def _word_stretches(window: int, texts: pa.Array) -> tuple[np.ndarray, Stretches, np.ndarray]:
+    codes, offsets = _word_codes(texts)
+    found = find_stretches(codes, offsets, window, core=window - window // 2)
+    return offsets, found, np.zeros(len(found.start), bool)
+
+
+def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = utf8_bytes(texts)
+    words = Words(data, offsets, is_visible(data))
+    return words.codes(), words.offsets
+
+
+def _coded_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The codes of the words in each of a text's ``spans``."""
+    for batch in batches:
+        for part in text_portions(batch["content"], PORTION_BYTES):
+            (codes, offsets), spans = _word_codes(batch["content"][part]), batch["spans"][part]
+            text = np.repeat(np.arange(len(spans)), spans.value_lengths())
+            starts, stops = (field.to_numpy() for field in spans.flatten().flatten())
+            bases, sizes = batch["base"][part].to_numpy()[text], stops - starts
+            content = binary_array(codes[ranges(offsets[text] + starts, sizes)], offsets_of(sizes))
+            yield pa.record_batch({"base": bases, "position": bases + starts, "content": content})
 
 
 def _split_periodic(
@@ -143,10 +286,9 @@ def _split_periodic(
 
 
 def _spans(runs: DataFrame, window: int) -> DataFrame:
-    """For each document with runs of windows, the ``spans`` that they cover, ready for a join."""
-    schema = f"base long, spans {_SPANS}"
-    merged = map_sorted_groups(runs, ["base"], ["position"], partial(_merge, window), schema)
-    return broadcast_if_small(stored(merged))
+    """For each document with runs of windows, the ``spans`` that they cover."""
+    runs, schema = runs.select("base", "position", "count"), f"base long, spans {_SPANS}"
+    return map_sorted_groups(runs, ["base"], ["position"], partial(_merge, window), schema)
 
 
 def _merge(window: int, runs: pa.RecordBatch) -> pa.RecordBatch:

@@ -33,6 +33,12 @@ class Words:
         cells = read_cells(self._data, self.starts, np.minimum(self.lengths, size))
         return scramble(cells + np.uint64(size))
 
+    def codes(self) -> np.ndarray:
+        """A 64-bit name for each word: its length and bytes if those fit, or else a hash."""
+        fits, size = self.lengths < CELL_BYTES, self.lengths.astype(np.uint64)
+        spelled = read_cells(self._data, self.starts, self.lengths) << 8 | size
+        return np.where(fits, spelled, scramble(self.hashes() + size) << 3)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
         hashes = self.prefix_hashes(CELL_BYTES)

@@ -3,16 +3,23 @@
 import hashlib
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import compress
 
 import pytest
 from pyspark.sql import functions as F
 
-from lexitally.llm import frames, minimizers, prefix_doubling, queries
+from lexitally.llm import frames, minimizers, prefix_doubling, queries, suffix_dedup
 from lexitally.llm.columns import whole_text
-from lexitally.llm.suffix_dedup import find_repeats, kept_bytes, remove_repeats
+from lexitally.llm.suffix_dedup import (
+    find_repeats,
+    find_shared_passages,
+    kept_bytes,
+    remove_repeats,
+    remove_shared_passages,
+)
 from lexitally.operators import joins
+from tests.comparing import largest_task_share
 from tests.llm.samples import documents, in_order, odd_rows, prose, tuples, with_clashes
 
 
@@ -33,6 +40,47 @@ def brute_force(rows, length):
         yield doc_id, spans, bytes(compress(content, stays))
 
 
+def shared_by_brute_force(rows, length):
+    """Each row's id, its ranges of shared words, and those that an earlier row has too."""
+    rows = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0))
+    texts, holders = [(text or "").encode().split() for _, text in rows], defaultdict(set)
+
+    def windows(words):
+        return (hash(tuple(words[n : n + length])) for n in range(len(words) - length + 1))
+
+    for number, words in enumerate(texts):
+        for window in windows(words):
+            holders[window].add(number)
+    for number, words in enumerate(texts):
+        shared, copied = bytearray(len(words)), bytearray(len(words))
+        for start, others in enumerate(map(holders.get, windows(words))):
+            for marks, applies in ((shared, len(others) > 1), (copied, min(others) < number)):
+                if applies:
+                    marks[start : start + length] = b"x" * length
+        yield rows[number][0], *([r.span() for r in re.finditer(b"x+", m)] for m in (shared, copied))
+
+
+def assert_exact_passages(table, rows, length, **options):
+    found = find_shared_passages(table, length, **options).select("doc_id", "passages", "copied")
+    found = [(n, *(list(map(tuple, spans)) for spans in both)) for n, *both in found.collect()]
+    assert in_order(found) == in_order(shared_by_brute_force(rows, length))
+
+
+def short_words(seed, count):
+    """Text in which 51 words take far less than 400 bytes."""
+    return " ".join(f"{n:x}" for n in random.Random(seed).choices(range(256), k=count))
+
+
+@pytest.fixture
+def every_group_is_hot(monkeypatch):
+    monkeypatch.setattr(prefix_doubling, "MAX_BUCKET_PREFIXES", 150)
+    monkeypatch.setattr(prefix_doubling, "RANK_BLOCK", 16)
+    monkeypatch.setattr(minimizers, "CHUNK_WINDOWS", 101)
+    monkeypatch.setattr(frames, "GROUP_BATCH_ROWS", 50)
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 20)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+
+
 def assert_exact(table, rows, length, **options):
     found = find_repeats(table, length, **options)
     found = found.select("doc_id", "repeats", kept_bytes(whole_text(), F.col("repeats"))).collect()
@@ -41,11 +89,13 @@ def assert_exact(table, rows, length, **options):
 
 
 def test_the_job_matches_brute_force(spark, sample_tables, sample_texts):
-    expected = []
+    expected, shared = [], {}
+    for doc_id, *both in shared_by_brute_force(sample_texts.items(), 51):
+        shared[doc_id] = bool(both[0]), *(sum(b - a for a, b in spans) for spans in both)
     for doc_id, spans, rest in brute_force(sample_texts.items(), 400):
         size = len(sample_texts[doc_id].encode())
         digest = hashlib.sha256(rest).hexdigest()
-        expected.append((doc_id, size, size - len(rest), len(spans), digest))
+        expected.append((doc_id, size, size - len(rest), len(spans), digest, *shared[doc_id]))
     assert tuples(queries.repeated_passages(spark, sample_tables)) == in_order(expected)
 
 
@@ -63,14 +113,9 @@ def test_odd_rows_periods_and_lengths_at_the_threshold(spark):
     assert_exact(with_clashes(documents(spark, rows)), rows, 400)
 
 
+@pytest.mark.usefixtures("every_group_is_hot")
 @pytest.mark.parametrize(("length", "seed_bytes"), [(1, 50), (13, 2), (37, 11)])
-def test_dense_repeats_with_every_group_treated_as_hot(spark, monkeypatch, length, seed_bytes):
-    monkeypatch.setattr(prefix_doubling, "MAX_BUCKET_PREFIXES", 150)
-    monkeypatch.setattr(prefix_doubling, "RANK_BLOCK", 16)
-    monkeypatch.setattr(minimizers, "CHUNK_WINDOWS", 101)
-    monkeypatch.setattr(frames, "GROUP_BATCH_ROWS", 50)
-    monkeypatch.setattr(joins, "ROWS_PER_LANE", 20)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+def test_dense_repeats_with_every_group_treated_as_hot(spark, length, seed_bytes):
     rng, shared = random.Random(length), prose("shared", 20)
 
     def noise():
@@ -84,12 +129,61 @@ def test_dense_repeats_with_every_group_treated_as_hot(spark, monkeypatch, lengt
 def test_removal_leaves_valid_text_and_other_columns(spark):
     shared = prose("shared", 100)
     rows = [(1, f"à{shared}é!"), (2, f"Ġ{shared}è?"), (3, shared), (4, None), (5, ""), (6, "own")]
-    table = with_clashes(documents(spark, rows))
+    table = with_clashes(documents(spark, rows)).withColumnRenamed("repeats", "Repeats")
     rest = remove_repeats(table)
     assert rest.columns == table.columns
     expected = [(1, "é!"), (2, "è?"), (4, None), (5, ""), (6, "own")]
     assert tuples(rest, "doc_id", "text", "repeats") == [(*row, "own") for row in expected]
 
 
+def test_shared_passages_at_the_threshold_and_in_odd_rows(spark):
+    fifty, one_more, own = short_words(1, 50), short_words(2, 51), short_words(3, 60)
+    texts = [f"{mark} {passage} {mark}" for passage in (fifty, one_more) for mark in "xy"]
+    texts += [one_more.replace(" ", " \t\r\n"), f"{own} {own}", one_more.upper(), one_more + "\0"]
+    texts += [f"{'long-stemmed-word ' * 50}long-stemmed-{end}" for end in "ab"]
+    texts += [f"< {'go on. ' * 3000}>", f"on. {'go on. ' * 25}"]
+    rows = odd_rows() + list(enumerate(texts, 100))[::-1]
+    assert_exact_passages(with_clashes(documents(spark, rows)), rows, 51)
+
+
+@pytest.mark.usefixtures("every_group_is_hot")
+def test_dense_shared_passages_with_every_group_treated_as_hot(spark):
+    rng = random.Random(0)
+    rows = [(-n, " ".join(rng.choices("ab", k=rng.randrange(70)))) for n in range(60)]
+    rows += [(n, f"{n} {short_words(0, 20 + n)}") for n in range(1, 40)]
+    assert_exact_passages(documents(spark, rows), rows, 11, seed_words=6)
+
+
+def test_boilerplate_goes_everywhere_but_the_first_near_copy_stays(spark):
+    passage, original = short_words(0, 51), short_words(1, 200)
+    hosts = [(n, f" {prose(n, 30)}\n{passage}\t{prose(-n, 30)} ") for n in range(1, 21)]
+    rows = [*hosts, (32, original), (31, f"{original} the end"), (30, f"title {original}")]
+    untouched = [(40, None), (41, ""), (42, prose(42, 60) * 3)]
+    table = with_clashes(documents(spark, rows + untouched))
+    rest = remove_shared_passages(table)
+    assert len(passage) < 200 and rest.dtypes == table.dtypes
+    expected = [(n, text.replace(f"{passage}\t", "")) for n, text in hosts]
+    expected += [rows[-1], (31, "the end"), *untouched]
+    assert tuples(rest, "doc_id", "text") == in_order(expected)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_passage_in_every_document_is_spread_over_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 20)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    shares = []
+
+    def measured_join(*arguments, **options):
+        joined = joins.salted_join(*arguments, **options)
+        shares.append(largest_task_share(joined))
+        return joined
+
+    for module in (suffix_dedup, prefix_doubling):
+        monkeypatch.setattr(module, "salted_join", measured_join)
+    rows = [(n, f"{n}: {short_words(0, 51)}") for n in range(3000)]
+    assert_exact_passages(documents(spark, rows), rows, 51, seed_words=26)
+    assert len(shares) == 4 and max(shares) < 0.25
+
+
 def test_an_empty_table(spark):
     assert find_repeats(documents(spark, [])).collect() == []
