@@ -1,44 +1,71 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept and the folder of tables.
-All but the last return documents with the columns they were given.
+All but the last return documents with the columns they were given, whatever those are called. Every
+stage takes texts of any length whole, and turns an empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.llm import queries, simhash, suffix_dedup
-from lexitally.llm.columns import whole_text
+from lexitally.llm.columns import unused_name, whole_text
 from lexitally.llm.frames import stored
 from lexitally.sources.tables import use_all_cores
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. Without trusted labels, everything stays."""
+    """Drop what the quality classifier rejects. Without trusted labels, everything stays.
+
+    Only the whole text is judged, and a null text as an empty one. So repeated rows share their
+    fate, and neither null ids nor further columns matter. An empty table stays empty.
+    """
     model = queries.standard_quality_model(spark, docs, sf_dir)
     return docs.where(model.score(whole_text()) >= queries.MIN_QUALITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each SimHash group. Texts without words are one."""
+    """Keep one row, with the smallest id, of each SimHash group.
+
+    Null, empty and blank texts form one group, and a long text is fingerprinted whole. Of repeated
+    rows one stays, and a null id loses to any other. Further columns are passed on as they are. An
+    empty table stays empty.
+    """
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long repeats, drop the documents that consist of them, and renew ``n_chars``."""
-    rest = suffix_dedup.remove_repeats(docs, queries.MIN_REPEAT_BYTES)
+    """Cut the passages of over 50 words that documents share, and renew ``n_chars``.
+
+    Of documents that consist mostly of shared text, the one with the smallest id keeps it. Those
+    left without a word go, as does the second of two repeated rows of over 50 words. Null, empty
+    and shorter texts stay as they are, and long ones are searched whole. Further columns are passed
+    on as they are. An empty table stays empty.
+    """
+    rest = suffix_dedup.remove_shared_passages(docs, queries.MIN_PASSAGE_WORDS)
     if "n_chars" not in docs.columns:
         return rest
     return rest.withColumn("n_chars", F.length(whole_text()).cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample to the target weights of sources, languages and topics. No document comes twice."""
-    return queries.standard_mix(docs)
+    """Sample to the target weights of sources, languages and topics. No row is drawn twice.
+
+    A null source, language or topic is a value of its own. A text weighs all its tokens, and a null
+    or empty one is drawn at the rate of its cell. Repeated rows share their fate. Further columns
+    are passed on as they are, and only ``topic`` is used. An empty table stays empty.
+    """
+    added = [unused_name(docs, stem) for stem in ("topic", "n_tokens", "sampling_rate")]
+    return queries.standard_mix(docs, *added).drop(*added)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a training sequence."""
+    """Place every piece of every document in a training sequence.
+
+    A null or empty text is one piece that holds just the end token, and a long one is cut into as
+    many as it needs. Repeated rows and null ids are placed like any others. Further columns are
+    ignored, and an empty table gives no pieces.
+    """
     return queries.standard_packing(docs)
 
 
