@@ -1,16 +1,30 @@
-"""The pipeline's stages, each on what the one before it kept."""
+"""The pipeline's stages, each on what the one before it kept, and each on odd rows."""
+
+from collections import Counter
+
+import pytest
 
 import corpus_pipeline
+from lexitally.llm import queries
 from lexitally.llm.frames import stored
 from lexitally.llm.queries import read_table
-from tests.llm.samples import junk, odd_rows, prose, with_clashes, write_tables
+from tests.llm.samples import in_order, junk, odd_rows, prose, tuples, with_clashes, write_tables
+
+pytestmark = pytest.mark.filterwarnings("ignore::lexitally.llm.mixing.UnreachableTargetWarning")
+
+
+@pytest.fixture
+def on_odd_rows(spark, tmp_path):
+    """Run a stage on odd rows that have no labels, languages or sources, and clashing columns."""
+    tables = write_tables(tmp_path, [(*row, None, None) for row in odd_rows()], [])
+    return lambda stage: stage(spark, with_clashes(read_table(spark, tables, "documents")), tables)
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
-    passage = prose("passage", 90)
+    passage = prose("passage", 51)
     texts = {n: prose(n, 200) for n in range(100, 300)} | {n: junk(n, 200) for n in range(300, 360)}
     texts |= {400: texts[100], 401: texts[101].replace(" ", "  ")}
-    texts |= {n: f"{prose(n, 300)}\n{passage}" for n in (500, 501)}
+    texts |= {n: f"{prose(n, 149)}\n{passage}" for n in (500, 501)}
     rows = [(n, texts[n], ["en", None][n % 2], ["web", "web", None][n % 3]) for n in texts]
     rows += [(*row, None, None) for row in odd_rows()]
     tables = write_tables(tmp_path, rows, [(n, 1, 0) for n in range(100, 300, 2)])
@@ -28,12 +42,44 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert set(texts) - set(good) == set(range(300, 360))
     assert set(good) - set(distinct) == {400, 401}
     assert {n for n in distinct if cut[n] != texts[n]} == {500, 501}
-    assert passage[:50] not in cut[500]
+    assert len(passage.encode()) < 400 and cut[500] + passage == texts[500]
     assert mixed.items() < cut.items() and len(mixed) > len(cut) / 3
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, tables).where("doc_id BETWEEN 100 AND 999")
     assert {row.doc_id for row in packed.collect()} == set(mixed)
 
 
+def test_without_labels_the_classifier_keeps_all_odd_rows(on_odd_rows):
+    kept = on_odd_rows(corpus_pipeline.keep_good_documents)
+    assert tuples(kept, "doc_id", "text") == in_order(odd_rows())
+
+
+def test_one_wordless_text_and_one_of_repeated_rows_stay(on_odd_rows):
+    expected = set(odd_rows()) - {*odd_rows()[1:3], (None, None)}
+    kept = on_odd_rows(corpus_pipeline.drop_near_duplicates)
+    assert tuples(kept, "doc_id", "text") == in_order(expected)
+
+
+def test_of_all_odd_rows_only_a_repeated_one_is_cut(on_odd_rows):
+    kept = on_odd_rows(corpus_pipeline.cut_repeated_passages)
+    expected = in_order((n, text, len(text or "")) for n, text in set(odd_rows()))
+    assert tuples(kept, "doc_id", "text", "n_chars") == expected
+
+
+def test_a_full_budget_of_natural_shares_draws_all_odd_rows(on_odd_rows, monkeypatch):
+    monkeypatch.setattr(queries, "MIX_BUDGET", 1)
+    monkeypatch.setattr(queries, "TOPIC_EXPONENT", 1)
+    kept = on_odd_rows(corpus_pipeline.mix_sources)
+    assert tuples(kept, "doc_id", "text", "n_tokens") == in_order((*r, "own") for r in odd_rows())
+
+
+def test_every_token_of_odd_rows_is_packed(on_odd_rows, word_ids):
+    expected = Counter()
+    for doc_id, text in odd_rows():
+        expected[doc_id] += len(word_ids(text)) + 1
+    packed = on_odd_rows(corpus_pipeline.pack_sequences)
+    assert dict(packed.groupBy("doc_id").sum("length").collect()) == expected
+
+
 def test_an_empty_collection(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_tables(tmp_path, [], []))
     assert packed.collect() == [] and packed.columns[-2:] == ["sequence_id", "offset"]
