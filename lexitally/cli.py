@@ -16,9 +16,10 @@ from lexitally.operators import reports
 from lexitally.operators.counting import count_hits
 from lexitally.plans.catalog import JOBS
 from lexitally.session import build_session
+from lexitally.sources.listing import fingerprint
 from lexitally.sources.report_files import write_report
 from lexitally.sources.tables import SchemaError, as_lines, use_all_cores
-from lexitally.sources.text_files import fingerprint, read_corpus, scan_text
+from lexitally.sources.text_files import read_corpus, scan_text
 from lexitally.storage import filesystem
 from lexitally.streaming.reports import LiveBagOfWords
 from lexitally.vocabulary import Vocabulary
@@ -35,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1 if exit_request.code else 0
     try:
         options.handler(options)
-    except (AnalysisException, FileExistsError, SchemaError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, SchemaError) as error:
         logger.error("%s", error)
         return 1
     except Exception:

@@ -1,7 +1,6 @@
 """Raw files that are kept in a table, one to a row, as ``path`` and ``content``."""
 
 import posixpath
-import re
 from collections.abc import Iterable
 from functools import partial
 
@@ -9,6 +8,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Row
 
 from lexitally.storage import filesystem
+from lexitally.storage.direct import Stores
 from lexitally.storage.scratch import scratch_path
 
 
@@ -27,12 +27,9 @@ def unpack_files(files: DataFrame, folder: str | None = None) -> str:
 
 
 def _write_files(root: str, files: Iterable[Row]) -> None:
-    if root.startswith("file:"):
-        system, base = fs.LocalFileSystem(), root.removeprefix("file:")
-        if system.get_file_info(base).type != fs.FileType.Directory:
-            raise FileNotFoundError(f"{root} is not shared with this executor")
-    else:
-        system, base = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root))
+    system, base = Stores().locate(root)
+    if root.startswith("file:") and system.get_file_info(base).type != fs.FileType.Directory:
+        raise FileNotFoundError(f"{root} is not shared with this executor")
     for path, content in files:
         if posixpath.isabs(path) or ".." in path.split("/"):
             raise ValueError(f"File path {path!r} leads out of the target folder")

@@ -1,12 +1,14 @@
 """The input tables, each stored as ``<folder>/<name>.parquet``."""
 
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.sources import text_files
+from lexitally.sources import listing
 from lexitally.sources.options import stream_options
+from lexitally.storage.filesystem import is_file, literally
 from lexitally.vocabulary import Vocabulary
 
 COLUMNS = {
@@ -119,7 +121,20 @@ class Tables:
 
     def fingerprint(self, name: str) -> str:
         """A digest of the names, sizes and dates of a table's files. No row is read."""
-        return text_files.fingerprint(self._spark, self.path(name))
+        return listing.fingerprint(self._spark, self.path(name))
+
+    def parts(self, name: str) -> DataFrame:
+        """The files that :meth:`read` reads, with the columns of a listing."""
+        scan = self._spark.read.load(self.path(name), "binaryFile")
+        facts = scan.select("path", "length", F.unix_millis("modificationTime"))
+        return facts.toDF("file", "size", "modified")
+
+    def read_parts(self, name: str, files: Iterable[str]) -> DataFrame:
+        """The rows in some of a table's :meth:`parts`."""
+        if is_file(self._spark, self.path(name)):
+            return self.read(name)
+        reader = self._spark.read.option("basePath", self.path(name))
+        return conform(reader.parquet(*map(literally, files)), name)
 
     @cached_property
     def lines(self) -> DataFrame:

@@ -4,25 +4,45 @@ The path may be a file, a folder with any subfolders, or a glob, on any Hadoop f
 and CRLF end a line, a leading byte-order mark is dropped, and compressed files are unpacked by
 their extension. Files whose own names start with ``_`` or a dot are skipped, whatever their folders
 are called. Any other file that cannot be read fails the job, whatever the session's defaults are.
+
+A collection may have far more small files than one process can hold the names of. So their rows of
+the listing are dealt to tasks, which open them. Spark's text source reads the rest: large files,
+which it splits, rare kinds of compression, and stores that only Hadoop can open.
 """
 
-import hashlib
+import gzip
+import io
+import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from posixpath import basename
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.functions.paths import HIDDEN_PREFIXES, is_hidden, unescaped
-from lexitally.session import default_settings
+from lexitally.functions.paths import base_name, is_hidden, unescaped
+from lexitally.session import default_settings, parallel_tasks
+from lexitally.sources.listing import is_direct, list_files
 from lexitally.sources.options import READ_OPTIONS, WITHOUT_CHECKSUM_FILES, listing_settings
 from lexitally.storage import filesystem
+from lexitally.storage.direct import Stores, direct_schemes
+
+SMALL_FILE_BYTES = 16 << 20
+TASK_BYTES = 128 << 20
+# Opening a file counts as much as reading this many bytes, which bounds the files of one task.
+OPENING_BYTES = 16 << 10
+BATCH_CHARACTERS = 1 << 19
 
+# The extensions of Hadoop's codecs, bar plain ``.gz``.
+_OTHER_CODEC = r"\.(?!gz\z)(?i:bz2|deflate|gz|gzip|lz4|lzo|lzo_deflate|snappy|zstd?)\z"
 # Spark's file sources refuse names with this ending, even when they are asked for one by one.
 _REFUSED_ENDING = "._COPYING_"
+# Any path that Spark's listing passes over has a part like this.
+_MAY_BE_OVERLOOKED = rf"(\A|/)[_.]|{re.escape(_REFUSED_ENDING)}(/|\z)"
 _LINE_RECORDS = (
     "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
     "org.apache.hadoop.io.LongWritable",
@@ -37,59 +57,77 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     """Every line under a path: ``path`` below the input folder, base name as ``doc``, ``text``."""
-    scan = _scan(spark, [path])
-    lines = _tag_lines(scan)
-    if overlooked := list(_overlooked_files(spark, path, _listed_files(scan))):
-        lines = lines.union(read_files(spark, overlooked))
-    return lines.withColumn("path", F.substr("path", F.lit(len(_input_folder(spark, path)) + 1)))
-
-
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """The full paths of the files that :func:`read_corpus` reads."""
-    listed = _listed_files(_scan(spark, [path]))
-    visible = [file for file in listed if not basename(file).startswith(HIDDEN_PREFIXES)]
-    return visible + list(_overlooked_files(spark, path, listed))
-
-
-def read_files(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """The lines of the files at these full paths, as ``path``, ``doc`` and ``text``."""
-    refused = [file for file in files if file.endswith(_REFUSED_ENDING)]
-    others = [_literally(file) for file in files if not file.endswith(_REFUSED_ENDING)]
-    parts = (_read_through_hadoop(spark, file) for file in refused)
-    return reduce(DataFrame.union, parts, _tag_lines(_scan(spark, others)))
-
-
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the names, sizes and dates of the files under a path. No content is read."""
-    files = _scan(spark, [path], "binaryFile")
-    facts = [files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]]
-    for file in sorted(_overlooked_files(spark, path, _listed_files(files))):
-        facts += file, filesystem.size_and_date(spark, file)
-    return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
-
-
-def _scan(spark: SparkSession, paths: list[str], file_format: str = "text") -> DataFrame:
+    files, skipped = list_files(spark, path), len(_input_folder(spark, path))
+
+    def relative(column: str) -> Column:
+        return F.substr(column, F.lit(skipped + 1))
+
+    if is_direct(spark, path):
+        lines = read_files(files)
+    else:
+        unusual = read_files(files.where(relative("file").rlike(_MAY_BE_OVERLOOKED)))
+        lines = _read_through_spark(spark, [path])
+        lines = lines.where(~relative("path").rlike(_MAY_BE_OVERLOOKED)).union(unusual)
+    return lines.withColumn("path", relative("path"))
+
+
+def read_files(files: DataFrame) -> DataFrame:
+    """The lines of a table of ``file`` and ``size``, as full ``path``, ``doc`` and ``text``."""
+    spark, file, size = files.sparkSession, F.col("file"), F.col("size")
+    is_small = F.coalesce(size <= SMALL_FILE_BYTES, F.lit(False)) & ~file.rlike(_OTHER_CODEC)
+    for_tasks = is_small & F.substring_index(file, ":", 1).isin(direct_schemes(spark))
+    work = F.when(for_tasks, size + OPENING_BYTES)
+    n_files, n_small, n_bytes = files.agg(F.count("*"), F.count(work), F.sum(work)).first()
+
+    parts = []
+    if n_small:
+        n_tasks = max(min(n_small, parallel_tasks(spark)), math.ceil(n_bytes / TASK_BYTES))
+        dealt = files.where(for_tasks).select(file).repartition(n_tasks, file)
+        lines = dealt.mapInArrow(_read_in_task, "path string, text string")
+        parts.append(lines.select("path", base_name("path").alias("doc"), "text"))
+    if n_small < n_files or not parts:
+        others = files.where(~for_tasks).toArrow()["file"].to_pylist()
+        accepted = [filesystem.literally(f) for f in others if not f.endswith(_REFUSED_ENDING)]
+        parts.append(_read_through_spark(spark, accepted))
+        parts += [_read_through_hadoop(spark, f) for f in others if f.endswith(_REFUSED_ENDING)]
+    return reduce(DataFrame.union, parts)
+
+
+def _read_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    stores, pieces, held = Stores(), [], 0
+    for file in (file for batch in batches for file in batch["file"].to_pylist()):
+        for piece in _pieces(stores, file):
+            pieces.append((file, piece))
+            if (held := held + len(piece) + 1) >= BATCH_CHARACTERS:
+                yield _as_lines(pieces)
+                pieces, held = [], 0
+    if pieces:
+        yield _as_lines(pieces)
+
+
+def _pieces(stores: Stores, file: str) -> Iterator[str]:
+    """A file in runs of whole lines, with LF between the lines of a run."""
+    try:
+        with stores.open(file) as stored:
+            content = gzip.GzipFile(fileobj=stored, mode="rb") if file.endswith(".gz") else stored
+            text, mark = io.TextIOWrapper(content, "utf-8", "replace"), "﻿"
+            while piece := (text.read(BATCH_CHARACTERS) + text.readline()).removeprefix(mark):
+                yield piece.removesuffix("\n")
+                mark = ""
+    except Exception as error:
+        raise OSError(f"Cannot read {file}: {error}") from error
+
+
+def _as_lines(pieces: Sequence[tuple[str, str]]) -> pa.RecordBatch:
+    files, texts = map(pa.array, zip(*pieces))
+    lines = pc.split_pattern(texts, "\n")
+    paths = files.take(np.repeat(np.arange(len(files)), lines.value_lengths()))
+    return pa.record_batch({"path": paths, "text": lines.flatten()})
+
+
+def _read_through_spark(spark: SparkSession, paths: list[str]) -> DataFrame:
     with default_settings(spark, listing_settings(spark)):
-        return spark.read.load(paths, file_format, **READ_OPTIONS, **WITHOUT_CHECKSUM_FILES)
-
-
-def _listed_files(scan: DataFrame) -> set[str]:
-    return {unquote(uri).replace(":///", ":/", 1) for uri in scan.inputFiles()}
-
-
-def _overlooked_files(spark: SparkSession, path: str, listed: set[str]) -> Iterator[str]:
-    """The files that Spark's listing leaves out for their ending or for a folder's name."""
-    unexplored = filesystem.matching_paths(spark, path)
-    while unexplored:
-        if (entry := unexplored.pop()) in listed:
-            continue
-        if not filesystem.is_file(spark, entry):
-            unexplored += filesystem.child_paths(spark, entry)
-        elif not basename(entry).startswith(HIDDEN_PREFIXES):
-            yield entry
-
-
-def _tag_lines(scan: DataFrame) -> DataFrame:
+        scan = spark.read.load(paths, "text", **READ_OPTIONS, **WITHOUT_CHECKSUM_FILES)
     name, file = F.col("_metadata.file_name"), F.col("_metadata.file_path")
     return scan.where(~is_hidden(name)).select(
         unescaped(file).alias("path"),
@@ -100,17 +138,13 @@ def _tag_lines(scan: DataFrame) -> DataFrame:
 
 def _read_through_hadoop(spark: SparkSession, file: str) -> DataFrame:
     # The setting is a list of globs, which has escapes of its own.
-    listed = re.sub(r"[,\\]", r"\\\g<0>", _literally(file))
+    listed = re.sub(r"[,\\]", r"\\\g<0>", filesystem.literally(file))
     settings = {"mapreduce.input.fileinputformat.inputdir": listed}
     records = spark.sparkContext.newAPIHadoopRDD(*_LINE_RECORDS, conf=settings)
     lines = spark.createDataFrame(records, "offset long, text string")
     return lines.select(F.lit(file).alias("path"), F.lit(basename(file)).alias("doc"), "text")
 
 
-def _literally(path: str) -> str:
-    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
-
-
 def _input_folder(spark: SparkSession, path: str) -> str:
     """The deepest folder that holds everything the path can match, ending in a slash."""
     absolute = filesystem.qualified(spark, path)

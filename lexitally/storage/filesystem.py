@@ -1,13 +1,77 @@
 """The few file-system calls that Spark's readers and writers lack, for any Hadoop URI."""
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+STATUSES_AT_ONCE = 10_000
+
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
+
+
+class Entry(NamedTuple):
+    """A file or folder, with its bytes and the millisecond of its last change."""
+
+    path: str
+    is_folder: bool
+    size: int
+    modified: int
+
+
+class Lister:
+    """Lists what a path matches and the folders below it. Several threads may share one."""
+
+    def __init__(self, spark: SparkSession, pattern: str):
+        java, self._pattern = partial(getattr, spark._jvm), pattern
+        self._system, self._location = _resolve(spark, pattern)
+        self._path, self._arrays = java("org.apache.hadoop.fs.Path"), java("java.util.Arrays")
+        self._object, self._copy = java("java.lang.Object"), java("java.lang.System").arraycopy
+        self._new_array = spark.sparkContext._gateway.new_array
+        self._getter = java("org.apache.commons.collections4.TransformerUtils").invokerTransformer
+        self._map = java("org.apache.commons.collections4.CollectionUtils").collect
+        self._join = java("org.apache.commons.lang3.StringUtils").join
+
+    def matches(self) -> Iterator[Entry]:
+        """What the pattern matches, which must be something. A plain path matches just itself."""
+        if _GLOB_CHARACTER.search(self._pattern):
+            if statuses := self._system.globStatus(self._location):
+                return self._entries(statuses)
+        elif self._system.exists(self._location):
+            status = self._system.getFileStatus(self._location)
+            facts = status.isDirectory(), status.getLen(), status.getModificationTime()
+            return iter([Entry(status.getPath().toString(), *facts)])
+        raise FileNotFoundError(f"Path does not exist: {self._pattern}")
+
+    def children(self, folders: Sequence[str]) -> Iterator[Entry]:
+        """What lies directly inside some folders. They are listed now, and handed over lazily."""
+        locations = self._new_array(self._path, len(folders))
+        for number, folder in enumerate(folders):
+            locations[number] = self._path(folder)
+        return self._entries(self._system.listStatus(locations))
+
+    def _entries(self, statuses) -> Iterator[Entry]:
+        """Each field of many statuses crosses from the JVM as one string, not in a call apiece."""
+        for start in range(0, len(statuses), STATUSES_AT_ONCE):
+            array = self._new_array(self._object, min(STATUSES_AT_ONCE, len(statuses) - start))
+            self._copy(statuses, start, array, 0, len(array))
+            some = self._arrays.asList(array)
+            paths, kinds, sizes, dates = (
+                self._join(self._map(some, self._getter(field)), "\0").split("\0")
+                for field in ("getPath", "isDirectory", "getLen", "getModificationTime")
+            )
+            for path, kind, size, date in zip(paths, kinds, sizes, dates):
+                yield Entry(path, kind == "true", int(size), int(date))
+
+
+def literally(path: str) -> str:
+    """A glob that matches just this path."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -42,27 +106,6 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def child_paths(spark: SparkSession, folder: str) -> list[str]:
-    """The full paths directly inside a folder."""
-    system, location = _resolve(spark, folder)
-    return _paths_of(spark, system.listStatus(location))
-
-
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The full paths that a glob matches. A plain path matches just itself."""
-    if not set(pattern) & set("*?[{\\"):
-        return [qualified(spark, pattern)]
-    system, location = _resolve(spark, pattern)
-    return _paths_of(spark, system.globStatus(location))
-
-
-def size_and_date(spark: SparkSession, file: str) -> tuple[int, int]:
-    """A file's bytes and the time of its last change."""
-    system, location = _resolve(spark, file)
-    status = system.getFileStatus(location)
-    return status.getLen(), status.getModificationTime()
-
-
 def total_size(spark: SparkSession, folder: str) -> int:
     """The bytes of all files under a folder."""
     system, location = _resolve(spark, folder)
@@ -105,15 +148,6 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
-def _paths_of(spark: SparkSession, statuses) -> list[str]:
-    """All paths cross from the JVM as one string, not in several calls for each."""
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-    count, java = len(paths), partial(getattr, spark._jvm)
-    objects = spark.sparkContext._gateway.new_array(java("java.lang.Object"), count)
-    java("java.lang.System").arraycopy(paths, 0, objects, 0, count)
-    return java("java.lang.String").format("%s\0" * count, objects).split("\0")[:-1]
-
-
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

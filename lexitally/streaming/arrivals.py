@@ -1,15 +1,16 @@
 """The raw files that arrive under a path, as a stream of their names."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from lexitally.sources.listing import list_files
 from lexitally.sources.options import ANY_FILE_AGE
-from lexitally.sources.text_files import list_files, read_files
+from lexitally.sources.text_files import read_files
 from lexitally.storage import filesystem
+from lexitally.storage.scratch import workspace
 
 MAX_BATCH_FILES = 100_000
 
-_SCHEMA = "file string"
+_SCHEMA = "file string, size bigint"
 
 
 class FileArrivals:
@@ -25,20 +26,19 @@ class FileArrivals:
 
     def poll(self) -> None:
         """Add the files that are not in the table yet."""
-        files = pa.array(list_files(self._spark, self._watched_path), pa.string())
         known = self._spark.read.schema(_SCHEMA).parquet(self._table_path)
-        present = self._spark.createDataFrame(pa.table({"file": files}))
-        new = present.join(known, "file", "left_anti")
-        if not new.isEmpty():
-            writer = new.hint("rebalance").write.option("maxRecordsPerFile", MAX_BATCH_FILES)
-            writer.parquet(self._table_path, mode="append")
+        with workspace(self._spark):
+            present = list_files(self._spark, self._watched_path).select(known.columns)
+            if not (new := present.join(known, "file", "left_anti")).isEmpty():
+                writer = new.hint("rebalance").write.option("maxRecordsPerFile", MAX_BATCH_FILES)
+                writer.parquet(self._table_path, mode="append")
 
     def stream(self) -> DataFrame:
-        """The paths as ``file``, at most ``MAX_BATCH_FILES`` to a micro-batch."""
+        """Each ``file`` with its ``size``, at most ``MAX_BATCH_FILES`` to a micro-batch."""
         reader = self._spark.readStream.schema(_SCHEMA).option("maxFileAge", ANY_FILE_AGE)
         return reader.option("maxFilesPerTrigger", 1).parquet(self._table_path)
 
 
 def lines_of(batch: DataFrame) -> DataFrame:
     """The lines of the files in one micro-batch of :meth:`FileArrivals.stream`."""
-    return read_files(batch.sparkSession, batch.toArrow()["file"].to_pylist())
+    return read_files(batch)

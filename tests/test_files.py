@@ -28,7 +28,8 @@ def test_paths_are_relative_to_the_input_folder(spark, tmp_path, given, expected
     assert rows_of(read_corpus(spark, folder + given)) == [(expected, "a b.txt", "the")]
 
 
-def test_lines_survive_the_splitting_of_a_file(spark, tmp_path, configure):
+def test_lines_survive_the_splitting_of_a_file(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr("lexitally.sources.text_files.SMALL_FILE_BYTES", 100)
     configure({"spark.sql.files.maxPartitionBytes": "101"})
     content = "".join(random.Random(0).choices(["the é", "\r", "\n", "\r\n"], k=1000)).encode()
     folder = inputs.write_files(tmp_path, {"part-0": content})

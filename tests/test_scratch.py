@@ -6,7 +6,13 @@ from unittest.mock import Mock
 import pytest
 
 from lexitally.session import default_settings
-from lexitally.storage.scratch import CHECKPOINT_SETTING, checkpoint, shared_folder, store
+from lexitally.storage.scratch import (
+    CHECKPOINT_SETTING,
+    checkpoint,
+    shared_folder,
+    store,
+    workspace,
+)
 
 
 def session_without_setting(master):
@@ -42,3 +48,14 @@ def test_default_settings_yield_to_the_user_and_leave_no_trace(spark):
     with default_settings(spark, {chosen: "99", unset: "99"}):
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "99")
     assert spark.conf.get(unset, None) is None
+
+
+def test_a_workspace_frees_its_own_tables_and_nothing_else(spark, tmp_path):
+    earlier = store(spark.range(3))
+    with workspace(spark) as keep:
+        working = store(earlier)
+        files = [Path(file.removeprefix("file://")) for file in working.inputFiles()]
+        result, named = keep(working), store(working, f"{tmp_path}/named")
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert [table.count() for table in (earlier, result, named)] == [3, 3, 3]
