@@ -4,6 +4,7 @@ A backfill that is run again under the same root goes on where it stopped.
 """
 
 import math
+from posixpath import basename
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,23 +22,21 @@ MIN_BATCHES = 3
 MAX_BATCH_FILES_PER_CORE = 4
 
 _ARRIVAL_ORDER = {"corpus_lines": "arrived_at", "doc_changes": "change_id"}
+_PARTS = "file string, size bigint, modified bigint"
+_COPIED, _IN_PLACE = "copied", "in-place"
 
 
 def replay_table(job: StreamJob, tables: Tables, name: str) -> DataFrame:
     """Stream an input table through a job in several micro-batches; give the job's result.
 
-    A stream takes whole files, so a table of too few is first copied into more. Any larger table is
-    read where it lies.
-    """
-    table, folder = tables.read(name), tables.path(name)
-    spark = table.sparkSession
-    cores = parallel_tasks(spark)
-    files = len(table.inputFiles())
-    if files < MIN_BATCHES:
-        split = table.repartitionByRange(MIN_BATCHES * cores, _ARRIVAL_ORDER[name])
-        folder = CommitLog(spark, f"{job.root}/input").write_once(name, split.write.parquet)
-        files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    Files may be added to the table between two runs, and each is streamed once.
 
+    Raises:
+        FileExistsError: If a file that an earlier run took has changed or is gone.
+    """
+    spark = tables.read(name).sparkSession
+    folder = _source_of(tables, name, CommitLog(spark, f"{job.root}/input"))
+    files, cores = spark.read.load(folder, "binaryFile").count(), parallel_tasks(spark)
     batch_files = min(math.ceil(files / MIN_BATCHES), MAX_BATCH_FILES_PER_CORE * cores)
     reader = spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", batch_files)
     job.run(reader.option("maxFileAge", ANY_FILE_AGE).parquet(folder))
@@ -53,3 +52,29 @@ def replay_files(job: LiveBagOfWords, files: DataFrame) -> DataFrame:
     for _, some in in_batches(files, F.unix_micros("modified_at"), MIN_BATCHES):
         job.watch(unpack_files(some, inbox))
     return job.result()
+
+
+def _source_of(tables: Tables, name: str, log: CommitLog) -> str:
+    """Record the table's new files, and give the path from which all its rows are streamed.
+
+    A stream takes whole files, so a table that starts with too few is copied into more. Any other
+    is read where it lies. The first run decides, because the stream remembers what it has read by
+    path. A file's record and its copy share a commit, so a stop neither loses nor repeats it.
+    """
+    known, present = log.read_all("files", _PARTS), tables.parts(name)
+    if log.last and (lost := known.subtract(present).first()):
+        raise FileExistsError(f"{lost.file} has changed or gone since {log.root} recorded it")
+    new = present.subtract(known) if log.last else present
+    if not log.last or not new.isEmpty():
+        first_choice = _COPIED if present.count() < MIN_BATCHES else _IN_PLACE
+        with log.commit(log.last.label if log.last else first_choice) as draft:
+            new.write.parquet(f"{draft.path}/files")
+            if draft.label == _COPIED:
+                rows = tables.read_parts(name, new.toArrow()["file"].to_pylist())
+                n_files = MIN_BATCHES * parallel_tasks(log.spark)
+                split = rows.repartitionByRange(n_files, _ARRIVAL_ORDER[name])
+                split.write.parquet(f"{draft.path}/rows")
+    if log.last.label == _IN_PLACE:
+        return tables.path(name)
+    finished = ",".join(basename(commit.path) for commit in log.commits)
+    return f"{log.root}/{{{finished}}}/rows"

@@ -44,11 +44,11 @@ def frame(spark, name, rows):
     return spark.createDataFrame(arrow_table(name, rows))
 
 
-def write_tables(folder, **rows):
+def write_tables(folder, but=None, **rows):
     """Write all input tables to a folder. Those not given are empty, bar the vocabulary."""
     rows.setdefault("vocabulary", [(word, n) for n, word in enumerate(COMMON_WORDS, 1)][::-1])
     Path(folder).mkdir(exist_ok=True)
-    for name in COLUMNS:
+    for name in COLUMNS.keys() - {but}:
         pq.write_table(arrow_table(name, rows.get(name, [])), Path(folder) / f"{name}.parquet")
     return str(folder)
 

@@ -4,6 +4,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from time import sleep
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -42,6 +43,54 @@ def test_stops_before_and_after_a_commit_neither_lose_nor_repeat_rows(
     assert len(CommitLog(spark, f"{root}/commits").commits) >= 3
 
 
+def growing_tables(folder, table):
+    """The awkward tables with one left empty, and a function that adds a fourth of its rows."""
+    rows = inputs.awkward()
+    inputs.write_tables(folder, but=table, **rows)
+    (folder / f"{table}.parquet").mkdir()
+
+    def add(number):
+        part = inputs.arrow_table(table, rows[table][number::4])
+        pq.write_table(part, folder / f"{table}.parquet" / f"part [{number}].parquet")
+
+    return str(folder), add
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "deliveries"),
+    [
+        ("stream_hourly_word_counts", "corpus_lines", [[0], [1], [2, 3]]),
+        ("stream_hourly_word_counts", "corpus_lines", [[0, 1, 2], [3]]),
+        ("stream_word_distribution", "corpus_lines", [[0], [1], [2, 3]]),
+        ("stream_replay_safe_counts", "corpus_lines", [[0], [1], [2, 3]]),
+        ("stream_trending_words", "corpus_lines", [[0], [1], [2, 3]]),
+        ("stream_watch_word_bursts", "corpus_lines", [[0], [1], [2, 3]]),
+        ("stream_changed_maxima", "doc_changes", [[0], [1], [2, 3]]),
+    ],
+)
+def test_resuming_over_added_files_equals_a_fresh_run(
+    spark, awkward_tables, tmp_path, name, table, deliveries
+):
+    tables, add = growing_tables(tmp_path / "in", table)
+    for numbers in deliveries:
+        for number in numbers:
+            add(number)
+        result = JOBS[name](spark, tables, f"{tmp_path}/out")
+    assert_job_result(name, result, awkward_tables)
+
+
+@pytest.mark.parametrize("n_files", [1, 3])
+def test_a_file_that_has_changed_since_it_was_taken_is_refused(spark, tmp_path, n_files):
+    tables, add = growing_tables(tmp_path / "in", "corpus_lines")
+    for number in range(n_files):
+        add(number)
+    with stopping_at_commit(1, marked=True):
+        JOBS["stream_trending_words"](spark, tables, f"{tmp_path}/out")
+    add(0)
+    with pytest.raises(FileExistsError, match="has changed or gone"):
+        JOBS["stream_trending_words"](spark, tables, f"{tmp_path}/out")
+
+
 def test_commits_without_their_checkpoint_are_refused(spark, vocabulary, tmp_path):
     job = LiveWordDistribution(spark, str(tmp_path), vocabulary)
     for _ in range(2):
