@@ -162,6 +162,18 @@ def test_two_levels_of_cells_find_all_twins_and_near_neighbours(spark, monkeypat
     assert np.mean(np.array(nearer) <= 10) >= 0.9
 
 
+@pytest.mark.parametrize(("size", "recall", "least"), [(40_000, 0.95, 0.92), (2_000, 1, 1)])
+def test_the_true_five_neighbours_are_found_as_often_as_asked(spark, size, recall, least):
+    rng = np.random.default_rng(0)
+    styles = 30 / np.arange(1, 101) * rng.lognormal(0, 0.3, (24, 100))
+    counts = rng.poisson(styles[rng.integers(24, size=size)])
+    found = similar_documents(vector_table(spark, "counts", counts), recall=recall)
+    found = rows_of(found.where("int(doc) < 600"), "doc", "cosine")
+    units = counts / np.linalg.norm(counts, axis=1, keepdims=True)
+    fifth = np.partition(units[:600] @ units.T, -6)[:, -6]
+    assert sum(cosine >= fifth[int(doc)] - 1e-9 for doc, cosine in found) >= least * 600 * 5
+
+
 @pytest.mark.parametrize("name", ["latent_word_vectors", "topic_model"])
 def test_a_dictionary_of_seventy_thousand_words(spark, tmp_path, name):
     choose, texts = random.Random(0).sample, [[] for _ in range(80)]
