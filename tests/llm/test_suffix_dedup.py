@@ -57,7 +57,8 @@ def shared_by_brute_force(rows, length):
             for marks, applies in ((shared, len(others) > 1), (copied, min(others) < number)):
                 if applies:
                     marks[start : start + length] = b"x" * length
-        yield rows[number][0], *([r.span() for r in re.finditer(b"x+", m)] for m in (shared, copied))
+        spans = ([run.span() for run in re.finditer(b"x+", marks)] for marks in (shared, copied))
+        yield rows[number][0], *spans
 
 
 def assert_exact_passages(table, rows, length, **options):
