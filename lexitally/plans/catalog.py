@@ -9,21 +9,24 @@ from pyspark.sql import DataFrame
 from lexitally.plans import (
     estimates,
     ingest,
+    language,
     models,
     reports,
     search,
     statistics,
     steps,
     streams,
+    style,
     updates,
     vectors,
 )
 
-_AREAS = (reports, steps, ingest, updates, vectors, statistics, search, streams, estimates, models)
+_COUNTING = (reports, steps, ingest, updates, vectors, statistics, search, streams, estimates)
+_LEARNING = (models, language, style)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in _AREAS
+    for module in _COUNTING + _LEARNING
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

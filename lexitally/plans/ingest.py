@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.incremental.line_load import load_lines
+from lexitally.incremental.reassembly import reassemble
 from lexitally.operators import deliveries
 from lexitally.operators.file_audit import audit_files
 from lexitally.operators.joins import broadcast_if_small
@@ -56,6 +57,19 @@ def validated_line_load(
     return deliveries.daily_account(load_lines(lines, tables.fingerprint("corpus_lines"), root))
 
 
+def reassemble_files(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Rebuild the files from their delivered lines, and list the bytes that are still missing.
+
+    The longest text at an offset is its line. One row per ``file_id``: its ``lines``, the offsets
+    ``lost`` to null texts, its ``missing_bytes``, the lines ``misplaced`` onto others, and a
+    ``status``: ``conflict``, ``incomplete`` or ``whole``. Whole files have a ``size`` and a CRC-32
+    ``checksum``. ``output`` gets their bytes, a list for redelivery and the lines of all other
+    files. A rerun on unchanged input writes nothing.
+    """
+    tables, root = Tables(spark, tables_dir), output or scratch_path(spark)
+    return reassemble(tables.lines, tables.fingerprint("corpus_lines"), root)
+
+
 def name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show the documents that are silently merged from several files of the same name.
 

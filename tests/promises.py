@@ -8,7 +8,7 @@ from itertools import combinations, product
 import numpy as np
 from pytest import approx
 
-from tests import brute_force
+from tests import brute_force, plain_models
 from tests.brute_force import count_by
 
 PROMISES = {}
@@ -333,3 +333,47 @@ def _check_predicted_documents(rows, documents, labels, trainable):
     expected = [(doc, labels.get(doc)) for doc in documents if training and doc not in training]
     assert Counter(row[:2] for row in rows) == Counter(expected)
     return training
+
+
+@promise(
+    "file_id bigint, lines bigint, lost bigint, missing_bytes bigint, misplaced bigint, "
+    "status string, size bigint, checksum bigint"
+)
+def reassemble_files(rows, data):
+    delivered = data.rows("corpus_lines", "file_id", "byte_offset", "text")
+    assert sorted(rows) == plain_models.file_accounts(delivered)
+
+
+@promise("step int, authors array<bigint>, height double, support double")
+def author_style_tree(rows, data):
+    documents = defaultdict(list)
+    for doc, author in data.labels("author_id")[0].items():
+        if doc in data.hits:
+            documents[author].append([data.hits[doc][word] for word in data.vocabulary])
+    tree, support = plain_models.author_tree(documents), plain_models.branch_support(documents)
+    assert sorted(rows) == [
+        (step, list(group), approx(height, abs=1e-12), approx(support[group], abs=0.15))
+        for step, (group, height) in enumerate(tree, 1)
+    ]
+
+
+@promise(
+    "first_word string, second_word string, rank int, next_word string, cnt bigint, "
+    "probability double"
+)
+def next_word_suggestions(rows, data):
+    model = plain_models.KneserNey(text for (text,) in data.rows("corpus_lines", "text"))
+    assert sorted(rows) == [(*row[:-1], approx(row[-1], rel=1e-12)) for row in model.suggestions()]
+
+
+@promise("word string, factor string, level string, cnt bigint, multiplier double")
+def word_rate_effects(rows, data):
+    labels = [data.labels(column)[1] for column in ("author_id", "genre", "pub_year")]
+    used = [doc for doc in data.words if all(doc in known for known in labels)]
+    documents = [(data.words[doc], *(known[doc] for known in labels)) for doc in used]
+    expected = {
+        row[:4]: approx(row[4], rel=1e-5)
+        for word in data.vocabulary
+        for row in plain_models.poisson_effects(documents, word)
+    }
+    assert len(rows) == len(expected) and {row[:4]: row[4] for row in rows} == expected
