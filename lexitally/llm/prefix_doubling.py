@@ -14,8 +14,8 @@ position of a document's first byte and identifies it. The same holds for symbol
 such as the codes of words.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -51,35 +51,31 @@ def tied_suffixes(regions: DataFrame, length: int, seed_length: int, width: int
     runs = _first_ranks(regions, compared, width)
     while compared < length:
         offset = min(compared, length - compared)
-        schema = "base long, position long, rank long, gap long, count long"
-        pairs = map_sorted_groups(runs, ["base"], ["position"], partial(_pair, offset), schema)
-        runs, compared = _rerank(stored(pairs)), compared + offset
+        runs, compared = _rerank(_rank_pairs_at(runs, offset)), compared + offset
     return runs
 
 
-def shared_between_documents(runs: DataFrame, seniorities: DataFrame) -> DataFrame:
-    """The parts of tied runs that tie with another document, with the base of their ``owner``.
+def shared_suffixes(
+    regions: DataFrame, seniorities: DataFrame, length: int, seed_length: int, width: int
+) -> DataFrame:
+    """The :func:`tied_suffixes` that tie with another document, with the base of their ``owner``.
+
+    The last doubling names equal pairs by their owner instead of by their first position.
 
     Args:
-        seniorities: A distinct ``seniority`` for every ``base``. Of the documents that share a
-            prefix, the one with the least owns it.
+        seniorities: A ``seniority`` for every ``base``. Of the documents that share a prefix, the
+            one with the least owns it.
     """
-    key, rank, end = ["rank", "count"], F.col("rank"), F.col("rank") + F.col("count")
-    blocks = F.expr(f"sequence(rank div {RANK_BLOCK}, (rank + count - 1) div {RANK_BLOCK})")
-    start = F.greatest(rank, F.col("block") * RANK_BLOCK)
-    stop = F.least(end, (F.col("block") + 1) * RANK_BLOCK)
-    parts = {"position": F.col("position") + start - rank, "rank": start, "count": stop - start}
-    runs = stored(runs.withColumn("block", F.explode(blocks)).withColumns(parts))
-
-    equal = runs.join(seniorities, "base").groupBy("block", *key)
+    offset = length // 2
+    pairs = _rank_pairs_at(tied_suffixes(regions, length - offset, seed_length, width), offset)
+    equal = pairs.join(seniorities, "base").groupBy(_PAIR)
     distinct = equal.agg(
         F.min(F.struct("seniority", "base")).alias("eldest"),
         (F.min("base") != F.max("base")).alias("several"),
         F.count("*").alias("copies"),
     )
-    schema = f"rank long, count long, copies long, {_TIES}"
-    owned = map_sorted_groups(distinct, ["block"], ["eldest"], _find_owners, schema)
-    return _hand_back(runs, owned, key).withColumnRenamed("rank", "owner")
+    owned = _sort_pairs(distinct, "eldest", _find_owners)
+    return _hand_back(pairs, owned, _PAIR).withColumnRenamed("rank", "owner")
 
 
 def _first_ranks(regions: DataFrame, length: int, width: int) -> DataFrame:
@@ -91,19 +87,16 @@ def _first_ranks(regions: DataFrame, length: int, width: int) -> DataFrame:
 
     n_prefixes = F.expr(f"length(content) div {width}") - length + 1
     sizes = distinct.groupBy("bucket").agg(F.sum(n_prefixes).alias("size"))
-    crowded = stored(sizes.where(F.col("size") > MAX_BUCKET_PREFIXES).select("bucket"))
-    any_crowded, crowded = not crowded.isEmpty(), broadcast_if_small(crowded)
-    ranked = map_sorted_groups(
-        distinct.join(crowded, "bucket", "left_anti"),
-        ["bucket"],
-        [],
-        partial(_rank_snippets, length, width),
-        f"digest binary, copies long, {_TIES}",
-    )
-    if any_crowded:
+    crowded, ranked = sizes.where(F.col("size") > MAX_BUCKET_PREFIXES).select("bucket"), []
+    if crowded.count():
+        crowded = broadcast_if_small(stored(crowded))
         in_crowds = distinct.join(crowded, "bucket", "left_semi")
-        ranked = ranked.union(_rank_one_by_one(in_crowds, n_prefixes, length, width))
-    return _hand_back(snippets.select("base", "position", digest), ranked, ["digest"])
+        ranked.append(_rank_one_by_one(in_crowds, n_prefixes, length, width))
+        distinct = distinct.join(crowded, "bucket", "left_anti")
+    rank, schema = partial(_rank_snippets, length, width), f"digest binary, copies long, {_TIES}"
+    ranked.append(map_sorted_groups(distinct, ["bucket"], [], rank, schema))
+    places = snippets.select("base", "position", digest)
+    return _hand_back(places, reduce(DataFrame.union, ranked), ["digest"])
 
 
 def _rank_one_by_one(snippets: DataFrame, n_prefixes: Column, length: int, width: int) -> DataFrame:
@@ -122,15 +115,21 @@ def _rank_one_by_one(snippets: DataFrame, n_prefixes: Column, length: int, width
     return tied.groupBy("digest", "copies").agg(F.collect_list(tie).alias("ties"))
 
 
+def _rank_pairs_at(runs: DataFrame, offset: int) -> DataFrame:
+    """A pair is held as its first ``rank`` and the ``gap`` to the second, constant in a run."""
+    schema = "base long, position long, rank long, gap long, count long"
+    return stored(map_sorted_groups(runs, ["base"], ["position"], partial(_pair, offset), schema))
+
+
 def _rerank(pairs: DataFrame) -> DataFrame:
-    """Sort runs of rank pairs, and give every pair that is not unique its new rank.
+    """Sort runs of rank pairs, and give every pair that is not unique its new rank."""
+    return _hand_back(pairs, _sort_pairs(_collapse(pairs, _PAIR), "rank", _rank_pairs), _PAIR)
 
-    A pair is held as its first ``rank`` and the ``gap`` to the second, which is constant in a run.
-    """
-    distinct = _collapse(pairs, _PAIR).withColumn("block", F.expr(f"rank div {RANK_BLOCK}"))
+
+def _sort_pairs(distinct: DataFrame, order: str, find_ties: Callable) -> DataFrame:
+    blocks = distinct.withColumn("block", F.expr(f"rank div {RANK_BLOCK}"))
     schema = f"rank long, gap long, count long, copies long, {_TIES}"
-    ranked = map_sorted_groups(distinct, ["block", "gap"], ["rank"], _rank_pairs, schema)
-    return _hand_back(pairs, ranked, _PAIR)
+    return map_sorted_groups(blocks, ["block", "gap"], [order], find_ties, schema)
 
 
 def _collapse(rows: DataFrame, key: list[str]) -> DataFrame:
@@ -203,18 +202,20 @@ def _with_ties(
 
 
 def _find_owners(runs: pa.RecordBatch) -> pa.RecordBatch:
-    """Runs come in order of seniority, so the first that covers a rank holds its owner."""
+    """Runs come in order of seniority, so the first that covers a pair holds its owner."""
     ranks, counts, several = numpy_columns(runs, "rank", "count", "several")
     bases, row = runs["eldest"].field("base").to_numpy(), np.repeat(np.arange(len(runs)), counts)
-    covered = ranges(ranks, counts)
+    groups = np.cumsum(group_starts(*numpy_columns(runs, "block", "gap")))
+    starts = groups * RANK_BLOCK + ranks % RANK_BLOCK
+    covered = ranges(starts, counts)
     _, firsts, classes = np.unique(covered, return_index=True, return_inverse=True)
     owners = bases[row[firsts]][classes]
 
     shared = np.flatnonzero(np.bincount(classes, several[row] | (bases[row] != owners))[classes])
-    row, skips, owners = row[shared], covered[shared] - ranks[row[shared]], owners[shared]
+    row, skips, owners = row[shared], covered[shared] - starts[row[shared]], owners[shared]
     heads = np.flatnonzero(group_starts(row, shared - np.arange(len(shared)), owners))
     fields = skips[heads], np.diff(heads, append=len(shared)), owners[heads]
-    return _list_ties(runs, ["rank", "count"], row[heads], fields)
+    return _list_ties(runs, _PAIR, row[heads], fields)
 
 
 def _list_ties(

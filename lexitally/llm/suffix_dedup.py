@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from lexitally.llm.arrays import binary_array, offsets_of, ranges, text_portions, utf8_bytes
 from lexitally.llm.columns import WHITE_SPACE, let, unused_name, whole_text
-from lexitally.llm.frames import group_starts, map_sorted_groups, numpy_columns, stored
+from lexitally.llm.frames import map_sorted_groups, numpy_columns, stored
 from lexitally.llm.minimizers import MAX_WINDOW, Stretches, find_stretches
-from lexitally.llm.prefix_doubling import shared_between_documents, tied_suffixes
+from lexitally.llm.prefix_doubling import shared_suffixes, tied_suffixes
 from lexitally.llm.word_hashes import Words, is_visible
 from lexitally.operators.joins import broadcast_if_small, salted_join
 from lexitally.storage.scratch import workspace
@@ -161,17 +161,16 @@ class PlacedCorpus:
     def shared_passages(self, min_words: int, seed_words: int = 13) -> tuple[DataFrame, DataFrame]:
         """Both kinds of ranges of :func:`find_shared_passages`."""
         _check_lengths(min_words, seed_words)
-        order = F.col("doc_id").isNull(), "doc_id", F.col(self._name)["hash"], self._base
+        order = F.col("doc_id").isNull(), "doc_id", F.col(self._name)["hash"]
         seniorities = self._rows.select(self._base, F.struct(*order)).toDF("base", "seniority")
         with workspace(self._spark) as keep:
             found = _stretches(self._texts, partial(_word_stretches, min_words))
             suspected = self._suspected(found, F.min("base") != F.max("base"), min_words)
             schema = "base long, position long, content binary"
             regions = stored(suspected.mapInArrow(_coded_regions, schema))
-            tied = tied_suffixes(regions, min_words, seed_words, _CODE_BYTES)
-            shared = stored(shared_between_documents(tied, seniorities))
-            copied = shared.where(F.col("owner") != F.col("base"))
-            return keep(_spans(shared, min_words)), keep(_spans(copied, min_words))
+            shared = shared_suffixes(regions, seniorities, min_words, seed_words, _CODE_BYTES)
+            both = keep(_spans(shared, min_words, copied=F.col("owner") != F.col("base")))
+        return both.drop("copied"), both.select("base", F.col("copied").alias("spans"))
 
     def with_spans(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """The documents, with each table's ranges as a column of the given name."""
@@ -285,21 +284,26 @@ def _split_periodic(
     return Stretches(*rows.T), np.arange(len(rows)) < len(middles)
 
 
-def _spans(runs: DataFrame, window: int) -> DataFrame:
-    """For each document with runs of windows, the ``spans`` that they cover."""
-    runs, schema = runs.select("base", "position", "count"), f"base long, spans {_SPANS}"
-    return map_sorted_groups(runs, ["base"], ["position"], partial(_merge, window), schema)
-
-
-def _merge(window: int, runs: pa.RecordBatch) -> pa.RecordBatch:
-    bases, starts, counts = numpy_columns(runs, "base", "position", "count")
-    stops = np.maximum.accumulate(starts + counts + window - 1)
-    heads = np.flatnonzero(np.append(True, starts[1:] > stops[:-1]))
-    bases, starts, stops = bases[heads], starts[heads], np.maximum.reduceat(stops, heads)
-    spans = pa.StructArray.from_arrays(np.int32([starts - bases, stops - bases]), ["start", "stop"])
-    firsts = np.flatnonzero(group_starts(bases))
-    lists = pa.ListArray.from_arrays(np.append(firsts, len(bases)).astype(np.int32), spans)
-    return pa.record_batch({"base": bases[firsts], "spans": lists})
+def _spans(runs: DataFrame, window: int, **subsets: Column) -> DataFrame:
+    """For each document, the ``spans`` that its runs of windows cover, and those of any subsets."""
+    subsets = {"spans": F.lit(True), **subsets}
+    runs = runs.withColumns(subsets).select("base", "position", "count", *subsets)
+    schema = ", ".join(["base long", *(f"{name} {_SPANS}" for name in subsets)])
+    merge = partial(_merge, window, list(subsets))
+    return map_sorted_groups(runs, ["base"], ["position"], merge, schema)
+
+
+def _merge(window: int, subsets: list[str], runs: pa.RecordBatch) -> pa.RecordBatch:
+    columns = {"base": np.unique(runs["base"])}
+    for name in subsets:
+        bases, starts, counts = numpy_columns(runs.filter(runs[name]), "base", "position", "count")
+        stops = np.maximum.accumulate(starts + counts + window - 1)
+        heads = np.flatnonzero(starts > np.append(-1, stops)[:-1])
+        edges = np.stack([starts[heads], np.maximum.reduceat(stops, heads)]) - bases[heads]
+        spans = pa.StructArray.from_arrays(np.int32(edges), ["start", "stop"])
+        offsets = np.append(np.searchsorted(bases[heads], columns["base"]), len(heads))
+        columns[name] = pa.ListArray.from_arrays(np.int32(offsets), spans)
+    return pa.record_batch(columns)
 
 
 def _between(content: Column, start: Column, stop: Column) -> Column:
