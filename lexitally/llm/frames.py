@@ -14,6 +14,8 @@ GROUP_BATCH_ROWS = 8192
 _STORE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts exists several times over, in the JVM and in Python, outside any heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 

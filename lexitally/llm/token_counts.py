@@ -5,6 +5,7 @@ batch side by side and summarises each as a map from entry state to exit state a
 Such maps compose associatively, so a scan of logarithmic depth gives every text's total.
 """
 
+import json
 import re
 from collections.abc import Iterator
 
@@ -12,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from lexitally.llm.arrays import offsets_of, per_worker, portions, run_sums, text_portions
 from lexitally.llm.columns import whole_text
@@ -27,6 +29,7 @@ _UNKNOWN, _SPACE, _LETTER, _DIGIT, _MARK = range(5)
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _BEYOND_LATIN_1 = re.compile(r"[^\x00-\xff]")
 _PASSAGE = re.compile(r".{1,262144}[^ \n]*", re.DOTALL)
+_WITHOUT_MODEL = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -65,7 +68,9 @@ class TokenCounter:
     """Normalises texts, marks their word ends and counts their tokens with the transducer."""
 
     def __init__(self, file: TokenizerFile):
-        tokenizer, definition = file.load(), file.definition()
+        definition = file.definition()
+        # Only the steps before the library's model are needed, and that model is large.
+        tokenizer = Tokenizer.from_str(json.dumps(definition | _WITHOUT_MODEL))
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         specials = sorted((token["content"] for token in definition["added_tokens"]), key=len)
         self._specials = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
