@@ -21,7 +21,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     fate, and neither null ids nor further columns matter. An empty table stays empty.
     """
     model = queries.standard_quality_model(spark, docs, sf_dir)
-    return docs.where(model.score(whole_text()) >= queries.MIN_QUALITY)
+    return stored(docs.where(model.score(whole_text()) >= queries.MIN_QUALITY))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
