@@ -35,11 +35,13 @@ class Among:
 class Within:
     """Natural shares to the power of an exponent, within each value of an earlier margin.
 
-    Such targets cannot contradict that margin's, even if every topic belongs to one language.
+    Such targets cannot contradict that margin's, even if every topic belongs to one language. A rare
+    value has few tokens to give, so none is sampled at over ``max_boost`` times another's rate.
     """
 
     margin: int
     exponent: float
+    max_boost: float = 1.6
 
 
 type Target = Mapping[object, float] | float | Among | Within
@@ -122,11 +124,13 @@ def _shares(cells: DataFrame, margin: int, target: Target, earlier: list[DataFra
     cells, summed = cells.where(tokens > 0), F.sum(tokens).alias("tokens")
     if isinstance(target, Within):
         pairs = cells.groupBy(F.col("levels")[target.margin].alias("outer"), level).agg(summed)
-        pairs = pairs.withColumn("weight", F.pow(tokens, target.exponent))
-        outer = pairs.groupBy("outer").agg(F.sum(weight).alias("total"))
-        outer = stored(outer.join(earlier[target.margin].toDF("outer", "share"), "outer"))
-        parts = pairs.join(broadcast_if_small(outer), "outer").groupBy("level")
-        return stored(parts.agg(F.sum(F.col("share") * weight / F.col("total")).alias("share")))
+        pairs = _with_outer(stored(pairs), F.max(tokens).alias("largest"))
+        boost = F.pow(tokens / F.col("largest"), target.exponent - 1)
+        pairs = pairs.withColumn("weight", tokens * F.least(boost, F.lit(target.max_boost)))
+        outer = broadcast_if_small(earlier[target.margin].toDF("outer", "share"))
+        parts = _with_outer(pairs, F.sum(weight).alias("total")).join(outer, "outer")
+        share = F.sum(F.col("share") * weight / F.col("total")).alias("share")
+        return stored(parts.groupBy("level").agg(share))
 
     stated = F.max(F.col("weights")[margin])
     weighted = stated if isinstance(target, Mapping | Among) else F.pow(F.sum(tokens), target)
@@ -139,6 +143,10 @@ def _shares(cells: DataFrame, margin: int, target: Target, earlier: list[DataFra
     return levels.select("level", F.coalesce(share, others).alias("share"))
 
 
+def _with_outer(pairs: DataFrame, summary: Column) -> DataFrame:
+    return pairs.join(broadcast_if_small(pairs.groupBy("outer").agg(summary)), "outer")
+
+
 def _rake(cells: DataFrame, targets: list[Target], budget: float, cap: float) -> DataFrame:
     """Sweep over the margins until they are met or stop improving: ``levels`` and ``rate``.
 

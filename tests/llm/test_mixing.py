@@ -1,5 +1,6 @@
 """Raking and sampling to target weights."""
 
+import math
 import random
 from collections import Counter
 
@@ -125,7 +126,8 @@ def test_the_job_meets_its_stated_targets_in_tokens(spark, sample_tables, word_i
         {value: wanted * weight / sum(weights.values()) for value, weight in weights.items()}
         for weights in (queries.LANGUAGE_WEIGHTS, queries.SOURCE_WEIGHTS)
     )
-    pairs = {pair: tokens**queries.TOPIC_EXPONENT for pair, tokens in pairs.items()}
+    largest = {lang: tokens for (lang, _), tokens in reversed(pairs.most_common())}
+    pairs = {p: min(math.sqrt(n * largest[p[0]]), 1.6 * n) for p, n in pairs.items()}
     pairs = {p: languages[p[0]] * weight / margin_of(pairs, 0)[p[0]] for p, weight in pairs.items()}
     targets = languages, dict(margin_of(pairs, 1)), sources
     rates = plain_raking(cells, targets, queries.MIX_BUDGET)

@@ -1,9 +1,10 @@
 """Rule counts against plain Python, and the guarantee of the calibrated cutoffs."""
 
+import random
 import re
 from collections import Counter
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from math import comb
 
 import pytest
@@ -80,3 +81,56 @@ def test_cutoffs_loosen_for_a_stratum_that_they_would_wrong(spark):
     assert all(row.doc_id < 2000 for row in kept)
     n_kept = Counter(row.kind for row in kept)
     assert all(n_kept[kind] >= 0.95 * n for kind, n in Counter(row[2] for row in good).items())
+
+
+def plain_grades(row):
+    shares = [
+        (row.n_symbols, row.word_chars),
+        (row.n_capitals, row.word_chars),
+        (row.n_dup_lines, row.n_lines),
+        (row.n_repeat_words, row.n_words),
+        (row.n_words, row.word_chars),
+        (row.word_chars - row.n_words, row.word_chars),
+    ]
+    return [int(part / whole * 1000) for part, whole in shares]
+
+
+def plain_calibration(rows, labels):
+    """The ids that are kept, found by trying every step of every stratum."""
+    grades = {row.doc_id: plain_grades(row) for row in rows if not row.base_failed}
+    labelled = [row for row in rows if row.doc_id in grades and row.doc_id in labels]
+    proposing, proposed = [row.doc_id for row in labelled if row.proposes], []
+    for rule in range(6):
+        seen = sorted({grades[n][rule] for n in proposing})
+        options = [
+            (sum(1 - 2 * labels[n] for n in proposing if grades[n][rule] > low), (low + high) // 2)
+            for low, high in pairwise(seen)
+        ]
+        proposed.append(max([(0, 1000), *options])[1])
+
+    def passes(n, step):
+        return all(g <= c + step * (1000 - c) // 100 for g, c in zip(grades[n], proposed))
+
+    holdout, steps = [row for row in labelled if not row.proposes and labels[row.doc_id]], {}
+    for kind, n in (sizes := Counter(row.kind for row in holdout)).items():
+        tails = list(accumulate(comb(n, k) * 0.05**k * 0.95 ** (n - k) for k in range(n + 1)))
+        for step in reversed(range(101)):
+            rejected = sum(not passes(row.doc_id, step) for row in holdout if row.kind == kind)
+            if tails[rejected] <= 0.05 / len(sizes):
+                steps[kind] = step
+    graded = (row for row in rows if row.doc_id in grades)
+    return {row.doc_id for row in graded if passes(row.doc_id, steps.get(row.kind, 100))}
+
+
+def test_the_verdicts_equal_a_plain_calibration(spark):
+    rng, rows, labels = random.Random(0), [], {n: int(n % 3 > 0) for n in range(900)}
+    for n in range(1000):
+        kind = rng.choices(["plain", None, "rare"], [12, 7, 1])[0]
+        n_marks = int(rng.expovariate(1 / (3 if kind else 9))) + (0 if n % 3 else 15)
+        rows.append((n, prose(n, rng.randint(45, 90)).replace(" ", "# ", n_marks), kind))
+    measured, kind = measure(documents(spark, rows, ", kind string")).cache(), F.col("kind")
+    cutoffs = calibrate(measured, labels_of(spark, list(labels.items())), kind)
+    proposes = F.xxhash64("doc_id") % 4 == 0
+    judged = apply_cutoffs(measured, cutoffs, kind).withColumn("proposes", proposes).collect()
+    assert len({row.step for row in cutoffs.collect()}) == 2
+    assert {row.doc_id for row in judged if row.kept} == plain_calibration(judged, labels)
