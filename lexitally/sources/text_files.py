@@ -37,6 +37,7 @@ TASK_BYTES = 128 << 20
 OPENING_BYTES = 16 << 10
 BATCH_CHARACTERS = 1 << 19
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # The extensions of Hadoop's codecs, bar plain ``.gz``.
 _OTHER_CODEC = r"\.(?!gz\z)(?i:bz2|deflate|gz|gzip|lz4|lzo|lzo_deflate|snappy|zstd?)\z"
 # Spark's file sources refuse names with this ending, even when they are asked for one by one.
@@ -110,7 +111,7 @@ def _pieces(stores: Stores, file: str) -> Iterator[str]:
     try:
         with stores.open(file) as stored:
             content = gzip.GzipFile(fileobj=stored, mode="rb") if file.endswith(".gz") else stored
-            text, mark = io.TextIOWrapper(content, "utf-8", "replace"), "﻿"
+            text, mark = io.TextIOWrapper(content, "utf-8", "replace"), _BYTE_ORDER_MARK
             while piece := (text.read(BATCH_CHARACTERS) + text.readline()).removeprefix(mark):
                 yield piece.removesuffix("\n")
                 mark = ""

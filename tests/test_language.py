@@ -95,10 +95,10 @@ def test_words_with_a_common_stem_are_not_all_compared(spark, monkeypatch):
 
     monkeypatch.setattr(spelling, "_candidates", counting)
     rng = random.Random(0)
-    words = [("stemming" + "".join(rng.choices("abcdefghijkl", k=4)),) for _ in range(2000)]
+    words = [("stemming" + "".join(rng.choices("abcdefghijkl", k=4)),) for _ in range(6500)]
     rare, trusted = (spark.createDataFrame(some, ["word"]) for some in (words[:500], words[500:]))
     nearest = spelling.nearest_words(rare, trusted.selectExpr("struct(word) AS choice"), 2)
-    assert nearest.count() == len(set(words[:500])) and sum(counted) < 500 * 1500 / 10
+    assert nearest.count() == len(set(words[:500])) and sum(counted) < 500 * 6000 / 20
 
 
 def chatter(seed, n_lines, n_words):
