@@ -36,6 +36,7 @@ RANK_BLOCK = 256
 
 _TIES = "ties array<struct<skip: long, count: long, rank: long>>"
 _PAIR = ["rank", "gap", "count"]
+_DIGEST = ["high", "low"]
 
 
 def tied_suffixes(regions: DataFrame, length: int, seed_length: int, width: int = 1) -> DataFrame:
@@ -82,8 +83,8 @@ def _first_ranks(regions: DataFrame, length: int, width: int) -> DataFrame:
     """Rank suffixes by their first bytes, which travel in snippets that share a minimizer."""
     schema = "base long, position long, bucket long, content binary"
     snippets = regions.mapInArrow(partial(_snippets, length, width), schema)
-    digest = F.unhex(F.substring(F.sha2("content", 256), 1, 32)).alias("digest")
-    distinct = stored(_collapse(snippets, ["bucket", "content"])).select("*", digest)
+    digest = [F.xxhash64(F.lit(salt), "content").alias(half) for salt, half in enumerate(_DIGEST)]
+    distinct = stored(_collapse(snippets, ["bucket", "content"])).select("*", *digest)
 
     n_prefixes = F.expr(f"length(content) div {width}") - length + 1
     sizes = distinct.groupBy("bucket").agg(F.sum(n_prefixes).alias("size"))
@@ -93,10 +94,11 @@ def _first_ranks(regions: DataFrame, length: int, width: int) -> DataFrame:
         in_crowds = distinct.join(crowded, "bucket", "left_semi")
         ranked.append(_rank_one_by_one(in_crowds, n_prefixes, length, width))
         distinct = distinct.join(crowded, "bucket", "left_anti")
-    rank, schema = partial(_rank_snippets, length, width), f"digest binary, copies long, {_TIES}"
+    rank = partial(_rank_snippets, length, width)
+    schema = f"high long, low long, copies long, {_TIES}"
     ranked.append(map_sorted_groups(distinct, ["bucket"], [], rank, schema))
-    places = snippets.select("base", "position", digest)
-    return _hand_back(places, reduce(DataFrame.union, ranked), ["digest"])
+    places = snippets.select("base", "position", *digest)
+    return _hand_back(places, reduce(DataFrame.union, ranked), _DIGEST)
 
 
 def _rank_one_by_one(snippets: DataFrame, n_prefixes: Column, length: int, width: int) -> DataFrame:
@@ -110,9 +112,9 @@ def _rank_one_by_one(snippets: DataFrame, n_prefixes: Column, length: int, width
         F.count("*").alias("rows"),
     )
     ranks = stored(ranks.where(F.col("suffixes") > 1))
-    tied = salted_join(prefixes, ranks, ["content"], fact_rows="rows", spread_by="digest")
+    tied = salted_join(prefixes, ranks, ["content"], fact_rows="rows", spread_by="high")
     tie = F.struct("skip", F.lit(1).alias("count"), "rank")
-    return tied.groupBy("digest", "copies").agg(F.collect_list(tie).alias("ties"))
+    return tied.groupBy(*_DIGEST, "copies").agg(F.collect_list(tie).alias("ties"))
 
 
 def _rank_pairs_at(runs: DataFrame, offset: int) -> DataFrame:
@@ -172,7 +174,7 @@ def _rank_snippets(length: int, width: int, snippets: pa.RecordBatch) -> pa.Reco
     prefixes = sliding_window_view(data, length)[ranges(offsets[:-1], counts)]
     buffers = [None, pa.py_buffer(prefixes)]
     values = pa.Array.from_buffers(pa.binary(length * width), len(prefixes), buffers)
-    return _with_ties(snippets, ["digest"], counts, values.dictionary_encode().indices.to_numpy())
+    return _with_ties(snippets, _DIGEST, counts, values.dictionary_encode().indices.to_numpy())
 
 
 def _rank_pairs(pairs: pa.RecordBatch) -> pa.RecordBatch:
