@@ -60,10 +60,12 @@ class Basis:
 
         def ramps(statistics: np.ndarray) -> np.ndarray:
             past = statistics[..., None] - self.knots[:, :-1]
-            return np.clip(past * slopes, 0, 1).reshape(len(statistics), slopes.size)
+            return (np.clip(past, 0, gaps) * slopes).reshape(len(statistics), slopes.size)
 
         gaps, medians = np.diff(self.knots), self.knots[None, :, KNOT_QUANTILES.index(0.5)]
-        slopes = np.divide(1, gaps, out=np.zeros_like(gaps), where=gaps > 0)
+        # Narrow ramps are low, so that the penalty keeps a curve from following chance differences.
+        runs = np.sqrt(gaps * gaps.sum(axis=1, keepdims=True))
+        slopes = np.divide(1, runs, out=np.zeros_like(gaps), where=gaps > 0)
         curves = ramps(_statistics(values, self.surprises)) - ramps(medians)
         ngrams = NGRAM_SCALE * values[:, len(STATISTICS) :].astype(np.float32)
         return np.hstack([curves, ngrams, np.ones_like(ngrams[:, :1])])

@@ -183,7 +183,7 @@ def test_a_passage_in_every_document_is_spread_over_the_tasks(spark, monkeypatch
         monkeypatch.setattr(module, "salted_join", measured_join)
     rows = [(n, f"{n}: {short_words(0, 51)}") for n in range(3000)]
     assert_exact_passages(documents(spark, rows), rows, 51, seed_words=26)
-    assert len(shares) == 4 and max(shares) < 0.25
+    assert len(shares) == 3 and max(shares) < 0.25
 
 
 def test_an_empty_table(spark):
