@@ -148,7 +148,7 @@ class PlacedCorpus:
         """The ranges of :func:`find_repeats`."""
         _check_lengths(min_bytes, seed_bytes)
         with workspace(self._spark) as keep:
-            found = _stretches(self._texts, partial(_byte_stretches, min_bytes))
+            found = _stretches(self._texts, utf8_bytes, min_bytes)
             suspected = self._suspected(found, F.sum("places") > 1, min_bytes)
             regions = suspected.select("base", "content", F.inline("spans")).select(
                 "base",
@@ -156,7 +156,8 @@ class PlacedCorpus:
                 _between(F.col("content"), F.col("start"), F.col("stop")).alias("content"),
             )
             tied = tied_suffixes(regions, min_bytes, seed_bytes).drop("rank")
-            return keep(_spans(tied.union(found.where("periodic").select(tied.columns)), min_bytes))
+            runs = tied.union(found.where("period > 0").select(tied.columns))
+            return keep(_spans(runs.withColumn("period", F.lit(0)), min_bytes))
 
     def shared_passages(self, min_words: int, seed_words: int = 13) -> tuple[DataFrame, DataFrame]:
         """Both kinds of ranges of :func:`find_shared_passages`."""
@@ -164,12 +165,15 @@ class PlacedCorpus:
         order = F.col("doc_id").isNull(), "doc_id", F.col(self._name)["hash"]
         seniorities = self._rows.select(self._base, F.struct(*order)).toDF("base", "seniority")
         with workspace(self._spark) as keep:
-            found = _stretches(self._texts, partial(_word_stretches, min_words))
+            found = _stretches(self._texts, _word_codes, min_words)
             suspected = self._suspected(found, F.min("base") != F.max("base"), min_words)
             schema = "base long, position long, content binary"
             regions = stored(suspected.mapInArrow(_coded_regions, schema))
             shared = shared_suffixes(regions, seniorities, min_words, seed_words, _CODE_BYTES)
-            both = keep(_spans(shared, min_words, copied=F.col("owner") != F.col("base")))
+            shared = shared.withColumn("period", F.lit(0))
+            periodic = found.where("period > 0").withColumn("owner", F.col("base"))
+            runs = shared.union(periodic.select(shared.columns))
+            both = keep(_spans(runs, min_words, copied=F.col("owner") != F.col("base")))
         return both.drop("copied"), both.select("base", F.col("copied").alias("spans"))
 
     def with_spans(self, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -186,7 +190,7 @@ class PlacedCorpus:
         """The texts with the ``spans`` whose windows may repeat, judging by their minimizers."""
         minimizers = found.groupBy("minimizer").agg(recurs.alias("recurs"), F.count("*").alias("n"))
         recurring = stored(minimizers.where("recurs").drop("recurs"))
-        unsettled = found.where(~F.col("periodic"))
+        unsettled = found.where("period = 0")
         runs = salted_join(unsettled, recurring, ["minimizer"], fact_rows="n", spread_by="position")
         return self._texts.join(broadcast_if_small(stored(_spans(runs, window))), "base")
 
@@ -208,13 +212,15 @@ def _first_position(n_bytes: Column) -> Column:
     return first_position.asNondeterministic()(n_bytes)
 
 
-def _stretches(texts: DataFrame, divide: Callable[[pa.Array], tuple]) -> DataFrame:
-    """All runs of windows with one minimizer, and whether each is known to be ``periodic``."""
+def _stretches(texts: DataFrame, symbols: Callable[[pa.Array], tuple], window: int) -> DataFrame:
+    """All runs of windows with one minimizer, and the ``period`` of those that are set aside."""
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_portions(batch["content"], PORTION_BYTES):
-                offsets, found, periodic = divide(batch["content"][part])
+                data, offsets = symbols(batch["content"][part])
+                found = find_stretches(data, offsets, window, core=window - window // 2)
+                found, periods = _split_periodic(data, found, window)
                 bases = batch["base"][part].to_numpy()[found.text]
                 yield pa.record_batch(
                     {
@@ -223,27 +229,15 @@ def _stretches(texts: DataFrame, divide: Callable[[pa.Array], tuple]) -> DataFra
                         "base": bases,
                         "start": found.start - offsets[found.text],
                         "count": found.count,
-                        "periodic": periodic,
+                        "period": periods,
                     }
                 )
 
-    schema = "minimizer long, places long, base long, start long, count long, periodic boolean"
+    schema = "minimizer long, places long, base long, start long, count long, period long"
     found = stored(texts.mapInArrow(stretches, schema))
     return found.withColumn("position", F.col("base") + F.col("start"))
 
 
-def _byte_stretches(window: int, texts: pa.Array) -> tuple[np.ndarray, Stretches, np.ndarray]:
-    data, offsets = utf8_bytes(texts)
-    found = find_stretches(data, offsets, window, core=window - window // 2)
-    return offsets, *_split_periodic(data, found, window)
-
-
-def _word_stretches(window: int, texts: pa.Array) -> tuple[np.ndarray, Stretches, np.ndarray]:
-    codes, offsets = _word_codes(texts)
-    found = find_stretches(codes, offsets, window, core=window - window // 2)
-    return offsets, found, np.zeros(len(found.start), bool)
-
-
 def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = utf8_bytes(texts)
     words = Words(data, offsets, is_visible(data))
@@ -265,29 +259,37 @@ def _coded_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _split_periodic(
     data: np.ndarray, found: Stretches, window: int
 ) -> tuple[Stretches, np.ndarray]:
-    """Cut long periodic stretches into a head, a flagged middle and a tail.
+    """Set the windows inside long periodic text aside, and give every stretch's period or 0.
 
-    Ranking the middle would take a row for each period. Its first period stays in the head too, so
-    equal windows elsewhere still find their match.
+    Ranking them would take a row for each period. The first and the last period also stay with the
+    text around them, so equal windows elsewhere still find their match.
     """
-    heads, middles, tails = np.column_stack(found), [], []
+    heads, middles, tails, periods = np.column_stack(found), [], [], []
     for number in np.flatnonzero(found.count > 2 * window):
         whole = Stretches(*heads[number])
-        first, count = whole.start + window // 2, whole.count - window
-        middle = data[first : first + count + window - 1].tobytes()
-        period = middle.find(middle[:window], 1)
-        if 0 < period <= count // 2 and middle[period:] == middle[:-period]:
-            heads[number] = whole._replace(count=window // 2 + period)
-            middles.append(whole._replace(start=first, count=count))
-            tails.append(whole._replace(start=first + count, count=window - window // 2))
+        text, centre = data[whole.start :][: whole.count + window - 1], whole.count // 2
+        probe = text[centre : centre + 2 * window].tobytes()
+        period, askew = divmod(probe.find(probe[: len(probe) // 2], 1), data.itemsize)
+        if period < 1 or askew:
+            continue
+        breaks = np.r_[-1, np.flatnonzero(text[period:] != text[:-period]), len(text) - period]
+        before, after = breaks[np.searchsorted(breaks, centre) + np.array([-1, 0])]
+        first, last_period = before + 1, after - window + 1
+        if first + period <= last_period:
+            heads[number] = whole._replace(count=first + period)
+            count = last_period + period - first
+            middles.append(whole._replace(start=whole.start + first, count=count))
+            count = whole.count - last_period
+            tails.append(whole._replace(start=whole.start + last_period, count=count))
+            periods.append(period)
     rows = np.vstack([*middles, heads, *tails])
-    return Stretches(*rows.T), np.arange(len(rows)) < len(middles)
+    return Stretches(*rows.T), np.pad(np.int64(periods), (0, len(rows) - len(periods)))
 
 
 def _spans(runs: DataFrame, window: int, **subsets: Column) -> DataFrame:
     """For each document, the ``spans`` that its runs of windows cover, and those of any subsets."""
     subsets = {"spans": F.lit(True), **subsets}
-    runs = runs.withColumns(subsets).select("base", "position", "count", *subsets)
+    runs = runs.withColumns(subsets).select("base", "position", "count", "period", *subsets)
     schema = ", ".join(["base long", *(f"{name} {_SPANS}" for name in subsets)])
     merge = partial(_merge, window, list(subsets))
     return map_sorted_groups(runs, ["base"], ["position"], merge, schema)
@@ -296,7 +298,7 @@ def _spans(runs: DataFrame, window: int, **subsets: Column) -> DataFrame:
 def _merge(window: int, subsets: list[str], runs: pa.RecordBatch) -> pa.RecordBatch:
     columns = {"base": np.unique(runs["base"])}
     for name in subsets:
-        bases, starts, counts = numpy_columns(runs.filter(runs[name]), "base", "position", "count")
+        bases, starts, counts = _chosen_runs(runs, name)
         stops = np.maximum.accumulate(starts + counts + window - 1)
         heads = np.flatnonzero(starts > np.append(-1, stops)[:-1])
         edges = np.stack([starts[heads], np.maximum.reduceat(stops, heads)]) - bases[heads]
@@ -306,6 +308,22 @@ def _merge(window: int, subsets: list[str], runs: pa.RecordBatch) -> pa.RecordBa
     return pa.record_batch(columns)
 
 
+def _chosen_runs(runs: pa.RecordBatch, subset: str) -> np.ndarray:
+    """The bases, ascending starts and counts of the runs in a subset.
+
+    A run with a period belongs to it if another run of it has any of its windows. The copies of
+    that window then cover all of it, bar less than a period at either end.
+    """
+    names = "base", "position", "count", "period", subset
+    bases, starts, counts, periods, marked = numpy_columns(runs, *names)
+    plain, stops = marked & (periods == 0), starts + counts
+    is_met = np.searchsorted(stops[plain], starts, "right") < np.searchsorted(starts[plain], stops)
+    margins = np.maximum(periods - 1, 0)
+    chosen = np.stack([bases, starts + margins, counts - 2 * margins])
+    chosen = chosen[:, plain | (is_met & (periods > 0))]
+    return chosen[:, np.argsort(chosen[1], kind="stable")]
+
+
 def _between(content: Column, start: Column, stop: Column) -> Column:
     return F.substring(content, start + 1, stop - start)
 

@@ -155,6 +155,17 @@ def test_dense_shared_passages_with_every_group_treated_as_hot(spark):
     assert_exact_passages(documents(spark, rows), rows, 11, seed_words=6)
 
 
+def test_periodic_text_that_shares_only_some_of_its_phases(spark):
+    rng, rows = random.Random(1), []
+    for kind in range(60):
+        cycle = [f"{kind}{letter}" for letter in rng.choices("abc", k=1 + kind % 7)] * 90
+        for size in (rng.randint(25, 80), rng.choice([10, 11, 12, 70])):
+            words = [rng.choice("xy"), *cycle[rng.randrange(7) :][:size], rng.choice("xy")]
+            rows.append((rng.getrandbits(40), " ".join(words)))
+    assert_exact_passages(documents(spark, rows), rows, 11)
+    assert_exact(documents(spark, rows), rows, 30)
+
+
 def test_boilerplate_goes_everywhere_but_the_first_near_copy_stays(spark):
     passage, original = short_words(0, 51), short_words(1, 200)
     hosts = [(n, f" {prose(n, 30)}\n{passage}\t{prose(-n, 30)} ") for n in range(1, 21)]
