@@ -27,6 +27,7 @@ from lexitally.llm.frames import numpy_columns, stored
 from lexitally.llm.text_features import PAIRS, STATISTICS, WIDTH, describe
 from lexitally.operators.joins import broadcast_if_small
 from lexitally.operators.matrices import sum_over_batches
+from lexitally.storage.scratch import workspace
 
 MAX_LOCAL_DOCUMENTS = 20_000
 RIDGE, MIN_RIDGE = 0.1, 1e-5
@@ -108,7 +109,8 @@ def fit_quality_model(
             ids are ignored.
         prior: The share of good documents, if it is known.
     """
-    return fit_examples(Examples(documents, trusted), prior)
+    with workspace(documents.sparkSession):
+        return fit_examples(Examples(documents, trusted), prior)
 
 
 class Examples:
