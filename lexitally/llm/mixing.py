@@ -35,8 +35,8 @@ class Among:
 class Within:
     """Natural shares to the power of an exponent, within each value of an earlier margin.
 
-    Such targets cannot contradict that margin's, even if every topic belongs to one language. A rare
-    value has few tokens to give, so none is sampled at over ``max_boost`` times another's rate.
+    Such targets cannot contradict that margin's, even if every topic belongs to one language. A
+    rare value has few tokens to give, so none is raised over ``max_boost`` times as far as another.
     """
 
     margin: int
