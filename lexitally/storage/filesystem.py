@@ -4,7 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -33,7 +33,7 @@ class Lister:
         self._path, self._arrays = java("org.apache.hadoop.fs.Path"), java("java.util.Arrays")
         self._object, self._copy = java("java.lang.Object"), java("java.lang.System").arraycopy
         self._new_array = spark.sparkContext._gateway.new_array
-        self._getter = java("org.apache.commons.collections4.TransformerUtils").invokerTransformer
+        self._java = java
         self._map = java("org.apache.commons.collections4.CollectionUtils").collect
         self._join = java("org.apache.commons.lang3.StringUtils").join
 
@@ -62,12 +62,21 @@ class Lister:
             self._copy(statuses, start, array, 0, len(array))
             some = self._arrays.asList(array)
             paths, kinds, sizes, dates = (
-                self._join(self._map(some, self._getter(field)), "\0").split("\0")
-                for field in ("getPath", "isDirectory", "getLen", "getModificationTime")
+                self._join(self._map(some, getter), "\0").split("\0") for getter in self._getters
             )
             for path, kind, size, date in zip(paths, kinds, sizes, dates):
                 yield Entry(path, kind == "true", int(size), int(date))
 
+    @cached_property
+    def _getters(self) -> list:
+        """The methods of the public class, since some file systems return a private subclass."""
+        status = self._java("org.apache.hadoop.fs.FileStatus")._java_lang_class
+        function = self._java("org.apache.commons.collections4.Transformer")._java_lang_class
+        handle = self._java("java.lang.invoke.MethodHandles").publicLookup().unreflect
+        wrap = self._java("java.lang.invoke.MethodHandleProxies").asInterfaceInstance
+        names = "getPath", "isDirectory", "getLen", "getModificationTime"
+        return [wrap(function, handle(status.getMethod(name, None))) for name in names]
+
 
 def literally(path: str) -> str:
     """A glob that matches just this path."""

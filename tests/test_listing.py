@@ -92,3 +92,10 @@ def test_the_fingerprint_follows_the_files_and_not_the_way_of_listing(spark, tmp
         before = fingerprint(spark, folder)
     assert fingerprint(spark, inputs.write_files(folder, {"_SUCCESS": ""})) == before
     assert fingerprint(spark, inputs.write_files(folder, {"_more/c.txt": ""})) != before
+
+
+def test_a_store_that_only_hadoop_knows(spark, tmp_path):
+    folder = inputs.write_files(tmp_path, {"a/b.txt": "the", "_c/d.txt": "of", "a/_e.txt": "to"})
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.texts.link./in", f"file:{folder}")
+    lines = rows_of(read_corpus(spark, "viewfs://texts/in"))
+    assert lines == [("_c/d.txt", "d.txt", "of"), ("a/b.txt", "b.txt", "the")]
