@@ -4,18 +4,19 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.session import default_settings
 from lexitally.storage.scratch import store
 
 GROUP_BATCH_ROWS = 8192
 
+# A batch of texts exists several times over, in the JVM and in Python, outside any heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 _STORE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A batch of texts exists several times over, in the JVM and in Python, outside any heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    _BATCH_SETTING: _BATCH_BYTES,
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
@@ -30,6 +31,11 @@ def stored(frame: DataFrame) -> DataFrame:
         return store(frame)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches small for the rest of the session, unless the user has sized them."""
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, None) or _BATCH_BYTES)
+
+
 def hash_sample(frame: DataFrame, key: str, size: int) -> pa.Table:
     """Collect at most ``size`` rows of a stored table, in the order of a column of hashes."""
     # Thinning first keeps every partition from sending a full sample to the final merge.
