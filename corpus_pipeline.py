@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lexitally.llm import queries, simhash, suffix_dedup
 from lexitally.llm.columns import unused_name, whole_text
-from lexitally.llm.frames import stored
+from lexitally.llm.frames import bound_batches, stored
 from lexitally.sources.tables import use_all_cores
 
 
@@ -21,7 +21,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     fate, and neither null ids nor further columns matter. An empty table stays empty.
     """
     model = queries.standard_quality_model(spark, docs, sf_dir)
-    return stored(docs.where(model.score(whole_text()) >= queries.MIN_QUALITY))
+    bound_batches(spark)
+    return docs.where(model.score(whole_text()) >= queries.MIN_QUALITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
