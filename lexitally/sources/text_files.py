@@ -5,9 +5,10 @@ and CRLF end a line, a leading byte-order mark is dropped, and compressed files
 their extension. Files whose own names start with ``_`` or a dot are skipped, whatever their folders
 are called. Any other file that cannot be read fails the job, whatever the session's defaults are.
 
-A collection may have far more small files than one process can hold the names of. So their rows of
-the listing are dealt to tasks, which open them. Spark's text source reads the rest: large files,
-which it splits, rare kinds of compression, and stores that only Hadoop can open.
+A collection may have far more files than one process can hold the names of. So their rows of the
+listing are dealt to tasks, which open them, and large plain files are cut into ranges of bytes
+first. Spark's text source, which must be told every path, reads the large files while they are few,
+as well as rare kinds of compression and stores that only Hadoop can open.
 """
 
 import gzip
@@ -26,12 +27,14 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.paths import base_name, is_hidden, unescaped
 from lexitally.session import default_settings, parallel_tasks
+from lexitally.sources.line_ranges import cut_into_ranges, whole_lines
 from lexitally.sources.listing import is_direct, list_files
 from lexitally.sources.options import READ_OPTIONS, WITHOUT_CHECKSUM_FILES, listing_settings
 from lexitally.storage import filesystem
 from lexitally.storage.direct import Stores, direct_schemes
 
 SMALL_FILE_BYTES = 16 << 20
+MAX_NAMED_LARGE_FILES = 10_000
 TASK_BYTES = 128 << 20
 # Opening a file counts as much as reading this many bytes, which bounds the files of one task.
 OPENING_BYTES = 16 << 10
@@ -75,18 +78,24 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
 def read_files(files: DataFrame) -> DataFrame:
     """The lines of a table of ``file`` and ``size``, as full ``path``, ``doc`` and ``text``."""
     spark, file, size = files.sparkSession, F.col("file"), F.col("size")
-    is_small = F.coalesce(size <= SMALL_FILE_BYTES, F.lit(False)) & ~file.rlike(_OTHER_CODEC)
-    for_tasks = is_small & F.substring_index(file, ":", 1).isin(direct_schemes(spark))
-    work = F.when(for_tasks, size + OPENING_BYTES)
-    n_files, n_small, n_bytes = files.agg(F.count("*"), F.count(work), F.sum(work)).first()
+    in_direct_store = F.substring_index(file, ":", 1).isin(direct_schemes(spark))
+    for_tasks = in_direct_store & size.isNotNull() & ~file.rlike(_OTHER_CODEC)
+    is_large = for_tasks & (size > SMALL_FILE_BYTES)
+    loads = [F.when(kind, size + OPENING_BYTES) for kind in (for_tasks, is_large)]
+    totals = files.agg(F.count("*"), *map(F.count, loads), *map(F.sum, loads)).first()
+    n_files, n_dealt, n_large, n_bytes, large_bytes = (total or 0 for total in totals)
+    if n_large <= MAX_NAMED_LARGE_FILES:
+        for_tasks &= ~is_large
+        n_dealt, n_bytes = n_dealt - n_large, n_bytes - large_bytes
 
     parts = []
-    if n_small:
-        n_tasks = max(min(n_small, parallel_tasks(spark)), math.ceil(n_bytes / TASK_BYTES))
-        dealt = files.where(for_tasks).select(file).repartition(n_tasks, file)
+    if n_dealt:
+        n_tasks = max(min(n_dealt, parallel_tasks(spark)), math.ceil(n_bytes / TASK_BYTES))
+        ranges = cut_into_ranges(files.where(for_tasks), SMALL_FILE_BYTES)
+        dealt = ranges.repartition(n_tasks, "file", "start")
         lines = dealt.mapInArrow(_read_in_task, "path string, text string")
         parts.append(lines.select("path", base_name("path").alias("doc"), "text"))
-    if n_small < n_files or not parts:
+    if n_dealt < n_files or not parts:
         others = files.where(~for_tasks).toArrow()["file"].to_pylist()
         accepted = [filesystem.literally(f) for f in others if not f.endswith(_REFUSED_ENDING)]
         parts.append(_read_through_spark(spark, accepted))
@@ -96,9 +105,9 @@ def read_files(files: DataFrame) -> DataFrame:
 
 def _read_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     stores, pieces, held = Stores(), [], 0
-    for file in (file for batch in batches for file in batch["file"].to_pylist()):
-        for piece in _pieces(stores, file):
-            pieces.append((file, piece))
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        for piece in _pieces(stores, **row):
+            pieces.append((row["file"], piece))
             if (held := held + len(piece) + 1) >= BATCH_CHARACTERS:
                 yield _as_lines(pieces)
                 pieces, held = [], 0
@@ -106,12 +115,15 @@ def _read_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield _as_lines(pieces)
 
 
-def _pieces(stores: Stores, file: str) -> Iterator[str]:
-    """A file in runs of whole lines, with LF between the lines of a run."""
+def _pieces(stores: Stores, file: str, start: int, stop: int | None) -> Iterator[str]:
+    """The lines that begin in a range of a file, in runs with LF between the lines of a run."""
     try:
         with stores.open(file) as stored:
-            content = gzip.GzipFile(fileobj=stored, mode="rb") if file.endswith(".gz") else stored
-            text, mark = io.TextIOWrapper(content, "utf-8", "replace"), _BYTE_ORDER_MARK
+            content = whole_lines(stored, start, stop)
+            if file.endswith(".gz"):
+                content = gzip.GzipFile(fileobj=content, mode="rb")
+            text = io.TextIOWrapper(content, "utf-8", "replace")
+            mark = "" if start else _BYTE_ORDER_MARK
             while piece := (text.read(BATCH_CHARACTERS) + text.readline()).removeprefix(mark):
                 yield piece.removesuffix("\n")
                 mark = ""

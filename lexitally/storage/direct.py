@@ -49,6 +49,6 @@ class Stores:
         ]
 
     def open(self, file: str) -> NativeFile:
-        """A file's bytes as they are stored."""
+        """A file's bytes as they are stored, to be read from any position."""
         system, name = self.locate(file)
-        return system.open_input_stream(name, compression=None)
+        return system.open_input_file(name)
