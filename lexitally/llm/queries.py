@@ -219,10 +219,6 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, tables_dir, "documents"))
 
 
-def _topic() -> Column:
-    return mixing.lexical_topic(words(whole_text()), TOPICS)
-
-
 def _fold() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS
 
