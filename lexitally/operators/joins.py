@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.storage.scratch import store
+
 MAX_BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 48
 ROWS_PER_LANE = 100_000
 MAX_LANES = 65_536
 MAX_HOT_KEYS = 200_000
 FIXED_LANES = 64
+MAX_SIEVE_SLOTS = 1 << 20
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -35,6 +38,33 @@ def narrow_to(frame: DataFrame, keys: DataFrame) -> DataFrame:
     return frame.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
+class Sieve:
+    """A Bloom filter over the 64-bit hashes in a stored table, to thin out rows before a shuffle.
+
+    Its size is bounded. The more hashes it holds beyond that, the more other rows slip through.
+    """
+
+    def __init__(self, table: DataFrame, code: Column):
+        self._slots = min(table.count() // 2 + 1, MAX_SIEVE_SLOTS)
+        slots = table.groupBy(self._slot(code).alias("_slot"))
+        self._table = store(slots.agg(F.bit_or(self._bits(code)).alias("_bits")))
+
+    def keep(self, frame: DataFrame, code: Column) -> DataFrame:
+        """All rows whose hash is in the table, and a few others."""
+        paired = frame.join(F.broadcast(self._table), self._slot(code) == F.col("_slot"))
+        bits = self._bits(code)
+        return paired.where(F.col("_bits").bitwiseAND(bits) == bits).drop("_slot", "_bits")
+
+    def _slot(self, code: Column) -> Column:
+        return F.shiftrightunsigned(code, 18) % self._slots
+
+    @staticmethod
+    def _bits(code: Column) -> Column:
+        places = (F.shiftright(code, n).bitwiseAND(63).cast("int") for n in (0, 6, 12))
+        one, two, three = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+        return one.bitwiseOR(two).bitwiseOR(three)
+
+
 def spread_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join facts, also those of a stream, with a stored table when their hot keys are unknown.
 

@@ -8,6 +8,9 @@ documents copy keeps just one such place, its first token.
 Phrases are never spelled out while they are counted. Every run of ``span`` tokens has a 128-bit
 name, and the names of its first and last run identify a phrase of up to twice that length (Karp,
 Miller and Rosenberg, 1972). A phrase of any length is thus one row of fixed size.
+
+Most phrases occur just once. So the shortest runs are counted first, by a bare hash, and a phrase
+that begins or ends with a rare one is never shuffled.
 """
 
 from functools import reduce
@@ -16,10 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import tokens
-from lexitally.operators.joins import salted_join
+from lexitally.operators import joins
+from lexitally.operators.joins import Sieve, narrow_to, salted_join
+from lexitally.session import parallel_tasks
 from lexitally.storage.scratch import store
 
+OCCURRENCES_PER_TASK = 1_000_000
+
 _KEY = ["size", "high", "low"]
+_SIDES = ["before", "after"]
 
 
 def recurring_phrases(lines: DataFrame, min_size: int = 3, min_docs: int = 5) -> DataFrame:
@@ -33,71 +41,121 @@ def recurring_phrases(lines: DataFrame, min_size: int = 3, min_docs: int = 5) ->
         raise ValueError("A phrase has at least one token")
     line = F.monotonically_increasing_id().alias("line")
     texts = store(lines.select(line, "doc", tokens("text").alias("words")))
-    starts = F.sequence(F.lit(0), F.size("words") - min_size)
-    names = F.transform(starts, lambda start: _name(F.slice("words", start + 1, min_size)))
-    running = texts.where(F.size("words") >= min_size)
-    running = running.withColumns({"starts": starts, "names": names})
+    every_start = F.sequence(F.lit(0), F.size("words") - min_size)
+    names = F.transform(every_start, lambda start: _name(F.slice("words", start + 1, min_size)))
+    unnamed = texts.where(F.size("words") >= min_size).withColumn("starts", every_start)
+    running = unnamed.withColumn("names", names)
+    heads = store(_frequent_runs(unnamed, min_size, min_docs))
+    frequent = Sieve(heads, F.col("high"))
 
     found, span, shortest = [], min_size, min_size
     while True:
-        found.append(store(_count(_occurrences(running, span, shortest), min_docs)))
-        longest = found[-1].where(F.col("size") == 2 * span).select(*_KEY, "cnt")
-        if longest.isEmpty():
+        occurrences = _occurrences(running, span, shortest, frequent)
+        found.append(store(_count(occurrences, heads, 2 * span - shortest + 1, min_docs)))
+        heads = found[-1].where(F.col("size") == 2 * span).select(*_KEY, "cnt")
+        if heads.isEmpty():
             break
-        running, span, shortest = store(_advance(running, longest, span)), 2 * span, 2 * span + 1
+        starts = store(_starts_of(heads, _occurrences(running, span, 2 * span, frequent)))
+        if span == min_size:
+            running = _at_starts(unnamed, starts).withColumn("names", names)
+        else:
+            running = _at_starts(running, starts)
+        running = store(running.withColumn("names", _doubled_names(span)))
+        span, shortest, frequent = 2 * span, 2 * span + 1, None
 
     closed = reduce(DataFrame.union, found).where("ends_vary")
     phrase = F.array_join(F.slice("words", F.col("start") + 1, "size"), " ").alias("phrase")
     return closed.join(texts, "line").select(phrase, "size", "cnt", "docs")
 
 
-def _occurrences(running: DataFrame, span: int, shortest: int) -> DataFrame:
-    """The phrases of ``shortest`` to twice ``span`` tokens at all ``starts``, with their keys."""
+def _frequent_runs(texts: DataFrame, span: int, least: int) -> DataFrame:
+    """The ``high`` halves of the names of the runs that occur often enough, with their ``cnt``."""
+    high = _name(F.slice("words", F.col("start") + 1, span))["high"].alias("high")
+    runs = texts.withColumn("start", F.explode_outer("starts")).groupBy(high)
+    return runs.agg(F.count("*").alias("cnt")).where(F.col("cnt") >= least)
+
+
+def _occurrences(running: DataFrame, span: int, shortest: int, frequent: Sieve | None) -> DataFrame:
+    """The phrases of ``shortest`` to twice ``span`` tokens at all ``starts``, with their keys.
+
+    Their first run, the ``head``, and their last one must pass the sieve if there is one.
+    """
+
+    def sifted(rows: DataFrame, run: Column) -> DataFrame:
+        return frequent.keep(rows, run["high"]) if frequent else rows
+
     start, size, words, names = map(F.col, ("start", "size", "words", "names"))
     longest = F.least(F.size(words) - start, F.lit(2 * span))
     placed = running.withColumn("start", F.explode_outer("starts")).where(longest >= shortest)
-    name = _name(names[start], names[start + size - span])
-    return placed.withColumn("size", F.explode(F.sequence(F.lit(shortest), longest))).select(
+    head, tail = names[start], names[start + size - span]
+    sized = sifted(placed, head).withColumn("size", F.explode(F.sequence(F.lit(shortest), longest)))
+    return sifted(sized, tail).select(
         "line",
         "doc",
         start,
         size,
-        *(name[half].alias(half) for half in ("high", "low")),
+        *(_name(head, tail)[half].alias(half) for half in ("high", "low")),
+        head["high"].alias("head"),
         F.get(words, start - 1).alias("before"),
         F.get(words, start + size).alias("after"),
     )
 
 
-def _count(occurrences: DataFrame, min_docs: int) -> DataFrame:
+def _count(occurrences: DataFrame, heads: DataFrame, sizes: int, min_docs: int) -> DataFrame:
     """The phrases that stay in the running, each with the ``line`` and ``start`` of one occurrence.
 
-    Documents are counted by phrase *and* document first, so no common phrase is gathered.
+    The occurrences are shuffled once. Those with a common head are dealt into lanes by document, so
+    no common phrase is gathered and the lanes' numbers of documents add up.
     """
-    counted = occurrences.groupBy(_KEY).agg(
+    most = sizes * (heads.agg(F.sum("cnt")).first()[0] or 0)
+    tasks = max(parallel_tasks(heads.sparkSession), most // OCCURRENCES_PER_TASK)
+    hot = heads.where(F.col("cnt") > joins.ROWS_PER_LANE).groupBy(F.col("high").alias("head"))
+    hot = hot.agg(F.ceil(F.sum("cnt") / joins.ROWS_PER_LANE).alias("lanes"))
+    hot = hot.orderBy(F.desc("lanes"), "head").limit(joins.MAX_HOT_KEYS)
+    dealt = occurrences.join(F.broadcast(hot), "head", "left")
+    dealt = dealt.withColumn("lane", F.pmod(F.xxhash64("doc"), "lanes")).drop("head", "lanes")
+
+    example = F.min("line").alias("line"), F.min_by("start", "line").alias("start")
+    lanes = dealt.repartition(tasks, *_KEY, "lane").groupBy(*_KEY, "lane")
+    by_lane = lanes.agg(
         F.count("*").alias("cnt"),
         F.count_distinct("doc").alias("docs"),
-        _varies("before").alias("starts_vary"),
-        _varies("after").alias("ends_vary"),
-        F.min("line").alias("line"),
-        F.min_by("start", "line").alias("start"),
+        *(_shared(F.when(F.isnotnull(side), F.xxhash64(side))).alias(side) for side in _SIDES),
+        *example,
+    )
+    possible = by_lane.where(F.isnotnull("lane") | (F.col("docs") >= min_docs))
+    counted = possible.groupBy(_KEY).agg(
+        F.sum("cnt").alias("cnt"),
+        F.sum("docs").alias("docs"),
+        _shared(F.col("before")).isNull().alias("starts_vary"),
+        _shared(F.col("after")).isNull().alias("ends_vary"),
+        *example,
     )
     return counted.where((F.col("docs") >= min_docs) & F.col("starts_vary"))
 
 
-def _advance(running: DataFrame, longest: DataFrame, span: int) -> DataFrame:
-    """Keep the starts of the given phrases, and name the runs that are twice as long."""
-    probes = _occurrences(running, span, 2 * span).select("line", "start", *_KEY)
-    hits = salted_join(probes, longest, _KEY, fact_rows="cnt", spread_by=F.struct("line", "start"))
-    starts = hits.groupBy("line").agg(F.collect_list("start").alias("starts"))
+def _starts_of(phrases: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Each ``line`` that holds any of the given phrases, with their ``starts``."""
+    probes = Sieve(phrases, F.col("high")).keep(occurrences, F.col("high"))
+    probes = probes.select("line", "start", *_KEY)
+    hits = salted_join(probes, phrases, _KEY, fact_rows="cnt", spread_by=F.struct("line", "start"))
+    return hits.groupBy("line").agg(F.collect_list("start").alias("starts"))
+
+
+def _at_starts(texts: DataFrame, starts: DataFrame) -> DataFrame:
+    return narrow_to(texts.drop("starts"), starts.select("line")).join(starts, "line")
+
+
+def _doubled_names(span: int) -> Column:
+    """The names of the runs that are twice as long."""
     halves = (F.slice("names", first, F.size("names") - span) for first in (1, span + 1))
-    doubled = F.zip_with(*halves, lambda left, right: _name(left, right))
-    return running.drop("starts").join(starts, "line").withColumn("names", doubled)
+    return F.zip_with(*halves, lambda left, right: _name(left, right))
 
 
-def _varies(neighbour: str) -> Column:
-    """Whether the occurrences have different neighbours, or any of them has none."""
-    code = F.when(F.col(neighbour).isNotNull(), F.xxhash64(neighbour))
-    return F.bool_or(F.col(neighbour).isNull()) | (F.min(code) != F.max(code))
+def _shared(neighbour: Column) -> Column:
+    """The neighbour that all rows have, or null if they differ or any of them has none."""
+    alike = F.bool_and(neighbour.isNotNull()) & (F.min(neighbour) == F.max(neighbour))
+    return F.when(alike, F.min(neighbour))
 
 
 def _name(*parts: Column) -> Column:
