@@ -2,8 +2,9 @@
 
 The entries are dealt into tiles of bounded size: mostly whole documents, and a huge document in
 parts. Factors stay in tables of ``node`` and ``vector``, where a node is a word's index from 0 or a
-document's negative number. A pass sends each tile just the vectors of its own nodes and sums what
-the tiles return for each node.
+document's negative number. Tiles share most of their words, so they are stacked into bands, which
+stay in their partitions. A pass sends each band just the vectors of its own nodes, once, and sums
+what the bands return for each node.
 """
 
 import math
@@ -14,20 +15,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.operators.joins import salted_join
+from lexitally.operators.joins import fits_broadcast, salted_join
 from lexitally.operators.matrices import SparseRows, from_matrix, to_matrix
 from lexitally.operators.ordering import number_rows
 from lexitally.operators.vectors import with_document_columns, with_word_columns
-from lexitally.session import parallel_tasks
+from lexitally.session import forced_settings, parallel_tasks
 from lexitally.storage.scratch import checkpoint, store
 
 TILE_ENTRIES = 1 << 20
 # A smaller tile costs more to start than to compute.
 MIN_TILE_ENTRIES = 1 << 16
+BAND_TILES = 16
 
 _TILE = (
     "tile int, nodes array<long>, is_part array<boolean>,"
-    " rows array<int>, columns array<int>, values array<double>"
+    " lengths array<int>, columns array<int>, values array<double>"
 )
 
 # From a tile's entries, which of its rows are only parts of a document, and the vectors of its rows
@@ -47,50 +49,65 @@ class TiledMatrix:
 
     Attributes:
         documents: The ``node`` of every ``doc`` that has an entry.
+        has_parts: Whether any document is too large for one tile.
     """
 
     def __init__(self, counts: DataFrame, dictionary: DataFrame, value: Column):
-        entries = with_word_columns(counts, dictionary)
-        entries = store(entries.select("doc", F.col("index").alias("word"), value.alias("value")))
+        entry = "doc", F.col("index").alias("word"), value.alias("value")
+        if fits_broadcast(dictionary):
+            entries = counts.join(F.broadcast(dictionary), "word").select(*entry)
+        else:
+            entries = store(with_word_columns(counts, dictionary).select(*entry))
         lengths = entries.groupBy("doc").agg(F.count("*").alias("distinct_words"))
         numbered = number_rows(lengths, ["doc"], "node")
         self.documents = store(numbered.withColumn("node", -F.col("node")))
-        size = entries.count()
+        size = self.documents.agg(F.sum("distinct_words")).first()[0]
         worthwhile = min(parallel_tasks(counts.sparkSession), size // MIN_TILE_ENTRIES)
-        self._tasks = max(worthwhile, math.ceil(size / TILE_ENTRIES))
+        n_tiles = max(worthwhile, math.ceil(size / TILE_ENTRIES))
+        self._bands = max(worthwhile, math.ceil(n_tiles / BAND_TILES))
 
         parts = F.ceil(F.col("distinct_words") / TILE_ENTRIES)
-        tile = F.pmod(F.col("node") + F.col("word") % parts, F.lit(self._tasks)).cast("int")
-        dealt = with_document_columns(entries, self.documents).select(
+        self.has_parts = not self.documents.where(parts > 1).isEmpty()
+        tile = F.pmod(F.col("node") + F.col("word") % parts, F.lit(n_tiles)).cast("int")
+        if fits_broadcast(self.documents):
+            entries = entries.join(F.broadcast(self.documents), "doc")
+        else:
+            entries = with_document_columns(entries, self.documents)
+        dealt = entries.select(
             tile.alias("tile"), "node", "word", "value", (parts > 1).alias("is_part")
         )
-        self._tiles = store(self._by_tile(dealt).applyInArrow(_pack, _TILE))
+        tiles = dealt.repartitionById(n_tiles, "tile").groupBy("tile").applyInArrow(_pack, _TILE)
+        tiles = self._in_bands(tiles.withColumn("band", F.col("tile") % self._bands))
+        # The checkpoint of an adaptive plan forgets its partitioning, and would be shuffled again.
+        with forced_settings(counts.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+            self._tiles = checkpoint(tiles.sortWithinPartitions("band", "tile"))
+        routes = self._tiles.select("band", F.explode("nodes").alias("node"))
+        self._routes = store(routes.distinct())
 
     def apply(self, factors: DataFrame, width: int, function: TileFunction) -> DataFrame:
-        """One pass: each ``node`` with its summed ``vector`` and its number of ``tiles``, stored.
+        """One pass: each ``node`` with its summed ``vector`` and its number of ``bands``, stored.
 
         ``factors`` has those columns too. A node that it lacks has a vector of zeros.
         """
-        routes = self._tiles.select("tile", F.explode("nodes").alias("node"))
-        sent = salted_join(routes, factors, ["node"], fact_rows="tiles", spread_by="tile")
+        sent = salted_join(self._routes, factors, ["node"], fact_rows="bands", spread_by="band")
+        sent = self._in_bands(sent.select("band", "node", "vector"))
 
-        def run(tile: pa.Table, received: pa.Table) -> pa.Table:
-            return _run_tile(function, width, tile, received)
+        def run(tiles: pa.Table, received: pa.Table) -> pa.Table:
+            return _run_band(function, width, tiles, received)
 
-        tiles = self._tiles.select([F.col(name).alias(name) for name in self._tiles.columns])
-        paired = self._by_tile(tiles).cogroup(self._by_tile(sent))
+        paired = self._tiles.groupBy("band").cogroup(sent.groupBy("band"))
         added = paired.applyInArrow(run, "node long, vector array<double>").groupBy("node")
         sums = ", ".join(f"sum(vector[{n}])" for n in range(width))
         vector = F.expr(f"array({sums})").alias("vector")
-        return checkpoint(added.agg(vector, F.count("*").alias("tiles")))
+        return checkpoint(added.agg(vector, F.count("*").alias("bands")))
 
     def word_factors(self, dictionary: DataFrame, vector: Column) -> DataFrame:
         """A factor table with a vector computed from each row of the dictionary."""
-        tiles = F.least("docs", F.lit(self._tasks)).alias("tiles")
-        return dictionary.select(F.col("index").alias("node"), vector.alias("vector"), tiles)
+        bands = F.least("docs", F.lit(self._bands)).alias("bands")
+        return dictionary.select(F.col("index").alias("node"), vector.alias("vector"), bands)
 
-    def _by_tile(self, rows: DataFrame):
-        return rows.repartitionById(self._tasks, "tile").groupBy("tile")
+    def _in_bands(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._bands, "band")
 
 
 def noise(key: str, width: int) -> Column:
@@ -100,27 +117,33 @@ def noise(key: str, width: int) -> Column:
 
 def _pack(entries: pa.Table) -> pa.Table:
     entries = entries.sort_by([("node", "ascending"), ("word", "ascending")])
-    documents, firsts, rows = np.unique(entries["node"], return_index=True, return_inverse=True)
+    documents, firsts, lengths = np.unique(entries["node"], return_index=True, return_counts=True)
     words, columns = np.unique(entries["word"], return_inverse=True)
     arrays = {
         "nodes": np.concatenate([documents, words]),
         "is_part": entries["is_part"].to_numpy()[firsts],
-        "rows": rows.astype(np.int32),
+        "lengths": lengths.astype(np.int32),
         "columns": columns.astype(np.int32),
         "values": entries["value"].to_numpy().astype(float),
     }
     return pa.table({"tile": entries["tile"][:1], **{name: [a] for name, a in arrays.items()}})
 
 
-def _run_tile(function: TileFunction, width: int, tile: pa.Table, received: pa.Table) -> pa.Table:
-    nodes, is_part, *entries = (
-        tile[name][0].values.to_numpy(zero_copy_only=False)
-        for name in ("nodes", "is_part", "rows", "columns", "values")
-    )
-    vectors, height = np.zeros((len(nodes), width)), len(is_part)
+def _run_band(function: TileFunction, width: int, tiles: pa.Table, received: pa.Table) -> pa.Table:
+    all_nodes = np.unique(tiles["nodes"].combine_chunks().flatten())
+    vectors, sums = np.zeros((2, len(all_nodes), width))
+    is_summed = np.zeros(len(all_nodes), bool)
     if len(received):
-        vectors[np.searchsorted(nodes, received["node"])] = to_matrix(received["vector"])
-    results = function(SparseRows(height, *entries), is_part, *np.split(vectors, [height]))
-    sides = [side for side in zip(np.split(nodes, [height]), results) if side[1] is not None]
-    nodes, vectors = map(np.concatenate, zip(*sides))
-    return pa.table({"node": nodes, "vector": from_matrix(vectors)})
+        vectors[np.searchsorted(all_nodes, received["node"])] = to_matrix(received["vector"])
+    for tile in range(len(tiles)):
+        nodes, is_part, lengths, *entries = (
+            tiles[name][tile].values.to_numpy(zero_copy_only=False)
+            for name in ("nodes", "is_part", "lengths", "columns", "values")
+        )
+        rows = SparseRows(len(lengths), np.repeat(np.arange(len(lengths)), lengths), *entries)
+        sides = np.split(np.searchsorted(all_nodes, nodes), [rows.height])
+        for side, added in zip(sides, function(rows, is_part, *(vectors[side] for side in sides))):
+            if added is not None:
+                sums[side] += added
+                is_summed[side] = True
+    return pa.table({"node": all_nodes[is_summed], "vector": from_matrix(sums[is_summed])})

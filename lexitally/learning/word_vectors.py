@@ -41,8 +41,11 @@ def _leading_subspace(matrix: TiledMatrix, dictionary: DataFrame, dimensions: in
     width, captured = 2 * dimensions, None
     words, rotation = matrix.word_factors(dictionary, noise("word", width)), np.eye(width)
     while True:
-        documents = matrix.apply(words, width, partial(_to_documents, rotation))
-        words = matrix.apply(documents, width, _to_words)
+        if matrix.has_parts:
+            documents = matrix.apply(words, width, partial(_to_documents, rotation))
+            words = matrix.apply(documents, width, _to_words)
+        else:
+            words = matrix.apply(words, width, partial(_there_and_back, rotation))
         axes, squares, _ = np.linalg.svd(_inner_products(words, width), hermitian=True)
         energies = np.sqrt(squares)
         rotation = axes / np.where(squares > _NEGLIGIBLE * squares[0], energies, np.inf)
@@ -61,6 +64,11 @@ def _to_words(rows: SparseRows, _parts, documents: np.ndarray, words: np.ndarray
     return None, rows.transposed(len(words)).times(documents)
 
 
+def _there_and_back(rotation: np.ndarray, rows: SparseRows, _parts, _documents, words: np.ndarray):
+    """Both products at once: the vectors of whole documents need not leave their tile."""
+    return None, rows.transposed(len(words)).times(rows.times(words) @ rotation)
+
+
 def _inner_products(rows: DataFrame, width: int) -> np.ndarray:
     def summarize(batch: pa.RecordBatch) -> np.ndarray:
         vectors = to_matrix(batch["vector"])
