@@ -6,19 +6,24 @@ words that a sequence follows, not its occurrences.
 """
 
 from bisect import insort
+from collections.abc import Iterable, Iterator
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.literals import array_literal
 from lexitally.functions.text import tokens
-from lexitally.operators.joins import salted_join
+from lexitally.operators.joins import Sieve, fits_broadcast, salted_join
 from lexitally.operators.ordering import falling, top_per_group
+from lexitally.session import parallel_tasks
 from lexitally.storage.scratch import store
 
 DISCOUNT = 0.75
 DECIMALS = 12
+TEXT_BYTES_PER_TASK = 8 << 20
 
 TRIGRAM = ["first_word", "second_word", "next_word"]
 _CONTEXT, _BIGRAM, _MIDDLE, _WORD = TRIGRAM[:2], TRIGRAM[1:], TRIGRAM[1:2], TRIGRAM[2:]
@@ -30,7 +35,8 @@ class TrigramModel:
     Each table's ``uses`` are the distinct trigrams that a row belongs to, which shows the hot keys.
 
     Attributes:
-        trigrams: Every sequence of three words with its ``cnt``.
+        trigrams: Every sequence of three words with its ``cnt``, and its last two words' ``leads``:
+            the distinct words that they follow. One trigram of each such pair ``is_first``.
         contexts: Every first two words, their ``total`` and the probability they ``spare``.
         bigrams: Every last two words, and the probability ``given_one`` of the last.
         middles: Every second word, and the probability that it leaves ``spare_of_one``.
@@ -45,25 +51,20 @@ class TrigramModel:
     @classmethod
     def fit(cls, lines: DataFrame, folder: str) -> Self:
         """Count the trigrams within all rows, overlapping ones too, and store the model."""
-        n_trigrams = F.greatest(F.array_size("words") - 2, F.lit(0))
-        shifted = (F.slice("words", n, n_trigrams).alias(name) for n, name in enumerate(TRIGRAM, 1))
-        found = lines.select(tokens("text").alias("words")).select(F.inline(F.arrays_zip(*shifted)))
         kinds, total, uses = F.count("*"), F.sum("cnt"), F.sum("uses")
-        trigrams = store(found.groupBy(TRIGRAM).agg(kinds.alias("cnt")), f"{folder}/trigrams")
+        trigrams = store(_count_trigrams(lines), f"{folder}/trigrams")
 
         spare = (DISCOUNT * kinds / total).alias("spare")
         contexts = trigrams.groupBy(_CONTEXT).agg(kinds.alias("uses"), total.alias("total"), spare)
         contexts.write.parquet(f"{folder}/contexts")
 
-        pairs = store(trigrams.groupBy(_BIGRAM).agg(kinds.alias("uses")))
+        pairs = trigrams.where("is_first").select(*_BIGRAM, F.col("leads").alias("uses"))
         spare = (DISCOUNT * kinds / uses).alias("spare_of_one")
         middles = store(pairs.groupBy(_MIDDLE).agg(uses.alias("uses"), spare), f"{folder}/middles")
         share = (kinds / max(pairs.count(), 1)).alias("given_none")
         words = store(pairs.groupBy(_WORD).agg(uses.alias("uses"), share), f"{folder}/words")
 
-        pairs = _attach(pairs, middles.withColumn("total", F.col("uses")), _MIDDLE)
-        given_one = _smoothed("uses", "spare_of_one", "given_none").alias("given_one")
-        bigrams = _attach(pairs, words, _WORD).select(*_BIGRAM, "uses", given_one)
+        bigrams = _with_given_one(pairs, "uses", middles, words)
         bigrams.write.parquet(f"{folder}/bigrams")
         return cls(lines.sparkSession, folder)
 
@@ -87,11 +88,15 @@ class TrigramModel:
         do after its second word alone, so a few of them stand in for the whole dictionary.
         """
         contexts = self.contexts.where(F.col("total") >= min_total)
-        seen = _attach(_attach(self.trigrams, contexts, _CONTEXT), self.bigrams, _BIGRAM)
+        order, code = [falling("probability", DECIMALS), *_WORD], F.xxhash64(*_CONTEXT)
+        seen = Sieve(contexts, code).keep(self.trigrams.drop("is_first"), code)
+        seen = _with_given_one(_attach(seen, contexts, _CONTEXT), "leads", self.middles, self.words)
+        seen = top_per_group(seen.select(*TRIGRAM, "cnt", _probability()), _CONTEXT, order, count)
         unseen = _attach(contexts.drop("uses"), store(self._stand_ins(contexts, count)), _MIDDLE)
-        offers = seen.unionByName(unseen.withColumn("cnt", F.lit(0))).groupBy(TRIGRAM)
-        best = offers.agg(F.max("cnt").alias("cnt"), F.max(_probability()).alias("probability"))
-        ranked = top_per_group(best, _CONTEXT, [falling("probability", DECIMALS), *_WORD], count)
+        unseen = unseen.withColumn("cnt", F.lit(0)).select(*TRIGRAM, "cnt", _probability())
+        offers = seen.drop("rank").union(unseen).repartition(*_CONTEXT).groupBy(TRIGRAM)
+        best = offers.agg(F.max("cnt").alias("cnt"), F.max("probability").alias("probability"))
+        ranked = top_per_group(best, _CONTEXT, order, count)
         return ranked.select(*_CONTEXT, "rank", *_WORD, "cnt", "probability")
 
     def _stand_ins(self, contexts: DataFrame, count: int) -> DataFrame:
@@ -105,12 +110,11 @@ class TrigramModel:
         near = F.filter(leaders, lambda word: word["given_none"] >= bar - F.col("slack") / spare)
         unseen = middles.select(*_MIDDLE, spare, F.inline(near))
         unseen = unseen.select(*_BIGRAM, (spare * F.col("given_none")).alias("given_one"))
-        options = self.bigrams.drop("uses").union(unseen).groupBy(_BIGRAM)
+        seen = _near_the_top(self.bigrams.drop("uses"), middles, count)
+        options = seen.select(unseen.columns).union(unseen).groupBy(_BIGRAM)
         options = store(options.agg(F.max("given_one").alias("given_one")))
 
-        first = top_per_group(options, _MIDDLE, [F.desc("given_one")], count)
-        bars = first.groupBy(_MIDDLE).agg(F.min("given_one").alias("bar")).join(middles, _MIDDLE)
-        close = _attach(options, store(bars), _MIDDLE).where("given_one >= bar - slack")
+        close = _near_the_top(options, middles, count)
         kept = top_per_group(close, [*_MIDDLE, "given_one"], _WORD, count)
         return kept.select(*_BIGRAM, "given_one", F.col("contexts").alias("uses"))
 
@@ -130,16 +134,69 @@ class TrigramModel:
         return array_literal(leaders, "struct<next_word: string, given_none: double>"), bar
 
 
+def _count_trigrams(lines: DataFrame) -> DataFrame:
+    """The model's ``trigrams``, in one shuffle that brings those with the same end to one bucket.
+
+    A row costs the shuffle more than three words do. So each batch sums its trigrams, and sends a
+    bucket all of them as one string.
+    """
+    size = lines.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(parallel_tasks(lines.sparkSession), size // TEXT_BYTES_PER_TASK)
+    n_trigrams = F.greatest(F.array_size("words") - 2, F.lit(0))
+    shifted = (F.slice("words", n, n_trigrams).alias(name) for n, name in enumerate(TRIGRAM, 1))
+    found = lines.select(tokens("text").alias("words")).select(F.inline(F.arrays_zip(*shifted)))
+    bucket = F.pmod(F.hash(*_BIGRAM), F.lit(tasks)).alias("bucket")
+    found = found.select(bucket, F.concat_ws(" ", *TRIGRAM).alias("trigram"))
+    packed = found.mapInArrow(_pack, "bucket int, sums string").repartitionById(tasks, "bucket")
+
+    sums = packed.select("bucket", F.explode(F.split("sums", ",")).alias("sum"))
+    sums = sums.select("bucket", F.split("sum", " ").alias("parts"))
+    words = (F.col("parts")[n].alias(name) for n, name in enumerate(TRIGRAM))
+    counted = sums.groupBy("bucket", *words).agg(F.sum(F.col("parts")[3].cast("long")).alias("cnt"))
+    same_end = Window.partitionBy(*_BIGRAM, "bucket")
+    leads = F.count("*").over(same_end).alias("leads")
+    is_first = (F.col("first_word") == F.min("first_word").over(same_end)).alias("is_first")
+    return counted.select(*TRIGRAM, "cnt", leads, is_first)
+
+
+def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        same = pa.table(batch).group_by(["bucket", "trigram"], use_threads=False)
+        sums = same.aggregate([([], "count_all")])
+        texts = (sums[name].cast("string") for name in ("trigram", "count_all"))
+        sums = pa.table({"bucket": sums["bucket"], "sum": pc.binary_join_element_wise(*texts, " ")})
+        lists = sums.group_by("bucket", use_threads=False).aggregate([("sum", "list")])
+        packed = {"bucket": lists["bucket"], "sums": pc.binary_join(lists["sum_list"], ",")}
+        yield from pa.table(packed).to_batches()
+
+
+def _with_given_one(rows: DataFrame, leads: str, middles: DataFrame, words: DataFrame) -> DataFrame:
+    """Add the probability of the last word after the second, given the words that both follow."""
+    middles = middles.withColumn("total_of_one", F.col("uses"))
+    given_one = _smoothed(leads, "total_of_one", "spare_of_one", "given_none").alias("given_one")
+    return _attach(_attach(rows, words, _WORD), middles, _MIDDLE).select(*rows.columns, given_one)
+
+
+def _near_the_top(options: DataFrame, middles: DataFrame, count: int) -> DataFrame:
+    """The ``count`` likeliest words after each second word, and those within its ``slack``."""
+    first = top_per_group(options.drop(*_WORD), _MIDDLE, [F.desc("given_one")], count)
+    bars = first.groupBy(_MIDDLE).agg(F.min("given_one").alias("bar")).join(middles, _MIDDLE)
+    bars = bars.select(*_MIDDLE, "uses", "contexts", (F.col("bar") - F.col("slack")).alias("bar"))
+    return _attach(options, store(bars), _MIDDLE).where("given_one >= bar")
+
+
 def _attach(rows: DataFrame, table: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+    if len(key) == 1 and fits_broadcast(table.drop("uses")):
+        return rows.join(F.broadcast(table.drop("uses")), key, how)
     lookup = table.withColumnRenamed("uses", "_uses")
     words = F.struct([name for name in TRIGRAM if name in rows.columns])
     return salted_join(rows, lookup, key, fact_rows="_uses", spread_by=words, how=how).drop("_uses")
 
 
-def _smoothed(count: str, spare: str, shorter: str) -> Column:
-    kept = F.greatest(F.col(count) - DISCOUNT, F.lit(0.0)) / F.col("total")
+def _smoothed(count: str, total: str, spare: str, shorter: str) -> Column:
+    kept = F.greatest(F.col(count) - DISCOUNT, F.lit(0.0)) / F.col(total)
     return kept + F.col(spare) * F.col(shorter)
 
 
 def _probability() -> Column:
-    return _smoothed("cnt", "spare", "given_one").alias("probability")
+    return _smoothed("cnt", "total", "spare", "given_one").alias("probability")
