@@ -49,7 +49,9 @@ def topic_model(
     factors = store(_initial_factors(matrix, counts, dictionary, topics))
     (*sizes, _), fit = _word_totals(factors, topics), -np.inf
     for passes in count(1):
-        factors = matrix.apply(factors, topics + 1, partial(_expectations, np.array(sizes)))
+        # Only a document that spans tiles needs its last mix.
+        needed = factors if matrix.has_parts else factors.where("node >= 0")
+        factors = matrix.apply(needed, topics + 1, partial(_expectations, np.array(sizes)))
         *sizes, log_probability = _word_totals(factors, topics)
         before, fit = fit, log_probability / sum(sizes)
         if passes >= MIN_PASSES and fit - before < MIN_GAIN:
