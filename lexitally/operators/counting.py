@@ -5,17 +5,21 @@ that holds a third of the text is spread over the cluster like any other. The fu
 gather a document's counts into one row expect vocabulary counts, which bounds that row.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.terms import collect_ranked_terms
 from lexitally.functions.text import normalized, tokens
+from lexitally.session import parallel_tasks
 from lexitally.vocabulary import Vocabulary
 
 BY_DOCUMENT = ("doc",)
 COUNTS_SCHEMA = "doc string, word string, cnt bigint"
+LINES_PER_TASK = 200_000
 
 
 def normalize_text(lines: DataFrame) -> DataFrame:
@@ -35,8 +39,20 @@ def tokenize_with_positions(lines: DataFrame, keep: Sequence[str] = BY_DOCUMENT)
 
 
 def count_words(lines: DataFrame, by: Sequence[str] = BY_DOCUMENT) -> DataFrame:
-    """How often every token occurs in every group, as ``word`` and ``cnt``."""
-    return tokenize(lines, by).groupBy(*by, "word").agg(F.count("*").alias("cnt"))
+    """How often every token occurs in every group, as ``word`` and ``cnt``.
+
+    Pairs of document and word grow in step with the text. A large table's are therefore summed a
+    batch at a time, and then by one task for every ``LINES_PER_TASK`` rows, so that what a task
+    holds depends neither on the size of the file splits nor on the session's partitions.
+    """
+    plain = _count_tokens(lines, by)
+    if "doc" not in by or lines.isStreaming:
+        return plain
+    tasks = math.ceil(lines.count() / LINES_PER_TASK)
+    if tasks <= parallel_tasks(lines.sparkSession):
+        return plain
+    sums = lines.select(*by, tokens("text").alias("word")).mapInArrow(_count_batches, plain.schema)
+    return sums.repartition(tasks, *by, "word").groupBy(*by, "word").agg(F.sum("cnt").alias("cnt"))
 
 
 def count_hits(
@@ -47,7 +63,8 @@ def count_hits(
     Spark moves the test of an inline vocabulary in front of the counting. One that has to be
     joined meets the counts, which are far fewer and less skewed than the tokens.
     """
-    return vocabulary.keep(count_words(lines, by))
+    count = _count_tokens if vocabulary.is_inline else count_words
+    return vocabulary.keep(count(lines, by))
 
 
 def count_hits_and_rest(
@@ -122,3 +139,15 @@ def document_totals(counts: DataFrame) -> DataFrame:
     return counts.groupBy("doc").agg(
         F.sum("cnt").alias("tokens"), F.count("*").alias("distinct_words")
     )
+
+
+def _count_tokens(lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    return tokenize(lines, by).groupBy(*by, "word").agg(F.count("*").alias("cnt"))
+
+
+def _count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.table(batch.drop_columns("word")).take(batch["word"].value_parent_indices())
+        pairs = groups.append_column("word", batch["word"].flatten())
+        sums = pairs.group_by(pairs.column_names, use_threads=False).aggregate([([], "count_all")])
+        yield from sums.rename_columns({"count_all": "cnt"}).to_batches()
