@@ -22,3 +22,9 @@ def test_the_index_is_the_same_when_counted_in_batches(spark, awkward_tables, mo
     monkeypatch.setattr(counting, "parallel_tasks", lambda _: 0)
     name = "inverted_index"
     assert_job_result(name, JOBS[name](spark, awkward_tables), awkward_tables)
+
+
+def test_sparse_vectors_are_the_same_when_counted_in_batches(spark, sample_tables, monkeypatch):
+    monkeypatch.setattr(counting, "LINES_PER_TASK", 500)
+    name = "sparse_count_vectors"
+    assert_job_result(name, JOBS[name](spark, sample_tables), sample_tables)
