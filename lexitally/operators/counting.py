@@ -20,6 +20,7 @@ from lexitally.vocabulary import Vocabulary
 BY_DOCUMENT = ("doc",)
 COUNTS_SCHEMA = "doc string, word string, cnt bigint"
 LINES_PER_TASK = 200_000
+COUNTS_PER_TASK = 1_000_000
 
 
 def normalize_text(lines: DataFrame) -> DataFrame:
@@ -48,8 +49,8 @@ def count_words(lines: DataFrame, by: Sequence[str] = BY_DOCUMENT) -> DataFrame:
     plain = _count_tokens(lines, by)
     if "doc" not in by or lines.isStreaming:
         return plain
-    tasks = math.ceil(lines.count() / LINES_PER_TASK)
-    if tasks <= parallel_tasks(lines.sparkSession):
+    tasks = tasks_for(lines, LINES_PER_TASK)
+    if not tasks:
         return plain
     sums = lines.select(*by, tokens("text").alias("word")).mapInArrow(_count_batches, plain.schema)
     return sums.repartition(tasks, *by, "word").groupBy(*by, "word").agg(F.sum("cnt").alias("cnt"))
@@ -84,13 +85,20 @@ def count_hits_and_rest(
     return counted.toDF(*by, "word", "cnt")
 
 
-def gather(counts: DataFrame, *key: str) -> GroupedData:
+def tasks_for(table: DataFrame, rows_per_task: int) -> int:
+    """How many tasks a stored table's rows call for, or 0 if one task per core is enough."""
+    tasks = math.ceil(table.count() / rows_per_task)
+    return tasks if tasks > parallel_tasks(table.sparkSession) else 0
+
+
+def gather(counts: DataFrame, *key: str, tasks: int = 0) -> GroupedData:
     """Group counts for an aggregate that builds an array, shuffling them first.
 
     A task holds only one or two counts of any key. Arrays begun there would save nothing, and cost
-    a sort and a serialization per row.
+    a sort and a serialization per row. After the shuffle a task holds all counts of its keys, so
+    counts of all words need a number of ``tasks`` that grows with them; 0 leaves it to the session.
     """
-    return counts.repartition(*key).groupBy(*key)
+    return counts.repartition(*([tasks] if tasks else []), *key).groupBy(*key)
 
 
 def rank_terms(counts: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
 """Joins that stay balanced when a few keys hold much of the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.session import parallel_tasks
 from lexitally.storage.scratch import store
 
 MAX_BROADCAST_BYTES = 64 << 20
+HASHED_BYTES_PER_TASK = 64 << 20
 ROW_OVERHEAD_BYTES = 48
 ROWS_PER_LANE = 100_000
 MAX_LANES = 65_536
@@ -18,9 +21,7 @@ MAX_SIEVE_SLOTS = 1 << 20
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a table of plain columns, and say whether every executor may hold a copy."""
-    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in frame.columns))
-    size = frame.agg(F.sum(F.octet_length(as_text).cast("bigint") + ROW_OVERHEAD_BYTES)).first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
+    return _measure(frame) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -99,6 +100,44 @@ def salted_join(
         fact_rows: The lookup column that says how many facts the key has.
         how: ``inner`` or ``left``.
     """
+    dealt, copied, on = _salt(facts, lookup, key, fact_rows, spread_by)
+    return dealt.join(copied, on, how).drop("_lane")
+
+
+def hashed_join(
+    facts: DataFrame, lookup: DataFrame, key: str, *, fact_rows: str, spread_by: str, tasks: int = 0
+) -> DataFrame:
+    """Like an inner :func:`salted_join`, but a task holds only lookup rows and sorts no facts.
+
+    A small lookup table is broadcast. A larger one is shuffled, and since a hash table cannot
+    spill, to so many tasks that each holds no more than about ``HASHED_BYTES_PER_TASK`` of it.
+
+    Args:
+        lookup: A stored table of plain columns.
+        tasks: If not 0, the facts are dealt to at least this many tasks, however small the lookup
+            table. That bounds a following step which holds all rows of its task.
+    """
+    spark, size = facts.sparkSession, _measure(lookup)
+    if not tasks and size <= MAX_BROADCAST_BYTES:
+        return facts.join(F.broadcast(lookup), key)
+    dealt, copied, on = _salt(facts, lookup, [key], fact_rows, spread_by)
+    shares = math.ceil(size / HASHED_BYTES_PER_TASK)
+    if tasks or shares > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        tasks = max(tasks, shares, parallel_tasks(spark))
+        dealt, copied = dealt.repartition(tasks, *on), copied.repartition(tasks, *on)
+    return dealt.join(copied.hint("shuffle_hash"), on).drop("_lane")
+
+
+def _measure(frame: DataFrame) -> int:
+    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in frame.columns))
+    size = frame.agg(F.sum(F.octet_length(as_text).cast("bigint") + ROW_OVERHEAD_BYTES)).first()[0]
+    return size or 0
+
+
+def _salt(
+    facts: DataFrame, lookup: DataFrame, key: Sequence[str], fact_rows: str, spread_by: Column | str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and the columns to join them on: the key, and a lane if any key is hot."""
     key_hash = F.xxhash64(*key)
     hot_keys = (
         lookup.where(F.col(fact_rows) > ROWS_PER_LANE)
@@ -109,7 +148,7 @@ def salted_join(
         .toArrow()
     )
     if hot_keys.num_rows == 0:
-        return facts.join(lookup, list(key), how)
+        return facts, lookup, list(key)
 
     hot = F.broadcast(facts.sparkSession.createDataFrame(hot_keys))
     lanes = F.coalesce("_lanes", F.lit(1))
@@ -120,4 +159,4 @@ def salted_join(
 
     dealt = in_lanes(facts, F.pmod(F.xxhash64(spread_by), lanes))
     copied = in_lanes(lookup, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [*key, "_lane"], how).drop("_lane")
+    return dealt, copied, [*key, "_lane"]

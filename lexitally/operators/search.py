@@ -20,7 +20,8 @@ def tf_idf_keywords(lines: DataFrame, limit: int = 10) -> DataFrame:
     counts = store(counting.count_words(lines))
     all_docs = counts.agg(F.count_distinct("doc")).scalar()
     words = counting.word_totals(counts).withColumn("rarity", F.log(all_docs / F.col("docs")))
-    weighted = with_word_columns(counts, store(words.drop("total"))).withColumn(
+    tasks = counting.tasks_for(counts, counting.COUNTS_PER_TASK)
+    weighted = with_word_columns(counts, store(words.drop("total")), tasks).withColumn(
         "weight", F.col("cnt") * F.col("rarity")
     )
     leaders = top_per_group(weighted, ["doc"], [falling("weight", 6), "word"], limit)

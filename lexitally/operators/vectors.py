@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.operators import counting
-from lexitally.operators.joins import salted_join
+from lexitally.operators.joins import fits_broadcast, hashed_join
 from lexitally.operators.ordering import number_rows
 from lexitally.vocabulary import Vocabulary
 
@@ -46,20 +46,27 @@ def build_dictionary(counts: DataFrame, min_docs: int) -> DataFrame:
     return ranked.select((F.col("rank") - 1).alias("index"), "word", "total", "docs")
 
 
-def with_word_columns(counts: DataFrame, words: DataFrame) -> DataFrame:
+def with_word_columns(counts: DataFrame, words: DataFrame, tasks: int = 0) -> DataFrame:
     """Join counts with a stored table of one row per word, whose ``docs`` shows the hot words."""
-    return salted_join(counts, words, ["word"], fact_rows="docs", spread_by="doc")
+    return hashed_join(counts, words, "word", fact_rows="docs", spread_by="doc", tasks=tasks)
 
 
 def with_document_columns(counts: DataFrame, documents: DataFrame) -> DataFrame:
     """Join counts with a stored table of one row per document, sized by ``distinct_words``."""
-    return salted_join(counts, documents, ["doc"], fact_rows="distinct_words", spread_by="word")
+    return hashed_join(counts, documents, "doc", fact_rows="distinct_words", spread_by="word")
 
 
 def sparse_vectors(counts: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Each document's dictionary ``indices``, ascending, with their ``counts``."""
+    """Each document's dictionary ``indices``, ascending, with their ``counts``.
+
+    Both tables should be stored. More counts mean more tasks, and not larger ones.
+    """
+    tasks = counting.tasks_for(counts, counting.COUNTS_PER_TASK)
+    # A dictionary that is broadcast meets the counts where they lie, a file split at a time.
+    join_tasks = tasks if tasks and not fits_broadcast(dictionary) else 0
+    indexed = with_word_columns(counts, dictionary, join_tasks)
     entries = F.sort_array(F.collect_list(F.struct("index", "cnt"))).alias("entries")
-    gathered = counting.gather(with_word_columns(counts, dictionary), "doc").agg(entries)
+    gathered = counting.gather(indexed, "doc", tasks=tasks).agg(entries)
     return gathered.select(
         "doc",
         dictionary.agg(F.count("*")).scalar().alias("size"),
@@ -78,7 +85,7 @@ def hashed_vectors(lines: DataFrame, slots: int = HASH_SLOTS) -> DataFrame:
     counts = counting.tokenize(lines).groupBy("doc", slot).agg(F.count("*").alias("cnt"))
     entries = F.sort_array(F.collect_list(F.struct("slot", "cnt"))).alias("entries")
     return (
-        counting.gather(counts, "doc")
+        counting.gather(counts, "doc", tasks=counting.tasks_for(lines, counting.LINES_PER_TASK))
         .agg(entries)
         .select("doc", F.col("entries.slot").alias("slots"), F.col("entries.cnt").alias("counts"))
     )
