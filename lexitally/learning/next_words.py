@@ -58,11 +58,16 @@ class TrigramModel:
         contexts = trigrams.groupBy(_CONTEXT).agg(kinds.alias("uses"), total.alias("total"), spare)
         contexts.write.parquet(f"{folder}/contexts")
 
+        # One pass sums the pairs by either of their words, and leaves the other word null.
         pairs = trigrams.where("is_first").select(*_BIGRAM, F.col("leads").alias("uses"))
-        spare = (DISCOUNT * kinds / uses).alias("spare_of_one")
-        middles = store(pairs.groupBy(_MIDDLE).agg(uses.alias("uses"), spare), f"{folder}/middles")
-        share = (kinds / max(pairs.count(), 1)).alias("given_none")
-        words = store(pairs.groupBy(_WORD).agg(uses.alias("uses"), share), f"{folder}/words")
+        by_word = pairs.groupingSets([_MIDDLE, _WORD], *_BIGRAM)
+        sums = store(by_word.agg(uses.alias("uses"), kinds.alias("kinds")))
+        middles, words = (sums.where(F.isnotnull(side)) for side in _BIGRAM)
+
+        spare = (DISCOUNT * F.col("kinds") / F.col("uses")).alias("spare_of_one")
+        middles = store(middles.select(*_MIDDLE, "uses", spare), f"{folder}/middles")
+        share = (F.col("kinds") / (words.agg(F.sum("kinds")).first()[0] or 1)).alias("given_none")
+        words = store(words.select(*_WORD, "uses", share), f"{folder}/words")
 
         bigrams = _with_given_one(pairs, "uses", middles, words)
         bigrams.write.parquet(f"{folder}/bigrams")
@@ -87,7 +92,7 @@ class TrigramModel:
         Ties at twelve decimals go to the first word. Words that never follow a context rank as they
         do after its second word alone, so a few of them stand in for the whole dictionary.
         """
-        contexts = self.contexts.where(F.col("total") >= min_total)
+        contexts = store(self.contexts.where(F.col("total") >= min_total))
         order, code = [falling("probability", DECIMALS), *_WORD], F.xxhash64(*_CONTEXT)
         seen = Sieve(contexts, code).keep(self.trigrams.drop("is_first"), code)
         seen = _with_given_one(_attach(seen, contexts, _CONTEXT), "leads", self.middles, self.words)
@@ -110,7 +115,9 @@ class TrigramModel:
         near = F.filter(leaders, lambda word: word["given_none"] >= bar - F.col("slack") / spare)
         unseen = middles.select(*_MIDDLE, spare, F.inline(near))
         unseen = unseen.select(*_BIGRAM, (spare * F.col("given_none")).alias("given_one"))
-        seen = _near_the_top(self.bigrams.drop("uses"), middles, count)
+        # A word that follows the second word has to keep up with the leaders, even if they do not.
+        bars = middles.select(*_MIDDLE, "uses", (spare * bar - F.col("slack")).alias("bar"))
+        seen = _attach(self.bigrams.drop("uses"), bars, _MIDDLE).where("given_one >= bar")
         options = seen.select(unseen.columns).union(unseen).groupBy(_BIGRAM)
         options = store(options.agg(F.max("given_one").alias("given_one")))
 

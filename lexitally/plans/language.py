@@ -42,7 +42,8 @@ def next_word_suggestions(
     """
     root, order = output or scratch_path(spark), ["first_word", "second_word", "rank"]
     model = TrigramModel.fit(Tables(spark, tables_dir).lines, f"{root}/model")
-    return store(model.suggestions().orderBy(order), f"{root}/suggestions")
+    # A sort first samples its input, which would rank every context a second time.
+    return store(store(model.suggestions()).orderBy(order), f"{root}/suggestions")
 
 
 def document_summaries(

@@ -77,3 +77,9 @@ def _same(value, expected):
     if isinstance(value, float) and isinstance(expected, float):
         return math.isclose(value, expected, rel_tol=1e-9, abs_tol=1e-10)
     return value == expected
+
+
+def readers_of(path, frames):
+    """How many of the frames read the table at a path."""
+    folder = f"{path.removeprefix('file:')}/"
+    return sum(any(folder in file for file in frame.inputFiles()) for frame in frames)

@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lexitally.session import build_session
 from lexitally.vocabulary import Vocabulary
@@ -53,6 +54,19 @@ def many_partitions(configure):
     )
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The frames that a test writes as Parquet tables, by path and in the order of writing."""
+    write, frames = DataFrameWriter.parquet, {}
+
+    def recorded(writer, path, *others, **options):
+        frames[path] = writer._df
+        write(writer, path, *others, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return frames
+
+
 @pytest.fixture(scope="session")
 def vocabulary(spark):
     return Vocabulary.of(spark)

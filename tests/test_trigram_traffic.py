@@ -1,10 +1,12 @@
-"""What the trigram model shuffles. All texts are made up for the tests."""
+"""What the trigram model reads and shuffles. All texts are made up for the tests."""
 
+import pytest
 from pytest import approx
 
 from lexitally.learning import next_words
-from tests import plain_models
-from tests.comparing import rows_of
+from lexitally.plans.catalog import JOBS
+from tests import inputs, plain_models
+from tests.comparing import readers_of, rows_of
 
 
 def test_rare_contexts_are_stored_but_never_joined(spark, tmp_path, monkeypatch):
@@ -22,3 +24,31 @@ def test_rare_contexts_are_stored_but_never_joined(spark, tmp_path, monkeypatch)
     assert rows_of(model.suggestions()) == [(*row[:-1], approx(row[-1])) for row in expected]
     assert model.trigrams.count() == 507
     assert sum(joined) < 50
+
+
+def test_large_tables_are_not_read_again_for_every_step(spark, tmp_path, written, capsys):
+    lines = [inputs.line("d", f"of the c{n % 7} and d{n}") for n in range(40)]
+    tables, out = inputs.write_tables(tmp_path, corpus_lines=lines), f"{tmp_path}/out"
+    JOBS["next_word_suggestions"](spark, tables, out)
+    for table, most in {"trigrams": 4, "contexts": 1, "bigrams": 1}.items():
+        assert 1 <= readers_of(f"{out}/model/{table}", written.values()) <= most
+    written[f"{out}/suggestions"].explain()
+    assert "Window" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "texts",
+    [
+        [None, "", "two words"],
+        [None, "", "?!", *["a a a a"] * 3, *["One, two three"] * 5],
+        [f"of the w{n}" for n in range(30)] + [f"x{n} y{n % 3} w{n % 6}" for n in range(30)] * 2,
+    ],
+    ids=["no trigram", "fewer words than ranks", "ties and copies"],
+)
+def test_suggestions_from_odd_lines(spark, tmp_path, texts):
+    lines = spark.createDataFrame([(text,) for text in texts], "text string")
+    model = next_words.TrigramModel.fit(lines, f"{tmp_path}/model")
+    expected = plain_models.KneserNey([text or "" for text in texts]).suggestions(decimals=12)
+    assert rows_of(model.suggestions()) == [(*row[:-1], approx(row[-1])) for row in expected]
+    assert model.middles.columns == ["second_word", "uses", "spare_of_one"]
+    assert model.words.columns == ["next_word", "uses", "given_none"]
