Spell short phrases while counting in recurring_phrases

Symptom: recurring_phrases named every run of words in the whole text twice, then read and shuffled all the text again just to spell its results.
Evidence: On 1.3 million lines it scanned the tokenized text 5 times; the two stages that named all runs took 64 s of task time, one of them to find 40 lines.
Fix: Count the first pass's short phrases by their spelling, hash runs only at the places that are looked at, and keep names and spell longer phrases only for the lines that are still in the running.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1903 -> 1112 s, shuffle 6.81 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 3.03 GB, longest task 52 -> 17 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 11330 -> 7076 s, shuffle 60.48 -> 44.94 GB, spill 53.46 -> 46.20 GB, read 23.87 -> 19.47 GB, longest task 129 -> 78 s, peak JVM execution memory of a task 1862 -> 1996 MB; with hot keys, at 1 GB of input CPU 1947 -> 1040 s, shuffle 6.81 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 3.02 GB, longest task 51 -> 17 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -5,7 +5,8 @@ documents, and always following the same token. So each pass counts the phrases
 as the last pass did, and only at the places that are still in the running. A long line that many
 documents copy keeps just one such place, its first token.
 
-Phrases are never spelled out while they are counted. Every run of ``span`` tokens has a 128-bit
+The short phrases of the first pass are counted as they are spelled, so they need the text no more.
+Longer ones are not spelled out while they are counted. Every run of ``span`` tokens has a 128-bit
 name, and the names of its first and last run identify a phrase of up to twice that length (Karp,
 Miller and Rosenberg, 1972). A phrase of any length is thus one row of fixed size.
 
@@ -28,6 +29,7 @@ OCCURRENCES_PER_TASK = 1_000_000
 
 _KEY = ["size", "high", "low"]
 _SIDES = ["before", "after"]
+_RESULT = ["phrase", "size", "cnt", "docs"]
 
 
 def recurring_phrases(lines: DataFrame, min_size: int = 3, min_docs: int = 5) -> DataFrame:
@@ -42,35 +44,44 @@ def recurring_phrases(lines: DataFrame, min_size: int = 3, min_docs: int = 5) ->
     line = F.monotonically_increasing_id().alias("line")
     texts = store(lines.select(line, "doc", tokens("text").alias("words")))
     every_start = F.sequence(F.lit(0), F.size("words") - min_size)
-    names = F.transform(every_start, lambda start: _name(F.slice("words", start + 1, min_size)))
-    unnamed = texts.where(F.size("words") >= min_size).withColumn("starts", every_start)
-    running = unnamed.withColumn("names", names)
-    heads = store(_frequent_runs(unnamed, min_size, min_docs))
+    running = texts.where(F.size("words") >= min_size).withColumn("starts", every_start)
+    heads = store(_frequent_runs(running, min_size, min_docs))
     frequent = Sieve(heads, F.col("high"))
 
-    found, span, shortest = [], min_size, min_size
-    while True:
-        occurrences = _occurrences(running, span, shortest, frequent)
-        found.append(store(_count(occurrences, heads, 2 * span - shortest + 1, min_docs)))
-        heads = found[-1].where(F.col("size") == 2 * span).select(*_KEY, "cnt")
-        if heads.isEmpty():
-            break
+    occurrences = _occurrences(running, min_size, min_size, frequent)
+    short = store(_count(occurrences, heads, min_size + 1, min_docs, ["phrase"]))
+    short = short.withColumn("words", F.split("phrase", " ")).withColumn("size", F.size("words"))
+    found = short.where("ends_vary").select(_RESULT)
+    name = _name(_run_name(0, min_size), _run_name(min_size, min_size)).alias("name")
+    heads = short.where(F.col("size") == 2 * min_size).select("size", name, "cnt")
+    heads = store(heads.select("size", "name.*", "cnt"))
+
+    longer, span = [], min_size
+    names = F.transform(every_start, lambda start: _run_name(start, min_size))
+    example = F.min("line").alias("line"), F.min_by("start", "line").alias("start")
+    while not heads.isEmpty():
         starts = store(_starts_of(heads, _occurrences(running, span, 2 * span, frequent)))
+        running = _at_starts(running, starts)
         if span == min_size:
-            running = _at_starts(unnamed, starts).withColumn("names", names)
+            # Every longer phrase lies in one of these lines, so the others are not read again.
+            running = running.withColumn("names", names)
+            texts = running = store(running.withColumn("names", _doubled_names(span)))
         else:
-            running = _at_starts(running, starts)
-        running = store(running.withColumn("names", _doubled_names(span)))
-        span, shortest, frequent = 2 * span, 2 * span + 1, None
+            running = store(running.withColumn("names", _doubled_names(span)))
+        span, frequent = 2 * span, None
+        occurrences = _occurrences(running, span, span + 1, frequent)
+        longer.append(store(_count(occurrences, heads, span, min_docs, _KEY, *example)))
+        heads = longer[-1].where(F.col("size") == 2 * span).select(*_KEY, "cnt")
 
-    closed = reduce(DataFrame.union, found).where("ends_vary")
-    phrase = F.array_join(F.slice("words", F.col("start") + 1, "size"), " ").alias("phrase")
-    return closed.join(texts, "line").select(phrase, "size", "cnt", "docs")
+    if not longer:
+        return found
+    closed = reduce(DataFrame.union, longer).where("ends_vary").join(texts, "line")
+    return found.union(closed.withColumn("phrase", _spelling()).select(_RESULT))
 
 
 def _frequent_runs(texts: DataFrame, span: int, least: int) -> DataFrame:
     """The ``high`` halves of the names of the runs that occur often enough, with their ``cnt``."""
-    high = _name(F.slice("words", F.col("start") + 1, span))["high"].alias("high")
+    high = _run_name(F.col("start"), span)["high"].alias("high")
     runs = texts.withColumn("start", F.explode_outer("starts")).groupBy(high)
     return runs.agg(F.count("*").alias("cnt")).where(F.col("cnt") >= least)
 
@@ -78,31 +89,45 @@ def _frequent_runs(texts: DataFrame, span: int, least: int) -> DataFrame:
 def _occurrences(running: DataFrame, span: int, shortest: int, frequent: Sieve | None) -> DataFrame:
     """The phrases of ``shortest`` to twice ``span`` tokens at all ``starts``, with their keys.
 
-    Their first run, the ``head``, and their last one must pass the sieve if there is one.
+    Their first run, the ``head``, and their last one must pass the sieve if there is one. Lines
+    without stored ``names`` are hashed place by place, so what the sieve drops is never named.
     """
 
-    def sifted(rows: DataFrame, run: Column) -> DataFrame:
-        return frequent.keep(rows, run["high"]) if frequent else rows
+    def run_at(place: Column) -> Column:
+        return F.col("names")[place] if "names" in running.columns else _run_name(place, span)
 
-    start, size, words, names = map(F.col, ("start", "size", "words", "names"))
+    def sifted(rows: DataFrame, end: str, run: Column) -> DataFrame:
+        rows = rows.withColumn(end, run["high"])
+        return frequent.keep(rows, F.col(end)) if frequent else rows
+
+    start, size, words = map(F.col, ("start", "size", "words"))
     longest = F.least(F.size(words) - start, F.lit(2 * span))
     placed = running.withColumn("start", F.explode_outer("starts")).where(longest >= shortest)
-    head, tail = names[start], names[start + size - span]
-    sized = sifted(placed, head).withColumn("size", F.explode(F.sequence(F.lit(shortest), longest)))
-    return sifted(sized, tail).select(
+    head, tail = run_at(start), run_at(start + size - span)
+    sizes = F.explode(F.sequence(F.lit(shortest), longest))
+    sized = sifted(placed, "head", head).withColumn("size", sizes)
+    return sifted(sized, "tail", tail).select(
         "line",
         "doc",
         start,
         size,
         *(_name(head, tail)[half].alias(half) for half in ("high", "low")),
-        head["high"].alias("head"),
+        _spelling().alias("phrase"),
+        "head",
         F.get(words, start - 1).alias("before"),
         F.get(words, start + size).alias("after"),
     )
 
 
-def _count(occurrences: DataFrame, heads: DataFrame, sizes: int, min_docs: int) -> DataFrame:
-    """The phrases that stay in the running, each with the ``line`` and ``start`` of one occurrence.
+def _count(
+    occurrences: DataFrame,
+    heads: DataFrame,
+    sizes: int,
+    min_docs: int,
+    key: list[str],
+    *example: Column,
+) -> DataFrame:
+    """The phrases that stay in the running, by ``key``, with any aggregates for an ``example``.
 
     The occurrences are shuffled once. Those with a common head are dealt into lanes by document, so
     no common phrase is gathered and the lanes' numbers of documents add up.
@@ -115,8 +140,7 @@ def _count(occurrences: DataFrame, heads: DataFrame, sizes: int, min_docs: int)
     dealt = occurrences.join(F.broadcast(hot), "head", "left")
     dealt = dealt.withColumn("lane", F.pmod(F.xxhash64("doc"), "lanes")).drop("head", "lanes")
 
-    example = F.min("line").alias("line"), F.min_by("start", "line").alias("start")
-    lanes = dealt.repartition(tasks, *_KEY, "lane").groupBy(*_KEY, "lane")
+    lanes = dealt.repartition(tasks, *key, "lane").groupBy(*key, "lane")
     by_lane = lanes.agg(
         F.count("*").alias("cnt"),
         F.count_distinct("doc").alias("docs"),
@@ -124,7 +148,7 @@ def _count(occurrences: DataFrame, heads: DataFrame, sizes: int, min_docs: int)
         *example,
     )
     possible = by_lane.where(F.isnotnull("lane") | (F.col("docs") >= min_docs))
-    counted = possible.groupBy(_KEY).agg(
+    counted = possible.groupBy(key).agg(
         F.sum("cnt").alias("cnt"),
         F.sum("docs").alias("docs"),
         _shared(F.col("before")).isNull().alias("starts_vary"),
@@ -158,6 +182,14 @@ def _shared(neighbour: Column) -> Column:
     return F.when(alike, F.min(neighbour))
 
 
+def _spelling() -> Column:
+    return F.array_join(F.slice("words", F.col("start") + 1, "size"), " ")
+
+
+def _run_name(start: Column | int, span: int) -> Column:
+    return _name(F.slice("words", start + 1, span))
+
+
 def _name(*parts: Column) -> Column:
     high, low = (F.xxhash64(F.lit(salt), *parts) for salt in range(2))
     return F.struct(high.alias("high"), low.alias("low"))

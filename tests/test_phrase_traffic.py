@@ -1,7 +1,10 @@
-"""What the search for recurring phrases shuffles. All texts are made up for the tests."""
+"""What the search for recurring phrases reads and shuffles. All texts are made up for the tests."""
+
+import pytest
 
 from lexitally.operators import phrases
-from tests.comparing import rows_of
+from tests import plain_models
+from tests.comparing import readers_of, rows_of
 
 
 def test_phrases_that_occur_once_are_not_shuffled(spark, monkeypatch):
@@ -17,3 +20,28 @@ def test_phrases_that_occur_once_are_not_shuffled(spark, monkeypatch):
     found = phrases.recurring_phrases(spark.createDataFrame(lines, "doc string, text string"))
     assert rows_of(found) == [("over and over again", 4, 5, 5)]
     assert sum(shuffled) < 100
+
+
+@pytest.mark.parametrize(("size", "passes"), [(4, 2), (30, 4)])
+def test_the_whole_text_is_not_read_again_to_spell_phrases(spark, written, size, passes):
+    shared = " ".join(f"w{n}" for n in range(size))
+    lines = [(f"d{n}", text) for n in range(5) for text in (f"{n} {shared}", f"so it goes {n}")]
+    found = phrases.recurring_phrases(spark.createDataFrame(lines, "doc string, text string"))
+    assert rows_of(found) == [("so it goes", 3, 5, 5), (shared, size, 5, 5)]
+    tokenized = next(iter(written))
+    assert readers_of(tokenized, [found]) == 0
+    assert readers_of(tokenized, written.values()) == passes
+
+
+@pytest.mark.parametrize("min_size", [1, 3])
+def test_phrases_on_either_side_of_a_pass_among_odd_lines(spark, min_size):
+    texts = [" ".join(f"s{size}w{n}" for n in range(size)) for size in (2, 3, 6, 7, 12, 13)]
+    lines = [(f"d{n}", text) for n in range(5) for text in [*texts, None, "", "?!"]] * 2
+    lines += [(f"d{n}", "in just four documents") for n in range(4)]
+    nameless = [(None, "in just four documents"), (None, texts[1])]
+    table = spark.createDataFrame(lines + nameless, "doc string, text string")
+    expected = [
+        (phrase, size, cnt + (phrase == texts[1]), docs)
+        for phrase, size, cnt, docs in plain_models.recurring_phrases(lines, min_size)
+    ]
+    assert rows_of(phrases.recurring_phrases(table, min_size)) == expected
