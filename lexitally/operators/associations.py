Hold less in each task of bigram_collocations

Symptom: A task of bigram_collocations held the counts of every document and word pair in a whole file split or session partition, so it spilled as those grew.
Evidence: On 1.3 million lines the first sum barely reduced anything: it sent on 10,908,944 rows (342 MB), and the tasks on both sides of that shuffle held up to 201 MB.
Fix: Deal the text out by document, 2 MB to a task, and count each document's pairs there. Very large documents are still summed where they are read, so none is gathered, and the later shuffles get as many partitions as the text calls for.
Effect: at 1 GB of input CPU 998 -> 896 s, shuffle 5.04 -> 2.88 GB, spill 2.32 -> 0.00 GB, read 1.08 -> 1.94 GB, longest task 50 -> 8 s, peak JVM execution memory of a task 885 -> 214 MB; at 6 GB of input CPU 4726 -> 3389 s, shuffle 28.81 -> 18.02 GB, spill 14.45 -> 0.00 GB, read 5.29 -> 10.74 GB, longest task 73 -> 7 s, peak JVM execution memory of a task 1804 -> 386 MB; with hot keys, at 1 GB of input CPU 1058 -> 762 s, shuffle 5.04 -> 2.88 GB, spill 2.32 -> 0.00 GB, read 1.08 -> 1.95 GB, longest task 52 -> 6 s, peak JVM execution memory of a task 885 -> 214 MB.

@@ -1,5 +1,7 @@
 """Which words go with which other words, genres and folders."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,14 +9,16 @@ from lexitally.functions.literals import array_literal
 from lexitally.functions.text import adjacent_pairs, tokens
 from lexitally.operators import counting
 from lexitally.operators.document_statistics import rate_summaries, rates_by_word
-from lexitally.operators.joins import fits_broadcast, salted_join
+from lexitally.operators.joins import MAX_HOT_KEYS, fits_broadcast, salted_join
 from lexitally.operators.matrices import column_products
 from lexitally.operators.ordering import falling, number_rows, top_per_group
 from lexitally.operators.vectors import rate_vectors, with_document_columns
+from lexitally.session import forced_settings, parallel_tasks, shuffle_partitions
 from lexitally.storage.scratch import checkpoint, store
 from lexitally.vocabulary import Vocabulary
 
 PAIR = ["first_word", "second_word"]
+TEXT_BYTES_PER_TASK = 2 << 20
 
 
 def word_pairs(lines: DataFrame) -> DataFrame:
@@ -25,10 +29,7 @@ def word_pairs(lines: DataFrame) -> DataFrame:
 
 def collocations(lines: DataFrame, min_count: int = 5) -> DataFrame:
     """Frequent word pairs with their pointwise mutual information ``pmi``, in bits."""
-    per_document = word_pairs(lines).groupBy("doc", *PAIR).count()
-    pairs = store(
-        per_document.groupBy(PAIR).agg(F.sum("count").alias("cnt"), F.count("*").alias("docs"))
-    )
+    pairs = _count_pairs(lines)
     frequent = F.col("cnt") >= min_count
     scored = pairs.where(frequent)
     for side in PAIR:
@@ -139,6 +140,37 @@ def folder_similarity(lines: DataFrame) -> DataFrame:
     )
 
 
+def _count_pairs(lines: DataFrame) -> DataFrame:
+    """A stored table of all pairs, with their occurrences as ``cnt`` and their ``docs``.
+
+    Few pairs repeat within a document, so their counts take many times the room of its text. The
+    text of a large table is therefore dealt out by document, ``TEXT_BYTES_PER_TASK`` to a task,
+    and these counts are never shuffled. Documents too large for that are counted where they lie.
+    """
+
+    def by_document(some: DataFrame) -> DataFrame:
+        return word_pairs(some).groupBy("doc", *PAIR).count()
+
+    spark = lines.sparkSession
+    sizes = store(lines.groupBy("doc").agg(F.sum(F.octet_length("text")).alias("size")))
+    tasks = math.ceil((sizes.agg(F.sum("size")).first()[0] or 0) / TEXT_BYTES_PER_TASK)
+    if tasks > parallel_tasks(spark):
+        large = sizes.where(F.col("size") > TEXT_BYTES_PER_TASK // 4)
+        large = large.orderBy(F.desc("size"), "doc").limit(MAX_HOT_KEYS)
+        large = F.broadcast(large.select(F.col("doc").alias("large_doc")))
+        listed = F.col("doc").eqNullSafe(F.col("large_doc"))
+        gathered = lines.join(large, listed, "left_anti").repartition(tasks, "doc")
+        counts = by_document(gathered).union(by_document(lines.join(large, listed, "left_semi")))
+    else:
+        counts = by_document(lines)
+    pairs = counts.groupBy(PAIR).agg(F.sum("count").alias("cnt"), F.count("*").alias("docs"))
+
+    # A repartition would skip the sums before each shuffle, which keep a common pair harmless.
+    partitions = max(tasks, shuffle_partitions(spark))
+    with forced_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        return store(pairs)
+
+
 def _describe_both(products: DataFrame, columns: DataFrame) -> DataFrame:
     """Add, as structs ``first`` and ``second``, the rows whose ``pos`` is ``a`` and ``b``."""
     for position, name in (("a", "first"), ("b", "second")):
